@@ -3,14 +3,18 @@
 Spark's CSV reader forgives stray quotes and accepts "NaN" or "1e5" as numbers. These do not.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and the stack flat, on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-_INTEGER = r"\A-?[0-9]++\z"
+
+# Numbers as they may be written: no plus, exponent, spaces or thousands separators.
+INTEGER = r"-?[0-9]++"
+DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
 def split_record(line: Column) -> Column:
@@ -26,11 +30,8 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def plain_decimal(text: Column) -> Column:
-    """The number if the text is digits with an optional minus and fraction, otherwise null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-
-
-def plain_integer(text: Column) -> Column:
-    """The number if the text is digits with an optional minus and fits 64 bits, otherwise null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+def fields_match(fields: Column, patterns: Mapping[int, str]) -> Column:
+    """Whether the field at each position is empty or fits its pattern, which admits no comma."""
+    # One match on all of them is several times faster than a match on each.
+    together = F.concat_ws(",", *(F.get(fields, position) for position in patterns))
+    return together.rlike(r"\A" + ",".join(f"(?:{each})?" for each in patterns.values()) + r"\z")

@@ -15,6 +15,9 @@ HOLDOUT_DAYS = 182
 
 _DAYS_PER_YEAR = 365.25
 
+# A ridge penalty in squared days, which keeps a few similar quotes from giving a wild slope.
+_QUOTE_PENALTY = 25.0
+
 
 def delivered_orders(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """The orders that have arrived, with ``quoted_days`` and ``actual_days`` to the first receipt."""
@@ -30,56 +33,53 @@ def delivered_orders(orders: DataFrame, receipts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DeliveryTimeModel:
-    """A supplier's median delivery time, corrected for the season and for an unusual quote.
+    """A supplier's usual delivery time, corrected for an unusual quote and for the season.
 
-    An unseen supplier is taken at its quote plus the usual overrun, or without a quote, at the
-    median of all deliveries.
+    A quote counts as much as that supplier's quotes have proved to. An unseen supplier is taken at
+    its quote plus the usual overrun, or without a quote, at the mean of all deliveries.
     """
 
     suppliers: DataFrame
     usual_days: float
     usual_overrun: float
-    coefficients: dict[str, float]
+    season: dict[str, float]
 
     @classmethod
     def train(cls, delivered: DataFrame) -> "DeliveryTimeModel":
-        actual = F.col("actual_days")
+        actual, quoted = F.col("actual_days"), F.col("quoted_days")
+        slope = F.regr_sxy(actual, quoted) / (F.regr_sxx(actual, quoted) + _QUOTE_PENALTY)
         suppliers = materialize(
             delivered.groupBy("supplier_id").agg(
-                _median(actual).alias("supplier_days"), _median("quoted_days").alias("usual_quote")
+                F.avg(actual).alias("supplier_days"),
+                F.avg(quoted).alias("usual_quote"),
+                slope.alias("quote_weight"),
             )
         )
-        days, overrun = delivered.agg(
-            or_zero(_median(actual)), or_zero(_median(actual - F.col("quoted_days")))
-        ).first()
-        terms = _terms()
-        unexplained = actual - F.col("supplier_days")
-        fit = least_squares(delivered.join(suppliers, "supplier_id"), unexplained, terms).first()
+        days, overrun = delivered.agg(or_zero(F.avg(actual)), or_zero(F.avg(actual - quoted))).first()
+        terms = _season_terms()
+        known = delivered.join(suppliers, "supplier_id")
+        fit = least_squares(known, actual - _supplier_estimate(), terms).first()
         return cls(suppliers, days, overrun, {name: fit[name] for name in terms})
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_days`` to rows with a supplier, an order date and ``quoted_days``."""
         usual = F.coalesce(
-            "supplier_days", F.col("quoted_days") + self.usual_overrun, F.lit(self.usual_days)
+            _supplier_estimate(), F.col("quoted_days") + self.usual_overrun, F.lit(self.usual_days)
         )
-        correction = sum(self.coefficients[name] * term for name, term in _terms().items())
+        seasonal = sum(self.season[name] * term for name, term in _season_terms().items())
         return orders.join(self.suppliers, "supplier_id", "left").select(
-            *orders.columns, F.greatest(usual + correction, F.lit(0.0)).alias("predicted_days")
+            *orders.columns, F.greatest(usual + seasonal, F.lit(0.0)).alias("predicted_days")
         )
 
 
-def _median(value: Column | str) -> Column:
-    # One supplier can hold much of the history, so this is a sketch of bounded size.
-    return F.percentile_approx(value, 0.5)
+def _supplier_estimate() -> Column:
+    unusual = F.col("quoted_days") - F.col("usual_quote")
+    return F.col("supplier_days") + or_zero(F.col("quote_weight") * unusual)
 
 
-def _terms() -> dict[str, Column]:
+def _season_terms() -> dict[str, Column]:
     angle = 2 * math.pi * F.dayofyear("order_date") / _DAYS_PER_YEAR
-    return {
-        "unusual_quote": or_zero(F.col("quoted_days") - F.col("usual_quote")),
-        "sine": F.sin(angle),
-        "cosine": F.cos(angle),
-    }
+    return {"sine": F.sin(angle), "cosine": F.cos(angle)}
 
 
 def holdout_delivery_times(

@@ -1,7 +1,5 @@
 """The chance that a SKU which has stock is out of it a week later."""
 
-from collections.abc import Callable
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +13,22 @@ from stockloom.sources.scratch import materialize
 
 HOLDOUT_DAYS = 182
 
+# Each signal is rounded to a grid: lowest value, highest value and step.
+SIGNAL_GRIDS = {
+    "shortfall": (-4.0, 2.0, 0.25),
+    "stock_level": (-2.5, 0.5, 0.5),
+    "idle_share": (0.0, 1.0, 0.25),
+    "stockout_rate": (-6.0, -1.0, 0.5),
+    "recent_stockouts": (0.0, 2.0, 1.0),
+    "delivery_wait": (0.0, 1.25, 0.25),
+    "lead_time": (1.0, 4.0, 0.5),
+}
+
 _RECENT_ROWS = 8
 
 
 def stockout_examples(panel: DataFrame) -> DataFrame:
-    """Every snapshot that has stock, with ``signals`` from its own and earlier weeks only.
+    """Every snapshot that has stock, with signals from its own and earlier weeks only.
 
     ``stocked_out`` is what happened exactly a week later, or null if that is not known.
     """
@@ -49,44 +58,49 @@ def stockout_examples(panel: DataFrame) -> DataFrame:
     ).where(stock > 0)
 
     weeks, usage = F.col("weeks"), F.col("recent_usage")
-    # How likely one week's usage is to take all the stock, if nothing arrives.
-    exposure = _logistic(2 * (usage - stock) / (F.col("usage_std") + 0.1 * (usage + stock)))
     waited = F.datediff(week, "last_delivery") / DAYS_PER_WEEK
-    # Signs of whether something will arrive matter more the greater the exposure.
-    supply = [
-        F.log((F.col("stockouts") + 0.5) / (weeks + 10)),
-        F.log1p("recent_stockouts"),
-        F.log1p(waited * (F.col("deliveries") + 1) / weeks),
-        F.log1p("lead_days"),
-        delivered.cast("double"),
-    ]
-    signals = [
-        exposure,
-        F.sqrt(exposure),
-        usage / (usage + stock),
-        F.log(stock / F.col("avg_stock")),
-        F.col("idle_weeks") / weeks,
-        *supply,
-        *(exposure * sign for sign in supply),
-    ]
-    return state.select("sku_id", week, "stocked_out", F.array(*signals).alias("signals"))
-
-
-def train_stockout_model(examples: DataFrame) -> Callable[[Column], Column]:
-    """Fit a logistic regression to examples of known outcome; returns risk as a function of signals.
-
-    Without both outcomes to learn from, every example gets the same smoothed rate.
+    signals = {
+        "shortfall": (usage - stock) / (F.col("usage_std") + 0.1 * (usage + stock)),
+        "stock_level": F.log(stock / F.col("avg_stock")),
+        "idle_share": F.col("idle_weeks") / weeks,
+        "stockout_rate": F.log((F.col("stockouts") + 0.5) / (weeks + 10)),
+        "recent_stockouts": F.col("recent_stockouts"),
+        "delivery_wait": F.log1p(waited * (F.col("deliveries") + 1) / weeks),
+        "lead_time": F.log1p("lead_days"),
+    }
+    graded = (_on_grid(signals[name], *grid).alias(name) for name, grid in SIGNAL_GRIDS.items())
+    return state.select("sku_id", week, "stocked_out", *graded)
+
+
+def _on_grid(signal: Column, lowest: float, highest: float, step: float) -> Column:
+    return F.rint(F.least(F.greatest(signal, F.lit(lowest)), F.lit(highest)) / step) * step
+
+
+def _features() -> list[Column]:
+    # Exposure is how likely a week's usage is to take all the stock if nothing arrives. The greater
+    # it is, the more the other signals matter.
+    exposure = _logistic(2 * F.col("shortfall"))
+    signals = [F.col(name) for name in SIGNAL_GRIDS]
+    return [exposure, *signals, *(exposure * signal for signal in signals)]
+
+
+def train_stockout_model(examples: DataFrame) -> Column:
+    """Fit a logistic regression, and return the risk as an expression over an example's signals.
+
+    Examples with equal signals and outcome are counted first. The optimiser then iterates over
+    weighted grid cells, whose number is bounded however long the history is. Without both outcomes
+    to learn from, every example gets the same smoothed rate.
     """
-    count, stockouts = examples.agg(F.count("*"), F.count_if(F.col("stocked_out") == 1)).first()
-    if stockouts in (0, count):
-        return lambda signals: F.lit((stockouts + 1) / (count + 2))
-    model = LogisticRegression(labelCol="stocked_out", regParam=1e-4, maxIter=30, tol=1e-4).fit(
-        examples.select("stocked_out", array_to_vector("signals").alias("features"))
-    )
-    intercept, weights = model.intercept, model.coefficients.toArray().tolist()
-    return lambda signals: _logistic(
-        intercept + sum(weight * signals[index] for index, weight in enumerate(weights))
-    )
+    cells = materialize(examples.groupBy("stocked_out", *SIGNAL_GRIDS).count())
+    outcomes = dict(cells.groupBy("stocked_out").sum("count").collect())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
+    features = _features()
+    model = LogisticRegression(
+        labelCol="stocked_out", weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4
+    ).fit(cells.withColumn("features", array_to_vector(F.array(*features))))
+    weights = model.coefficients.toArray().tolist()
+    return _logistic(model.intercept + sum(w * feature for w, feature in zip(weights, features)))
 
 
 def holdout_stockout_risk(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -94,7 +108,7 @@ def holdout_stockout_risk(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) ->
     examples = materialize(stockout_examples(panel).where(F.col("stocked_out").isNotNull()))
     held_out = F.col("week_start_date") >= F.date_sub(latest_week(panel), holdout_days)
     risk = train_stockout_model(examples.where(~held_out))
-    return examples.where(held_out).withColumn("risk", risk(F.col("signals"))).drop("signals")
+    return examples.where(held_out).withColumn("risk", risk).drop(*SIGNAL_GRIDS)
 
 
 def stockout_risk_quality(holdout: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ Each slice is summed on its own, and only the slice totals are carried from one
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockloom.functions.stock import or_zero
@@ -15,7 +15,11 @@ from stockloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+_FRAMES = {
+    "before": (Window.unboundedPreceding, -1),
+    "running": (Window.unboundedPreceding, Window.currentRow),
+    "grand": (Window.unboundedPreceding, Window.unboundedFollowing),
+}
 
 
 def running_totals(
@@ -27,32 +31,58 @@ def running_totals(
     ``grand_<name>`` the whole group. Like any sum they skip nulls and are null if nothing is left.
     Null is a group of its own. ``order_by`` should leave no ties, since tied rows share a slice.
     """
-    # Range boundaries are sampled, so the slices are stored before they are read twice. Sorting
-    # them makes both reads add in the same order: the last running total equals the grand total.
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order_by)
-        .sortWithinPartitions(*by, *order_by)
-        .withColumns({"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()})
-    )
-    across = Window.partitionBy("_group").orderBy("_slice")
+    sliced = _sorted_slices(rows, order_by, by)
     within = Window.partitionBy("_group", "_slice").orderBy(*order_by)
+    sums = _window_sums(amounts, within, _FRAMES)
+    if _is_one_partition(sliced):
+        return sliced.withColumns(sums).drop("_group", "_slice")
 
-    slice_sums, carried, results = [], [], []
-    for name, amount in amounts.items():
-        carry = F.col(f"_carry_{name}")
-        slice_sums.append(F.sum(amount).alias(name))
-        carried += [
-            F.sum(name).over(across.rowsBetween(_START, -1)).alias(f"_carry_{name}"),
-            F.sum(name).over(across.rowsBetween(_START, _END)).alias(f"grand_{name}"),
-        ]
-        results += [
-            _add(carry, F.sum(amount).over(within.rowsBetween(_START, -1))).alias(f"before_{name}"),
-            _add(carry, F.sum(amount).over(within.rowsBetween(_START, 0))).alias(f"running_{name}"),
-            F.col(f"grand_{name}"),
-        ]
-    slices = sliced.groupBy("_group", "_slice").agg(*slice_sums)
-    carries = slices.select("_group", "_slice", *carried)
-    return sliced.join(carries, ["_group", "_slice"]).select(*rows.columns, *results)
+    slices = sliced.groupBy("_group", "_slice").agg(
+        *(F.sum(amount).alias(name) for name, amount in amounts.items())
+    )
+    across = Window.partitionBy("_group").orderBy("_slice")
+    carries = slices.withColumns(
+        _window_sums(
+            {name: F.col(name) for name in amounts},
+            across,
+            {"carried": _FRAMES["before"], "grand": _FRAMES["grand"]},
+        )
+    ).drop(*amounts)
+    for name in amounts:
+        sums[f"grand_{name}"] = F.col(f"grand_{name}")
+        for column in (f"before_{name}", f"running_{name}"):
+            sums[column] = _add(F.col(f"carried_{name}"), sums[column])
+    joined = sliced.join(carries, ["_group", "_slice"], "left")
+    return joined.withColumns(sums).selectExpr(*rows.columns, *sums)
+
+
+def _sorted_slices(rows: DataFrame, order_by: Order, by: Sequence[str]) -> DataFrame:
+    """The rows, stored with their ``_group`` and a ``_slice`` number that follows the order."""
+    labels = {"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()}
+    # A sum that is recomputed after an executor is lost can differ in its last bit and cross a
+    # range boundary, so the rows are stored before they are sliced.
+    stored = materialize(rows.withColumns(labels))
+    if _is_one_partition(stored):
+        return stored
+    # Boundaries are sampled, so the slices are stored too before they are read twice. Sorting makes
+    # both reads add in the same order, and the last running total equal the grand total.
+    ranges = stored.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
+    return materialize(ranges.withColumns(labels))
+
+
+def _is_one_partition(stored: DataFrame) -> bool:
+    """Whether Spark found the rows small enough for one task, so that there is nothing to carry."""
+    return stored.rdd.getNumPartitions() <= 1
+
+
+def _window_sums(
+    amounts: Mapping[str, Column], window: WindowSpec, frames: Mapping[str, tuple[int, int]]
+) -> dict[str, Column]:
+    return {
+        f"{prefix}_{name}": F.sum(amount).over(window.rowsBetween(*frame))
+        for name, amount in amounts.items()
+        for prefix, frame in frames.items()
+    }
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -33,12 +33,12 @@ def cumulative_share(
     """
     order = [F.desc_nulls_last(value), key]
     totals = running_totals(items, order, {"value": F.col(value), "items": F.lit(1)}, by)
-    return totals.select(
+    return totals.selectExpr(
         *items.columns,
-        F.col("running_items").alias("value_rank"),
-        F.col("running_value").alias("running_total"),
-        F.try_divide("running_value", "grand_value").alias("cum_pct_value"),
-        F.try_divide("running_items", "grand_items").alias("cum_pct_skus"),
+        "running_items AS value_rank",
+        "running_value AS running_total",
+        "try_divide(running_value, grand_value) AS cum_pct_value",
+        "running_items / grand_items AS cum_pct_skus",
     )
 
 

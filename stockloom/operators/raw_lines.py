@@ -6,11 +6,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.csv_fields import plain_decimal, plain_integer, split_record
+from stockloom.functions.csv_fields import DECIMAL, INTEGER, fields_match, split_record
 from stockloom.functions.dates import iso_date
 from stockloom.functions.stock import or_zero
 from stockloom.operators.repeats import newest_per_key
-from stockloom.schemas import DATE, DOUBLE, LONG, PANEL, PANEL_KEY
+from stockloom.schemas import DATE, DOUBLE, LONG, PANEL, PANEL_KEY, STAGED_PANEL
 from stockloom.sources.scratch import materialize
 
 GOOD = "good"
@@ -21,7 +21,11 @@ BAD_NUMBER = "bad_number"
 REJECTIONS = (BAD_SHAPE, BAD_KEY, BAD_NUMBER)
 
 _HEADER = ",".join(PANEL.names)
-_PARSERS = {DATE: iso_date, DOUBLE: plain_decimal, LONG: plain_integer}
+_NUMBER_FORMS = {
+    position: {LONG: INTEGER, DOUBLE: DECIMAL}[field.dataType]
+    for position, field in enumerate(PANEL)
+    if field.dataType in (LONG, DOUBLE)
+}
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -29,24 +33,22 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     The verdict is the first that fits: skipped (blank or a header), bad shape (wrong number of
     fields or broken quoting), bad key (no SKU or no readable week), bad number, or else good.
-    An unreadable expiry date becomes null and does not spoil its line.
+    An unreadable expiry date becomes null and does not spoil its line. The typed columns mean
+    nothing unless the line is good.
     """
     line = F.col("line_text")
-    text, typed, unreadable = {}, {}, []
-    for position, field in enumerate(PANEL):
-        value = F.get("fields", position)
-        text[field.name] = F.when(value != "", value)
-        parse = _PARSERS.get(field.dataType)
-        typed[field.name] = parse(value) if parse else text[field.name]
-        if field.dataType in (DOUBLE, LONG):
-            unreadable.append(text[field.name].isNotNull() & F.col(field.name).isNull())
-    typed["expiry_date"] = iso_date(text["expiry_date"])
+    typed, out_of_range = {}, []
+    for position, name in enumerate(PANEL.names):
+        text, data_type = F.nullif(F.get("fields", position), F.lit("")), STAGED_PANEL[name].dataType
+        typed[name] = iso_date(text) if data_type == DATE else text.try_cast(data_type)
+        if data_type == LONG:
+            out_of_range.append(text.isNotNull() & F.col(name).isNull())
 
     verdict = (
         F.when(line.isNull() | (F.trim(line) == "") | (line == _HEADER), SKIPPED)
         .when(~F.array_size("fields").eqNullSafe(len(PANEL)), BAD_SHAPE)
         .when(F.col("sku_id").isNull() | F.col("week_start_date").isNull(), BAD_KEY)
-        .when(F.greatest(*unreadable), BAD_NUMBER)
+        .when(~fields_match(F.col("fields"), _NUMBER_FORMS) | F.greatest(*out_of_range), BAD_NUMBER)
         .otherwise(GOOD)
     )
     return (

@@ -14,7 +14,6 @@ from stockloom.operators.pareto import abc_classify, consumption_value
 from stockloom.operators.staging import latest_week
 from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.schemas import SKU_SUMMARY_FINAL
-from stockloom.sources.scratch import materialize
 
 LABELS = ("sku_name", "category", "warehouse_id")
 
@@ -140,8 +139,8 @@ def attach_demand_threshold(skus: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
     ``skus`` is read twice, so it should be stored or materialized.
     """
-    threshold = demand_percentile(skus, policy.slow_demand_quantile).first()[0]
-    return skus.withColumn("demand_threshold", F.lit(threshold).cast("double"))
+    threshold = demand_percentile(skus, policy.slow_demand_quantile)
+    return skus.withColumn("demand_threshold", threshold.scalar())
 
 
 def flag_slow_movers(skus: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -155,9 +154,10 @@ def flag_slow_movers(skus: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
 def classify_skus(aggregates: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Complete ``sku_aggregates`` with all metrics and classes, without going back to the panel."""
-    stored = materialize(aggregates)
-    current = with_current_stock(stored, stored.agg(F.max("last_week")).scalar())
-    return abc_classify(flag_slow_movers(with_stock_metrics(current, policy), policy), policy)
+    # Ranking stores the aggregates, and the latest week and demand threshold are read from there.
+    ranked = abc_classify(aggregates, policy)
+    current = with_current_stock(ranked, ranked.agg(F.max("last_week")).scalar())
+    return flag_slow_movers(with_stock_metrics(current, policy), policy)
 
 
 def sku_summary_final(panel: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

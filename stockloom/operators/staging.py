@@ -70,4 +70,7 @@ def perishable_on_hand(staged: DataFrame) -> DataFrame:
 
 def preview(panel: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` snapshots by week and SKU."""
-    return panel.orderBy("week_start_date", "sku_id").limit(n)
+    week = F.col("week_start_date")
+    # Finding the last week needed from the dates alone spares reading whole rows of later weeks.
+    last_needed = latest_week(panel.select(week).orderBy(week).limit(n))
+    return panel.where(week <= last_needed).orderBy(week, "sku_id").limit(n)

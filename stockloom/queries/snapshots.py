@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions import dates
+from stockloom.functions import dates, stock
 from stockloom.operators import raw_lines, staging
 from stockloom.queries.loading import JUDGED_LINES
-from stockloom.queries.shared_sql import LATEST_WEEK, STAGED, iso_date_sql
+from stockloom.queries.shared_sql import LATEST_WEEK, STAGED, expiry_bucket_sql, iso_date_sql
 from stockloom.schemas import PANEL_KEY
 from stockloom.sources.inputs import read_panel, read_table
 
@@ -91,3 +91,30 @@ def perishable_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PERISHABLE_ON_HAND_SQL = f"FROM {STAGED} WHERE ending_stock > 0 AND expiry_date IS NOT NULL"
+
+
+def days_to_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that dated stock had left, in every week in which it was held."""
+    days = stock.days_to_expiry(F.col("expiry_date"), F.col("week_start_date"))
+    dated = perishable_on_hand(spark, data_dir)
+    return dated.select(*PANEL_KEY, "expiry_date", days.alias("days_to_expiry"))
+
+
+DAYS_TO_EXPIRY_SQL = f"""
+SELECT sku_id, week_start_date, expiry_date, expiry_date - week_start_date AS days_to_expiry
+{PERISHABLE_ON_HAND_SQL}
+"""
+
+
+def expiry_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many SKUs were in each expiry bucket, week by week."""
+    bucket = stock.expiry_bucket(F.col("days_to_expiry")).alias("expiry_bucket")
+    weeks = days_to_expiry(spark, data_dir).groupBy("week_start_date", bucket)
+    return weeks.agg(F.count("*").alias("sku_count"))
+
+
+EXPIRY_BUCKET_SQL = f"""
+SELECT week_start_date, {expiry_bucket_sql("days_to_expiry")} AS expiry_bucket,
+       count(*) AS sku_count
+FROM ({DAYS_TO_EXPIRY_SQL}) GROUP BY ALL
+"""

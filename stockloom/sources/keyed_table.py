@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ class KeyedTable:
         self.path = child_path(folder, name)
         self.schema = schema
         self.key = list(key)
-        self.partition_by = partition_by
+        self.partition_by = [partition_by] if partition_by else []
         self._journal = child_path(folder, f"{name}_journal")
         self._created = Marker(spark, f"{self.path}/_CREATED")
         self._pending = Marker(spark, f"{self._journal}/_PENDING")
@@ -49,23 +49,32 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh from rows that are not read from it."""
         self.recover()
-        self._write(self._clustered(rows), "static")
+        self._write(self._own_columns(rows).hint("rebalance", *self.partition_by), "static")
 
     def upsert(self, changes: DataFrame, version: Sequence[str] = ()) -> None:
         """Insert or replace rows. ``changes`` holds each key at most once.
 
-        With ``version`` columns, a stored row gives way only to a greater version (null is the
+        With ``version`` columns, a stored row never gives way to a lower version (null is the
         lowest), so changes can be applied in any order and any number of times.
         """
         self.recover()
         if not self.exists():
             self.create(changes)
             return
-        changes = self._clustered(changes).persist()
+        layout = list(dict.fromkeys([*self.partition_by, *self.key]))
+        newest_first = Window.partitionBy(*layout).orderBy(*map(F.desc, [*version, "_is_change"]))
+        changes = self._own_columns(changes).persist()
         try:
-            stored = self._partitions_of(changes)
-            newer = self._without(changes, stored, version) if version else changes
-            self.rewrite(self._without(stored, newer).unionByName(newer))
+            # One range shuffle pairs up old and new rows, gathers each partition into few sorted
+            # files, and still spreads a large partition over many tasks.
+            self.rewrite(
+                self._partitions_of(changes)
+                .withColumn("_is_change", F.lit(False))
+                .union(changes.withColumn("_is_change", F.lit(True)))
+                .repartitionByRange(*layout)
+                .withColumn("_place", F.row_number().over(newest_first))
+                .where("_place = 1")
+            )
         finally:
             changes.unpersist()
 
@@ -76,7 +85,7 @@ class KeyedTable:
         """
         if self._pending.is_set():
             raise RuntimeError(f"{self.path} has an unfinished write; recover it before reading")
-        rows.selectExpr(*self.schema.names).write.parquet(self._journal, mode="overwrite")
+        self._own_columns(rows).write.parquet(self._journal, mode="overwrite")
         self._pending.set()
         self.recover()
 
@@ -86,29 +95,19 @@ class KeyedTable:
             self._write(self._scan(self._journal), "dynamic")
             self._pending.turn_into(self._applied)
 
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names)
+
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).selectExpr(*self.schema.names)
+        return self._own_columns(self.spark.read.schema(self.schema).parquet(path))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
         self._created.set()
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows gathered by partition, into few files. A large partition gets several tasks."""
-        columns = [self.partition_by] if self.partition_by else []
-        return rows.selectExpr(*self.schema.names).hint("rebalance", *columns)
-
     def _partitions_of(self, changes: DataFrame) -> DataFrame:
-        if not self.partition_by:
-            return self.read()
-        touched = changes.agg(F.collect_set(self.partition_by)).first()[0]
-        return self.read().where(F.col(self.partition_by).isin(touched))
-
-    def _without(self, rows: DataFrame, other: DataFrame, version: Sequence[str] = ()) -> DataFrame:
-        """The rows whose key is not in ``other``, or is there only in a lower version."""
-        matches = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in self.key]
-        if version:
-            own_version = F.struct(*(f"own.{name}" for name in version))
-            matches.append(own_version <= F.struct(*(f"other.{name}" for name in version)))
-        return rows.alias("own").join(other.alias("other"), matches, "left_anti")
+        stored = self.read()
+        for column in self.partition_by:
+            stored = stored.where(F.col(column).isin(changes.agg(F.collect_set(column)).first()[0]))
+        return stored

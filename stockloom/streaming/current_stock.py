@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockloom.functions.stock import holds
 from stockloom.operators.changes import UPDATE_VERSION, winning_updates
 from stockloom.operators.repeats import newest_per_key
 from stockloom.schemas import (
@@ -18,6 +19,7 @@ from stockloom.schemas import (
     schema_of,
 )
 from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.scratch import materialize
 from stockloom.streaming.job import SKU_BUCKETS, StreamJob, sku_bucket
 
 _SNAPSHOT = schema_of(
@@ -51,27 +53,31 @@ class CurrentStockStream(StreamJob):
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self.stock.exists():
-            self.stock.create(self._newest(self._last_in_each_warehouse(self.panel)))
+            # Hashing down to a few candidates per SKU first spares sorting the panel.
+            last_in_each_warehouse = self.panel.groupBy("sku_id", "warehouse_id").agg(
+                F.max("week_start_date").alias("week_start_date"),
+                F.max_by("ending_stock", "week_start_date").alias("ending_stock"),
+            )
+            self.stock.create(self._newest(last_in_each_warehouse))
         return self._start(updates.select(_CHANGE.names), "append", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.changes.upsert(self._with_bucket(winning_updates(batch)), UPDATE_VERSION)
         self.stock.recover()
 
-        key = list(PANEL_KEY)
-        skus = self._with_bucket(batch.select("sku_id").distinct())
-        changes = self.changes.read().join(skus, ["bucket", "sku_id"], "left_semi")
-        known = self.stock.read().join(skus, ["bucket", "sku_id"], "left_semi")
-        candidates = [
-            skus,
-            known.join(changes, key, "left_anti"),
-            changes.where(~F.col("is_delete")),
-        ]
-        uncovered = known.join(changes.where("is_delete"), key, "left_semi")
+        # Snapshots take the layout of changes, with no time of change, and so lose to any of them.
+        skus = batch.select("sku_id").distinct()
+        stored = self.changes.read().to(_CHANGE).union(self.stock.read().to(_CHANGE))
+        versions = materialize(stored.join(skus, "sku_id", "left_semi"))
+        uncovered = (
+            versions.groupBy(*PANEL_KEY)
+            .agg((F.bool_or(F.isnull("changed_at")) & F.bool_or("is_delete")).alias("uncovered"))
+            .where("uncovered")
+        )
         if not uncovered.isEmpty():
-            history = self.panel.join(uncovered.select("sku_id"), "sku_id", "left_semi")
-            candidates.append(self._last_in_each_warehouse(history.join(changes, key, "left_anti")))
-        self.stock.upsert(self._newest(*candidates))
+            versions = versions.union(self.panel.join(uncovered, "sku_id", "left_semi").to(_CHANGE))
+        surviving = winning_updates(versions).where(~holds(F.col("is_delete")))
+        self.stock.upsert(self._newest(surviving.union(skus.to(_CHANGE))))
 
     def read(self) -> DataFrame:
         surviving = self.stock.read().where(F.col("week_start_date").isNotNull()).drop("bucket")
@@ -79,19 +85,9 @@ class CurrentStockStream(StreamJob):
             {"week_start_date": "last_week", "ending_stock": "last_stock"}
         )
 
-    @staticmethod
-    def _last_in_each_warehouse(panel: DataFrame) -> DataFrame:
-        """A few candidates per SKU, found by hashing, so that the panel need not be sorted."""
-        return panel.groupBy("sku_id", "warehouse_id").agg(
-            F.max("week_start_date").alias("week_start_date"),
-            F.max_by("ending_stock", "week_start_date").alias("ending_stock"),
-        )
-
-    def _newest(self, first: DataFrame, *others: DataFrame) -> DataFrame:
-        snapshots = first.to(_SNAPSHOT)
-        for other in others:
-            snapshots = snapshots.union(other.to(_SNAPSHOT))
-        return self._with_bucket(newest_per_key(snapshots, ["sku_id"], ["week_start_date"]))
+    def _newest(self, snapshots: DataFrame) -> DataFrame:
+        newest = newest_per_key(snapshots.to(_SNAPSHOT), ["sku_id"], ["week_start_date"])
+        return self._with_bucket(newest)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", sku_bucket(self.buckets))

@@ -14,13 +14,8 @@ from stockloom.sources.store import child_path, no_rows
 # about a gigabyte, and keep it for the life of the job's folder.
 SKU_BUCKETS = 8
 
-# No row is too late for these jobs, so their state never expires and has to live off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def sku_bucket(buckets: int) -> Column:
@@ -52,7 +47,13 @@ class StreamJob(ABC):
     def _start(self, rows: DataFrame, output_mode: str, every: str | None) -> StreamingQuery:
         """Run at the interval ``every``, or without one, work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_configured(self.spark, _STATE_SETTINGS):
+        # No row is too late for these jobs, so state never expires and has to live off the heap.
+        # Saving only its changes suits a running job; one that restarts would replay them each time.
+        state = {
+            f"{_STATE_STORE}.providerClass": _ROCKSDB,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if every else "false",
+        }
+        with _unless_configured(self.spark, state):
             return (
                 rows.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", child_path(self.folder, f"{self.name}_progress"))
