@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.dates import week_end
-from stockloom.functions.stock import days_to_expiry, expiry_bucket, or_zero, stock_value
+from stockloom.functions.stock import days_band, days_to_expiry, expiry_bucket, or_zero, stock_value
 from stockloom.operators.ordered import allocate
 from stockloom.operators.purchasing import receipt_day
 from stockloom.operators.repeats import without_resends
@@ -76,6 +76,16 @@ def lots_on_hand(panel: DataFrame, receipts: DataFrame) -> DataFrame:
     return held.withColumn("as_of_date", as_of)
 
 
+def stock_aging(lots: DataFrame, edges: Sequence[int] = (30, 90, 180, 365)) -> DataFrame:
+    """The ``lots_on_hand``, perishable or not, by their age at the end of the latest week."""
+    age = F.datediff(week_end(F.col("as_of_date")), receipt_day())
+    return lots.groupBy(days_band(age, edges).alias("age_band")).agg(
+        F.count("*").alias("lot_count"),
+        F.sum("qty_on_hand").alias("qty_on_hand"),
+        F.sum(stock_value(F.col("qty_on_hand"), F.col("unit_cost"))).alias("stock_value"),
+    )
+
+
 def _dated(lots: DataFrame) -> DataFrame:
     return lots.where(F.col("expiry_date").isNotNull()).withColumn(
         "days_to_expiry", days_to_expiry(F.col("expiry_date"), F.col("as_of_date"))

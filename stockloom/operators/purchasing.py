@@ -7,7 +7,7 @@ from stockloom.functions.dates import add_weeks, week_start
 from stockloom.functions.reorder import transit_weeks
 from stockloom.functions.stock import or_zero
 from stockloom.operators.repeats import without_resends
-from stockloom.policy import DEFAULT_RULE, ReorderRule
+from stockloom.policy import DEFAULT_RULE, NEGLIGIBLE_QTY, ReorderRule
 
 # After eight weeks an order is no longer expected to arrive.
 DELIVERY_WINDOW_DAYS = 56
@@ -80,6 +80,16 @@ def open_orders(
     )
 
 
+def overdue_orders(orders: DataFrame, receipts: DataFrame, cutoff: Column) -> DataFrame:
+    """The ``open_orders`` that are past their quoted lead time at ``cutoff``, to be chased."""
+    overdue = F.datediff(cutoff, "order_date") - F.ceil("lead_time_days")
+    return (
+        open_orders(orders, receipts, cutoff)
+        .withColumn("days_overdue", overdue)
+        .where((F.col("open_qty") > NEGLIGIBLE_QTY) & (F.col("days_overdue") > 0))
+    )
+
+
 def schedule_receipts(orders: DataFrame, rule: ReorderRule = DEFAULT_RULE) -> DataFrame:
     """The quantity due per SKU and week by the quoted lead times, from orders that state both."""
     transit = transit_weeks(F.col("lead_time_days"), rule)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.csv_fields import DECIMAL, INTEGER, fields_match, split_record
 from stockloom.functions.dates import iso_date
 from stockloom.functions.stock import or_zero
+from stockloom.operators.ordered import number_rows
 from stockloom.operators.repeats import newest_per_key
 from stockloom.schemas import DATE, DOUBLE, LONG, PANEL, PANEL_KEY, STAGED_PANEL
 from stockloom.sources.scratch import materialize
@@ -28,6 +29,15 @@ _NUMBER_FORMS = {
 }
 
 
+def number_lines(file_lines: DataFrame, after: int = 0) -> DataFrame:
+    """``lines`` from freshly read files, numbered by the files' arrival and then by position."""
+    placed = file_lines.withColumn("position", F.monotonically_increasing_id())
+    order = ["arrived_at", "file_path", "file_block_start", "position"]
+    return number_rows(placed, order, "number").select(
+        (F.col("number") + after).alias("line_id"), "file_name", "line_text"
+    )
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add a ``verdict`` and the typed panel columns to every line. Works on streams too.
 

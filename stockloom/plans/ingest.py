@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from stockloom.operators.raw_lines import accepted_rows, judge_lines, rejected_lines
+from stockloom.operators.raw_lines import accepted_rows, judge_lines, number_lines, rejected_lines
 from stockloom.plans.concurrency import side_by_side
 from stockloom.sources.store import TableStore
+from stockloom.sources.text_files import read_file_lines
 
 LOADED_TABLE = "loaded_snapshots"
 QUARANTINE_TABLE = "quarantined_lines"
@@ -19,3 +20,8 @@ def load_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     }
     side_by_side(store.spark, lambda name: store.replace(name, tables[name]), list(tables))
     return store.read(LOADED_TABLE)
+
+
+def load_files(path: str, store: TableStore) -> DataFrame:
+    """``load_lines`` for a file or a folder of files; the newest file has the last word."""
+    return load_lines(number_lines(read_file_lines(store.spark, path)), store)

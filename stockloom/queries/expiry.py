@@ -86,3 +86,17 @@ SELECT sku_id, sum(qty_on_hand) AS dated_stock, sum(qty_on_hand - used) AS waste
        sum((qty_on_hand - used) * ifnull(unit_cost, 0)) AS waste_value
 FROM queue JOIN walk USING (sku_id, n) GROUP BY ALL HAVING waste_qty > 0.000001
 """
+
+
+def stock_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the stock on hand has lain since delivery, and what each age band is worth."""
+    return expiry.stock_aging(_lots(spark, data_dir))
+
+
+STOCK_AGING_SQL = f"""
+SELECT CASE WHEN age >= 365 THEN '365+' WHEN age >= 180 THEN '180-365' WHEN age >= 90 THEN '90-180'
+            WHEN age >= 30 THEN '30-90' ELSE '<30' END AS age_band,
+       count(*) AS lot_count, sum(qty) AS qty_on_hand, sum(qty * unit_cost) AS stock_value
+FROM (SELECT last_week + 6 - received_on AS age, qty_on_hand AS qty, unit_cost FROM {LOTS_ON_HAND})
+GROUP BY ALL
+"""

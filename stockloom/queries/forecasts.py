@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.models import (
     arima,
+    comparison,
     delivery_time,
     lost_demand,
     seasonal,
@@ -83,6 +84,11 @@ def arima_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.arima_demand_forecast(read_panel(spark, data_dir))
 
 
+def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and bias of the four demand forecasts on the last 13 weeks, for choosing one."""
+    return comparison.compare_forecasts(read_panel(spark, data_dir))
+
+
 def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted risk of running out within a week, for the last half year's snapshots."""
     holdout = stockout_risk.holdout_stockout_risk(read_panel(spark, data_dir))

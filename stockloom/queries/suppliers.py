@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.operators import sku, suppliers
+from stockloom.functions.dates import week_end
+from stockloom.operators import purchasing, sku, staging, suppliers
 from stockloom.queries.marts import SUPPLIER_PERFORMANCE_SQL
-from stockloom.queries.shared_sql import RECEIPTS, SKUS
+from stockloom.queries.shared_sql import LATEST_WEEK, RECEIPTS, SKUS
 from stockloom.sources.inputs import read_panel, read_table
 
 
@@ -92,3 +93,23 @@ SELECT supplier_id, count(*) AS sku_count,
            / (SELECT nullif(sum(qty_used * unit_cost), 0) FROM inventory_weekly) AS value_share
 FROM {SKUS} GROUP BY supplier_id
 """
+
+
+def overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of the last eight weeks that should have arrived in full by the latest week's end."""
+    return purchasing.overdue_orders(
+        read_table(spark, data_dir, "purchase_orders"),
+        read_table(spark, data_dir, "goods_receipts"),
+        cutoff=week_end(staging.latest_week(read_panel(spark, data_dir))),
+    )
+
+
+OVERDUE_ORDERS_SQL = f"""
+SELECT o.*, order_qty - ifnull(delivered, 0) AS open_qty,
+       {LATEST_WEEK} + 6 - order_date - ceil(lead_time_days)::BIGINT AS days_overdue
+FROM purchase_orders o LEFT JOIN (
+    SELECT order_id, sum(qty_received) AS delivered
+    FROM {RECEIPTS} WHERE received_on <= {LATEST_WEEK} + 6 GROUP BY ALL
+) USING (order_id)
+WHERE {LATEST_WEEK} + 6 - order_date BETWEEN ceil(lead_time_days) + 1 AND 55 AND open_qty > 0.000001
+"""

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stockloom.operators.raw_lines import accepted_rows, judge_lines, rejected_lines
+from stockloom.operators.raw_lines import accepted_rows, judge_lines, number_lines, rejected_lines
 from stockloom.operators.staging import with_stock_measures
 from stockloom.schemas import INPUT_TABLES, LONG, PANEL_KEY, STAGED_PANEL, STRING, schema_of
 from stockloom.sources.batch_log import BatchLog
 from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.scratch import materialize
 from stockloom.streaming.job import StreamJob
 
 _STAGED_LINES = schema_of(STAGED_PANEL, line_id=LONG, file_name=STRING)
@@ -38,3 +39,16 @@ class SnapshotIngestStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class SnapshotFileStream(SnapshotIngestStream):
+    """The same for raw files, from ``stream_file_lines``. Lines are numbered as they arrive."""
+
+    _IDS_PER_BATCH = 10**12
+
+    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        return self._start(lines, "append", every)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        numbered = number_lines(batch, after=batch_id * self._IDS_PER_BATCH)
+        super().apply_batch(materialize(judge_lines(numbered)), batch_id)

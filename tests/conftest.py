@@ -3,6 +3,8 @@ import os
 import pytest
 
 from stockloom.session import build_session
+from tests.awkward_data import awkward_tables, write_tables
+from tests.helpers import history, panel_of
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,86 @@ def as_on_a_cluster(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def awkward():
+    return awkward_tables(seed=7)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
+
+
+@pytest.fixture(scope="session")
+def small_panel(spark):
+    """Seven SKUs over four weeks, small enough to work out by hand."""
+
+    def sku(sku_id, category, supplier_id, unit_cost, **weekly):
+        fixed = {"category": category, "supplier_id": supplier_id, "unit_cost": unit_cost}
+        return history(sku_id, **fixed, **weekly)
+
+    return panel_of(
+        spark,
+        # Exactly 80% of all value, urgent, and 30 days from expiry.
+        sku(
+            "S1",
+            "food",
+            1,
+            200,
+            qty_used=[100, 120, 80, 100],
+            ending_stock=[200, 80, 150, 50],
+            lead_time_days=7,
+            expiry_date="2024-03-06",
+        ),
+        # Brings the cumulative share to exactly 95%.
+        sku(
+            "S2",
+            "chem",
+            1,
+            150,
+            qty_used=[20, 30, 20, 30],
+            ending_stock=[100, 70, 110, 80],
+            lead_time_days=[12, 16, 12, 16],
+            expiry_date="2024-08-03",
+        ),
+        # A slow mover with unreadable expiry text.
+        sku(
+            "S3",
+            "metal",
+            2,
+            100,
+            qty_used=[1, 2, 1, 2],
+            ending_stock=[55, 53, 52, 50],
+            lead_time_days=7,
+            expiry_date="not-a-date",
+        ),
+        # Absent from the last week, and tied in value with S7.
+        sku("S4", "metal", 2, 50, qty_used=[10, 20, 10], ending_stock=[35, 15, 5], lead_time_days=21),
+        # A single week, with stock right at the reorder point that expires that day.
+        sku(
+            "S5",
+            "food",
+            3,
+            50,
+            weeks=[3],
+            qty_used=8,
+            ending_stock=16,
+            lead_time_days=14,
+            expiry_date="2024-02-05",
+        ),
+        # No demand and no cost.
+        sku("S6", "pack", 2, 0, qty_used=[0] * 4, ending_stock=10, lead_time_days=7),
+        # Always out of stock, though it has an expiry date.
+        sku(
+            "S7",
+            "food",
+            1,
+            100,
+            qty_used=[5] * 4,
+            ending_stock=0,
+            lead_time_days=7,
+            expiry_date="2024-03-06",
+        ),
+    )

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import csv
 import datetime
 import math
 from pathlib import Path
@@ -7,10 +8,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from stockloom.schemas import INPUT_TABLES
+from stockloom.schemas import INPUT_TABLES, PANEL
 
 FIRST_MONDAY = datetime.date(2024, 1, 15)
+HEADER = ",".join(PANEL.names)
 
 
 def week(number):
@@ -25,11 +28,15 @@ def moment(days, hours=12):
     return datetime.datetime.combine(day(days), datetime.time()) + datetime.timedelta(hours=hours)
 
 
-def table(spark, name, rows):
+def arrow_table(name, rows):
     """An input table from dictionaries. Columns that a row leaves out are null."""
     schema = INPUT_TABLES[name]
     assert all(set(row) <= set(schema.names) for row in rows)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(rows, to_arrow_schema(schema))
+
+
+def table(spark, name, rows):
+    return spark.createDataFrame(arrow_table(name, rows), INPUT_TABLES[name])
 
 
 def history(sku_id, weeks=None, **columns):
@@ -89,8 +96,47 @@ def tuples(arrow_table):
 
 
 def assert_matches_sql(frame, data_dir, sql):
-    """Same column names, column types and rows as the SQL gives."""
+    """Same column names, column types and rows as the SQL gives. Returns the number of rows."""
     actual, expected = frame.toArrow(), run_sql(data_dir, sql)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     assert_same_rows(tuples(actual), tuples(expected))
+    return actual.num_rows
+
+
+def evaluate(spark, expression, schema, inputs):
+    """The value of ``expression`` for each input, in order. It gets one argument per column."""
+    rows = [each if isinstance(each, tuple) else (each,) for each in inputs]
+    given = frame_of(spark, schema, rows)
+    return [row[0] for row in given.select(expression(*(given[c] for c in given.columns))).collect()]
+
+
+def frame_of(spark, schema, rows):
+    """A DataFrame from tuples and a schema such as "a int, b string"."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+class Interrupted(Exception):
+    """Stands for a job being killed at the point where it is raised."""
+
+
+def interrupt(*args, **kwargs):
+    raise Interrupted
+
+
+def csv_line(**fields):
+    """A snapshot line with the given fields as written, a valid key, and nothing else."""
+    values = {"week_start_date": week(0), "sku_id": "S"} | fields
+    return ",".join(str(values.get(name, "")) for name in PANEL.names)
+
+
+def exported_rows(path):
+    """An export as another program would read it: file by file, with a standard CSV reader."""
+    parts = sorted(Path(path).glob("part-*.csv"))
+    return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").split("\n"))]
+
+
+def data_files(path):
+    return set(Path(path).rglob("part-*.parquet"))
