@@ -16,15 +16,12 @@ from stockloom.sources.csv_files import read_inventory_csv
 from stockloom.sources.inputs import read_panel, stream_table
 from stockloom.sources.store import TableStore
 from stockloom.sources.text_files import stream_file_lines
-from stockloom.streaming.aggregates import (
-    DailyMovementStream,
-    ReorderPointStream,
-    WeeklyTrendStream,
-)
+from stockloom.streaming.aggregates import ReorderPointStream, WeeklyTrendStream
 from stockloom.streaming.alerts import UnderstockAlertStream
 from stockloom.streaming.current_stock import CurrentStockStream
 from stockloom.streaming.ingest import SnapshotFileStream
 from stockloom.streaming.orders import OrderReceiptStream
+from stockloom.streaming.scans import DailyMovementStream
 
 _POLICY_OPTIONS = ("service_z", "order_cost", "holding_rate")
 

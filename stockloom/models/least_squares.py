@@ -6,34 +6,36 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A term is dropped if earlier terms explain all but this fraction of its variance.
+# A term is dropped if the intercept and earlier terms leave less than this of its mean square.
 _COLLINEAR = 1e-10
 
 
 def least_squares(
     rows: DataFrame, target: Column, terms: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group: ``intercept``, a coefficient under each term's name, ``rmse`` and ``observations``.
+    """One row per group with an ``intercept`` and a coefficient under each term's name.
 
-    Also gives ``target_variance``. Target and terms must not be null. Only means and covariances
-    are shuffled, and the normal equations are solved by elimination in column expressions, which
-    suits a handful of terms. A term that is constant or repeats earlier ones gets 0.
+    It also has ``observations``, ``rmse`` and ``target_varies``. Target and terms must not be
+    null. Only means and covariances are shuffled, and the normal equations are solved by
+    elimination in column expressions, which suits a handful of terms. A term that is constant or
+    repeats earlier ones gets 0.
     """
     names = [*terms, "target"]
     fit = (
-        rows.select(*by, *(term.alias(name) for name, term in terms.items()), target.alias("target"))
+        rows.withColumns({**terms, "target": target})
         .groupBy(*by)
         .agg(
             F.count("*").alias("observations"),
+            (F.max("target") > F.min("target")).alias("target_varies"),
             *(F.avg(name).alias(f"mean_{name}") for name in names),
-            *(F.covar_pop(name, name).alias(f"{name}_variance") for name in names),
+            *(F.avg(F.col(name) * F.col(name)).alias(f"square_{name}") for name in terms),
             *(F.covar_pop(a, b).alias(f"{a}_x_{b}") for a, b in _pairs(names)),
         )
     )
 
     def over_pivot(value: Column, name: str) -> Column:
         pivot = _moment(name, name)
-        return F.when(pivot > _COLLINEAR * F.col(f"{name}_variance"), value / pivot).otherwise(0.0)
+        return F.when(pivot > _COLLINEAR * F.col(f"square_{name}"), value / pivot).otherwise(0.0)
 
     for done, name in enumerate(terms, start=1):
         fit = fit.withColumns(
@@ -44,14 +46,14 @@ def least_squares(
         )
     solved: list[str] = []
     for name in reversed(list(terms)):
-        rest = _moment(name, "target") - sum(_moment(name, known) * F.col(known) for known in solved)
-        fit = fit.withColumn(name, over_pivot(rest, name))
+        explained = sum(_moment(name, known) * F.col(known) for known in solved)
+        fit = fit.withColumn(name, over_pivot(_moment(name, "target") - explained, name))
         solved.append(name)
 
     intercept = F.col("mean_target") - sum(F.col(name) * F.col(f"mean_{name}") for name in terms)
     rmse = F.sqrt(F.greatest(_moment("target", "target"), F.lit(0.0)))
-    return fit.select(
-        *by, "observations", "target_variance", intercept.alias("intercept"), *terms, rmse.alias("rmse")
+    return fit.withColumns({"intercept": intercept, "rmse": rmse}).select(
+        *by, "intercept", *terms, "observations", "rmse", "target_varies"
     )
 
 

@@ -41,7 +41,7 @@ def _expected_usage(t: Column) -> Column:
 def demand_trend_season_fit(panel: DataFrame) -> DataFrame:
     """Level, trend and seasonal swing of each SKU with a year of usage that is not constant."""
     fit = fit_trend_and_season(usage_by_age(panel, latest_week(panel)))
-    return fit.where(F.col("target_variance") > 0).select(
+    return fit.where("target_varies").select(
         "sku_id",
         F.col("observations").alias("weeks_observed"),
         F.col("intercept").alias("current_level"),

@@ -1,5 +1,7 @@
 """The scanner log: summing it into days and weeks, and checking it against the snapshots."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,21 @@ def daily_movements(scans: DataFrame) -> DataFrame:
     )
 
 
-def weekly_panel(movements: DataFrame, skus: DataFrame) -> DataFrame:
-    """``weekly_movements`` for every SKU and every week that the log spans, zero where quiet."""
-    first, last = week_start(F.min("moved_at")), week_start(F.max("moved_at"))
-    calendar = movements.agg(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).scalar()
+def weekly_panel(
+    movements: DataFrame, skus: DataFrame, span: tuple[datetime.date, datetime.date] | None = None
+) -> DataFrame:
+    """``weekly_movements`` for every SKU and week, zero where nothing moved.
+
+    The weeks run from the first to the last day of ``span``, by default those of the log.
+    """
+
+    def mondays(first: Column, last: Column) -> Column:
+        return F.sequence(week_start(first), week_start(last), F.expr("INTERVAL 7 DAYS"))
+
+    if span:
+        calendar = mondays(*map(F.lit, span))
+    else:
+        calendar = movements.agg(mondays(F.min("moved_at"), F.max("moved_at"))).scalar()
     grid = skus.select("sku_id", calendar.alias("weeks")).select(
         "sku_id", F.explode("weeks").alias("week_start_date")
     )

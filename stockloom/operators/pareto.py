@@ -70,6 +70,14 @@ def abc_summary(classified: DataFrame) -> DataFrame:
     return abc_in_order(classes)
 
 
+def abc_value_ranges(classified: DataFrame) -> DataFrame:
+    """The highest and the lowest consumption value in each class."""
+    return classified.groupBy("abc_class").agg(
+        F.max("total_value_used").alias("highest_value"),
+        F.min("total_value_used").alias("lowest_value"),
+    )
+
+
 def abc_in_order(classes: DataFrame) -> DataFrame:
     """Rows from the most important class to the least."""
     return classes.orderBy("abc_class")

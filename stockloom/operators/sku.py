@@ -13,7 +13,7 @@ from stockloom.operators.ordered import quantile_of_ranks, value_ranks
 from stockloom.operators.pareto import abc_classify, consumption_value
 from stockloom.operators.staging import latest_week
 from stockloom.policy import DEFAULT_POLICY, Policy
-from stockloom.schemas import SKU_SUMMARY_FINAL
+from stockloom.schemas import SKU_OWN_FIGURES, SKU_SUMMARY_FINAL
 
 LABELS = ("sku_name", "category", "warehouse_id")
 
@@ -33,19 +33,25 @@ def sku_labels(panel: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     return spellings.groupBy("sku_id").agg(*map(latest_known, labels))
 
 
+def spread(column: str) -> Column:
+    """An aggregate: the sample standard deviation, and exactly 0 if all values are equal.
+
+    Merging partial results can leave a trace above 0, enough to move a SKU that sits right at its
+    reorder point depending on how the rows were partitioned.
+    """
+    return F.stddev_samp(column) * (F.max(column) > F.min(column)).cast("int")
+
+
 def demand_stats() -> list[Column]:
     """Aggregates for the level and spread of weekly usage."""
-    return [
-        F.avg("qty_used").alias("avg_weekly_demand"),
-        F.stddev_samp("qty_used").alias("demand_std"),
-    ]
+    return [F.avg("qty_used").alias("avg_weekly_demand"), spread("qty_used").alias("demand_std")]
 
 
 def lead_time_stats() -> list[Column]:
     """Aggregates for the level and spread of the lead time."""
     return [
         F.avg("lead_time_days").alias("lead_time_avg_days"),
-        F.stddev_samp("lead_time_days").alias("lead_time_std_days"),
+        spread("lead_time_days").alias("lead_time_std_days"),
     ]
 
 
@@ -155,7 +161,7 @@ def flag_slow_movers(skus: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 def classify_skus(aggregates: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Complete ``sku_aggregates`` with all metrics and classes, without going back to the panel."""
     # Ranking stores the aggregates, and the latest week and demand threshold are read from there.
-    ranked = abc_classify(aggregates, policy)
+    ranked = abc_classify(aggregates.selectExpr(*SKU_OWN_FIGURES.names), policy)
     current = with_current_stock(ranked, ranked.agg(F.max("last_week")).scalar())
     return flag_slow_movers(with_stock_metrics(current, policy), policy)
 

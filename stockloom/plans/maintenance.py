@@ -47,17 +47,15 @@ class StoredSkuSummary:
     aggregates only the SKUs that have updates.
     """
 
-    _LAST_SEEN = {"last_week": schemas.DATE, "last_stock": schemas.DOUBLE}
-    _OWN_FIGURES = schemas.schema_of(schemas.SKU_AGGREGATES, **_LAST_SEEN)
     _COMPARED = ("current_stock", "reorder_point", "abc_class", "stock_status")
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
-        layout = schemas.schema_of(schemas.SKU_SUMMARY_FINAL, **self._LAST_SEEN)
+        layout = schemas.schema_of(schemas.SKU_SUMMARY_FINAL, schemas.SKU_OWN_FIGURES)
         self.table = KeyedTable(spark, folder, "sku_summary_current", layout, ["sku_id"])
         self.policy = policy
 
     def create(self, panel: DataFrame) -> None:
-        self.table.create(classify_skus(self._own_figures(panel), self.policy))
+        self.table.create(classify_skus(sku_aggregates(panel), self.policy))
 
     def refresh(self, panel: DataFrame, updates: DataFrame) -> DataFrame:
         """Follow ``updates``, which ``panel`` already includes, and return a before-and-after.
@@ -67,18 +65,16 @@ class StoredSkuSummary:
         self.table.recover()
         before = materialize(self._compared("old"))
         touched = updates.select("sku_id").distinct()
-        kept = self.table.read().select(self._OWN_FIGURES.names).join(touched, "sku_id", "left_anti")
-        redone = self._own_figures(panel.join(touched, "sku_id", "left_semi"))
-        self.table.rewrite(classify_skus(kept.unionByName(redone), self.policy))
+        own = schemas.SKU_OWN_FIGURES.names
+        kept = self.table.read().join(touched, "sku_id", "left_anti").select(own)
+        redone = sku_aggregates(panel.join(touched, "sku_id", "left_semi")).select(own)
+        self.table.rewrite(classify_skus(kept.union(redone), self.policy))
         pairs = [f"{side}_{name}" for name in self._COMPARED for side in ("old", "new")]
         return before.join(self._compared("new"), "sku_id", "full").select("sku_id", *pairs)
 
     def read(self) -> DataFrame:
         return self.table.read().select(schemas.SKU_SUMMARY_FINAL.names)
 
-    def _own_figures(self, panel: DataFrame) -> DataFrame:
-        return sku_aggregates(panel).select(self._OWN_FIGURES.names)
-
     def _compared(self, side: str) -> DataFrame:
         figures = (F.col(name).alias(f"{side}_{name}") for name in self._COMPARED)
         return self.table.read().select("sku_id", *figures)

@@ -22,7 +22,8 @@ from stockloom.operators.trends import weekly_trend, weeks_in_order
 from stockloom.plans.concurrency import side_by_side
 from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.sources.csv_files import export_csv, read_csv, read_inventory_csv
-from stockloom.sources.store import TableStore, child_path
+from stockloom.sources.markers import child_path
+from stockloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 

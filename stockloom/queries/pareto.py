@@ -30,6 +30,17 @@ FROM {RANKED_SKUS} GROUP BY ALL ORDER BY ALL
 """
 
 
+def abc_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes from A down to C, with the range of consumption value that each spans."""
+    return pareto.abc_in_order(pareto.abc_value_ranges(pareto_curve(spark, data_dir)))
+
+
+ABC_IN_ORDER_SQL = f"""
+SELECT abc_class, max(total_value_used) AS highest_value, min(total_value_used) AS lowest_value
+FROM {RANKED_SKUS} GROUP BY ALL ORDER BY ALL
+"""
+
+
 def abc_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's share of the SKUs, of consumption value and of the money now in stock."""
     return pareto.abc_shares(staging.with_stock_measures(read_panel(spark, data_dir)))

@@ -107,6 +107,9 @@ SKU_AGGREGATES = schema_of(
     avg_stock_level=DOUBLE,
 )
 
+# All that the summary needs from a SKU's own snapshots; the rest depends on other SKUs.
+SKU_OWN_FIGURES = schema_of(SKU_AGGREGATES, last_week=DATE, last_stock=DOUBLE)
+
 SKU_SUMMARY = schema_of(
     SKU_AGGREGATES,
     current_stock=DOUBLE,

@@ -1,14 +1,22 @@
 """Parquet tables that a stream appends to."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockloom.sources.markers import Marker
-from stockloom.sources.store import child_path, no_rows
+from stockloom.schemas import LONG, schema_of
+from stockloom.sources.markers import claim, path_exists
+from stockloom.sources.store import no_rows
 
 
 class BatchLog:
-    """Rows kept in one folder per micro-batch, so that a repeated batch replaces its own rows."""
+    """Rows kept in folders by ``batch_id``, so that a repeated batch replaces its own rows.
+
+    With a ``period`` column, a date or a number, the batches lie inside a folder per period.
+    Reading recent periods then costs the same however long the log has grown.
+    """
 
     def __init__(
         self,
@@ -16,22 +24,30 @@ class BatchLog:
         folder: str,
         name: str,
         schema: StructType,
-        partition_by: str | None = None,
+        period: str | None = None,
     ) -> None:
         self.spark = spark
-        self.path = child_path(folder, name)
-        self.schema = schema
-        self.partition_by = partition_by
-        self._created = Marker(spark, f"{self.path}/_CREATED")
+        self.path = claim(spark, folder, name)
+        self.schema = schema_of(schema, batch_id=LONG)
+        self.period = period
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        columns = [self.partition_by] if self.partition_by else []
-        rows.select(self.schema.names).hint("rebalance", *columns).write.parquet(
-            f"{self.path}/batch_id={batch_id:d}", mode="overwrite", partitionBy=columns
+        by_period = [self.period] if self.period else []
+        (
+            rows.withColumn("batch_id", F.lit(batch_id))
+            .select(self.schema.names)
+            .hint("rebalance", *by_period)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite", partitionBy=[*by_period, "batch_id"])
         )
-        self._created.set()
 
-    def read(self) -> DataFrame:
-        if not self._created.is_set():
+    def read(self, periods: Iterable | None = None) -> DataFrame:
+        """The rows of the given periods, or all rows, each with its ``batch_id``."""
+        paths = [self.path]
+        if periods is not None:
+            paths = [f"{self.path}/{self.period}={period}" for period in set(periods)]
+        paths = [path for path in paths if path_exists(self.spark, path)]
+        if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(self.schema.names)

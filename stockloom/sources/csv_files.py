@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stockloom.functions.dates import parse_week
 from stockloom.schemas import PANEL, STRING, schema_of
-from stockloom.sources.store import child_path
+from stockloom.sources.markers import claim
 
 _DIALECT = {
     "header": True,
@@ -45,6 +45,6 @@ def export_csv(rows: DataFrame, folder: str, name: str, single_file: bool = Fals
     An export is a folder of part files, each with a header; sorted rows follow the order of the
     file names. ``single_file`` writes through one task and is meant for small results only.
     """
-    path = child_path(folder, name)
+    path = claim(rows.sparkSession, folder, name)
     (rows.coalesce(1) if single_file else rows).write.csv(path, mode="overwrite", **_DIALECT)
     return path

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockloom.sources.markers import Marker
-from stockloom.sources.store import child_path, no_rows
+from stockloom.sources.markers import Marker, claim
+from stockloom.sources.store import no_rows
 
 
 class KeyedTable:
@@ -28,11 +28,11 @@ class KeyedTable:
         partition_by: str | None = None,
     ) -> None:
         self.spark = spark
-        self.path = child_path(folder, name)
+        self.path = claim(spark, folder, name)
         self.schema = schema
         self.key = list(key)
         self.partition_by = [partition_by] if partition_by else []
-        self._journal = child_path(folder, f"{name}_journal")
+        self._journal = claim(spark, folder, f"{name}_journal")
         self._created = Marker(spark, f"{self.path}/_CREATED")
         self._pending = Marker(spark, f"{self._journal}/_PENDING")
         self._applied = Marker(spark, f"{self._journal}/_APPLIED")
@@ -46,6 +46,11 @@ class KeyedTable:
             return no_rows(self.spark, self.schema)
         return self._scan(self.path)
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """For the writer: the rows that match ``keys``, which include the partition column."""
+        self.recover()
+        return self._partitions_of(keys).join(keys, keys.columns, "left_semi")
+
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh from rows that are not read from it."""
         self.recover()

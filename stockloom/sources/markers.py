@@ -1,4 +1,4 @@
-"""Empty files that record how far a job has come."""
+"""Empty files that record which folders are the library's own, and how far a job has come."""
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +10,7 @@ class Marker:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_set(self) -> bool:
@@ -23,3 +23,28 @@ class Marker:
         """Clear this marker and set the other one in a single step."""
         if not self._files.rename(self._path, other._path):
             raise OSError(f"Could not rename {self._path} to {other._path}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return Marker(spark, path).is_set()
+
+
+def child_path(folder: str, name: str) -> str:
+    """The path of a table or export. Names are identifiers, so it always lies inside ``folder``."""
+    if not name.isidentifier():
+        raise ValueError(f"Not a valid table or export name: {name!r}")
+    return f"{folder.rstrip('/')}/{name}"
+
+
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The ``child_path`` to write to, provided that it is new or was made by this library.
+
+    Every overwrite goes through here, so a mistaken output folder never costs anyone's files.
+    """
+    path = child_path(folder, name)
+    ours = Marker(spark, f"{child_path(folder, '_stockloom')}/{name}")
+    if not ours.is_set():
+        if path_exists(spark, path):
+            raise FileExistsError(f"{path} was not written by stockloom and will not be replaced")
+        ours.set()
+    return path

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockloom.schemas import schema_of
-
-
-def child_path(folder: str, name: str) -> str:
-    """The path of a table or export. Names are identifiers, so it always lies inside ``folder``."""
-    if not name.isidentifier():
-        raise ValueError(f"Not a valid table or export name: {name!r}")
-    return f"{folder.rstrip('/')}/{name}"
+from stockloom.sources.markers import child_path, claim
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -39,7 +33,8 @@ class TableStore:
         The name is registered after the last file is committed, so it never shows half a table.
         """
         qualified = f"{self.database}.{name}" if self.database else name
-        rows.write.saveAsTable(qualified, format="parquet", mode="overwrite", path=self.path(name))
+        path = claim(self.spark, self.folder, name)
+        rows.write.saveAsTable(qualified, format="parquet", mode="overwrite", path=path)
         self._schemas[name] = rows.schema
         return self.read(name)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockloom.operators.movements import daily_movements
 from stockloom.operators.sku import demand_stats, lead_time_stats, with_reorder_point
 from stockloom.operators.staging import with_stock_measures
 from stockloom.operators.trends import weekly_trend
@@ -24,16 +23,6 @@ _REORDER_POINTS = schema_of(
     bucket=INT,
 )
 
-_DAILY_MOVEMENTS = schema_of(
-    warehouse_id=STRING,
-    movement_date=DATE,
-    movement_count=LONG,
-    qty_received=DOUBLE,
-    qty_used=DOUBLE,
-    late_count=LONG,
-    month=DATE,
-)
-
 
 class WeeklyTrendStream(StreamJob):
     """Company-wide weekly totals. Snapshots may arrive in any order, but each only once."""
@@ -85,27 +74,3 @@ class ReorderPointStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read().drop("bucket")
-
-
-class DailyMovementStream(StreamJob):
-    """Receipts and usage per warehouse and day, from the scanner log.
-
-    Uploads can be late without limit, so the id of every scan is remembered to spot re-sent ones.
-    """
-
-    name = "daily_movements"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        key = ["warehouse_id", "movement_date"]
-        self.table = KeyedTable(spark, folder, self.name, _DAILY_MOVEMENTS, key, "month")
-
-    def start(self, movements: DataFrame, every: str | None = None) -> StreamingQuery:
-        scans = movements.drop("sku_id", "note").dropDuplicates(["movement_id"])
-        return self._start(daily_movements(scans), "update", every)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch.withColumn("month", F.trunc("movement_date", "month")))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("month")

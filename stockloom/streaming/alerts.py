@@ -13,6 +13,7 @@ from stockloom.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
 from stockloom.sources.batch_log import BatchLog
 from stockloom.sources.keyed_table import KeyedTable
 from stockloom.streaming.job import SKU_BUCKETS, StreamJob, sku_bucket
+from stockloom.streaming.scans import SCAN, SeenScans
 
 _ALERTS = schema_of(movement_id=LONG, sku_id=STRING, balance_after=DOUBLE, reorder_point=DOUBLE)
 _BALANCES = schema_of(
@@ -48,6 +49,7 @@ class UnderstockAlertStream(StreamJob):
         self.panel = panel
         self.policy = policy
         self.buckets = buckets
+        self.seen = SeenScans(spark, folder, f"{self.name}_scans")
         self.alerts = BatchLog(spark, folder, self.name, _ALERTS)
         self.balances = KeyedTable(spark, folder, "running_stock", _BALANCES, ["sku_id"], "bucket")
 
@@ -56,29 +58,24 @@ class UnderstockAlertStream(StreamJob):
         if not self.balances.exists():
             self.balances.create(self._opening_balances())
         counted_on = self.balances.read().agg(F.max("counted_on")).first()[0]
-        change = (or_zero("qty_received") - or_zero("qty_used")).alias("change")
-        scans = (
-            movements.where(F.col("moved_at").cast("date") > F.lit(counted_on))
-            .where(F.col("sku_id").isNotNull())
-            .select("movement_id", "sku_id", "recorded_at", change)
-            .dropDuplicates(["movement_id"])
-        )
-        return self._start(scans, "append", every)
+        uncounted = (F.col("moved_at").cast("date") > F.lit(counted_on)) & F.isnotnull("sku_id")
+        return self._start(movements.where(uncounted).select(SCAN.names), "append", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.balances.recover()
-        skus = batch.select("sku_id").distinct().withColumn("bucket", sku_bucket(self.buckets))
+        change = (or_zero("qty_received") - or_zero("qty_used")).alias("change")
+        scans = self.seen.keep_new(batch, batch_id).select(
+            "sku_id", "recorded_at", "movement_id", change
+        )
+        skus = scans.select("sku_id").distinct().withColumn("bucket", sku_bucket(self.buckets))
         # If this batch ran before and was cut short, go back to the balance that it started from.
         repeated = F.col("batch_id") == batch_id
         start = F.when(repeated, F.col("balance_before_batch")).otherwise(F.col("balance"))
-        opening = (
-            self.balances.read()
-            .join(skus, ["bucket", "sku_id"], "left_semi")
-            .select("sku_id", "bucket", "reorder_point", "counted_on", start.alias("change"))
+        opening = self.balances.look_up(skus).select(
+            "sku_id", "bucket", "reorder_point", "counted_on", start.alias("change")
         )
         # The opening row has no upload time, so it sorts ahead of the SKU's scans.
         ledger = running_totals(
-            opening.unionByName(batch, allowMissingColumns=True),
+            opening.unionByName(scans, allowMissingColumns=True),
             order_by=["recorded_at", "movement_id"],
             amounts={"stock": F.col("change"), "limit": F.col("reorder_point")},
             by=["sku_id"],
@@ -96,7 +93,7 @@ class UnderstockAlertStream(StreamJob):
         self.balances.upsert(ledger.where(F.col("movement_id").isNull()).withColumns(closing))
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("batch_id")
 
     def _opening_balances(self) -> DataFrame:
         watched = sku_summary(self.panel, self.policy).dropna(

@@ -63,12 +63,12 @@ class CurrentStockStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.changes.upsert(self._with_bucket(winning_updates(batch)), UPDATE_VERSION)
-        self.stock.recover()
 
         # Snapshots take the layout of changes, with no time of change, and so lose to any of them.
-        skus = batch.select("sku_id").distinct()
-        stored = self.changes.read().to(_CHANGE).union(self.stock.read().to(_CHANGE))
-        versions = materialize(stored.join(skus, "sku_id", "left_semi"))
+        skus = self._with_bucket(batch.select("sku_id").distinct())
+        versions = materialize(
+            self.changes.look_up(skus).to(_CHANGE).union(self.stock.look_up(skus).to(_CHANGE))
+        )
         uncovered = (
             versions.groupBy(*PANEL_KEY)
             .agg((F.bool_or(F.isnull("changed_at")) & F.bool_or("is_delete")).alias("uncovered"))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockloom.sources.store import child_path, no_rows
+from stockloom.sources.markers import child_path
+from stockloom.sources.store import no_rows
 
 # Tables keyed by SKU are spread over this many partitions. Choose it so that a partition holds
 # about a gigabyte, and keep it for the life of the job's folder.
@@ -47,8 +48,8 @@ class StreamJob(ABC):
     def _start(self, rows: DataFrame, output_mode: str, every: str | None) -> StreamingQuery:
         """Run at the interval ``every``, or without one, work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # No row is too late for these jobs, so state never expires and has to live off the heap.
-        # Saving only its changes suits a running job; one that restarts would replay them each time.
+        # State grows with the number of SKUs, so it lives off the heap. Saving only its changes
+        # suits a job that keeps running; one that restarts would replay them every time.
         state = {
             f"{_STATE_STORE}.providerClass": _ROCKSDB,
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if every else "false",

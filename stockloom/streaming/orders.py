@@ -54,11 +54,10 @@ class OrderReceiptStream(StreamJob):
         self.events.append(batch, batch_id)
         periods = batch.agg(F.collect_set("period")).first()[0]
         named = batch.select("order_id").distinct()
-        logged = self.events.read().join(named, "order_id", "left_semi")
 
         def within(*offsets: int) -> DataFrame:
-            nearby = {period + offset for period in periods for offset in offsets}
-            return logged.where(F.col("period").isin(nearby))
+            nearby = self.events.read(period + offset for period in periods for offset in offsets)
+            return nearby.join(named, "order_id", "left_semi")
 
         orders = within(-1, 0).where(F.col("receipt_id").isNull()).select(*_ORDER.names, "period")
         receipts = within(-1, 0, 1).where(F.col("receipt_id").isNotNull())

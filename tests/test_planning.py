@@ -3,7 +3,7 @@
 import pytest
 
 from stockloom import Policy
-from stockloom.operators import backtest, expiry, ledger, replenishment, service, sku
+from stockloom.operators import backtest, expiry, ledger, movements, replenishment, service, sku
 from tests.helpers import day, frame_of, history, moment, panel_of, rows_of, table, week
 
 PLANNED = "sku_id string, base_demand double, lead_time_avg_days double, min_order_qty long"
@@ -97,3 +97,15 @@ def test_stock_sits_in_the_newest_lots_and_expires_unless_used(spark):
     assert rows_of(on_hand, "receipt_id", "qty_on_hand") == list(enumerate([5, 10, 10, 10, 10]))
     # Four days of demand save 4 units of lot 1. Lots 0 and 2 are lost whole.
     assert rows_of(expiry.expected_expiry_waste(on_hand, panel)) == [("S", 35, 21, 5 + 60 + 1000)]
+
+
+def test_the_weekly_panel_can_cover_a_chosen_span(spark):
+    scans = [
+        {"movement_id": number, "sku_id": "S", "moved_at": moment(days), "qty_used": 2}
+        for number, days in [(1, -1), (2, 6), (2, 6), (3, 14)]
+    ]
+    log, skus = table(spark, "stock_movements", scans), table(spark, "sku_master", [{"sku_id": "S"}])
+    assert rows_of(movements.weekly_panel(log, skus, span=(day(2), day(13)))) == [
+        ("S", week(0), 1, 0, 2),
+        ("S", week(1), 0, 0, 0),
+    ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockloom.schemas import INT, STRING, schema_of
 from stockloom.sources import scratch
 from stockloom.sources.batch_log import BatchLog
+from stockloom.sources.csv_files import export_csv
 from stockloom.sources.keyed_table import KeyedTable
 from stockloom.sources.store import TableStore
 from tests.helpers import Interrupted, data_files, frame_of, interrupt, rows_of
@@ -66,7 +67,9 @@ def test_a_repeated_batch_is_logged_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         log.append(rows(spark, (1, "a", batch_id)), batch_id)
     log.append(rows(spark), 2)
-    assert rows_of(log.read()) == [(1, "a", 0), (1, "a", 1)]
+    log.append(rows(spark, (2, "b", 3)), 3)
+    assert rows_of(log.read(), "part", "batch_id") == [(1, 0), (1, 1), (2, 3)]
+    assert rows_of(log.read([2, 9])) == [(2, "b", 3, 3)]
 
 
 def test_a_replaced_table_is_found_by_name_and_by_a_later_session(spark, tmp_path):
@@ -84,6 +87,21 @@ def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path, name):
         TableStore(spark, str(tmp_path)).replace(name, spark.range(1))
 
 
+def test_a_folder_of_someone_elses_is_never_replaced(spark, tmp_path):
+    precious = tmp_path / "things" / "notes.txt"
+    precious.parent.mkdir()
+    precious.write_text("keep")
+    writers = [
+        lambda: TableStore(spark, str(tmp_path)).replace("things", spark.range(1)),
+        lambda: export_csv(spark.range(1), str(tmp_path), "things"),
+        lambda: open_table(spark, tmp_path).create(rows(spark)),
+    ]
+    for write in writers:
+        with pytest.raises(FileExistsError):
+            write()
+    assert precious.read_text() == "keep"
+
+
 def session_like(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(sparkContext=context, conf=settings)

@@ -9,15 +9,12 @@ from pyspark.errors import StreamingQueryException
 from stockloom.operators import sku, staging, trends
 from stockloom.sources.inputs import stream_table
 from stockloom.sources.text_files import stream_file_lines
-from stockloom.streaming.aggregates import (
-    DailyMovementStream,
-    ReorderPointStream,
-    WeeklyTrendStream,
-)
+from stockloom.streaming.aggregates import ReorderPointStream, WeeklyTrendStream
 from stockloom.streaming.alerts import UnderstockAlertStream
 from stockloom.streaming.current_stock import CurrentStockStream
 from stockloom.streaming.ingest import SnapshotFileStream, SnapshotIngestStream
 from stockloom.streaming.orders import OrderReceiptStream
+from stockloom.streaming.scans import DailyMovementStream
 from tests.helpers import (
     HEADER,
     Interrupted,

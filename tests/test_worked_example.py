@@ -1,6 +1,7 @@
 """The marts of the seven-SKU panel, against figures worked out by hand."""
 
 from stockloom import Policy
+from stockloom.models.seasonal import demand_trend_season_fit
 from stockloom.operators import expiry, health, sku, staging, suppliers, trends, usage
 from tests.helpers import history, panel_of, rows_of, week
 
@@ -101,3 +102,10 @@ def test_each_attribute_takes_its_own_latest_known_value(spark):
     assert rows_of(sku.sku_aggregates(panel_of(spark, moved)), *attributes) == [
         ("new", None, "north", 1, 6)
     ]
+
+
+def test_constant_usage_has_no_spread_however_the_rows_are_partitioned(spark):
+    steady = [history(f"S{n}", qty_used=[n + 0.5] * 150, lead_time_days=7) for n in range(40)]
+    panel = panel_of(spark, *steady).repartition(7)
+    assert set(rows_of(sku.sku_summary(panel), "demand_std", "safety_stock")) == {(0, 0)}
+    assert rows_of(demand_trend_season_fit(panel)) == []
