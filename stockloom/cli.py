@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("input", help="a headed CSV file of weekly snapshots, or a folder of them")
     files.add_argument("out_dir", help="the folder to write to")
-    files.add_argument("--database", help="where to register the tables; by default the current one")
+    files.add_argument("--database", help="where to register tables; by default the current one")
     policy = argparse.ArgumentParser(add_help=False)
     for name in _POLICY_OPTIONS:
         policy.add_argument(

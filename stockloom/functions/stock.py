@@ -98,6 +98,7 @@ def days_to_expiry(expiry_date: Column, as_of: Column) -> Column:
 def expiry_bucket(days: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     """The age bucket for the days left. Buckets include their upper edge."""
     matches = [
-        F.when(days <= edge, label) for edge, label in zip(policy.expiry_edges, policy.expiry_labels)
+        F.when(days <= edge, label)
+        for edge, label in zip(policy.expiry_edges, policy.expiry_labels)
     ]
     return F.coalesce(*matches, F.lit(policy.expiry_labels[-1]))

@@ -26,7 +26,9 @@ _LAGS = (1, 2, _SEASON)
 _LONG_LAGS = (*range(1, 17), _SEASON)
 
 # The orders that are tried, as (p, P, q, Q).
-_ORDERS = [(p, sp, q, sq) for p, q, (sp, sq) in product(range(3), range(3), ((0, 0), (1, 0), (0, 1)))]
+_ORDERS = [
+    (p, sp, q, sq) for p, q, (sp, sq) in product(range(3), range(3), ((0, 0), (1, 0), (0, 1)))
+]
 
 _KPSS_5_PERCENT = 0.463
 _STRONG_SEASON = 0.64
@@ -44,7 +46,8 @@ def arima_demand_forecast(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> Data
 
     def fit_and_forecast(histories: pa.Array) -> pa.Array:
         starts = range(0, len(histories), _BLOCK_SKUS)
-        return pa.concat_arrays([_forecast(histories.slice(at, _BLOCK_SKUS), weeks) for at in starts])
+        blocks = (histories.slice(start, _BLOCK_SKUS) for start in starts)
+        return pa.concat_arrays([_forecast(block, weeks) for block in blocks])
 
     usage = usage_by_age(panel, latest_week(panel))
     waves = fit_trend_and_season(usage, min_weeks=_SEASON + _SEASON // 2)
@@ -122,7 +125,8 @@ def _repeats_yearly(changes: np.ndarray, usable: np.ndarray) -> np.ndarray:
     """D: 1 where week-to-week changes closely follow those of the year before."""
     now, before = changes * usable, _lag(changes, _SEASON) * usable
     scale = np.sqrt((now**2).sum(0) * (before**2).sum(0))
-    return ((usable.sum(0) >= _SEASON) & ((now * before).sum(0) > _STRONG_SEASON * scale)).astype(int)
+    correlated = (now * before).sum(0) > _STRONG_SEASON * scale
+    return (correlated & (usable.sum(0) >= _SEASON)).astype(int)
 
 
 def _wanders(series: np.ndarray, usable: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ _QUOTE_PENALTY = 25.0
 
 
 def delivered_orders(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The orders that have arrived, with ``quoted_days`` and ``actual_days`` to the first receipt."""
+    """The orders that arrived, with ``quoted_days`` and ``actual_days`` to the first receipt."""
     arrivals = receipts.select("order_id", receipt_day().alias("day")).distinct()
     quoted = F.col("lead_time_days").alias("quoted_days")
     return (
@@ -55,7 +55,8 @@ class DeliveryTimeModel:
                 slope.alias("quote_weight"),
             )
         )
-        days, overrun = delivered.agg(or_zero(F.avg(actual)), or_zero(F.avg(actual - quoted))).first()
+        overall = delivered.agg(or_zero(F.avg(actual)), or_zero(F.avg(actual - quoted)))
+        days, overrun = overall.first()
         terms = _season_terms()
         known = delivered.join(suppliers, "supplier_id")
         fit = least_squares(known, actual - _supplier_estimate(), terms).first()

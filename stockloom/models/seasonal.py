@@ -103,7 +103,8 @@ def holdout_forecast(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame
 def forecast_accuracy(holdout: DataFrame) -> DataFrame:
     """One row with the mean absolute and percentage errors of the model and of the baseline."""
     actual, errors = F.col("actual_qty"), []
-    for name, forecast in {"model": F.col("forecast_qty"), "baseline": F.col("baseline_qty")}.items():
+    forecasts = {"model": F.col("forecast_qty"), "baseline": F.col("baseline_qty")}
+    for name, forecast in forecasts.items():
         errors += [
             F.avg(F.abs(forecast - actual)).alias(f"{name}_mae"),
             F.avg(_percentage_error(forecast, actual)).alias(f"{name}_mape"),

@@ -52,7 +52,7 @@ def sku_demand_segments(panel: DataFrame, segments: int = 5) -> DataFrame:
         volumes = clustered.groupBy("prediction").agg(F.avg("log_demand").alias("volume")).collect()
         if len(volumes) == wanted:
             break
-    order = [row.prediction for row in sorted(volumes, key=lambda row: (row.volume, row.prediction))]
+    order = [row.prediction for row in sorted(volumes, key=lambda row: row.volume)]
     segment = F.array_position(F.lit(order), F.col("prediction")).cast("int")
     return clustered.select(*skus.columns, segment.alias("segment"))
 

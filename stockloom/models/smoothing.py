@@ -27,7 +27,8 @@ def smoothed_demand_forecast(
 
     record = F.when(F.col("qty_used").isNotNull(), F.struct("week_start_date", "qty_used"))
     series, ahead = F.col("series"), F.col("weeks_ahead")
-    smoothed = F.aggregate(F.slice(series, 2, F.size(series)), state(series[0], F.lit(0.0)), observe)
+    first, later = series[0], F.slice(series, 2, F.size(series))
+    smoothed = F.aggregate(later, state(first, F.lit(0.0)), observe)
     forecast = F.col("smoothed.level") + ahead * F.col("smoothed.trend")
     return (
         panel.groupBy("sku_id")

@@ -48,7 +48,9 @@ def backtest_policy(
         skus.withColumn("ledger", ledger)
         .select("sku_id", "first_week", F.posexplode_outer("ledger").alias("age", "week"))
         .select(
-            "sku_id", add_weeks(F.col("first_week"), F.col("age")).alias("week_start_date"), "week.*"
+            "sku_id",
+            add_weeks(F.col("first_week"), F.col("age")).alias("week_start_date"),
+            "week.*",
         )
     )
 

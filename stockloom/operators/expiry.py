@@ -60,6 +60,12 @@ def assign_expiry(panel: DataFrame, category_terms: DataFrame) -> DataFrame:
     )
 
 
+def perishable_receipts(receipts: DataFrame) -> DataFrame:
+    """All receipts, dated or not, of the SKUs that have had a lot with an expiry date."""
+    perishable = receipts.where(F.col("expiry_date").isNotNull()).select("sku_id").distinct()
+    return receipts.join(perishable, "sku_id", "left_semi")
+
+
 def lots_on_hand(panel: DataFrame, receipts: DataFrame) -> DataFrame:
     """The delivered lots that make up the latest week's stock, each with its ``qty_on_hand``.
 

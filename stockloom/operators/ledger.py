@@ -53,7 +53,7 @@ def project_plan(planned_flows: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def projected_stockouts(ledger: DataFrame, panel: DataFrame) -> DataFrame:
-    """The SKUs that run short in a ledger: when first, how often, and by what quantity and value."""
+    """The SKUs that run short in a ledger: when first, how often, and by how much."""
     shortages = (
         ledger.where(F.col("unmet_demand") > NEGLIGIBLE_QTY)
         .groupBy("sku_id")

@@ -26,7 +26,7 @@ def _totals() -> list[Column]:
 
 
 def weekly_movements(movements: DataFrame) -> DataFrame:
-    """Scans, receipts and usage per SKU and week. Re-sent scans count once; returns are negative."""
+    """Scans, receipts and usage per SKU and week. Re-sent scans count once; returns subtract."""
     named = movements.where(F.col("sku_id").isNotNull())
     scans = without_resends(
         named, "movement_id", "sku_id", _movement_week(), "qty_received", "qty_used"
@@ -86,7 +86,8 @@ def movement_reconciliation(
     quantities = ["panel_received", "log_received", "panel_used", "log_used"]
     return (
         snapshots.join(log, list(PANEL_KEY), "full")
-        .select(*PANEL_KEY, *(or_zero(name).alias(name) for name in quantities), finding.alias("finding"))
+        .select(*PANEL_KEY, *quantities, finding.alias("finding"))
+        .fillna(0)
         .where(
             (F.abs(F.col("panel_received") - F.col("log_received")) > tolerance)
             | (F.abs(F.col("panel_used") - F.col("log_used")) > tolerance)

@@ -107,10 +107,21 @@ def value_ranks(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFra
     and ``grand_rows`` is the size of the group. Null comes last.
     """
     frequencies = rows.groupBy(*by, column).agg(F.count("*").alias("frequency"))
-    ranked = running_totals(frequencies, [F.asc_nulls_last(column)], {"rows": F.col("frequency")}, by)
+    ascending = [F.asc_nulls_last(column)]
+    ranked = running_totals(frequencies, ascending, {"rows": F.col("frequency")}, by)
     return ranked.withColumn("before_rows", or_zero("before_rows"))
 
 
+def rank_rows(rows: DataFrame, score: Column, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a lower score. Nulls rank last, tied with each other."""
+    scored = materialize(rows.withColumn("_score", score))
+    places = value_ranks(scored, "_score").select(
+        F.col("_score").alias("_ranked"), (F.col("before_rows") + 1).alias(name)
+    )
+    same_score = F.col("_score").eqNullSafe(F.col("_ranked"))
+    return scored.join(places, same_score).drop("_score", "_ranked")
+
+
 def quantile_of_ranks(column: str, fraction: float) -> Column:
     """An aggregate over ``value_ranks`` of non-null values: their exact, interpolated quantile."""
     position = (F.col("grand_rows") - 1) * float(fraction)

@@ -29,7 +29,9 @@ def order_deliveries(
     """
     booked = receipts.where(F.col("order_id").isNotNull())
     daily = (
-        without_resends(booked, "receipt_id", "order_id", receipt_day().alias("day"), "qty_received")
+        without_resends(
+            booked, "receipt_id", "order_id", receipt_day().alias("day"), "qty_received"
+        )
         .groupBy(F.col("order_id").alias("delivered_order"), "day")
         .agg(
             F.sum(or_zero("qty_received")).alias("delivered_qty"),
@@ -95,6 +97,7 @@ def schedule_receipts(orders: DataFrame, rule: ReorderRule = DEFAULT_RULE) -> Da
     transit = transit_weeks(F.col("lead_time_days"), rule)
     return (
         orders.where(F.col("order_qty").isNotNull() & F.col("lead_time_days").isNotNull())
-        .groupBy("sku_id", add_weeks(week_start(F.col("order_date")), transit).alias("arrival_week"))
+        .withColumn("arrival_week", add_weeks(week_start(F.col("order_date")), transit))
+        .groupBy("sku_id", "arrival_week")
         .agg(F.count("*").alias("order_count"), F.sum("order_qty").alias("qty_expected"))
     )

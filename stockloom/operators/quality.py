@@ -16,7 +16,7 @@ def validate_panel(panel: DataFrame, tolerance: float = ROUNDING_TOLERANCE) -> D
 
     A check passes if a value or an earlier week that it needs is missing.
     """
-    beginning, ending, expiry = F.col("beginning_stock"), F.col("ending_stock"), F.col("expiry_date")
+    beginning, ending, expiry = map(F.col, ("beginning_stock", "ending_stock", "expiry_date"))
     required = [name for name in PANEL.names if name != "expiry_date"]
     # Checks within a row come first, so that names and other text stay out of the shuffle.
     measured = panel.select(

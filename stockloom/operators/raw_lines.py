@@ -49,23 +49,29 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     typed, out_of_range = {}, []
     for position, name in enumerate(PANEL.names):
-        text, data_type = F.nullif(F.get("fields", position), F.lit("")), STAGED_PANEL[name].dataType
-        typed[name] = iso_date(text) if data_type == DATE else text.try_cast(data_type)
+        text, data_type = F.get("fields", position), STAGED_PANEL[name].dataType
+        if data_type == DATE:
+            typed[name] = iso_date(text)
+        elif position in _NUMBER_FORMS:
+            typed[name] = F.when(F.col("plain_numbers") & (text != ""), text.try_cast(data_type))
+        else:
+            typed[name] = F.when(text != "", text)
         if data_type == LONG:
-            out_of_range.append(text.isNotNull() & F.col(name).isNull())
+            out_of_range.append((text != "") & F.col(name).isNull())
 
     verdict = (
         F.when(line.isNull() | (F.trim(line) == "") | (line == _HEADER), SKIPPED)
         .when(~F.array_size("fields").eqNullSafe(len(PANEL)), BAD_SHAPE)
         .when(F.col("sku_id").isNull() | F.col("week_start_date").isNull(), BAD_KEY)
-        .when(~fields_match(F.col("fields"), _NUMBER_FORMS) | F.greatest(*out_of_range), BAD_NUMBER)
+        .when(~F.col("plain_numbers") | F.greatest(*out_of_range), BAD_NUMBER)
         .otherwise(GOOD)
     )
     return (
-        lines.withColumn("fields", _evaluated_once(split_record(line)))
+        lines.withColumn("fields", split_record(line))
+        .withColumn("plain_numbers", fields_match(F.col("fields"), _NUMBER_FORMS))
         .withColumns(typed)
         .withColumn("verdict", _evaluated_once(verdict))
-        .drop("fields")
+        .drop("fields", "plain_numbers")
     )
 
 
@@ -75,7 +81,7 @@ def _evaluated_once(value: Column) -> Column:
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:
-    """The last good line for each SKU and week: its panel columns, ``line_id`` and ``file_name``."""
+    """The last good line for each SKU and week: panel columns, ``line_id`` and ``file_name``."""
     good = judged.where(F.col("verdict") == GOOD).select(*PANEL.names, "line_id", "file_name")
     return newest_per_key(good, PANEL_KEY, ["line_id"])
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.stock import holds, or_zero
 from stockloom.operators.health import is_understocked
-from stockloom.operators.ordered import grand_total, quantile_of_ranks, value_ranks
+from stockloom.operators.ordered import grand_total, quantile_of_ranks, rank_rows, value_ranks
 from stockloom.operators.purchasing import order_deliveries, receipt_day
 from stockloom.sources.scratch import materialize
 
@@ -39,24 +39,9 @@ def attach_supplier_terms(rows: DataFrame, supplier_terms: DataFrame) -> DataFra
 def supplier_ranking(performance: DataFrame, supplier_terms: DataFrame) -> DataFrame:
     """Suppliers ranked by mean lead time and by its spread. Ties share a rank; nulls come last."""
     measures = {"speed_rank": "avg_lead_time_days", "reliability_rank": "lead_time_std_days"}
-    known = performance.where(F.col("supplier_id").isNotNull())
-    scores = materialize(
-        known.select(
-            "supplier_id",
-            *measures.values(),
-            *(F.round(column, RANK_DECIMALS).alias(rank) for rank, column in measures.items()),
-        )
-        .unpivot(["supplier_id", *measures.values()], list(measures), "measure", "score")
-        .withColumn("standing", F.struct("measure", "score"))
-    )
-    places = value_ranks(scores, "score", by=["measure"]).select(
-        F.struct("measure", "score").alias("standing"), (F.col("before_rows") + 1).alias("place")
-    )
-    ranked = (
-        scores.join(places, "standing")
-        .groupBy("supplier_id", *measures.values())
-        .agg(*(F.max(F.when(F.col("measure") == rank, F.col("place"))).alias(rank) for rank in measures))
-    )
+    ranked = performance.where(F.col("supplier_id").isNotNull())
+    for rank, measure in measures.items():
+        ranked = rank_rows(ranked, F.round(measure, RANK_DECIMALS), rank)
     named = attach_supplier_terms(ranked, supplier_terms.select("supplier_id", "supplier_name"))
     return named.select("supplier_id", "supplier_name", *measures.values(), *measures)
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, job: Callable, inputs: Sequence) -> list:
-    """``job`` for each input, in the caller's job group. All end before the first error is raised."""
+    """``job`` for each input, in the caller's job group. All end before any error is raised."""
     with ThreadPoolExecutor(max(len(inputs), 1)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(job), each) for each in inputs]
     return [result.result() for result in running]

@@ -65,6 +65,9 @@ def build_tables(
 def _definitions(
     panel: DataFrame, read: Callable[[str], DataFrame], policy: Policy
 ) -> dict[str, Callable[[], DataFrame]]:
+    def sku_agg() -> DataFrame:
+        return sku.sku_aggregates(read("stg_inventory")).select(schemas.SKU_AGGREGATES.names)
+
     def sku_current() -> DataFrame:
         latest = staging.latest_snapshot(read("stg_inventory"), read("meta_last_date").scalar())
         return latest.select("sku_id", "current_stock")
@@ -84,7 +87,7 @@ def _definitions(
     return {
         "stg_inventory": lambda: staging.stage_inventory(panel),
         "meta_last_date": lambda: staging.as_of_date(read("stg_inventory")),
-        "sku_agg": lambda: sku.sku_aggregates(read("stg_inventory")).select(schemas.SKU_AGGREGATES.names),
+        "sku_agg": sku_agg,
         "sku_current": sku_current,
         "sku_abc": sku_abc,
         "supplier_performance": lambda: supplier_performance(read("stg_inventory")),

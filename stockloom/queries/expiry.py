@@ -20,8 +20,8 @@ LOTS_ON_HAND = f"""(
 )"""
 
 
-def _lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    receipts = read_table(spark, data_dir, "goods_receipts")
+def _perishable_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    receipts = expiry.perishable_receipts(read_table(spark, data_dir, "goods_receipts"))
     return expiry.lots_on_hand(read_panel(spark, data_dir), receipts)
 
 
@@ -54,7 +54,7 @@ FROM inventory_weekly LEFT JOIN category_terms USING (category)
 
 def lot_expiry_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock on hand traced to the lots it came from, with each lot's time to expiry."""
-    return expiry.lot_expiry_risk(_lots(spark, data_dir))
+    return expiry.lot_expiry_risk(_perishable_lots(spark, data_dir))
 
 
 LOT_EXPIRY_RISK_SQL = f"""
@@ -67,7 +67,8 @@ FROM {LOTS_ON_HAND} WHERE expiry_date IS NOT NULL
 
 def expected_expiry_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each SKU's stock will expire before normal demand uses it up."""
-    return expiry.expected_expiry_waste(_lots(spark, data_dir), read_panel(spark, data_dir))
+    lots = _perishable_lots(spark, data_dir)
+    return expiry.expected_expiry_waste(lots, read_panel(spark, data_dir))
 
 
 EXPECTED_EXPIRY_WASTE_SQL = f"""
@@ -90,7 +91,8 @@ FROM queue JOIN walk USING (sku_id, n) GROUP BY ALL HAVING waste_qty > 0.000001
 
 def stock_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the stock on hand has lain since delivery, and what each age band is worth."""
-    return expiry.stock_aging(_lots(spark, data_dir))
+    receipts = read_table(spark, data_dir, "goods_receipts")
+    return expiry.stock_aging(expiry.lots_on_hand(read_panel(spark, data_dir), receipts))
 
 
 STOCK_AGING_SQL = f"""

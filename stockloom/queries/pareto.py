@@ -53,7 +53,8 @@ SELECT abc_class, sku_count, sku_count / sum(sku_count) OVER () AS sku_share,
 FROM (
     SELECT abc_class, count(*) AS sku_count, ifnull(sum(total_value_used), 0) AS used,
            ifnull(sum(stock_value), 0) AS held
-    FROM {RANKED_SKUS} LEFT JOIN (FROM {STAGED} WHERE week_start_date = {LATEST_WEEK}) USING (sku_id)
+    FROM {RANKED_SKUS}
+    LEFT JOIN (FROM {STAGED} WHERE week_start_date = {LATEST_WEEK}) USING (sku_id)
     GROUP BY ALL
 )
 """

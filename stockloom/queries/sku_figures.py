@@ -201,7 +201,8 @@ ABC_CLASSIFY_SQL = f"SELECT sku_id, cum_pct_value, abc_class FROM {RANKED_SKUS}"
 
 def attach_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planning records with their ABC class; null for SKUs that were never stocked."""
-    return pareto.attach_abc(read_table(spark, data_dir, "sku_master"), abc_classify(spark, data_dir))
+    planned = read_table(spark, data_dir, "sku_master")
+    return pareto.attach_abc(planned, abc_classify(spark, data_dir))
 
 
 ATTACH_ABC_SQL = f"""

@@ -62,6 +62,8 @@ class UnderstockAlertStream(StreamJob):
         return self._start(movements.where(uncounted).select(SCAN.names), "append", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         change = (or_zero("qty_received") - or_zero("qty_used")).alias("change")
         scans = self.seen.keep_new(batch, batch_id).select(
             "sku_id", "recorded_at", "movement_id", change

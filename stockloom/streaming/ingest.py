@@ -31,11 +31,12 @@ class SnapshotIngestStream(StreamJob):
         self.quarantine = BatchLog(spark, folder, "quarantined_lines", _QUARANTINE)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return self._start(judge_lines(lines), "append", every)
+        return self._start(lines, "append", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(rejected_lines(batch), batch_id)
-        self.table.upsert(with_stock_measures(accepted_rows(batch)), version=["line_id"])
+        judged = materialize(judge_lines(batch))
+        self.quarantine.append(rejected_lines(judged), batch_id)
+        self.table.upsert(with_stock_measures(accepted_rows(judged)), version=["line_id"])
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -46,9 +47,5 @@ class SnapshotFileStream(SnapshotIngestStream):
 
     _IDS_PER_BATCH = 10**12
 
-    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return self._start(lines, "append", every)
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(batch, after=batch_id * self._IDS_PER_BATCH)
-        super().apply_batch(materialize(judge_lines(numbered)), batch_id)
+        super().apply_batch(number_lines(batch, after=batch_id * self._IDS_PER_BATCH), batch_id)

@@ -66,12 +66,7 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off in its copy of the session. The union
         # moves the batch to the job's own session, where skewed joins and writes are still split.
-        rows = no_rows(self.spark, batch.schema).union(batch).persist()
-        try:
-            if rows.count():
-                self.apply_batch(rows, batch_id)
-        finally:
-            rows.unpersist()
+        self.apply_batch(no_rows(self.spark, batch.schema).union(batch), batch_id)
 
 
 @contextmanager

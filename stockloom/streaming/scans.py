@@ -41,7 +41,9 @@ class SeenScans:
         scans = batch.withColumn("upload_week", week_start(F.col("recorded_at")))
         weeks, earliest = scans.agg(F.collect_set("upload_week"), F.min("movement_id")).first()
         logged_in = F.col("batch_id")
-        seen = self._log.read(weeks).where((logged_in < batch_id) & (F.col("movement_id") >= earliest))
+        # Where ids rise over time, this bound lets Parquet skip most of those weeks too.
+        candidates = self._log.read(weeks).where(F.col("movement_id") >= earliest)
+        seen = candidates.where(logged_in < batch_id)
         self._log.append(scans.distinct().join(seen, "movement_id", "left_anti"), batch_id)
         return self._log.read(weeks).where(logged_in == batch_id).select(SCAN.names)
 
@@ -70,9 +72,13 @@ class DailyMovementStream(StreamJob):
             added.withColumn("month", F.trunc("movement_date", "month"))
             .unionByName(self.table.read(), allowMissingColumns=True)
             .groupBy(_DAY.names)
-            .agg(needs_adding.alias("changed"), *(F.sum(name).alias(name) for name in _TOTALS.names))
+            .agg(
+                needs_adding.alias("changed"),
+                F.lit(batch_id).cast(LONG).alias("last_batch"),
+                *(F.sum(name).alias(name) for name in _TOTALS.names),
+            )
         )
-        self.table.upsert(totals.where("changed").withColumn("batch_id", F.lit(batch_id).cast(LONG)))
+        self.table.upsert(totals.where("changed").withColumnRenamed("last_batch", "batch_id"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month", "batch_id")

@@ -75,7 +75,9 @@ def awkward_tables(seed):
             spoiled = ["", "1e3", "+1", " 1", "1.", ".5", "1,5", "NaN", "1.0", "9" * 19, "2024-2-5"]
             texts[rng.choice([0, 1, 5, 7, 11, 12])] = rng.choice(spoiled)
         line = ",".join(
-            '"' + text.replace('"', '""') + '"' if set(text) & set('",') or rng.random() < 0.1 else text
+            '"' + text.replace('"', '""') + '"'
+            if set(text) & set('",') or rng.random() < 0.1
+            else text
             for text in texts
         )
         broken = [None, "", "  ", ",".join(PANEL.names), line + ",", line[:30], line + '"', "end"]

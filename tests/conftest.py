@@ -96,7 +96,9 @@ def small_panel(spark):
             expiry_date="not-a-date",
         ),
         # Absent from the last week, and tied in value with S7.
-        sku("S4", "metal", 2, 50, qty_used=[10, 20, 10], ending_stock=[35, 15, 5], lead_time_days=21),
+        sku(
+            "S4", "metal", 2, 50, qty_used=[10, 20, 10], ending_stock=[35, 15, 5], lead_time_days=21
+        ),
         # A single week, with stock right at the reorder point that expires that day.
         sku(
             "S5",

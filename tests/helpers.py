@@ -108,7 +108,8 @@ def evaluate(spark, expression, schema, inputs):
     """The value of ``expression`` for each input, in order. It gets one argument per column."""
     rows = [each if isinstance(each, tuple) else (each,) for each in inputs]
     given = frame_of(spark, schema, rows)
-    return [row[0] for row in given.select(expression(*(given[c] for c in given.columns))).collect()]
+    results = given.select(expression(*(given[name] for name in given.columns)))
+    return [row[0] for row in results.collect()]
 
 
 def frame_of(spark, schema, rows):

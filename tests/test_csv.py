@@ -32,7 +32,10 @@ ODD_NAMES = [
 def test_every_value_survives_a_round_trip(spark, tmp_path):
     numbers = [0.1 + 0.2, 1e-300, 1.2345678901234567e22, -0.5, None] * 3
     panel = panel_of(
-        spark, history("S", range(len(ODD_NAMES)), sku_name=ODD_NAMES, qty_used=numbers, supplier_id=2**63 - 1)
+        spark,
+        history(
+            "S", range(len(ODD_NAMES)), sku_name=ODD_NAMES, qty_used=numbers, supplier_id=2**63 - 1
+        ),
     )
     path = export_csv(panel.orderBy("week_start_date"), str(tmp_path), "panel", single_file=True)
     assert rows_of(read_inventory_csv(spark, path)) == rows_of(panel)
@@ -58,7 +61,8 @@ def test_the_strict_reader_fails_on_a_bad_file(spark, tmp_path, content):
 
 def test_an_inferred_layout_may_have_other_columns_in_another_order(spark, tmp_path):
     lines = ["remark," + HEADER, "ok," + csv_line(sku_id="007", qty_used=3, expiry_date=week(9))]
-    (tmp_path / "panel.csv").write_text("\n".join(",".join(line.split(",")[::-1]) for line in lines))
+    backwards = [",".join(line.split(",")[::-1]) for line in lines]
+    (tmp_path / "panel.csv").write_text("\n".join(backwards))
     panel = read_inventory_csv(spark, str(tmp_path), infer=True)
     assert panel.dtypes == [(field.name, field.dataType.simpleString()) for field in PANEL]
     assert rows_of(panel, "sku_id", "qty_used", "expiry_date") == [("007", 3, str(week(9)))]
@@ -83,7 +87,10 @@ def test_each_line_gets_the_first_verdict_that_fits(spark):
             csv_line(week_start_date="2025-02-30"),
         ],
         "bad_number": [
-            *(csv_line(qty_used=text) for text in ["1e3", "+1", " 1", "1.", ".5", '"1,5"', "NaN", "٣"]),
+            *(
+                csv_line(qty_used=text)
+                for text in ["1e3", "+1", " 1", "1.", ".5", '"1,5"', "NaN", "٣"]
+            ),
             csv_line(supplier_id="1.0"),
             csv_line(min_order_qty=2**63),
         ],

@@ -33,7 +33,8 @@ def test_an_unreadable_week_fails(spark, text):
 
 def test_weeks_run_from_monday_to_sunday(spark):
     moments = [moment(0, 0), moment(6, 23), moment(7, 0)]
-    assert evaluate(spark, dates.week_start, "at timestamp_ntz", moments) == [week(0)] * 2 + [week(1)]
+    mondays = evaluate(spark, dates.week_start, "at timestamp_ntz", moments)
+    assert mondays == [week(0), week(0), week(1)]
     days = [day(-1), day(0), day(6), datetime.date(1969, 12, 28), datetime.date(1969, 12, 29)]
     before, monday, sunday, *early = evaluate(spark, dates.week_number, "day date", days)
     assert (before + 1, sunday, early) == (monday, monday, [-1, 0])
@@ -55,7 +56,7 @@ def test_both_status_limits_count_as_optimal(spark):
 
 
 def test_expiry_buckets_include_their_last_day(spark):
-    buckets = evaluate(spark, stock.expiry_bucket, "d long", [-1, 0, 1, 30, 31, 60, 61, 90, 91, 999])
+    buckets = evaluate(spark, stock.expiry_bucket, "d int", [-1, 0, 1, 30, 31, 60, 61, 90, 91, 999])
     labels = ["Expired", "0-30 hari", "31-60 hari", "61-90 hari", "90+ hari"]
     assert buckets == [label for label in labels for _ in range(2)]
 
@@ -75,7 +76,8 @@ def test_xyz_limits(spark):
     "formula", [reorder.eoq, stock.turnover_ratio, stock.days_of_stock, stock.stock_coverage_ratio]
 )
 def test_zero_divisors_and_nulls_give_null(spark, formula):
-    assert evaluate(spark, formula, "a double, b double", [(5, 0), (None, 5), (5, None)]) == [None] * 3
+    cases = [(5, 0), (None, 5), (5, None)]
+    assert evaluate(spark, formula, "a double, b double", cases) == [None] * 3
 
 
 def test_eoq_of_whole_numbers_does_not_overflow(spark):
@@ -83,7 +85,8 @@ def test_eoq_of_whole_numbers_does_not_overflow(spark):
 
 
 def test_order_quantity(spark):
-    cases = [(29, 30, 54, 30), (19, 30, 54, 30), (30, 30, 54, 30), (29, 30, 54, None), (None, 1, 2, 3)]
+    cases = [(29, 30, 54, 30), (19, 30, 54, 30), (30, 30, 54, 30)]
+    cases += [(29, 30, 54, None), (None, 1, 2, 3)]
     schema = "stock double, low double, target double, minimum long"
     assert evaluate(spark, reorder.order_quantity, schema, cases) == [30, 35, 0, 25, 0]
 

@@ -60,7 +60,8 @@ def test_exports_are_in_order_across_their_files(
 ):
     folder = marts.MartFolder(spark, str(tmp_path))
     folder.publish(mart, query(spark, awkward_dir))
-    values = [parse(row[column] or "inf") for row in exported_rows(f"{folder.exports}/{mart.export}")]
+    exported = exported_rows(f"{folder.exports}/{mart.export}")
+    values = [parse(row[column] or "inf") for row in exported]
     assert len(values) > 5 and values == sorted(values)
 
 
@@ -103,7 +104,7 @@ def last_week_withdrawn(spark):
     return table(spark, "snapshot_updates", stamped)
 
 
-def test_a_refreshed_summary_equals_a_rebuilt_one(spark, tmp_path, small_panel, last_week_withdrawn):
+def test_a_refresh_equals_a_rebuild(spark, tmp_path, small_panel, last_week_withdrawn):
     updated = apply_updates(small_panel, last_week_withdrawn)
     stored = StoredSkuSummary(spark, str(tmp_path))
     stored.create(small_panel)

@@ -34,7 +34,9 @@ def data_dir(data_root):
 
 def scrambled_after(rows, date_column, cutoff, *columns):
     later = F.col(date_column) > cutoff
-    return rows.withColumns({c: F.when(later, F.col(c) * 3 + 1).otherwise(F.col(c)) for c in columns})
+    return rows.withColumns(
+        {name: F.when(later, F.col(name) * 3 + 1).otherwise(F.col(name)) for name in columns}
+    )
 
 
 def days_before_end(rows, date_column, days):
@@ -57,7 +59,8 @@ def test_the_seasonal_fit_equals_numpy(spark, awkward_dir):
         design = np.c_[t**0, t, np.sin(2 * np.pi * t / 52), np.cos(2 * np.pi * t / 52)]
         fit = np.linalg.lstsq(design[:-1], usage)[0]
         rmse = np.sqrt(np.mean((design[:-1] @ fit - usage) ** 2))
-        expected.append((sku, len(usage), *fit[:2], np.hypot(*fit[2:]), rmse, max(design[-1] @ fit, 0)))
+        next_week = max(design[-1] @ fit, 0)
+        expected.append((sku, len(usage), *fit[:2], np.hypot(*fit[2:]), rmse, next_week))
     assert expected
     assert_same_rows(rows_of(forecasts.demand_trend_season_fit(spark, awkward_dir)), expected)
 
@@ -90,7 +93,7 @@ def test_the_demand_forecast_ignores_the_held_out_weeks(spark, awkward_dir):
     cutoff = days_before_end(panel, "week_start_date", 14)
     changed = scrambled_after(panel, "week_start_date", cutoff, "qty_used")
     before, after = (
-        rows_of(seasonal.holdout_forecast(each, weeks=2), "sku_id", "week_start_date", "forecast_qty")
+        rows_of(seasonal.holdout_forecast(each, weeks=2).drop("actual_qty", "abs_pct_error"))
         for each in (panel, changed)
     )
     assert before and before == after
@@ -115,7 +118,7 @@ def test_arima_recognises_processes_and_its_intervals_hold(spark):
     series = {f"{kind} {n}": 1_000 + draw() for kind, draw in processes.items() for n in range(40)}
     panel = panel_of(spark, *(history(sku, qty_used=list(y[:-13])) for sku, y in series.items()))
     rows = arima.arima_demand_forecast(panel).toPandas()
-    actual = np.array([series[sku][ahead - 14] for sku, ahead in zip(rows.sku_id, rows.weeks_ahead)])
+    actual = np.array([series[row.sku_id][row.weeks_ahead - 14] for row in rows.itertuples()])
     kind = rows.sku_id.str.split().str[0]
 
     assert len(rows) == 13 * len(series)
@@ -199,7 +202,10 @@ def test_delivery_times_ignore_receipts_after_the_cutoff(spark, awkward_dir):
     later = F.col("received_at").cast("date") > days_before_end(orders, "order_date", 182)
     delay = F.make_dt_interval(days=F.when(later, 40).otherwise(0))
     before, after = (
-        dict(rows_of(delivery_time.holdout_delivery_times(orders, each), "order_id", "predicted_days"))
+        {
+            row.order_id: row.predicted_days
+            for row in delivery_time.holdout_delivery_times(orders, each).collect()
+        }
         for each in (receipts, receipts.withColumn("received_at", F.col("received_at") + delay))
     )
     assert before and min(before.values()) >= 0
@@ -209,14 +215,15 @@ def test_delivery_times_ignore_receipts_after_the_cutoff(spark, awkward_dir):
 def test_an_unseen_supplier_is_taken_at_its_quote_plus_the_usual_overrun(spark):
     cases = [(0, 1, 10), (300, 1, None), (300, 2, 20), (300, None, None)]
     orders = [
-        {"order_id": n, "order_date": day(ordered), "supplier_id": supplier, "lead_time_days": quote}
+        dict(order_id=n, order_date=day(ordered), supplier_id=supplier, lead_time_days=quote)
         for n, (ordered, supplier, quote) in enumerate(cases)
     ]
-    arrivals = [{"order_id": n, "received_at": moment(case[0] + 13)} for n, case in enumerate(cases)]
+    arrivals = [dict(order_id=n, received_at=moment(case[0] + 13)) for n, case in enumerate(cases)]
     receipts = table(spark, "goods_receipts", arrivals)
 
     def predicted(known_orders):
-        holdout = delivery_time.holdout_delivery_times(table(spark, "purchase_orders", known_orders), receipts)
+        known = table(spark, "purchase_orders", known_orders)
+        holdout = delivery_time.holdout_delivery_times(known, receipts)
         return rows_of(holdout, "order_id", "predicted_days")
 
     assert predicted(orders) == [(1, 13), (2, 23), (3, 13)]
@@ -227,7 +234,8 @@ def test_segments_are_tight_and_numbered_by_volume(spark, data_dir):
     skus = forecasts.sku_demand_segments(spark, data_dir).toPandas()
     features = """SELECT sku_id, ln(1 + avg(qty_used)), stddev(qty_used) / avg(qty_used),
                          avg((qty_used = 0)::INT)
-                  FROM inventory_weekly GROUP BY ALL HAVING count(qty_used) >= 13 AND avg(qty_used) > 0"""
+                  FROM inventory_weekly
+                  GROUP BY ALL HAVING count(qty_used) >= 13 AND avg(qty_used) > 0"""
     assert_same_rows([tuple(row[:4]) for row in skus.values], tuples(run_sql(data_dir, features)))
     raw = skus[list(segments.FEATURES)]
     points = (raw - raw.mean()) / raw.std()
@@ -240,22 +248,26 @@ def test_segments_are_tight_and_numbered_by_volume(spark, data_dir):
 
 @pytest.mark.parametrize("levels", [[], [3], [3, 3, 9], [1] * 30 + [2, 3, 4, 10**6]])
 def test_as_many_segments_are_used_as_skus_differ(spark, levels):
-    panel = panel_of(spark, *(history(f"S{n}", qty_used=[qty] * 13) for n, qty in enumerate(levels)))
-    found = [segment for _, segment in rows_of(segments.sku_demand_segments(panel), "log_demand", "segment")]
+    histories = [history(f"S{n}", qty_used=[qty] * 13) for n, qty in enumerate(levels)]
+    skus = segments.sku_demand_segments(panel_of(spark, *histories))
+    found = [segment for _, segment in rows_of(skus, "log_demand", "segment")]
     assert found == [sorted(set(levels)).index(level) + 1 for level in levels]
 
 
 def test_lost_demand_on_a_case_worked_by_hand(spark):
     panel = panel_of(
         spark,
-        history("cut", qty_used=[2, 4, 6, 10, None], ending_stock=[9, 0, 9, 0, 0], lead_time_days=7),
+        history(
+            "cut", qty_used=[2, 4, 6, 10, None], ending_stock=[9, 0, 9, 0, 0], lead_time_days=7
+        ),
         history("never", qty_used=[2, 4], ending_stock=[None, -1], lead_time_days=7),
     )
     cut, never = sorted(lost_demand_estimate(panel).collect())
     # The week cut off at 4 counts half as 6 and half as 10.
     assert cut[1:6] == pytest.approx((4, 2, 4, 5.5, 6.5))
     assert cut.corrected_reorder_point == pytest.approx(6.5 + 1.65 * 13**0.5)
-    assert never.lost_qty == 0 and never.corrected_reorder_point == pytest.approx(never.reorder_point)
+    assert never.lost_qty == 0
+    assert never.corrected_reorder_point == pytest.approx(never.reorder_point)
 
 
 def test_lost_demand_recovers_most_of_what_stockouts_hid(spark):

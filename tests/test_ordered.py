@@ -78,7 +78,7 @@ def test_the_sku_that_crosses_a_limit_takes_the_next_class(spark, values, classe
 
 def test_allocation_fills_items_in_order(spark, as_on_a_cluster):
     pools = [("part", 12), ("exact", 10.1), ("excess", 99), ("negative", -1), ("null", None)]
-    items = [(group, n, size) for group in [*dict(pools), "none"] for n, size in [(1, 10.1), (2, 20.2)]]
+    items = [(group, *item) for group in [*dict(pools), "none"] for item in [(1, 10.1), (2, 20.2)]]
     filled = ordered.allocate(
         frame_of(spark, "g string, qty double", [*pools, ("unused", 5)]),
         "qty",
@@ -89,5 +89,11 @@ def test_allocation_fills_items_in_order(spark, as_on_a_cluster):
     )
     assert_same_rows(
         rows_of(filled, "g", "n", "qty"),
-        [("part", 1, 10.1), ("part", 2, 1.9), ("exact", 1, 10.1), ("excess", 1, 10.1), ("excess", 2, 20.2)],
+        [
+            ("part", 1, 10.1),
+            ("part", 2, 1.9),
+            ("exact", 1, 10.1),
+            ("excess", 1, 10.1),
+            ("excess", 2, 20.2),
+        ],
     )

@@ -48,7 +48,7 @@ def test_missing_weeks_are_replayed_and_orders_due_together_add_up(spark):
 
 def skus_with_minimums(spark, minimums):
     histories = [
-        history(f"S{n}", qty_used=[10.0 * (n + 1)], unit_cost=5_000.0 / (n + 1), min_order_qty=minimum)
+        history(f"S{n}", qty_used=[10 * (n + 1)], unit_cost=5_000 / (n + 1), min_order_qty=minimum)
         for n, minimum in enumerate(minimums)
     ]
     return sku.sku_summary(panel_of(spark, *histories))
@@ -57,7 +57,8 @@ def skus_with_minimums(spark, minimums):
 @pytest.mark.parametrize("share", [0.1, 0.5, 1.0])
 def test_the_budget_is_spent_exactly(spark, share):
     skus = skus_with_minimums(spark, [None, 700, 900, 10**6, 50])
-    rows = replenishment.budget_constrained_eoq(skus, share).join(skus, "sku_id").fillna(0).collect()
+    quantities = replenishment.budget_constrained_eoq(skus, share)
+    rows = quantities.join(skus, "sku_id").fillna(0).collect()
     least, held, free = (
         sum(row[quantity] * row.unit_cost for row in rows)
         for quantity in ("min_order_qty", "budget_qty", "free_qty")
@@ -81,7 +82,9 @@ def test_service_trials_need_unbroken_weeks(spark):
 
 def test_stock_sits_in_the_newest_lots_and_expires_unless_used(spark):
     panel = panel_of(spark, history("S", qty_used=[7], ending_stock=45))
-    lots = [(-30, 50, -5, 1), (-20, 10, 4, 10), (-10, 10, 4, 100), (-5, 10, None, 7), (6, 10, 99, 7)]
+    # Day received, quantity, day of expiry and unit cost.
+    lots = [(-30, 50, -5, 1), (-20, 10, 4, 10), (-10, 10, 4, 100)]
+    lots += [(-5, 10, None, 7), (6, 10, 99, 7)]
     receipts = [
         {
             "receipt_id": number,
@@ -104,7 +107,8 @@ def test_the_weekly_panel_can_cover_a_chosen_span(spark):
         {"movement_id": number, "sku_id": "S", "moved_at": moment(days), "qty_used": 2}
         for number, days in [(1, -1), (2, 6), (2, 6), (3, 14)]
     ]
-    log, skus = table(spark, "stock_movements", scans), table(spark, "sku_master", [{"sku_id": "S"}])
+    log = table(spark, "stock_movements", scans)
+    skus = table(spark, "sku_master", [{"sku_id": "S"}])
     assert rows_of(movements.weekly_panel(log, skus, span=(day(2), day(13)))) == [
         ("S", week(0), 1, 0, 2),
         ("S", week(1), 0, 0, 0),

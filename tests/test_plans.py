@@ -21,7 +21,8 @@ def plan_of(spark, awkward_dir, as_on_a_cluster, capsys):
 
 
 def columns_read(plan):
-    return [set(re.findall(r"(\w+):", each)) for each in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    return [set(re.findall(r"(\w+):", scan)) for scan in scans]
 
 
 @pytest.mark.parametrize(
@@ -65,7 +66,8 @@ def test_a_report_reads_only_the_columns_that_it_needs(plan_of):
 def test_snapshots_are_hashed_rather_than_sorted(spark, awkward_dir, plan_of):
     tree = plan_of(sku.sku_aggregates(read_panel(spark, awkward_dir))).split("\n\n")[0]
     steps = [step for step in re.findall(r"- (\w+)", tree) if step not in ("Filter", "Project")]
-    assert [step for step, below in zip(steps, steps[1:]) if below == "Scan"] == ["HashAggregate"] * 2
+    after_scans = [step for step, below in zip(steps, steps[1:]) if below == "Scan"]
+    assert after_scans == ["HashAggregate"] * 2
 
 
 def test_the_latest_week_prunes_a_stored_panel(spark, tmp_path, small_panel, plan_of):

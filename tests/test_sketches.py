@@ -58,7 +58,8 @@ def assert_finds_the_busy_skus(reported, exact):
 
 
 def test_busy_skus_are_found(spark, data_dir):
-    scans = run_sql(data_dir, "SELECT warehouse_id, sku_id FROM stock_movements WHERE sku_id NOTNULL")
+    named = "SELECT warehouse_id, sku_id FROM stock_movements WHERE sku_id NOTNULL"
+    scans = run_sql(data_dir, named)
     reported = queries.approx_busiest_skus(spark, data_dir).collect()
     assert_finds_the_busy_skus(reported, Counter(tuples(scans)))
 

@@ -103,7 +103,7 @@ def test_a_sku_alerts_once_for_each_fall_below_its_reorder_point(spark, feed):
         history("no lead time", qty_used=[10], ending_stock=12),
     )
     already_counted = scan(1, 6, -50, delay_hours=48)
-    silent = [scan(20 + n, 8, -5, name) for n, name in enumerate(["low", "no lead time", "s", None])]
+    silent = [scan(20 + n, 8, -5, sku) for n, sku in enumerate(["low", "no lead time", "s", None])]
     batches = [
         [already_counted, scan(2, 7, -2), scan(3, 8, -1), scan(4, 9, -1), *silent],
         [scan(3, 8, -1), scan(6, 7, 3, delay_hours=72), scan(5, 11, -20)],
@@ -157,7 +157,7 @@ def test_receipts_find_their_order_whichever_comes_first(feed):
         purchase_orders=[[order(1, 0), order(3, 0), order(4, 600)], [order(2, 200)]],
         goods_receipts=[
             [receipt(1, 1, 0, 4), receipt(2, 2, 256, 10), receipt(3, 4, 656, 1)],
-            [receipt(4, 1, 56, 5), receipt(4, 1, 56, 5), receipt(5, 3, 57, 10), receipt(6, 4, 544, 9)],
+            [*[receipt(4, 1, 56, 5)] * 2, receipt(5, 3, 57, 10), receipt(6, 4, 544, 9)],
         ],
     )
     assert rows_of(job.read().drop("sku_id", "order_qty")) == [
@@ -179,7 +179,8 @@ def test_the_greatest_good_line_wins_and_bad_ones_are_quarantined_once(feed):
     ]
     job = feed(SnapshotIngestStream, inventory_csv_lines=batches)
     assert rows_of(job.read(), "sku_id", "line_id", "is_stockout") == [("S", 5, 1), ("T", 4, 0)]
-    assert rows_of(job.quarantine.read(), "line_id", "reason") == [(2, "bad_key"), (6, "bad_number")]
+    quarantined = rows_of(job.quarantine.read(), "line_id", "reason")
+    assert quarantined == [(2, "bad_key"), (6, "bad_number")]
 
 
 def test_a_running_stream_picks_up_raw_files_as_they_land(spark, tmp_path):
