@@ -32,7 +32,9 @@ _ORDERS = [
 
 _KPSS_5_PERCENT = 0.463
 _STRONG_SEASON = 0.64
-_BLOCK_SKUS = 128
+
+# The most cells in one weeks-by-SKUs matrix, unless a single SKU's history is longer.
+_BLOCK_CELLS = 40_000
 
 _RESULT_TYPE = "struct<model: string, steps: array<struct<mean: double, std: double>>>"
 
@@ -45,9 +47,7 @@ def arima_demand_forecast(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> Data
     """
 
     def fit_and_forecast(histories: pa.Array) -> pa.Array:
-        starts = range(0, len(histories), _BLOCK_SKUS)
-        blocks = (histories.slice(start, _BLOCK_SKUS) for start in starts)
-        return pa.concat_arrays([_forecast(block, weeks) for block in blocks])
+        return _forecast_in_blocks(histories, weeks)
 
     usage = usage_by_age(panel, latest_week(panel))
     waves = fit_trend_and_season(usage, min_weeks=_SEASON + _SEASON // 2)
@@ -74,7 +74,16 @@ def arima_demand_forecast(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> Data
     )
 
 
+def _forecast_in_blocks(histories: pa.Array, weeks: int) -> pa.Array:
+    span = weeks - histories.flatten().field("t").to_numpy().min()
+    if len(histories) == 1 or span * len(histories) <= _BLOCK_CELLS:
+        return _forecast(histories, weeks)
+    halves = histories[: len(histories) // 2], histories[len(histories) // 2 :]
+    return pa.concat_arrays([_forecast_in_blocks(half, weeks) for half in halves])
+
+
 def _forecast(histories: pa.Array, weeks: int) -> pa.Array:
+    """Difference, fit, and run each model on without further shocks."""
     series, first, last = _as_matrix(histories, weeks)
     row = np.arange(len(series))[:, None]
 

@@ -9,6 +9,7 @@ from stockloom.functions.stock import holds, or_zero, stockout_flag
 from stockloom.operators.ordered import running_totals
 from stockloom.operators.staging import latest_week
 from stockloom.policy import DAYS_PER_WEEK
+from stockloom.schemas import PANEL_KEY
 from stockloom.sources.scratch import materialize
 
 HOLDOUT_DAYS = 182
@@ -84,14 +85,13 @@ def _features() -> list[Column]:
     return [exposure, *signals, *(exposure * signal for signal in signals)]
 
 
-def train_stockout_model(examples: DataFrame) -> Column:
+def train_stockout_model(cells: DataFrame) -> Column:
     """Fit a logistic regression, and return the risk as an expression over an example's signals.
 
-    Examples with equal signals and outcome are counted first. The optimiser then iterates over
-    weighted grid cells, whose number is bounded however long the history is. Without both outcomes
-    to learn from, every example gets the same smoothed rate.
+    ``cells`` holds the ``count`` of examples for each outcome and combination of signals. The grid
+    bounds their number, so the optimiser's passes cost the same however long the history is.
+    Without both outcomes to learn from, every example gets the same smoothed rate.
     """
-    cells = materialize(examples.groupBy("stocked_out", *SIGNAL_GRIDS).count())
     outcomes = dict(cells.groupBy("stocked_out").sum("count").collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
@@ -105,10 +105,19 @@ def train_stockout_model(examples: DataFrame) -> Column:
 
 def holdout_stockout_risk(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """The ``risk`` of recent snapshots beside their outcome, from a model of the earlier ones."""
-    examples = materialize(stockout_examples(panel).where(F.col("stocked_out").isNotNull()))
     held_out = F.col("week_start_date") >= F.date_sub(latest_week(panel), holdout_days)
-    risk = train_stockout_model(examples.where(~held_out))
-    return examples.where(held_out).withColumn("risk", risk).drop(*SIGNAL_GRIDS)
+    # One pass keeps the held-out examples apart and merges the earlier ones into cells.
+    counted = materialize(
+        stockout_examples(panel)
+        .where(F.col("stocked_out").isNotNull())
+        .withColumn("snapshot", F.when(held_out, F.struct(*PANEL_KEY)))
+        .groupBy("snapshot", "stocked_out", *SIGNAL_GRIDS)
+        .count()
+    )
+    risk = train_stockout_model(counted.where(F.col("snapshot").isNull()))
+    return counted.where(F.col("snapshot").isNotNull()).select(
+        "snapshot.*", "stocked_out", risk.alias("risk")
+    )
 
 
 def stockout_risk_quality(holdout: DataFrame) -> DataFrame:

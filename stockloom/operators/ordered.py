@@ -37,23 +37,26 @@ def running_totals(
     if _is_one_partition(sliced):
         return sliced.withColumns(sums).drop("_group", "_slice")
 
-    slices = sliced.groupBy("_group", "_slice").agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
-    )
-    across = Window.partitionBy("_group").orderBy("_slice")
-    carries = slices.withColumns(
-        _window_sums(
-            {name: F.col(name) for name in amounts},
-            across,
-            {"carried": _FRAMES["before"], "grand": _FRAMES["grand"]},
-        )
-    ).drop(*amounts)
     for name in amounts:
-        sums[f"grand_{name}"] = F.col(f"grand_{name}")
+        sums[f"grand_{name}"] = F.col(f"_all_slices_{name}")
         for column in (f"before_{name}", f"running_{name}"):
-            sums[column] = _add(F.col(f"carried_{name}"), sums[column])
+            sums[column] = _add(F.col(f"_earlier_slices_{name}"), sums[column])
+    carries = _sums_across_slices(sliced, amounts)
     joined = sliced.join(carries, ["_group", "_slice"], "left")
-    return joined.withColumns(sums).selectExpr(*rows.columns, *sums)
+    return joined.withColumns(sums).drop(*carries.columns)
+
+
+def _sums_across_slices(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """For each group and slice, the group's sums over the earlier slices and over all of them."""
+    totals = sliced.groupBy("_group", "_slice").agg(
+        *(F.sum(amount).alias(name) for name, amount in amounts.items())
+    )
+    sums = _window_sums(
+        {name: F.col(name) for name in amounts},
+        Window.partitionBy("_group").orderBy("_slice"),
+        {"_earlier_slices": _FRAMES["before"], "_all_slices": _FRAMES["grand"]},
+    )
+    return totals.withColumns(sums).drop(*amounts)
 
 
 def _sorted_slices(rows: DataFrame, order_by: Order, by: Sequence[str]) -> DataFrame:

@@ -33,13 +33,13 @@ def cumulative_share(
     """
     order = [F.desc_nulls_last(value), key]
     totals = running_totals(items, order, {"value": F.col(value), "items": F.lit(1)}, by)
-    return totals.selectExpr(
-        *items.columns,
-        "running_items AS value_rank",
-        "running_value AS running_total",
-        "try_divide(running_value, grand_value) AS cum_pct_value",
-        "running_items / grand_items AS cum_pct_skus",
-    )
+    shares = {
+        "value_rank": F.col("running_items"),
+        "running_total": F.col("running_value"),
+        "cum_pct_value": F.try_divide("running_value", "grand_value"),
+        "cum_pct_skus": F.try_divide("running_items", "grand_items"),
+    }
+    return totals.withColumns(shares).drop(*set(totals.columns) - set(items.columns))
 
 
 def abc_classify(

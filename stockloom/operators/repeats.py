@@ -20,4 +20,4 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     """For each key, the whole row with the greatest ``version``."""
     payload = F.struct(*(name for name in rows.columns if name not in key))
     newest = rows.groupBy(*key).agg(F.max_by(payload, F.struct(*version)).alias("newest"))
-    return newest.select(*key, "newest.*").selectExpr(*rows.columns)
+    return newest.select(*key, "newest.*").select(rows.columns)

@@ -13,6 +13,7 @@ from stockloom.operators.staging import with_stock_measures
 from stockloom.operators.trends import weekly_trend
 from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.layouts import padded
 from stockloom.sources.scratch import materialize
 
 
@@ -29,7 +30,7 @@ class StoredPanel:
         )
 
     def create(self, panel: DataFrame) -> None:
-        self.table.create(panel.withColumn("is_delete", F.lit(False)).to(VERSIONED_PANEL))
+        self.table.create(padded(panel.withColumn("is_delete", F.lit(False)), VERSIONED_PANEL))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and delete snapshots. The order of merges does not matter."""

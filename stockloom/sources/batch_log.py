@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockloom.schemas import LONG, schema_of
+from stockloom.sources.layouts import no_rows
 from stockloom.sources.markers import claim, path_exists
-from stockloom.sources.store import no_rows
 
 
 class BatchLog:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockloom.sources.layouts import no_rows
 from stockloom.sources.markers import Marker, claim
-from stockloom.sources.store import no_rows
 
 
 class KeyedTable:

@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockloom.schemas import schema_of
 from stockloom.sources.markers import child_path, claim
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).limit(0).drop("id").to(schema_of(schema))
-
-
 class TableStore:
     """Parquet tables under one folder, each also known to Spark SQL by its name.
 

@@ -12,6 +12,7 @@ from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
 from stockloom.sources.batch_log import BatchLog
 from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.layouts import padded
 from stockloom.streaming.job import SKU_BUCKETS, StreamJob, sku_bucket
 from stockloom.streaming.scans import SCAN, SeenScans
 
@@ -56,7 +57,7 @@ class UnderstockAlertStream(StreamJob):
     def start(self, movements: DataFrame, every: str | None = None) -> StreamingQuery:
         self.balances.recover()
         if not self.balances.exists():
-            self.balances.create(self._opening_balances())
+            self.balances.create(padded(self._opening_balances(), _BALANCES))
         counted_on = self.balances.read().agg(F.max("counted_on")).first()[0]
         uncounted = (F.col("moved_at").cast("date") > F.lit(counted_on)) & F.isnotnull("sku_id")
         return self._start(movements.where(uncounted).select(SCAN.names), "append", every)
@@ -107,4 +108,4 @@ class UnderstockAlertStream(StreamJob):
             week_end(F.col("last_week")).alias("counted_on"),
             F.col("current_stock").alias("balance"),
             sku_bucket(self.buckets).alias("bucket"),
-        ).to(_BALANCES)
+        )

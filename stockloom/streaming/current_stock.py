@@ -19,6 +19,7 @@ from stockloom.schemas import (
     schema_of,
 )
 from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.layouts import padded
 from stockloom.sources.scratch import materialize
 from stockloom.streaming.job import SKU_BUCKETS, StreamJob, sku_bucket
 
@@ -66,18 +67,18 @@ class CurrentStockStream(StreamJob):
 
         # Snapshots take the layout of changes, with no time of change, and so lose to any of them.
         skus = self._with_bucket(batch.select("sku_id").distinct())
-        versions = materialize(
-            self.changes.look_up(skus).to(_CHANGE).union(self.stock.look_up(skus).to(_CHANGE))
-        )
+        changes, known = self.changes.look_up(skus), self.stock.look_up(skus)
+        versions = materialize(padded(changes, _CHANGE).union(padded(known, _CHANGE)))
         uncovered = (
             versions.groupBy(*PANEL_KEY)
             .agg((F.bool_or(F.isnull("changed_at")) & F.bool_or("is_delete")).alias("uncovered"))
             .where("uncovered")
         )
         if not uncovered.isEmpty():
-            versions = versions.union(self.panel.join(uncovered, "sku_id", "left_semi").to(_CHANGE))
+            earlier_weeks = self.panel.join(uncovered, "sku_id", "left_semi")
+            versions = versions.union(padded(earlier_weeks, _CHANGE))
         surviving = winning_updates(versions).where(~holds(F.col("is_delete")))
-        self.stock.upsert(self._newest(surviving.union(skus.to(_CHANGE))))
+        self.stock.upsert(self._newest(surviving.union(padded(skus, _CHANGE))))
 
     def read(self) -> DataFrame:
         surviving = self.stock.read().where(F.col("week_start_date").isNotNull()).drop("bucket")
@@ -86,7 +87,7 @@ class CurrentStockStream(StreamJob):
         )
 
     def _newest(self, snapshots: DataFrame) -> DataFrame:
-        newest = newest_per_key(snapshots.to(_SNAPSHOT), ["sku_id"], ["week_start_date"])
+        newest = newest_per_key(padded(snapshots, _SNAPSHOT), ["sku_id"], ["week_start_date"])
         return self._with_bucket(newest)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockloom.sources.layouts import no_rows
 from stockloom.sources.markers import child_path
-from stockloom.sources.store import no_rows
 
 # Tables keyed by SKU are spread over this many partitions. Choose it so that a partition holds
 # about a gigabyte, and keep it for the life of the job's folder.
