@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.stock import or_zero
 from stockloom.models.least_squares import least_squares
+from stockloom.operators.lookups import attach
 from stockloom.operators.purchasing import receipt_day
 from stockloom.sources.scratch import materialize
 
@@ -58,7 +59,7 @@ class DeliveryTimeModel:
         overall = delivered.agg(or_zero(F.avg(actual)), or_zero(F.avg(actual - quoted)))
         days, overrun = overall.first()
         terms = _season_terms()
-        known = delivered.join(suppliers, "supplier_id")
+        known = attach(delivered.dropna(subset="supplier_id"), suppliers, "supplier_id")
         fit = least_squares(known, actual - _supplier_estimate(), terms).first()
         return cls(suppliers, days, overrun, {name: fit[name] for name in terms})
 
@@ -68,7 +69,7 @@ class DeliveryTimeModel:
             _supplier_estimate(), F.col("quoted_days") + self.usual_overrun, F.lit(self.usual_days)
         )
         seasonal = sum(self.season[name] * term for name, term in _season_terms().items())
-        return orders.join(self.suppliers, "supplier_id", "left").select(
+        return attach(orders, self.suppliers, "supplier_id").select(
             *orders.columns, F.greatest(usual + seasonal, F.lit(0.0)).alias("predicted_days")
         )
 

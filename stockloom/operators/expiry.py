@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.dates import week_end
 from stockloom.functions.stock import days_band, days_to_expiry, expiry_bucket, or_zero, stock_value
+from stockloom.operators.lookups import attach
 from stockloom.operators.ordered import allocate
 from stockloom.operators.purchasing import receipt_day
 from stockloom.operators.repeats import without_resends
@@ -51,21 +52,12 @@ def expiry_aging(
 def assign_expiry(panel: DataFrame, category_terms: DataFrame) -> DataFrame:
     """Add the category's shelf life and, where there is stock, the expiry date that it implies."""
     expires = F.date_add("week_start_date", F.col("shelf_life_days").cast("int"))
-    return panel.join(
-        category_terms.select("category", "shelf_life_days"), "category", "left"
-    ).select(
-        *panel.columns,
-        "shelf_life_days",
-        F.when(F.col("ending_stock") > 0, expires).alias("assigned_expiry_date"),
+    shelf_lives = category_terms.select("category", "shelf_life_days")
+    return attach(panel, shelf_lives, "category").withColumn(
+        "assigned_expiry_date", F.when(F.col("ending_stock") > 0, expires)
     )
 
 
-def perishable_receipts(receipts: DataFrame) -> DataFrame:
-    """All receipts, dated or not, of the SKUs that have had a lot with an expiry date."""
-    perishable = receipts.where(F.col("expiry_date").isNotNull()).select("sku_id").distinct()
-    return receipts.join(perishable, "sku_id", "left_semi")
-
-
 def lots_on_hand(panel: DataFrame, receipts: DataFrame) -> DataFrame:
     """The delivered lots that make up the latest week's stock, each with its ``qty_on_hand``.
 

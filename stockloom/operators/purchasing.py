@@ -70,9 +70,9 @@ def open_orders(
 ) -> DataFrame:
     """The orders of the days up to ``cutoff``, each with the ``open_qty`` not delivered by then."""
     recent = orders.where(F.col("order_date").between(F.date_sub(cutoff, within_days - 1), cutoff))
-    theirs = receipts.where(receipt_day() <= cutoff).join(recent, "order_id", "left_semi")
+    booked = receipts.where(F.col("order_id").isNotNull() & (receipt_day() <= cutoff))
     delivered = (
-        without_resends(theirs, "receipt_id", "order_id", "qty_received")
+        without_resends(booked, "receipt_id", "order_id", "qty_received")
         .groupBy("order_id")
         .agg(F.sum("qty_received").alias("delivered_qty"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.reorder import eoq
 from stockloom.functions.stock import or_zero
 from stockloom.operators.health import is_understocked, is_urgent, with_coverage
+from stockloom.operators.lookups import attach
 from stockloom.operators.ordered import number_rows, running_totals
 from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.sources.scratch import materialize
@@ -24,7 +25,9 @@ def replenishment_plan(skus: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         (F.col("eoq") * F.col("unit_cost")).alias("order_value"),
         is_urgent(policy).alias("is_urgent"),
     )
-    return number_rows(orders, [F.asc_nulls_last("coverage_ratio"), "sku_id"], "priority")
+    # SKUs with equal histories can differ in the last bit, which must not outrank their ids.
+    lowest_first = F.round("coverage_ratio", 12).asc_nulls_last()
+    return number_rows(orders, [lowest_first, "sku_id"], "priority")
 
 
 def urgent_skus(skus: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -67,7 +70,7 @@ def category_eoq(
     order_cost = F.coalesce("order_cost", F.lit(policy.order_cost))
     holding_rate = F.coalesce("holding_rate", F.lit(policy.holding_rate))
     quantity = eoq(F.col("avg_weekly_demand"), F.col("unit_cost"), order_cost, holding_rate)
-    return skus.join(category_terms, "category", "left").select(
+    return attach(skus, category_terms, "category").select(
         "sku_id",
         "category",
         order_cost.alias("order_cost"),

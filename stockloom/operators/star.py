@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.operators.lookups import attach
 from stockloom.operators.quality import repeated_keys
 
 
@@ -37,13 +38,14 @@ def star_join(
     )
     of_week = weeks.select("week_start_date", F.col("total_qty_used").alias("week_total_qty_used"))
     measures = ["week_start_date", "sku_id", "supplier_id", "qty_used", "stock_value"]
-    # The calendar bounds the weeks. The other tables grow, so Spark picks their joins by size.
-    joined = (
+    with_skus = (
         facts.select(*measures)
         .join(of_sku, "sku_id", "left")
         .join(expiry.select("sku_id", "expiry_bucket"), "sku_id", "left")
-        .join(of_supplier, "supplier_id", "left")
-        .join(F.broadcast(of_week), "week_start_date", "left")
+    )
+    # The calendar bounds this broadcast at 53 rows a year.
+    joined = attach(with_skus, of_supplier, "supplier_id").join(
+        F.broadcast(of_week), "week_start_date", "left"
     )
     return joined.select(*measures, *(name for name in joined.columns if name not in measures))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.stock import holds, or_zero
 from stockloom.operators.health import is_understocked
+from stockloom.operators.lookups import attach
 from stockloom.operators.ordered import grand_total, quantile_of_ranks, rank_rows, value_ranks
 from stockloom.operators.purchasing import order_deliveries, receipt_day
 from stockloom.sources.scratch import materialize
@@ -32,8 +33,7 @@ def suppliers_by_lead_time(performance: DataFrame) -> DataFrame:
 
 def attach_supplier_terms(rows: DataFrame, supplier_terms: DataFrame) -> DataFrame:
     """Add the agreed terms of each row's supplier; null if it has none or is not listed."""
-    terms = [name for name in supplier_terms.columns if name != "supplier_id"]
-    return rows.join(supplier_terms, "supplier_id", "left").select(*rows.columns, *terms)
+    return attach(rows, supplier_terms, "supplier_id")
 
 
 def supplier_ranking(performance: DataFrame, supplier_terms: DataFrame) -> DataFrame:

@@ -56,6 +56,14 @@ class KeyedTable:
         self.recover()
         self._write(self._own_columns(rows).hint("rebalance", *self.partition_by), "static")
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``, which are not read from the table.
+
+        This needs no journal, since the caller can always work them out again.
+        """
+        self.recover()
+        self._write(self._own_columns(rows).hint("rebalance", *self.partition_by), "dynamic")
+
     def upsert(self, changes: DataFrame, version: Sequence[str] = ()) -> None:
         """Insert or replace rows. ``changes`` holds each key at most once.
 

@@ -28,7 +28,7 @@ class OrderReceiptStream(StreamJob):
 
     A stream-to-stream outer join needs a watermark and would drop late rows. Instead, orders and
     receipts are logged in periods as long as the delivery window. A receipt can only match an order
-    of its own period or the one before, so a batch looks up its orders in a few periods of the log.
+    of its own period or the one before, so a batch restates just those periods, from the log.
     """
 
     name = "order_states"
@@ -51,17 +51,15 @@ class OrderReceiptStream(StreamJob):
         return self._start(events, "append", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.append(batch, batch_id)
+        self.events.append(batch.distinct(), batch_id)
         periods = batch.agg(F.collect_set("period")).first()[0]
-        named = batch.select("order_id").distinct()
 
-        def within(*offsets: int) -> DataFrame:
-            nearby = self.events.read(period + offset for period in periods for offset in offsets)
-            return nearby.join(named, "order_id", "left_semi")
+        def logged(*offsets: int) -> DataFrame:
+            return self.events.read(period + offset for period in periods for offset in offsets)
 
-        orders = within(-1, 0).where(F.col("receipt_id").isNull()).select(*_ORDER.names, "period")
-        receipts = within(-1, 0, 1).where(F.col("receipt_id").isNotNull())
-        self.states.upsert(order_states(orders, receipts))
+        orders = logged(-1, 0).where(F.col("receipt_id").isNull()).select(*_ORDER.names, "period")
+        receipts = logged(-1, 0, 1).where(F.col("receipt_id").isNotNull())
+        self.states.replace_partitions(order_states(orders, receipts))
 
     def read(self) -> DataFrame:
         return self.states.read().drop("order_date", "period")

@@ -113,3 +113,12 @@ def test_the_weekly_panel_can_cover_a_chosen_span(spark):
         ("S", week(0), 1, 0, 2),
         ("S", week(1), 0, 0, 0),
     ]
+
+
+def test_skus_with_equal_histories_are_prioritised_by_id(spark, as_on_a_cluster):
+    weekly = [3 + (n * 7 % 11) / 10 for n in range(60)]
+    names = [f"S{n:02d}" for n in range(30)]
+    twins = [history(n, qty_used=weekly, lead_time_days=weekly, ending_stock=1) for n in names]
+    skus = sku.sku_summary(panel_of(spark, *twins).repartition(7))
+    plan = replenishment.replenishment_plan(skus)
+    assert rows_of(plan, "priority", "sku_id") == list(enumerate(names, start=1))

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from stockloom.operators import sku, staging
+from stockloom.operators.lookups import attach
 from stockloom.plans.maintenance import StoredPanel
 from stockloom.queries.catalog import all_queries
 from stockloom.sources.inputs import read_panel
+from tests.helpers import rows_of
 
 
 @pytest.fixture
@@ -52,7 +54,18 @@ def test_work_per_sku_takes_one_shuffle_and_no_join(plan_of, name):
     "name", ["pareto_curve", "abc_by_warehouse", "replenishment_plan", "supplier_lead_time_drift"]
 )
 def test_rankings_never_gather_rows_in_one_partition(plan_of, name):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Broadcast", plan_of(name))
+    plan = plan_of(name)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
+    supplier_terms = ["supplier_id, agreed_days"] if name == "supplier_lead_time_drift" else []
+    assert [re.sub(r"#\w+", "", columns) for columns in broadcast] == supplier_terms
+
+
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, plan_of):
+    rows, lookup = spark.range(9), spark.range(4).selectExpr("id", "id * 2 AS twice")
+    within, beyond = (attach(rows, lookup, "id", limit) for limit in (4, 3))
+    assert "Broadcast" in plan_of(within) and "Broadcast" not in plan_of(beyond)
+    assert rows_of(within) == rows_of(beyond) == [(n, 2 * n if n < 4 else None) for n in range(9)]
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(plan_of):
