@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from stockloom.plans.ingest import QUARANTINE_TABLE, load_files
+from stockloom.plans.maintenance import follow_updates
 from stockloom.plans.marts import publish_marts
 from stockloom.plans.rebuild import build_tables, table_sizes
 from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.queries.catalog import all_queries
 from stockloom.session import build_session
 from stockloom.sources.csv_files import read_inventory_csv
-from stockloom.sources.inputs import read_panel, stream_table
+from stockloom.sources.inputs import read_panel, read_table, stream_table
 from stockloom.sources.store import TableStore
 from stockloom.sources.text_files import stream_file_lines
 from stockloom.streaming.aggregates import ReorderPointStream, WeeklyTrendStream
@@ -70,6 +71,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{loaded} snapshots loaded, {store.read(QUARANTINE_TABLE).count()} lines quarantined")
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    updates = read_table(spark, args.data_dir, "snapshot_updates")
+    skus = follow_updates(read_panel(spark, args.data_dir), updates, args.out_dir, _policy(args))
+    statuses = ["old_stock_status", "new_stock_status"]
+    skus.groupBy(statuses).count().orderBy(statuses).show()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = all_queries()[args.name](spark, args.data_dir)
     if args.out:
@@ -119,6 +127,11 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", parents=[files], help="load files, quarantining bad lines")
     load.set_defaults(run=_load)
 
+    update = commands.add_parser("update", parents=[policy], help="apply updates to stored tables")
+    update.add_argument("data_dir", help="the folder of Parquet input tables")
+    update.add_argument("out_dir", help="the folder of the stored panel, summary and weekly totals")
+    update.set_defaults(run=_update)
+
     commands.add_parser("list", help="list the ready-made queries")
 
     query = commands.add_parser("query", help="run a ready-made query")

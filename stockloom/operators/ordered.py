@@ -64,9 +64,9 @@ def _sorted_slices(rows: DataFrame, order_by: Order, by: Sequence[str]) -> DataF
     labels = {"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()}
     # A sum that is recomputed after an executor is lost can differ in its last bit and cross a
     # range boundary, so the rows are stored before they are sliced.
-    stored = materialize(rows.withColumns(labels))
+    stored = materialize(rows)
     if _is_one_partition(stored):
-        return stored
+        return stored.withColumns(labels)
     # Boundaries are sampled, so the slices are stored too before they are read twice. Sorting makes
     # both reads add in the same order, and the last running total equal the grand total.
     ranges = stored.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
@@ -133,6 +133,15 @@ def quantile_of_ranks(column: str, fraction: float) -> Column:
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
+def exact_quantile(rows: DataFrame, column: str, fraction: float) -> DataFrame:
+    """One row with the interpolated ``quantile`` of a column's non-null values."""
+    stored = materialize(rows)
+    if _is_one_partition(stored):
+        return stored.agg(F.percentile(column, float(fraction)).alias("quantile"))
+    ranks = value_ranks(stored.where(F.col(column).isNotNull()), column)
+    return ranks.agg(quantile_of_ranks(column, fraction).alias("quantile"))
+
+
 def allocate(
     pools: DataFrame,
     amount: str,

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions import reorder, stock
-from stockloom.operators.ordered import quantile_of_ranks, value_ranks
+from stockloom.operators.ordered import exact_quantile
 from stockloom.operators.pareto import abc_classify, consumption_value
 from stockloom.operators.staging import latest_week
 from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.schemas import SKU_OWN_FIGURES, SKU_SUMMARY_FINAL
+from stockloom.sources.scratch import materialize
 
 LABELS = ("sku_name", "category", "warehouse_id")
 
@@ -134,36 +135,35 @@ def sku_summary(
 
 def demand_percentile(skus: DataFrame, fraction: float) -> DataFrame:
     """One row with the exact, interpolated quantile of mean demand across SKUs."""
-    known = skus.where(F.col("avg_weekly_demand").isNotNull())
-    return value_ranks(known, "avg_weekly_demand").agg(
-        quantile_of_ranks("avg_weekly_demand", fraction).alias("demand_threshold")
-    )
+    return exact_quantile(skus, "avg_weekly_demand", fraction).toDF("demand_threshold")
 
 
 def attach_demand_threshold(skus: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add the ``demand_threshold`` up to which demand is low.
-
-    ``skus`` is read twice, so it should be stored or materialized.
-    """
-    threshold = demand_percentile(skus, policy.slow_demand_quantile)
-    return skus.withColumn("demand_threshold", threshold.scalar())
+    """Add the ``demand_threshold`` up to which demand is low."""
+    stored = materialize(skus)
+    threshold = demand_percentile(stored, policy.slow_demand_quantile)
+    return stored.withColumn("demand_threshold", threshold.scalar())
 
 
 def flag_slow_movers(skus: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add ``demand_threshold`` and ``is_slow_mover``: low demand together with ample stock."""
-    low_demand = F.col("avg_weekly_demand") <= F.col("demand_threshold")
-    ample_stock = F.col("current_stock") > F.col("reorder_point") * policy.slow_stock_multiple
     return attach_demand_threshold(skus, policy).withColumn(
-        "is_slow_mover", stock.holds(low_demand & ample_stock)
+        "is_slow_mover", _is_slow_mover(F.col("demand_threshold"), policy)
     )
 
 
+def _is_slow_mover(threshold: Column, policy: Policy) -> Column:
+    ample_stock = F.col("current_stock") > F.col("reorder_point") * policy.slow_stock_multiple
+    return stock.holds((F.col("avg_weekly_demand") <= threshold) & ample_stock)
+
+
 def classify_skus(aggregates: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Complete ``sku_aggregates`` with all metrics and classes, without going back to the panel."""
-    # Ranking stores the aggregates, and the latest week and demand threshold are read from there.
-    ranked = abc_classify(aggregates.selectExpr(*SKU_OWN_FIGURES.names), policy)
-    current = with_current_stock(ranked, ranked.agg(F.max("last_week")).scalar())
-    return flag_slow_movers(with_stock_metrics(current, policy), policy)
+    stored = materialize(aggregates.selectExpr(*SKU_OWN_FIGURES.names))
+    latest = stored.agg(F.max("last_week")).scalar()
+    threshold = demand_percentile(stored, policy.slow_demand_quantile).scalar()
+    skus = with_stock_metrics(with_current_stock(abc_classify(stored, policy), latest), policy)
+    return skus.withColumn("is_slow_mover", _is_slow_mover(threshold, policy))
 
 
 def sku_summary_final(panel: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

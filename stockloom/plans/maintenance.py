@@ -109,3 +109,25 @@ class StoredWeeklyTrend:
     @staticmethod
     def _totals(panel: DataFrame, restated: bool) -> DataFrame:
         return weekly_trend(with_stock_measures(panel)).withColumn("restated", F.lit(restated))
+
+
+def follow_updates(
+    first_panel: DataFrame, updates: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Merge updates into the stored panel, then bring the summary and weekly totals in step.
+
+    ``first_panel`` is read only if the folder holds no panel yet. Returns each SKU's figures before
+    and after. After a stop, run it again with the same updates.
+    """
+    spark = updates.sparkSession
+    panel = StoredPanel(spark, folder)
+    summary, trend = StoredSkuSummary(spark, folder, policy), StoredWeeklyTrend(spark, folder)
+    if not panel.table.exists():
+        panel.create(first_panel)
+    for derived in (summary, trend):
+        if not derived.table.exists():
+            derived.create(panel.read())
+    panel.merge(updates)
+    merged = panel.read()
+    trend.restate(merged, updates)
+    return summary.refresh(merged, updates)

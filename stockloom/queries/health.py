@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom.operators import health, sku, staging
 from stockloom.queries.shared_sql import LATEST_WEEK, SKUS, STAGED
 from stockloom.sources.inputs import read_panel
-from stockloom.sources.scratch import materialize
 
 
 def _skus(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
@@ -15,7 +14,7 @@ def _skus(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
 def _flagged_skus(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
     figures = ("avg_weekly_demand", "current_stock", "reorder_point", "turnover_ratio", "unit_cost")
     skus = _skus(spark, data_dir, *labels).select("sku_id", *labels, *figures)
-    return sku.flag_slow_movers(materialize(skus))
+    return sku.flag_slow_movers(skus)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

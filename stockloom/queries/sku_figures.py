@@ -94,7 +94,7 @@ DEMAND_PERCENTILE_SQL = f"SELECT any_value(demand_threshold) AS demand_threshold
 
 def attach_demand_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's mean demand beside the threshold for low demand."""
-    return sku.attach_demand_threshold(materialize(_figures(spark, data_dir, "avg_weekly_demand")))
+    return sku.attach_demand_threshold(_figures(spark, data_dir, "avg_weekly_demand"))
 
 
 ATTACH_DEMAND_THRESHOLD_SQL = f"SELECT sku_id, avg_weekly_demand, demand_threshold FROM {SKUS}"

@@ -10,8 +10,7 @@ class Marker:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._path = _locate(spark, path)
 
     def is_set(self) -> bool:
         return self._files.exists(self._path)
@@ -25,8 +24,20 @@ class Marker:
             raise OSError(f"Could not rename {self._path} to {other._path}")
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path as that file system knows it."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    return Marker(spark, path).is_set()
+    files, located = _locate(spark, path)
+    return files.exists(located)
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
 
 
 def child_path(folder: str, name: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockloom.sources.markers import child_path, claim
+from stockloom.sources.markers import absolute_path, child_path, claim
 
 
 class TableStore:
@@ -27,7 +27,8 @@ class TableStore:
         The name is registered after the last file is committed, so it never shows half a table.
         """
         qualified = f"{self.database}.{name}" if self.database else name
-        path = claim(self.spark, self.folder, name)
+        # The catalog would look for a relative path under the warehouse folder.
+        path = absolute_path(self.spark, claim(self.spark, self.folder, name))
         rows.write.saveAsTable(qualified, format="parquet", mode="overwrite", path=path)
         self._schemas[name] = rows.schema
         return self.read(name)

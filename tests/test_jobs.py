@@ -5,7 +5,12 @@ import pytest
 from stockloom.operators import sku
 from stockloom.operators.changes import apply_updates
 from stockloom.plans import marts, rebuild
-from stockloom.plans.maintenance import StoredPanel, StoredSkuSummary, StoredWeeklyTrend
+from stockloom.plans.maintenance import (
+    StoredPanel,
+    StoredSkuSummary,
+    StoredWeeklyTrend,
+    follow_updates,
+)
 from stockloom.queries import marts as definitions
 from stockloom.queries.changes import MERGE_SNAPSHOT_UPDATES_SQL
 from stockloom.sources.csv_files import export_csv
@@ -128,3 +133,16 @@ def test_restating_removes_emptied_weeks(spark, tmp_path, small_panel, last_week
             (week(1), 177, False),
             (week(2), 116, False),
         ]
+
+
+def test_following_updates_resumes_after_a_stop_between_its_tables(
+    spark, tmp_path, small_panel, last_week_withdrawn, monkeypatch
+):
+    folder = str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(StoredWeeklyTrend, "restate", interrupt)
+        follow_updates(small_panel, last_week_withdrawn, folder)
+    follow_updates(small_panel.limit(0), last_week_withdrawn, folder)
+    rebuilt = sku.sku_summary_final(apply_updates(small_panel, last_week_withdrawn))
+    assert_same_rows(rows_of(StoredSkuSummary(spark, folder).read()), rows_of(rebuilt))
+    assert StoredWeeklyTrend(spark, folder).read().count() == 3

@@ -54,6 +54,12 @@ def test_quantiles_equal_numpy(spark, as_on_a_cluster):
     check()
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_the_exact_quantile_does_not_depend_on_partitioning(spark, as_on_a_cluster, partitions):
+    values = frame_of(spark, "v double", [(10,), (None,), (1,), (3,), (2,)]).repartition(partitions)
+    assert rows_of(ordered.exact_quantile(values, "v", 0.25)) == [(1.75,)]
+
+
 def test_a_hot_group_of_tied_values_is_spread_over_slices(spark, as_on_a_cluster):
     rows = spark.range(30_000).selectExpr("id", "if(id < 20000, 0, id) AS g", "1 AS v")
     slices = ordered._sorted_slices(rows, ["v", "id"], ["g"]).groupBy("_slice").count()

@@ -1,5 +1,6 @@
 """Stored tables under repeats and interruptions."""
 
+import os
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -81,6 +82,13 @@ def test_a_replaced_table_is_found_by_name_and_by_a_later_session(spark, tmp_pat
     assert rows_of(TableStore(spark, str(tmp_path)).read("things")) == [(0,)]
 
 
+def test_a_store_can_be_at_a_relative_path_with_spaces(spark, tmp_path):
+    folder = tmp_path / "100% my tables"
+    stored = TableStore(spark, os.path.relpath(folder)).replace("things", spark.range(1))
+    assert rows_of(stored) == rows_of(spark.table("things")) == [(0,)]
+    assert data_files(folder)
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/b"])
 def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path, name):
     with pytest.raises(ValueError):
