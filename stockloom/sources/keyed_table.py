@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockloom.schemas import INT, schema_of
 from stockloom.sources.layouts import no_rows
 from stockloom.sources.markers import Marker, claim
 
+SKU_BUCKETS = 8
+
 
 class KeyedTable:
     """A table with one row per key, updated by overwriting only the partitions that change.
@@ -124,3 +127,36 @@ class KeyedTable:
         for column in self.partition_by:
             stored = stored.where(F.col(column).isin(changes.agg(F.collect_set(column)).first()[0]))
         return stored
+
+
+class SkuTable(KeyedTable):
+    """A keyed table whose partition, the column ``bucket``, follows from a hash of the SKU.
+
+    Choose ``buckets`` so that each holds about a gigabyte. It is fixed once the table exists.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: StructType,
+        buckets: int = SKU_BUCKETS,
+        key: Sequence[str] = ("sku_id",),
+    ) -> None:
+        super().__init__(spark, folder, name, schema_of(schema, bucket=INT), key, "bucket")
+        self._bucket = F.pmod(F.xxhash64("sku_id"), F.lit(buckets)).cast(INT)
+        same_buckets = Marker(spark, f"{folder}/_{name}_in_{buckets}_buckets")
+        if not self.exists():
+            same_buckets.set()
+        elif not same_buckets.is_set():
+            raise ValueError(f"{self.path} was not created with {buckets} buckets")
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        return super().look_up(self._with_bucket(keys))
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return super()._own_columns(self._with_bucket(rows))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows if "bucket" in rows.columns else rows.withColumn("bucket", self._bucket)

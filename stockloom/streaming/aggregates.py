@@ -8,9 +8,9 @@ from stockloom.operators.sku import demand_stats, lead_time_stats, with_reorder_
 from stockloom.operators.staging import with_stock_measures
 from stockloom.operators.trends import weekly_trend
 from stockloom.policy import DEFAULT_POLICY, Policy
-from stockloom.schemas import DATE, DOUBLE, INT, LONG, STRING, WEEKLY_TREND, schema_of
-from stockloom.sources.keyed_table import KeyedTable
-from stockloom.streaming.job import SKU_BUCKETS, StreamJob, sku_bucket
+from stockloom.schemas import DATE, DOUBLE, LONG, STRING, WEEKLY_TREND, schema_of
+from stockloom.sources.keyed_table import SKU_BUCKETS, KeyedTable, SkuTable
+from stockloom.streaming.job import StreamJob
 
 _REORDER_POINTS = schema_of(
     sku_id=STRING,
@@ -20,7 +20,6 @@ _REORDER_POINTS = schema_of(
     demand_std=DOUBLE,
     safety_stock=DOUBLE,
     reorder_point=DOUBLE,
-    bucket=INT,
 )
 
 
@@ -57,8 +56,7 @@ class ReorderPointStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.policy = policy
-        self.buckets = buckets
-        self.table = KeyedTable(spark, folder, self.name, _REORDER_POINTS, ["sku_id"], "bucket")
+        self.table = SkuTable(spark, folder, self.name, _REORDER_POINTS, buckets)
 
     def start(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
         statistics = snapshots.groupBy("sku_id").agg(
@@ -70,7 +68,7 @@ class ReorderPointStream(StreamJob):
         return self._start(with_reorder_point(statistics, self.policy), "update", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch.withColumn("bucket", sku_bucket(self.buckets)))
+        self.table.upsert(batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("bucket")

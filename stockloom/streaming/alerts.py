@@ -9,11 +9,11 @@ from stockloom.functions.stock import or_zero
 from stockloom.operators.ordered import running_totals
 from stockloom.operators.sku import sku_summary
 from stockloom.policy import DEFAULT_POLICY, Policy
-from stockloom.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
+from stockloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
 from stockloom.sources.batch_log import BatchLog
-from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.keyed_table import SKU_BUCKETS, SkuTable
 from stockloom.sources.layouts import padded
-from stockloom.streaming.job import SKU_BUCKETS, StreamJob, sku_bucket
+from stockloom.streaming.job import StreamJob
 from stockloom.streaming.scans import SCAN, SeenScans
 
 _ALERTS = schema_of(movement_id=LONG, sku_id=STRING, balance_after=DOUBLE, reorder_point=DOUBLE)
@@ -24,7 +24,6 @@ _BALANCES = schema_of(
     balance=DOUBLE,
     batch_id=LONG,
     balance_before_batch=DOUBLE,
-    bucket=INT,
 )
 
 
@@ -49,10 +48,9 @@ class UnderstockAlertStream(StreamJob):
         super().__init__(spark, folder)
         self.panel = panel
         self.policy = policy
-        self.buckets = buckets
         self.seen = SeenScans(spark, folder, f"{self.name}_scans")
         self.alerts = BatchLog(spark, folder, self.name, _ALERTS)
-        self.balances = KeyedTable(spark, folder, "running_stock", _BALANCES, ["sku_id"], "bucket")
+        self.balances = SkuTable(spark, folder, "running_stock", _BALANCES, buckets)
 
     def start(self, movements: DataFrame, every: str | None = None) -> StreamingQuery:
         self.balances.recover()
@@ -69,12 +67,11 @@ class UnderstockAlertStream(StreamJob):
         scans = self.seen.keep_new(batch, batch_id).select(
             "sku_id", "recorded_at", "movement_id", change
         )
-        skus = scans.select("sku_id").distinct().withColumn("bucket", sku_bucket(self.buckets))
         # If this batch ran before and was cut short, go back to the balance that it started from.
         repeated = F.col("batch_id") == batch_id
         start = F.when(repeated, F.col("balance_before_batch")).otherwise(F.col("balance"))
-        opening = self.balances.look_up(skus).select(
-            "sku_id", "bucket", "reorder_point", "counted_on", start.alias("change")
+        opening = self.balances.look_up(scans.select("sku_id").distinct()).select(
+            "sku_id", "reorder_point", "counted_on", start.alias("change")
         )
         # The opening row has no upload time, so it sorts ahead of the SKU's scans.
         ledger = running_totals(
@@ -107,5 +104,4 @@ class UnderstockAlertStream(StreamJob):
             "reorder_point",
             week_end(F.col("last_week")).alias("counted_on"),
             F.col("current_stock").alias("balance"),
-            sku_bucket(self.buckets).alias("bucket"),
         )

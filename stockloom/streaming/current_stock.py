@@ -7,21 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from stockloom.functions.stock import holds
 from stockloom.operators.changes import UPDATE_VERSION, winning_updates
 from stockloom.operators.repeats import newest_per_key
-from stockloom.schemas import (
-    BOOLEAN,
-    DATE,
-    DOUBLE,
-    INT,
-    LONG,
-    PANEL_KEY,
-    STRING,
-    TIMESTAMP,
-    schema_of,
-)
-from stockloom.sources.keyed_table import KeyedTable
+from stockloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, PANEL_KEY, STRING, TIMESTAMP, schema_of
+from stockloom.sources.keyed_table import SKU_BUCKETS, SkuTable
 from stockloom.sources.layouts import padded
 from stockloom.sources.scratch import materialize
-from stockloom.streaming.job import SKU_BUCKETS, StreamJob, sku_bucket
+from stockloom.streaming.job import StreamJob
 
 _SNAPSHOT = schema_of(
     sku_id=STRING, week_start_date=DATE, warehouse_id=STRING, ending_stock=DOUBLE, update_id=LONG
@@ -44,13 +34,8 @@ class CurrentStockStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.panel = panel
-        self.buckets = buckets
-        self.stock = KeyedTable(
-            spark, folder, self.name, schema_of(_SNAPSHOT, bucket=INT), ["sku_id"], "bucket"
-        )
-        self.changes = KeyedTable(
-            spark, folder, "winning_updates", schema_of(_CHANGE, bucket=INT), PANEL_KEY, "bucket"
-        )
+        self.stock = SkuTable(spark, folder, self.name, _SNAPSHOT, buckets)
+        self.changes = SkuTable(spark, folder, "winning_updates", _CHANGE, buckets, PANEL_KEY)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self.stock.exists():
@@ -59,14 +44,14 @@ class CurrentStockStream(StreamJob):
                 F.max("week_start_date").alias("week_start_date"),
                 F.max_by("ending_stock", "week_start_date").alias("ending_stock"),
             )
-            self.stock.create(self._newest(last_in_each_warehouse))
+            self.stock.create(_latest_of_each_sku(last_in_each_warehouse))
         return self._start(updates.select(_CHANGE.names), "append", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.changes.upsert(self._with_bucket(winning_updates(batch)), UPDATE_VERSION)
+        self.changes.upsert(winning_updates(batch), UPDATE_VERSION)
 
         # Snapshots take the layout of changes, with no time of change, and so lose to any of them.
-        skus = self._with_bucket(batch.select("sku_id").distinct())
+        skus = batch.select("sku_id").distinct()
         changes, known = self.changes.look_up(skus), self.stock.look_up(skus)
         versions = materialize(padded(changes, _CHANGE).union(padded(known, _CHANGE)))
         uncovered = (
@@ -78,7 +63,8 @@ class CurrentStockStream(StreamJob):
             earlier_weeks = self.panel.join(uncovered, "sku_id", "left_semi")
             versions = versions.union(padded(earlier_weeks, _CHANGE))
         surviving = winning_updates(versions).where(~holds(F.col("is_delete")))
-        self.stock.upsert(self._newest(surviving.union(padded(skus, _CHANGE))))
+        # A bare row for each SKU wins only where no snapshot survives.
+        self.stock.upsert(_latest_of_each_sku(surviving.union(padded(skus, _CHANGE))))
 
     def read(self) -> DataFrame:
         surviving = self.stock.read().where(F.col("week_start_date").isNotNull()).drop("bucket")
@@ -86,9 +72,6 @@ class CurrentStockStream(StreamJob):
             {"week_start_date": "last_week", "ending_stock": "last_stock"}
         )
 
-    def _newest(self, snapshots: DataFrame) -> DataFrame:
-        newest = newest_per_key(padded(snapshots, _SNAPSHOT), ["sku_id"], ["week_start_date"])
-        return self._with_bucket(newest)
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", sku_bucket(self.buckets))
+def _latest_of_each_sku(snapshots: DataFrame) -> DataFrame:
+    return newest_per_key(padded(snapshots, _SNAPSHOT), ["sku_id"], ["week_start_date"])

@@ -21,6 +21,7 @@ from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     exported_rows,
+    interrupt,
     moment,
     rows_of,
     table,

@@ -12,7 +12,7 @@ from stockloom.schemas import INT, STRING, schema_of
 from stockloom.sources import scratch
 from stockloom.sources.batch_log import BatchLog
 from stockloom.sources.csv_files import export_csv
-from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.keyed_table import KeyedTable, SkuTable
 from stockloom.sources.store import TableStore
 from tests.helpers import Interrupted, data_files, frame_of, interrupt, rows_of
 
@@ -63,6 +63,17 @@ def test_a_partition_lost_in_mid_swap_is_restored(spark, tmp_path, things, monke
     assert rows_of(reopened.read()) == [(1, None, None), (1, "a", 6), (2, "b", 1)]
 
 
+def test_the_number_of_buckets_cannot_change(spark, tmp_path):
+    def open_with(buckets):
+        return SkuTable(spark, str(tmp_path), "skus", schema_of(sku_id=STRING), buckets)
+
+    skus = frame_of(spark, "sku_id string", [("a",), ("b",), ("c",)])
+    open_with(4).create(skus)
+    assert rows_of(open_with(4).look_up(skus.where("sku_id = 'b'")), "sku_id") == [("b",)]
+    with pytest.raises(ValueError, match="5 buckets"):
+        open_with(5)
+
+
 def test_a_repeated_batch_is_logged_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "log", SCHEMA, "part")
     for batch_id in (0, 1, 1):
