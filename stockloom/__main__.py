@@ -1,3 +1,6 @@
+"""Lets the package run as ``python -m stockloom`` or under spark-submit."""
+
 from stockloom.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -55,7 +55,9 @@ def _policy(args: argparse.Namespace) -> Policy:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    published = publish_marts(spark, args.input, args.out_dir, _policy(args), args.database)
+    published = publish_marts(
+        spark, args.input, args.out_dir, _policy(args), args.database, args.sku_buckets
+    )
     published.folder.manifest().show(truncate=False)
 
 
@@ -118,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     publish = commands.add_parser("publish", parents=[files, policy], help="write the five exports")
+    publish.add_argument("--sku-buckets", type=int, help="store the staged table bucketed by SKU")
     publish.set_defaults(run=_publish)
 
     rebuild = commands.add_parser("rebuild", parents=[files, policy], help="store all ten tables")

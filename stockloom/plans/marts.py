@@ -67,13 +67,13 @@ class MartFolder:
         self.tables = TableStore(spark, child_path(out_dir, "tables"), database)
         self.exports = child_path(out_dir, "exports")
 
-    def stage(self, panel: DataFrame) -> DataFrame:
+    def stage(self, panel: DataFrame, sku_buckets: int | None = None) -> DataFrame:
         """Create or replace the staged fact table, and return its stored rows."""
-        return self.tables.replace(FACTS.table, stage_inventory(panel))
+        return self.tables.replace(FACTS.table, stage_inventory(panel), sku_buckets)
 
-    def stage_csv(self, input_path: str) -> DataFrame:
+    def stage_csv(self, input_path: str, sku_buckets: int | None = None) -> DataFrame:
         """``stage`` the snapshots in a headed CSV file or a folder of them."""
-        return self.stage(read_inventory_csv(self.spark, input_path))
+        return self.stage(read_inventory_csv(self.spark, input_path), sku_buckets)
 
     def publish(self, mart: Mart, rows: DataFrame) -> DataFrame:
         """Store and export a mart in place of its earlier version, and return the stored rows."""
@@ -135,10 +135,14 @@ def publish_marts(
     out_dir: str,
     policy: Policy = DEFAULT_POLICY,
     database: str | None = None,
+    sku_buckets: int | None = None,
 ) -> Publication:
-    """Run the analysis on headed snapshot CSV. Running it again replaces tables and exports."""
+    """Run the analysis on headed snapshot CSV. Running it again replaces tables and exports.
+
+    ``sku_buckets`` stores the staged table by SKU, which pays off if further reports read it.
+    """
     folder = MartFolder(spark, out_dir, database)
-    folder.stage_csv(input_path)
+    folder.stage_csv(input_path, sku_buckets)
     build_marts(folder, policy)
     skus = folder.tables.read(SKUS.table)
     classes, statuses = side_by_side(

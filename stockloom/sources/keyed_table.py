@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from stockloom.schemas import INT, schema_of
 from stockloom.sources.layouts import no_rows
 from stockloom.sources.markers import Marker, claim
+from stockloom.sources.scratch import materialize
 
 SKU_BUCKETS = 8
 
@@ -79,20 +80,17 @@ class KeyedTable:
             return
         layout = list(dict.fromkeys([*self.partition_by, *self.key]))
         newest_first = Window.partitionBy(*layout).orderBy(*map(F.desc, [*version, "_is_change"]))
-        changes = self._own_columns(changes).persist()
-        try:
-            # One range shuffle pairs up old and new rows, gathers each partition into few sorted
-            # files, and still spreads a large partition over many tasks.
-            self.rewrite(
-                self._partitions_of(changes)
-                .withColumn("_is_change", F.lit(False))
-                .union(changes.withColumn("_is_change", F.lit(True)))
-                .repartitionByRange(*layout)
-                .withColumn("_place", F.row_number().over(newest_first))
-                .where("_place = 1")
-            )
-        finally:
-            changes.unpersist()
+        changes = materialize(self._own_columns(changes))
+        # One range shuffle pairs up old and new rows, gathers each partition into few sorted files,
+        # and still spreads a large partition over many tasks.
+        self.rewrite(
+            self._partitions_of(changes)
+            .withColumn("_is_change", F.lit(False))
+            .union(changes.withColumn("_is_change", F.lit(True)))
+            .repartitionByRange(*layout)
+            .withColumn("_place", F.row_number().over(newest_first))
+            .where("_place = 1")
+        )
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, or all of an unpartitioned table.

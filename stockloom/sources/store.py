@@ -1,7 +1,6 @@
 """Named tables that are built whole and replaced whole."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from stockloom.sources.markers import absolute_path, child_path, claim
 
@@ -9,32 +8,39 @@ from stockloom.sources.markers import absolute_path, child_path, claim
 class TableStore:
     """Parquet tables under one folder, each also known to Spark SQL by its name.
 
-    Reads go by path, so a later session finds the tables even without a lasting metastore.
+    A later session finds the tables by path, so no lasting metastore is needed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
         self.spark = spark
         self.folder = folder
         self.database = database
-        self._schemas: dict[str, StructType] = {}
+        self._written: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return child_path(self.folder, name)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, sku_buckets: int | None = None) -> DataFrame:
         """Create or replace a table and return its stored rows.
 
         The name is registered after the last file is committed, so it never shows half a table.
+        ``sku_buckets`` spends one shuffle on storing the rows by SKU. Whatever then reads the table
+        by name can group, join and window by SKU without a shuffle of its own.
         """
         qualified = f"{self.database}.{name}" if self.database else name
         # The catalog would look for a relative path under the warehouse folder.
         path = absolute_path(self.spark, claim(self.spark, self.folder, name))
-        rows.write.saveAsTable(qualified, format="parquet", mode="overwrite", path=path)
-        self._schemas[name] = rows.schema
-        return self.read(name)
+        options = {"format": "parquet", "mode": "overwrite", "path": path}
+        if sku_buckets:
+            writer = rows.repartition(sku_buckets, "sku_id").write.bucketBy(sku_buckets, "sku_id")
+            writer.sortBy("sku_id").saveAsTable(qualified, **options)
+            self._written[name] = self.spark.table(qualified)
+        else:
+            rows.write.saveAsTable(qualified, **options)
+            self._written[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self._written[name]
 
     def read(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name in self._schemas:
-            reader = reader.schema(self._schemas[name])
-        return reader.parquet(self.path(name))
+        if name in self._written:
+            return self._written[name]
+        return self.spark.read.parquet(self.path(name))

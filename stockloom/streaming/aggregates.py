@@ -12,6 +12,9 @@ from stockloom.schemas import DATE, DOUBLE, LONG, STRING, WEEKLY_TREND, schema_o
 from stockloom.sources.keyed_table import SKU_BUCKETS, KeyedTable, SkuTable
 from stockloom.streaming.job import StreamJob
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _REORDER_POINTS = schema_of(
     sku_id=STRING,
     weeks_recorded=LONG,
@@ -41,6 +44,10 @@ class WeeklyTrendStream(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _state_settings(self, keeps_running: bool) -> dict[str, str]:
+        # The state is one row per week, so more stores than this would only add overhead.
+        return {"spark.sql.shuffle.partitions": "4"}
+
 
 class ReorderPointStream(StreamJob):
     """Each SKU's demand statistics and reorder point, from a few running moments per SKU."""
@@ -72,3 +79,11 @@ class ReorderPointStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read().drop("bucket")
+
+    def _state_settings(self, keeps_running: bool) -> dict[str, str]:
+        # The state grows with the number of SKUs, so it lives off the heap. Saving only its changes
+        # suits a job that keeps running; one that restarts would replay them every time.
+        return {
+            f"{_STATE_STORE}.providerClass": _ROCKSDB,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+        }

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: saved progress, state on disk and repeatable batches."""
+"""What all streaming jobs share: saved progress and repeatable batches."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -10,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from stockloom.sources.layouts import no_rows
 from stockloom.sources.markers import child_path
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class StreamJob(ABC):
     """A stream that keeps its tables and its progress in one folder on shared storage.
@@ -35,16 +32,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
+    def _state_settings(self, keeps_running: bool) -> dict[str, str]:
+        """Session settings that suit the state of this job, if it has any."""
+        return {}
+
     def _start(self, rows: DataFrame, output_mode: str, every: str | None) -> StreamingQuery:
         """Run at the interval ``every``, or without one, work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # State grows with the number of SKUs, so it lives off the heap. Saving only its changes
-        # suits a job that keeps running; one that restarts would replay them every time.
-        state = {
-            f"{_STATE_STORE}.providerClass": _ROCKSDB,
-            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if every else "false",
-        }
-        with _unless_configured(self.spark, state):
+        with _session_settings(self.spark, self._state_settings(keeps_running=bool(every))):
             return (
                 rows.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", child_path(self.folder, f"{self.name}_progress"))
@@ -60,13 +55,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for a moment. A stream copies them when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

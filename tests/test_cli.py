@@ -18,7 +18,7 @@ def test_list_describes_the_queries(capsys):
 
 
 def test_publish_with_another_service_level(snapshots, tmp_path, capsys):
-    main(["publish", snapshots, str(tmp_path / "out"), "--service-z", "0"])
+    main(["publish", snapshots, str(tmp_path / "out"), "--service-z", "0", "--sku-buckets", "2"])
     skus = exported_rows(tmp_path / "out" / "exports" / "dim_sku_summary")
     assert [float(row["safety_stock"]) for row in skus] == [0] * 7
     assert "fct_weekly_trend_national" in capsys.readouterr().out

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from stockloom.operators import sku, staging
+from stockloom.operators.backtest import backtest_eoq_policy
 from stockloom.operators.lookups import attach
+from stockloom.operators.usage import demand_moving_average
 from stockloom.plans.maintenance import StoredPanel
+from stockloom.plans.marts import MartFolder
 from stockloom.queries.catalog import all_queries
 from stockloom.sources.inputs import read_panel
-from tests.helpers import rows_of
+from tests.helpers import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -88,3 +91,10 @@ def test_the_latest_week_prunes_a_stored_panel(spark, tmp_path, small_panel, pla
     stored.create(small_panel)
     plan = plan_of(staging.latest_snapshot(stored.read()))
     assert re.search(r"PartitionFilters: \[.*week_start_date#\d+ = Subquery", plan)
+
+
+def test_a_table_bucketed_by_sku_needs_no_shuffle(spark, tmp_path, small_panel, plan_of):
+    staged = MartFolder(spark, str(tmp_path)).stage(small_panel, sku_buckets=4)
+    for operator in (sku.sku_aggregates, demand_moving_average, backtest_eoq_policy):
+        assert "hashpartitioning" not in plan_of(operator(staged))
+        assert_same_rows(rows_of(operator(staged)), rows_of(operator(small_panel)))

@@ -68,12 +68,13 @@ def snapshots_out_of_order(small_panel):
 def test_weekly_totals_count_late_rows(spark, feed, small_panel, snapshots_out_of_order):
     job = feed(WeeklyTrendStream, inventory_weekly=snapshots_out_of_order)
     assert rows_of(job.read()) == rows_of(trends.weekly_trend(staging.stage_inventory(small_panel)))
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_reorder_points_equal_the_batch_summary(feed, small_panel, snapshots_out_of_order):
+def test_reorder_points_equal_the_batch_summary(spark, feed, small_panel, snapshots_out_of_order):
     result = feed(ReorderPointStream, inventory_weekly=snapshots_out_of_order).read()
     assert_same_rows(rows_of(result), rows_of(sku.sku_summary(small_panel), *result.columns))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def scan(number, moved_day, change, sku_id="S", delay_hours=0):
