@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.dates import add_weeks
 from stockloom.models.least_squares import fitted_value, least_squares
-from stockloom.operators.staging import latest_week
+from stockloom.operators.staging import latest_snapshot, latest_week
 from stockloom.operators.usage import MOVING_AVERAGE_WEEKS, known_usage
 from stockloom.policy import DAYS_PER_WEEK, FORECAST_WEEKS, WEEKS_PER_YEAR
 
+# An observation's say in the current level halves in about four months.
+_WEEKLY_FADE = 0.96
+
 
 def usage_by_age(panel: DataFrame, origin: Column) -> DataFrame:
     """``known_usage`` with ``t``, the signed number of weeks since ``origin``."""
@@ -55,9 +58,10 @@ def demand_trend_season_fit(panel: DataFrame) -> DataFrame:
 def train_demand_model(usage: DataFrame) -> DataFrame:
     """Per SKU, the fitted curve, a ``scale`` for it, and the moving average as ``baseline_qty``.
 
-    The scale minimises the curve's absolute error over the last year of observations, which makes
-    it a weighted median of actual over fitted usage. It follows a recent change of level, and moves
-    the forecast from the mean to the median, which for a rarely used SKU is zero.
+    The scale minimises the curve's absolute error over the last year of observations, the latest
+    counting most, which makes it a weighted median of actual over fitted usage. It follows a recent
+    change of level, and moves the forecast from the mean to the median. That is best for single
+    weeks but runs low when summed: the median of a rarely used SKU is zero.
     """
     curves = fit_trend_and_season(usage)
     sku = Window.partitionBy("sku_id")
@@ -68,7 +72,8 @@ def train_demand_model(usage: DataFrame) -> DataFrame:
         .withColumn("fitted", _expected_usage(F.col("t")))
         .withColumn("ratio", F.try_divide("qty_used", "fitted"))
     )
-    upper_half = 2 * F.sum("fitted").over(sku.orderBy("ratio")) >= F.sum("fitted").over(sku)
+    weight = F.col("fitted") * F.pow(_WEEKLY_FADE, "recency")
+    upper_half = 2 * F.sum(weight).over(sku.orderBy("ratio")) >= F.sum(weight).over(sku)
     latest_usage = F.when(F.col("recency") <= MOVING_AVERAGE_WEEKS, F.col("qty_used"))
     return (
         recent.withColumn("upper_ratio", F.when(upper_half, F.col("ratio")))
@@ -81,6 +86,22 @@ def train_demand_model(usage: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_demand_forecast(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
+    """The coming weeks of every active SKU that has a year of usage, trained on all of it."""
+    latest, ahead = latest_week(panel), F.col("weeks_ahead")
+    return (
+        train_demand_model(usage_by_age(panel, latest))
+        .join(latest_snapshot(panel, latest), "sku_id", "left_semi")
+        .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+        .select(
+            "sku_id",
+            ahead,
+            add_weeks(latest, ahead).alias("forecast_week"),
+            (F.col("scale") * _expected_usage(ahead)).alias("forecast_qty"),
+        )
+    )
+
+
 def holdout_forecast(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
     """Train on all but the last ``weeks`` weeks, and forecast those beside what really happened."""
     usage = usage_by_age(panel, add_weeks(latest_week(panel), F.lit(-weeks)))

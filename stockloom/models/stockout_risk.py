@@ -106,18 +106,26 @@ def train_stockout_model(cells: DataFrame) -> Column:
 def holdout_stockout_risk(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """The ``risk`` of recent snapshots beside their outcome, from a model of the earlier ones."""
     held_out = F.col("week_start_date") >= F.date_sub(latest_week(panel), holdout_days)
-    # One pass keeps the held-out examples apart and merges the earlier ones into cells.
+    return _score(stockout_examples(panel).where(F.col("stocked_out").isNotNull()), held_out)
+
+
+def next_week_stockout_risk(panel: DataFrame) -> DataFrame:
+    """The ``risk`` of every SKU that has stock in the latest week, from a model of all history."""
+    is_latest = F.col("week_start_date") == latest_week(panel)
+    return _score(stockout_examples(panel), is_latest).drop("stocked_out")
+
+
+def _score(examples: DataFrame, chosen: Column) -> DataFrame:
+    """The chosen examples with their risk, learned from the others."""
+    # One pass keeps the chosen examples apart and merges the others into cells.
     counted = materialize(
-        stockout_examples(panel)
-        .where(F.col("stocked_out").isNotNull())
-        .withColumn("snapshot", F.when(held_out, F.struct(*PANEL_KEY)))
+        examples.withColumn("snapshot", F.when(chosen, F.struct(*PANEL_KEY)))
         .groupBy("snapshot", "stocked_out", *SIGNAL_GRIDS)
         .count()
     )
-    risk = train_stockout_model(counted.where(F.col("snapshot").isNull()))
-    return counted.where(F.col("snapshot").isNotNull()).select(
-        "snapshot.*", "stocked_out", risk.alias("risk")
-    )
+    is_cell = F.col("snapshot").isNull()
+    risk = train_stockout_model(counted.where(is_cell & F.col("stocked_out").isNotNull()))
+    return counted.where(~is_cell).select("snapshot.*", "stocked_out", risk.alias("risk"))
 
 
 def stockout_risk_quality(holdout: DataFrame) -> DataFrame:

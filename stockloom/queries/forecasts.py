@@ -79,6 +79,11 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(holdout, seasonal.forecast_accuracy)
 
 
+def seasonal_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active SKU's next 13 weeks, from the model that demand_forecast puts to the test."""
+    return seasonal.seasonal_demand_forecast(read_panel(spark, data_dir))
+
+
 def arima_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's next 13 weeks with prediction intervals, from its own seasonal ARIMA model."""
     return arima.arima_demand_forecast(read_panel(spark, data_dir))
@@ -95,6 +100,11 @@ def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(holdout, stockout_risk.stockout_risk_quality)
 
 
+def next_week_stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each SKU that has stock now is to be out of it next week."""
+    return stockout_risk.next_week_stockout_risk(read_panel(spark, data_dir))
+
+
 def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted, quoted and actual delivery times of the last half year's orders."""
     holdout = delivery_time.holdout_delivery_times(

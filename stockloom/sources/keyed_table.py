@@ -81,11 +81,11 @@ class KeyedTable:
         layout = list(dict.fromkeys([*self.partition_by, *self.key]))
         newest_first = Window.partitionBy(*layout).orderBy(*map(F.desc, [*version, "_is_change"]))
         changes = materialize(self._own_columns(changes))
+        stored = self._partitions_of(changes)
         # One range shuffle pairs up old and new rows, gathers each partition into few sorted files,
         # and still spreads a large partition over many tasks.
         self.rewrite(
-            self._partitions_of(changes)
-            .withColumn("_is_change", F.lit(False))
+            stored.withColumn("_is_change", F.lit(False))
             .union(changes.withColumn("_is_change", F.lit(True)))
             .repartitionByRange(*layout)
             .withColumn("_place", F.row_number().over(newest_first))
@@ -121,9 +121,11 @@ class KeyedTable:
         self._created.set()
 
     def _partitions_of(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``changes`` names, which are few values."""
         stored = self.read()
         for column in self.partition_by:
-            stored = stored.where(F.col(column).isin(changes.agg(F.collect_set(column)).first()[0]))
+            named = changes.agg(F.collect_set(column)).first()[0]
+            stored = stored.where(F.col(column).isin(named))
         return stored
 
 

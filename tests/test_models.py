@@ -88,6 +88,12 @@ def test_the_demand_forecast_beats_the_moving_average(spark, data_dir):
     assert accuracy.model_mape < accuracy.baseline_mape
 
 
+def test_the_demand_forecast_follows_a_recent_change_of_level(spark):
+    panel = panel_of(spark, history("S", qty_used=[100] * 160 + [300] * 33))
+    forecast = [row.forecast_qty for row in seasonal.holdout_forecast(panel).collect()]
+    assert len(forecast) == 13 and min(forecast) > 200
+
+
 def test_the_demand_forecast_ignores_the_held_out_weeks(spark, awkward_dir):
     panel = read_panel(spark, awkward_dir)
     cutoff = days_before_end(panel, "week_start_date", 14)
@@ -99,6 +105,16 @@ def test_the_demand_forecast_ignores_the_held_out_weeks(spark, awkward_dir):
     assert before and before == after
 
 
+def test_the_live_forecast_is_the_one_that_was_tested(spark, awkward_dir):
+    panel = read_panel(spark, awkward_dir)
+    known = panel.where(F.col("week_start_date") <= days_before_end(panel, "week_start_date", 14))
+    live = seasonal.seasonal_demand_forecast(known, weeks=2).drop("weeks_ahead").collect()
+    tested = {row[:2]: row.forecast_qty for row in seasonal.holdout_forecast(panel, 2).collect()}
+    both = [row for row in live if row[:2] in tested]
+    assert len(both) > 10 and "S12" not in {row.sku_id for row in live}
+    assert [row.forecast_qty for row in both] == pytest.approx([tested[row[:2]] for row in both])
+
+
 def test_arima_recognises_processes_and_its_intervals_hold(spark):
     rng, t = np.random.default_rng(5), np.arange(260)
 
@@ -179,6 +195,16 @@ def test_stockout_risk_ignores_later_weeks(spark, awkward_dir):
     assert_same_rows(rows_of(after, "sku_id", "risk"), risks)
 
 
+def test_next_weeks_risk_is_high_where_stock_is_about_to_run_out(spark):
+    def cycle(sku, last_stock):
+        stocks = ([30, 20, 10, 0] * 11)[: 44 - last_stock // 10]
+        return history(sku, ending_stock=stocks[-40:], qty_used=10)
+
+    panel = panel_of(spark, cycle("full", 30), cycle("low", 10), cycle("out", 0))
+    risks = dict(rows_of(stockout_risk.next_week_stockout_risk(panel), "sku_id", "risk"))
+    assert risks == pytest.approx({"full": 0, "low": 1}, abs=0.05)
+
+
 def test_stockout_risk_without_history_to_learn_from(spark):
     panel = panel_of(spark, history("S", ending_stock=[5, 0]))
     assert rows_of(stockout_risk.holdout_stockout_risk(panel)) == [("S", week(0), 1, 0.5)]
