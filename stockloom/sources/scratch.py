@@ -43,3 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows = rows.checkpoint()
         _materialized.add(rows)
     return rows
+
+
+def spool(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet table in the shared folder and read them from there.
+
+    Unlike a checkpoint, the table is compressed, has a known size and can be read by column.
+    """
+    path = new_run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
