@@ -39,9 +39,11 @@ def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or not among ``keys``."""
+    """The rows whose key is not among ``keys``, where null is a key like any other."""
     maybe, absent = screen(rows, keys, key)
-    return absent.unionByName(maybe.join(keys.select(key).distinct(), key, "left_anti"))
+    keyed = maybe.select(F.struct(key).alias("key"), F.struct("*").alias("row"))
+    unwanted = keys.select(F.struct(key).alias("key")).distinct()
+    return absent.union(keyed.join(unwanted, "key", "left_anti").select("row.*"))
 
 
 def uniform(seed: int, *values: Column | str) -> Column:

@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.llm.decontamination import benchmark_matches
+from stockloom.llm.language import fit_dictionaries, identify_language
+from stockloom.llm.main_text import extract_main_text, fit_block_labeller
 from stockloom.llm.near_duplicates import near_duplicate_classes
+from stockloom.llm.packing import pack_pieces
 from stockloom.llm.sharding import interleave_shards
 from stockloom.llm.shingles import Similarity
-from stockloom.llm.tables import read_corpus_table
+from stockloom.llm.tables import is_held_out, read_corpus_table, training_rows
+from stockloom.llm.tokens import token_pieces, tokenizer_file
+from stockloom.llm.toxicity import fit_toxicity, score_toxicity
+from stockloom.llm.vector_search import build_index, quantize, top_inner_products
+from stockloom.llm.web_archive import fetch_captures, write_archive
+from stockloom.sources.scratch import new_run_folder
 
 SHARDS = 40
+TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +43,92 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_labeller(pages))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4,096 tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon learned from the labels that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_rows(spark, data_dir, "labels"))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, how many, and the clearest one."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    matches = benchmark_matches(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    clearest = F.max(F.struct("bm25", "question_overlap", "answer_overlap", "item_id"))
+    leaks = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), clearest.alias("match"))
+    return (
+        docs.select("doc_id")
+        .join(leaks, "doc_id", "left")
+        .fillna({"n_items": 0})
+        .select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "match.*")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by dictionaries of the documents that are not held out."""
+    dictionaries = fit_dictionaries(training_rows(spark, data_dir, "documents"))
+    identified = identify_language(read_corpus_table(spark, data_dir, "documents"), dictionaries)
+    return identified.select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest quantized inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", 256).alias("vector"))
+    return top_inner_products(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's WARC record, as fetched through the index of a newly written archive."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    archive = new_run_folder(spark, "archive")
+    write_archive(pages, archive)
+    return fetch_captures(archive, pages.select("page_id", "url")).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, by 2-word shingles and 80% similarity."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -2,7 +2,6 @@
 
 import unicodedata
 from collections.abc import Callable, Sequence
-from functools import cache
 
 import numpy as np
 import xxhash
@@ -36,7 +35,6 @@ class Folding:
         return folded[keep].tobytes().decode("utf-32-le").split("\n")
 
 
-@cache
 def lower_case(categories: str) -> Folding:
     """Keeps the Unicode categories named (``L`` letters, ``M`` marks, ``N`` numbers), lowered."""
     return Folding(lambda c: c.lower() if unicodedata.category(c)[0] in categories else " ")
