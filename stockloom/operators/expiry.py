@@ -69,7 +69,8 @@ def lots_on_hand(panel: DataFrame, receipts: DataFrame) -> DataFrame:
         delivered, "receipt_id", "sku_id", "received_at", "qty_received", "unit_cost", "expiry_date"
     )
     stock = latest_snapshot(panel, as_of).withColumnRenamed("current_stock", "qty_on_hand")
-    newest_first = [F.desc("received_at"), F.desc("receipt_id")]
+    arrival = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "received_at")
+    newest_first = [-arrival, -F.col("receipt_id")]
     held = allocate(stock, "qty_on_hand", lots, "qty_received", ["sku_id"], newest_first)
     return held.withColumn("as_of_date", as_of)
 
@@ -123,7 +124,7 @@ def expected_expiry_waste(lots: DataFrame, panel: DataFrame) -> DataFrame:
         .withColumn("wasted", F.max("excess").over(by_date))
         .withColumn("waste", F.col("wasted") - F.lag("wasted", 1, 0.0).over(by_date))
     )
-    last_used_first = [F.desc("receipt_id")]
+    last_used_first = [-F.col("receipt_id")]
     wasted_lots = allocate(
         daily_waste, "waste", dated, "qty_on_hand", ["sku_id", "days_to_expiry"], last_used_first
     )

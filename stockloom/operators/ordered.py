@@ -1,25 +1,27 @@
 """Running totals, ranks, quantiles and allocations over groups of any size.
 
 A window function sends each of its groups through one task, and all rows if there are no groups.
-These operators range-partition the rows instead, so that a large group spreads over many slices.
-Each slice is summed on its own, and only the slice totals are carried from one to the next.
+These operators cut the order into slices at sampled keys instead, so that a large group spreads
+over many tasks. Each slice is summed on its own, and only slice totals are carried between them.
+
+Orders ascend, with nulls first; ``functions.sorting`` makes keys for other orders.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from stockloom.functions.sorting import count_up_to, smallest_first
 from stockloom.functions.stock import or_zero
 from stockloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-_FRAMES = {
-    "before": (Window.unboundedPreceding, -1),
-    "running": (Window.unboundedPreceding, Window.currentRow),
-    "grand": (Window.unboundedPreceding, Window.unboundedFollowing),
-}
+_MAX_SLICES = 1024
+_SAMPLE_PER_SLICE = 8
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def running_totals(
@@ -32,64 +34,64 @@ def running_totals(
     Null is a group of its own. ``order_by`` should leave no ties, since tied rows share a slice.
     """
     sliced = _sorted_slices(rows, order_by, by)
-    within = Window.partitionBy("_group", "_slice").orderBy(*order_by)
-    sums = _window_sums(amounts, within, _FRAMES)
-    if _is_one_partition(sliced):
-        return sliced.withColumns(sums).drop("_group", "_slice")
-
+    sliced = sliced.withColumns({f"_own_{name}": amount for name, amount in amounts.items()})
+    # What the other slices hold leads each slice as an extra row, which saves a join.
+    others = _other_slices(sliced, list(amounts), grouped=bool(by))
+    carried = sliced.unionByName(others, allowMissingColumns=True)
+
+    within = "PARTITION BY _group, _slice ORDER BY _order"
+    whole = f"{within} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    parts, sums = [], []
     for name in amounts:
-        sums[f"grand_{name}"] = F.col(f"_all_slices_{name}")
-        for column in (f"before_{name}", f"running_{name}"):
-            sums[column] = _add(F.col(f"_earlier_slices_{name}"), sums[column])
-    carries = _sums_across_slices(sliced, amounts)
-    joined = sliced.join(carries, ["_group", "_slice"], "left")
-    return joined.withColumns(sums).drop(*carries.columns)
-
-
-def _sums_across_slices(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-    """For each group and slice, the group's sums over the earlier slices and over all of them."""
-    totals = sliced.groupBy("_group", "_slice").agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
-    )
-    sums = _window_sums(
-        {name: F.col(name) for name in amounts},
-        Window.partitionBy("_group").orderBy("_slice"),
-        {"_earlier_slices": _FRAMES["before"], "_all_slices": _FRAMES["grand"]},
-    )
-    return totals.withColumns(sums).drop(*amounts)
+        parts += [
+            f"sum(_own_{name}) OVER ({within} {_EARLIER}) AS _above_{name}",
+            f"sum(_own_{name}) OVER ({whole}) AS _slice_{name}",
+            f"max(_earlier_{name}) OVER ({whole}) AS _start_{name}",
+            f"max(_later_{name}) OVER ({whole}) AS _rest_{name}",
+        ]
+        start, above = f"_start_{name}", f"_above_{name}"
+        # Added in this order, the last running total equals the grand total to the last bit.
+        sums += [
+            f"{_add(start, above)} AS before_{name}",
+            f"{_add(start, _add(above, f'_own_{name}'))} AS running_{name}",
+            f"{_add(_add(start, f'_slice_{name}'), f'_rest_{name}')} AS grand_{name}",
+        ]
+    summed = carried.selectExpr("*", *parts).where("_order IS NOT NULL")
+    return summed.selectExpr(*(f"`{name}`" for name in rows.columns), *sums)
 
 
 def _sorted_slices(rows: DataFrame, order_by: Order, by: Sequence[str]) -> DataFrame:
-    """The rows, stored with their ``_group`` and a ``_slice`` number that follows the order."""
-    labels = {"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()}
+    """The rows with their ``_group``, their ``_order`` and a ``_slice`` number that follows both."""
     # A sum that is recomputed after an executor is lost can differ in its last bit and cross a
-    # range boundary, so the rows are stored before they are sliced.
-    stored = materialize(rows)
-    if _is_one_partition(stored):
-        return stored.withColumns(labels)
-    # Boundaries are sampled, so the slices are stored too before they are read twice. Sorting makes
-    # both reads add in the same order, and the last running total equal the grand total.
-    ranges = stored.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
-    return materialize(ranges.withColumns(labels))
-
-
-def _is_one_partition(stored: DataFrame) -> bool:
-    """Whether Spark found the rows small enough for one task, so that there is nothing to carry."""
-    return stored.rdd.getNumPartitions() <= 1
-
-
-def _window_sums(
-    amounts: Mapping[str, Column], window: WindowSpec, frames: Mapping[str, tuple[int, int]]
-) -> dict[str, Column]:
-    return {
-        f"{prefix}_{name}": F.sum(amount).over(window.rowsBetween(*frame))
-        for name, amount in amounts.items()
-        for prefix, frame in frames.items()
-    }
+    # cut, so the rows are stored before they are sliced.
+    keyed = materialize(rows).withColumns(
+        {"_group": F.struct(*by) if by else F.lit(0), "_order": F.struct(*order_by)}
+    )
+    key = F.struct("_group", "_order")
+    keys = keyed.select(key.alias("key"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = min(2 * partitions, _MAX_SLICES) * _SAMPLE_PER_SLICE
+    sample = keys.orderBy(F.xxhash64("key")).limit(size).sortWithinPartitions("key")
+    cuts = [cut for (cut,) in sample.select(F.to_json("key")).collect()[::_SAMPLE_PER_SLICE]]
+    literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
+    return keyed.withColumn("_slice", count_up_to(F.sort_array(literal), key, len(cuts)))
+
+
+def _other_slices(sliced: DataFrame, names: Sequence[str], grouped: bool) -> DataFrame:
+    """For each group and slice, the group's sums over the earlier slices and over the later ones."""
+    totals = sliced.groupBy("_group", "_slice").agg(*(F.sum(f"_own_{n}").alias(n) for n in names))
+    sums = (
+        f"sum({name}) OVER (PARTITION BY _group ORDER BY _slice {way} {_EARLIER}) AS _{side}_{name}"
+        for name in names
+        for side, way in (("earlier", "ASC"), ("later", "DESC"))
+    )
+    # Without groups there is just a row per slice, which is not worth another shuffle.
+    carries = (totals if grouped else totals.coalesce(1)).selectExpr("_group", "_slice", *sums)
+    return carries.dropna(how="all", subset=carries.columns[2:])
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+def _add(left: str, right: str) -> str:
+    return f"coalesce({left} + {right}, {left}, {right})"
 
 
 def grand_total(rows: DataFrame, value: Column | str) -> Column:
@@ -110,19 +112,23 @@ def value_ranks(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFra
     and ``grand_rows`` is the size of the group. Null comes last.
     """
     frequencies = rows.groupBy(*by, column).agg(F.count("*").alias("frequency"))
-    ascending = [F.asc_nulls_last(column)]
+    ascending = [smallest_first(column)]
     ranked = running_totals(frequencies, ascending, {"rows": F.col("frequency")}, by)
     return ranked.withColumn("before_rows", or_zero("before_rows"))
 
 
-def rank_rows(rows: DataFrame, score: Column, name: str) -> DataFrame:
-    """Add 1 plus the number of rows with a lower score. Nulls rank last, tied with each other."""
-    scored = materialize(rows.withColumn("_score", score))
-    places = value_ranks(scored, "_score").select(
-        F.col("_score").alias("_ranked"), (F.col("before_rows") + 1).alias(name)
-    )
-    same_score = F.col("_score").eqNullSafe(F.col("_ranked"))
-    return scored.join(places, same_score).drop("_score", "_ranked")
+def rank_rows(rows: DataFrame, scores: Mapping[str, Column]) -> DataFrame:
+    """Add to distinct rows, for each named score, 1 plus the number of rows with a lower one.
+
+    Nulls rank last, tied with each other. All scores are ranked in one pass.
+    """
+    measures = (F.struct(F.lit(n).alias("_measure"), s.alias("_score")) for n, s in scores.items())
+    scored = materialize(rows.select("*", F.inline(F.array(*measures))))
+    value = F.struct("_measure", "_score").alias("_value")
+    places = value_ranks(scored, "_score", ["_measure"]).select(value, "before_rows")
+    ranks = (F.max(F.when(F.col("_measure") == n, F.col("before_rows") + 1)) for n in scores)
+    placed = scored.select("*", value).join(places, "_value")
+    return placed.groupBy(rows.columns).agg(*ranks).toDF(*rows.columns, *scores)
 
 
 def quantile_of_ranks(column: str, fraction: float) -> Column:
@@ -136,9 +142,8 @@ def quantile_of_ranks(column: str, fraction: float) -> Column:
 def exact_quantile(rows: DataFrame, column: str, fraction: float) -> DataFrame:
     """One row with the interpolated ``quantile`` of a column's non-null values."""
     stored = materialize(rows)
-    if _is_one_partition(stored):
-        return stored.agg(F.percentile(column, float(fraction)).alias("quantile"))
-    ranks = value_ranks(stored.where(F.col(column).isNotNull()), column)
+    order = [smallest_first(column), F.xxhash64(*stored.columns)]
+    ranks = running_totals(stored, order, {"rows": F.isnotnull(column).cast("long")})
     return ranks.agg(quantile_of_ranks(column, fraction).alias("quantile"))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockloom.functions.sorting import largest_first
 from stockloom.functions.stock import abc_class, or_zero, xyz_class
 from stockloom.operators.ordered import grand_total, running_totals
 from stockloom.operators.staging import latest_week
@@ -31,7 +32,7 @@ def cumulative_share(
 
     Adds the rank, the running total including the item, and both as fractions of their group.
     """
-    order = [F.desc_nulls_last(value), key]
+    order = [largest_first(value), key]
     totals = running_totals(items, order, {"value": F.col(value), "items": F.lit(1)}, by)
     shares = {
         "value_rank": F.col("running_items"),

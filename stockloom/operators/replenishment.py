@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.reorder import eoq
+from stockloom.functions.sorting import smallest_first
 from stockloom.functions.stock import or_zero
 from stockloom.operators.health import is_understocked, is_urgent, with_coverage
 from stockloom.operators.lookups import attach
@@ -26,7 +27,7 @@ def replenishment_plan(skus: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         is_urgent(policy).alias("is_urgent"),
     )
     # SKUs with equal histories can differ in the last bit, which must not outrank their ids.
-    lowest_first = F.round("coverage_ratio", 12).asc_nulls_last()
+    lowest_first = smallest_first(F.round("coverage_ratio", 12))
     return number_rows(orders, [lowest_first, "sku_id"], "priority")
 
 

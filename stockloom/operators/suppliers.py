@@ -39,9 +39,9 @@ def attach_supplier_terms(rows: DataFrame, supplier_terms: DataFrame) -> DataFra
 def supplier_ranking(performance: DataFrame, supplier_terms: DataFrame) -> DataFrame:
     """Suppliers ranked by mean lead time and by its spread. Ties share a rank; nulls come last."""
     measures = {"speed_rank": "avg_lead_time_days", "reliability_rank": "lead_time_std_days"}
-    ranked = performance.where(F.col("supplier_id").isNotNull())
-    for rank, measure in measures.items():
-        ranked = rank_rows(ranked, F.round(measure, RANK_DECIMALS), rank)
+    scores = {rank: F.round(measure, RANK_DECIMALS) for rank, measure in measures.items()}
+    listed = performance.where(F.col("supplier_id").isNotNull())
+    ranked = rank_rows(listed.select("supplier_id", *measures.values()), scores)
     named = attach_supplier_terms(ranked, supplier_terms.select("supplier_id", "supplier_name"))
     return named.select("supplier_id", "supplier_name", *measures.values(), *measures)
 

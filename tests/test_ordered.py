@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stockloom.functions.sorting import largest_first
 from stockloom.operators import ordered
 from stockloom.operators.pareto import abc_classify
 from tests.helpers import assert_same_rows, frame_of, rows_of
@@ -34,7 +35,7 @@ def test_running_totals_equal_a_loop(spark, as_on_a_cluster):
                 for place, row in enumerate(own)
             ]
         spread = frame_of(spark, "id int, g string, v double", rows).repartition(3)
-        order = [F.desc_nulls_last("v"), "id"]
+        order = [largest_first("v"), "id"]
         actual = ordered.running_totals(spread, order, {"v": F.col("v")}, ["g"])
         assert_same_rows(rows_of(actual), expected)
 
