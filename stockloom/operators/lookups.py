@@ -1,9 +1,11 @@
-"""Joining lookup tables, whose keys are few and unevenly used."""
+"""Joins between a large table and a small one that leave the large one where it is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
+PUSHED_KEYS = 200
+FILTER_WORDS = 1 << 20
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -16,3 +18,37 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, limit: int = BROADCAST_
     added = [name for name in lookup.columns if name != key]
     joined = rows.join(F.broadcast(lookup) if is_small else lookup, key, "left")
     return joined.select(*rows.columns, *added)
+
+
+def matching(rows: DataFrame, keys: DataFrame, limit: int = PUSHED_KEYS) -> DataFrame:
+    """The rows whose key is in the one column of ``keys``.
+
+    Up to ``limit`` keys become a filter, which lets the scan skip data. More are joined.
+    """
+    (key,) = keys.columns
+    few = [value for (value,) in keys.take(limit + 1)]
+    if len(few) <= limit:
+        return rows.where(F.col(key).isin(few))
+    return rows.join(keys, key, "left_semi").select(rows.columns)
+
+
+def screen(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose key may be among ``keys`` and those whose key is not.
+
+    Only the first part needs a join, so most rows are never shuffled. What is broadcast is a bit
+    set of at most ``FILTER_WORDS`` 64-bit words, however many keys there are; more keys only let
+    more rows through. Key columns must have the same types on both sides.
+    """
+
+    def place(*values: Column | str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*values)
+        return F.pmod(hashed, FILTER_WORDS), F.shiftrightunsigned(hashed, 58).cast("int")
+
+    word, bit = place(*key)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = keys.groupBy(word.alias("word")).agg(F.bit_or(one).alias("bits"))
+    word, bit = place(*(F.col("row")[name] for name in key))
+    packed = rows.select(F.struct("*").alias("row"))
+    marked = packed.join(F.broadcast(bits), word == F.col("word"), "left")
+    maybe = F.getbit("bits", bit).eqNullSafe(1)
+    return marked.where(maybe).select("row.*"), marked.where(~maybe).select("row.*")
