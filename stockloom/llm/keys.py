@@ -1,36 +1,11 @@
 """Selecting wide rows by a set of keys, and numbering rows in groups of any size."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 1 << 20
-_SLICES_PER_PARTITION = 8
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def screen(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into those whose key may be among ``keys`` and those whose key is not.
+from stockloom.operators.lookups import screen
 
-    Only the first part needs a join, so most texts are never shuffled. What is broadcast is a bit
-    set of at most ``FILTER_WORDS`` 64-bit words, however many keys there are; more keys only let
-    more rows through to the join. The key must have the same type on both sides.
-    """
-
-    def place(values: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(values)
-        return F.pmod(hashed, FILTER_WORDS), F.shiftrightunsigned(hashed, 58).cast("int")
-
-    word, bit = place(F.col(key))
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bits = keys.groupBy(word.alias("word")).agg(F.bit_or(one).alias("bits"))
-    word, bit = place(F.col("row")[key])
-    packed = rows.select(F.struct("*").alias("row"))
-    marked = packed.join(F.broadcast(bits), word == F.col("word"), "left")
-    maybe = F.getbit("bits", bit).eqNullSafe(1)
-    return marked.where(maybe).select("row.*"), marked.where(~maybe).select("row.*")
+_SLICES_PER_PARTITION = 8
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -58,7 +33,8 @@ def rank_by_draw(rows: DataFrame, *ties: Column | str) -> DataFrame:
     into even slices without sampling, and only the slices' row counts meet in one place. ``group``
     must not be null. ``rows`` are read twice.
     """
-    slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = partitions * _SLICES_PER_PARTITION
     sliced = rows.withColumn("slice", F.floor(F.col("draw") * slices))
     group = Window.partitionBy("group")
     offsets = (

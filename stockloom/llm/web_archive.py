@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from stockloom.llm.batches import stream_rows
 from stockloom.llm.capture_index import ArchiveFiles, IndexReader, capture_key, url_key, write_shard
-from stockloom.llm.keys import screen
 from stockloom.llm.warc_records import Page, decode_record, encode_record, payload_digest
+from stockloom.operators.lookups import screen
 from stockloom.sources.markers import absolute_path
 from stockloom.sources.scratch import spool
 
