@@ -6,7 +6,6 @@ with a knapsack as the pricing step, and then rounded. The work depends on the c
 number of pieces.
 """
 
-import math
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -34,9 +33,11 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
     if lengths[0] < 1 or lengths[-1] > capacity:
         raise ValueError(f"Piece lengths must lie between 1 and {capacity}")
 
-    # Neighbouring lengths form one row of the program, sized by their mean.
-    width = math.ceil(capacity / LENGTH_CLASSES)
-    firsts = np.flatnonzero(np.diff((lengths - 1) // width, prepend=-1))
+    # Neighbouring lengths form one row of the program, as narrow as may be and sized by their mean.
+    for width in range(1, capacity + 1):
+        firsts = np.flatnonzero(np.diff((lengths - 1) // width, prepend=-1))
+        if len(firsts) <= LENGTH_CLASSES:
+            break
     demand = np.add.reduceat(counts, firsts)
     sizes = -(-np.add.reduceat(lengths * counts, firsts) // demand)
     longest = np.maximum.reduceat(lengths, firsts)
