@@ -45,11 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def spool(rows: DataFrame, name: str) -> DataFrame:
+def spool(rows: DataFrame, name: str, files: int | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet table in the shared folder and read them from there.
 
     Unlike a checkpoint, the table is compressed, has a known size and can be read by column.
+    ``files`` keeps a small table from being scattered over a file per shuffle partition.
     """
     path = new_run_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
+    (rows.coalesce(files) if files else rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
