@@ -5,14 +5,31 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PORTION_BYTES = 1 << 19
 _ROW_OVERHEAD = 64
-_OUTPUT_BYTES = 1 << 22
+_BATCH_BYTES = 1 << 22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MB at a time, unless the session names a size of its own.
+
+    By default a batch is 10,000 rows, which for documents means tens of megabytes held several times
+    over, in the executor and in its worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A table of a few tuples that, unlike one made from a list, needs no Python workers."""
+    struct = pa.struct(to_arrow_schema(StructType.fromDDL(columns)))
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(list(rows), struct)))
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -73,6 +90,7 @@ def annotate(
 
     ``describe`` gets a portion of the texts, with null as empty, and returns a tuple for each.
     """
+    bound_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     struct = pa.struct(to_arrow_schema(schema))
 
@@ -92,6 +110,7 @@ def stream_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str
 ) -> DataFrame:
     """Pass each partition through a generator of tuples, holding a few megabytes at a time."""
+    bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     struct = pa.struct(to_arrow_schema(schema))
 
@@ -100,7 +119,7 @@ def stream_rows(
         for row in transform(_tuples(batches)):
             held.append(row)
             size += _ROW_OVERHEAD + sum(len(v) for v in row if isinstance(v, (str, bytes)))
-            if size >= _OUTPUT_BYTES:
+            if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_struct_array(pa.array(held, struct))
                 held, size = [], 0
         if held:

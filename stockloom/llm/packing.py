@@ -7,6 +7,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.llm.batches import small_table
 from stockloom.llm.configurations import Pattern, plan_sequences
 from stockloom.llm.keys import rank_by_draw, uniform
 from stockloom.sources.scratch import spool
@@ -29,8 +30,8 @@ def pack_pieces(
     pieces = spool(pieces.drop("sequence_id", "offset"), "pieces")
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
     histogram = dict(pieces.groupBy(length).count().take(capacity + 1))
-    places = list(_places(plan_sequences(histogram, capacity)))
-    places = F.broadcast(pieces.sparkSession.createDataFrame(places, _PLACES))
+    places = _places(plan_sequences(histogram, capacity))
+    places = F.broadcast(small_table(pieces.sparkSession, places, _PLACES))
 
     ranked = rank_by_draw(
         pieces.select(

@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stockloom.llm.batches import ranges, text_portions
+from stockloom.llm.batches import bound_batches, ranges, text_portions
 
-_TEXT_BYTES_AT_ONCE = 1 << 22
+_TEXT_BYTES_AT_ONCE = 5 << 20
 _ENCODED_BYTES_AT_ONCE = 1 << 19
 _CACHED_WORDS = 1 << 20
 _SPACING_PROBE = "One  two,\tthree\nfour's 5 "
@@ -58,7 +58,9 @@ def token_pieces(
                 ids, ends = shared.value["encoder"](texts[part].fill_null(""))
                 ids = np.insert(ids, ends, end_id).astype(f"<u{id_bytes}", copy=False)
                 yield _pieces(doc_ids[part], ids, np.diff(ends, prepend=0) + 1, capacity)
+                pa.default_memory_pool().release_unused()
 
+    bound_batches(docs.sparkSession)
     texts = docs.select(docs[id_col].cast("long"), text_col)
     pieces = texts.mapInArrow(cut, "id long, piece int, start long, length long, ids binary")
     return pieces.withColumnRenamed("id", id_col)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.llm.batches import annotate
+from stockloom.llm.batches import annotate, small_table
 from stockloom.llm.lexicon import Lexicon, Unmasker
 from stockloom.sources.scratch import spool
 
@@ -126,7 +126,7 @@ def _telling_terms(words: DataFrame, max_terms: int) -> tuple[dict[str, float],
     terms = forms.groupBy("term").agg(*sums).where((lift >= _MIN_LIFT) & (evidence >= _MIN_EVIDENCE))
     weights = dict(terms.orderBy(evidence.desc(), "term").select("term", F.log(lift)).take(max_terms))
 
-    chosen = words.sparkSession.createDataFrame(list(zip(weights)), "term string")
+    chosen = small_table(words.sparkSession, zip(weights), "term string")
     harmless = forms.where((clean > 0) & (lift < 1)).join(F.broadcast(chosen), "term")
     harmless = harmless.orderBy(clean.desc(), "word").select("word").take(max_terms)
     return weights, sorted({row.word for row in harmless})
