@@ -122,6 +122,7 @@ def follow_updates(
     spark = updates.sparkSession
     panel = StoredPanel(spark, folder)
     summary, trend = StoredSkuSummary(spark, folder, policy), StoredWeeklyTrend(spark, folder)
+    panel.table.recover()
     if not panel.table.exists():
         panel.create(first_panel)
     for derived in (summary, trend):

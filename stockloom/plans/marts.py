@@ -1,5 +1,6 @@
 """The whole analysis as one job: snapshots in, five dashboard exports out."""
 
+import copy
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,8 +22,8 @@ from stockloom.operators.suppliers import supplier_performance, suppliers_by_lea
 from stockloom.operators.trends import weekly_trend, weeks_in_order
 from stockloom.plans.concurrency import side_by_side
 from stockloom.policy import DEFAULT_POLICY, Policy
-from stockloom.sources.csv_files import export_csv, read_csv, read_inventory_csv
-from stockloom.sources.markers import child_path
+from stockloom.sources.csv_files import export_csv, header_fields, read_csv, read_inventory_csv
+from stockloom.sources.markers import child_path, replacing
 from stockloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -59,13 +60,42 @@ WEEKS = Mart(
 MARTS = (FACTS, SKUS, SUPPLIERS, EXPIRY, WEEKS)
 
 
+def log_export(mart: Mart) -> None:
+    log.info("Wrote %s", mart.export)
+
+
 class MartFolder:
-    """An output folder with Parquet tables under ``tables`` and their CSV under ``exports``."""
+    """An output folder with Parquet tables under ``tables`` and their CSV under ``exports``.
+
+    ``on_export`` is told of every export that has been written.
+    """
 
-    def __init__(self, spark: SparkSession, out_dir: str, database: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        database: str | None = None,
+        on_export: Callable[[Mart], None] = log_export,
+    ) -> None:
         self.spark = spark
+        self.out_dir = out_dir
         self.tables = TableStore(spark, child_path(out_dir, "tables"), database)
         self.exports = child_path(out_dir, "exports")
+        self.on_export = on_export
+
+    def release(
+        self, panel: DataFrame, policy: Policy = DEFAULT_POLICY, sku_buckets: int | None = None
+    ) -> None:
+        """Replace all five tables and exports. Readers see the earlier ones until all are done."""
+        with (
+            replacing(self.spark, self.out_dir, "exports") as exports,
+            replacing(self.spark, self.out_dir, "tables") as tables,
+        ):
+            draft = copy.copy(self)
+            draft.tables, draft.exports = self.tables.draft(tables), exports
+            draft.stage(panel, sku_buckets)
+            build_marts(draft, policy)
+        self.tables.adopt(draft.tables)
 
     def stage(self, panel: DataFrame, sku_buckets: int | None = None) -> DataFrame:
         """Create or replace the staged fact table, and return its stored rows."""
@@ -85,21 +115,23 @@ class MartFolder:
         """Write the CSV of a mart that is already stored."""
         stored = self.tables.read(mart.table)
         export_csv(mart.in_order(stored) if mart.in_order else stored, self.exports, mart.export)
+        self.on_export(mart)
 
     def read_export(self, mart: Mart) -> DataFrame:
         return read_csv(self.spark, child_path(self.exports, mart.export), mart.schema)
 
     def manifest(self) -> DataFrame:
         """Rows, columns and a control total of each export, measured on the written files."""
-        return reduce(DataFrame.union, map(self._measure, MARTS))
+        return reduce(DataFrame.union, side_by_side(self.spark, self._measure, MARTS))
 
     def _measure(self, mart: Mart) -> DataFrame:
-        written = self.read_export(mart)
-        return written.agg(
+        header = header_fields(self.spark, child_path(self.exports, mart.export))
+        layout = schemas.schema_of(**{name: schemas.STRING for name in header})
+        return read_csv(self.spark, child_path(self.exports, mart.export), layout).agg(
             F.lit(mart.export).alias("export_name"),
             F.count("*").alias("row_count"),
-            F.lit(len(written.columns)).alias("column_count"),
-            or_zero(F.sum(mart.control_column)).alias("control_total"),
+            F.lit(len(header)).alias("column_count"),
+            or_zero(F.sum(F.col(mart.control_column).cast("double"))).alias("control_total"),
         )
 
     def star(self) -> DataFrame:
@@ -137,13 +169,12 @@ def publish_marts(
     database: str | None = None,
     sku_buckets: int | None = None,
 ) -> Publication:
-    """Run the analysis on headed snapshot CSV. Running it again replaces tables and exports.
+    """Run the analysis on headed snapshot CSV. A run replaces all tables and exports, or none.
 
     ``sku_buckets`` stores the staged table by SKU, which pays off if further reports read it.
     """
     folder = MartFolder(spark, out_dir, database)
-    folder.stage_csv(input_path, sku_buckets)
-    build_marts(folder, policy)
+    folder.release(read_inventory_csv(spark, input_path), policy, sku_buckets)
     skus = folder.tables.read(SKUS.table)
     classes, statuses = side_by_side(
         spark, lambda summary: summary(skus).collect(), [abc_summary, stock_status_summary]

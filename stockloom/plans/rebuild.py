@@ -37,8 +37,8 @@ def build_tables(
     """Create or replace the ten tables, and return the names of those that this call wrote.
 
     ``build_id`` names the input and policy, for example by the date of the load. Each finished
-    table is stamped with it. A run under the same id keeps the stamped tables and writes the rest,
-    including any that were left half-written; under a new id it replaces them all.
+    table is stamped with it. A run under the same id registers the stamped tables, which
+    a new session would not know by name, and writes the rest; under a new id it replaces them all.
     ``stop_after`` ends the run with the stage that holds that table.
     """
     if stop_after is not None and stop_after not in TABLES:
@@ -56,6 +56,8 @@ def build_tables(
     written = []
     for stage in STAGES:
         unfinished = [name for name in stage if not stamp(name).is_set()]
+        for name in set(stage) - set(unfinished):
+            store.register(name)
         written += side_by_side(store.spark, build, unfinished)
         if stop_after in stage:
             break

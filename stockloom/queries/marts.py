@@ -114,8 +114,7 @@ UNPIVOT (
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly facts with the attributes of their SKU, supplier and week, from the five exports."""
     folder = marts.MartFolder(spark, new_run_folder(spark, "star"))
-    folder.stage(read_panel(spark, data_dir))
-    marts.build_marts(folder)
+    folder.release(read_panel(spark, data_dir))
     return folder.star()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stockloom.functions.dates import parse_week
 from stockloom.schemas import PANEL, STRING, schema_of
-from stockloom.sources.markers import claim
+from stockloom.sources.markers import child_path, replacing
 
 _DIALECT = {
     "header": True,
@@ -43,8 +43,14 @@ def export_csv(rows: DataFrame, folder: str, name: str, single_file: bool = Fals
     """Write ``rows`` as the export ``name``, in place of an earlier one, and return its path.
 
     An export is a folder of part files, each with a header; sorted rows follow the order of the
-    file names. ``single_file`` writes through one task and is meant for small results only.
+    file names. The earlier export stays until the new one is complete. ``single_file`` writes
+    through one task and is meant for small results only.
     """
-    path = claim(rows.sparkSession, folder, name)
-    (rows.coalesce(1) if single_file else rows).write.csv(path, mode="overwrite", **_DIALECT)
-    return path
+    with replacing(rows.sparkSession, folder, name) as draft:
+        (rows.coalesce(1) if single_file else rows).write.csv(draft, **_DIALECT)
+    return child_path(folder, name)
+
+
+def header_fields(spark: SparkSession, path: str) -> list[str]:
+    """The column names as they stand in a CSV file, or in the first file of a folder."""
+    return spark.read.csv(path, **_DIALECT).columns

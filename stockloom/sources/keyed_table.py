@@ -1,25 +1,24 @@
-"""Parquet tables that change row by row."""
+"""Parquet tables into which batch jobs merge changed rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockloom.schemas import INT, schema_of
+from stockloom.operators.lookups import screen
+from stockloom.operators.repeats import newest_per_key
+from stockloom.sources import markers
 from stockloom.sources.layouts import no_rows
-from stockloom.sources.markers import Marker, claim
 from stockloom.sources.scratch import materialize
 
-SKU_BUCKETS = 8
-
 
 class KeyedTable:
-    """A table with one row per key, updated by overwriting only the partitions that change.
+    """A table with one row per key, updated by replacing only the partitions that change.
 
-    Overwriting plain Parquet is not atomic, so new contents go to a journal folder first. If a
-    job stops while copying them in, ``recover`` repeats the copy; if it stops earlier, the table
-    is untouched. There must be one writer at a time, and a key must stay in its partition.
+    New partitions are written once, beside the table, and then renamed into it. If a job stops
+    among the renames, ``recover`` does the rest; if it stops earlier, the table is untouched. There
+    must be one writer at a time, and a key must stay in its partition.
     """
 
     def __init__(
@@ -32,93 +31,77 @@ class KeyedTable:
         partition_by: str | None = None,
     ) -> None:
         self.spark = spark
-        self.path = claim(spark, folder, name)
+        self.folder, self.name = folder, name
+        self.path = markers.claim(spark, folder, name)
         self.schema = schema
         self.key = list(key)
         self.partition_by = [partition_by] if partition_by else []
-        self._journal = claim(spark, folder, f"{name}_journal")
-        self._created = Marker(spark, f"{self.path}/_CREATED")
-        self._pending = Marker(spark, f"{self._journal}/_PENDING")
-        self._applied = Marker(spark, f"{self._journal}/_APPLIED")
+        self._pending = markers.own_path(folder, f"{name}-pending")
 
     def exists(self) -> bool:
-        return self._created.is_set() or self._pending.is_set()
+        return any(markers.path_exists(self.spark, path) for path in (self.path, self._pending))
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        return self._scan(self.path)
-
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """For the writer: the rows that match ``keys``, which include the partition column."""
-        self.recover()
-        return self._partitions_of(keys).join(keys, keys.columns, "left_semi")
+        return self._own_columns(self.spark.read.schema(self.schema).parquet(self.path))
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table afresh from rows that are not read from it."""
-        self.recover()
-        self._write(self._own_columns(rows).hint("rebalance", *self.partition_by), "static")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, which are not read from the table.
-
-        This needs no journal, since the caller can always work them out again.
-        """
+        """Start the table afresh."""
         self.recover()
-        self._write(self._own_columns(rows).hint("rebalance", *self.partition_by), "dynamic")
+        with markers.replacing(self.spark, self.folder, self.name) as draft:
+            self._write(self._own_columns(rows).hint("rebalance", *self.partition_by), draft)
 
     def upsert(self, changes: DataFrame, version: Sequence[str] = ()) -> None:
         """Insert or replace rows. ``changes`` holds each key at most once.
 
         With ``version`` columns, a stored row never gives way to a lower version (null is the
-        lowest), so changes can be applied in any order and any number of times.
+        lowest), so changes can be applied in any order and any number of times. Stored rows that
+        no change names are copied without a shuffle.
         """
         self.recover()
         if not self.exists():
             self.create(changes)
             return
-        layout = list(dict.fromkeys([*self.partition_by, *self.key]))
-        newest_first = Window.partitionBy(*layout).orderBy(*map(F.desc, [*version, "_is_change"]))
         changes = materialize(self._own_columns(changes))
-        stored = self._partitions_of(changes)
-        # One range shuffle pairs up old and new rows, gathers each partition into few sorted files,
-        # and still spreads a large partition over many tasks.
-        self.rewrite(
-            stored.withColumn("_is_change", F.lit(False))
-            .union(changes.withColumn("_is_change", F.lit(True)))
-            .repartitionByRange(*layout)
-            .withColumn("_place", F.row_number().over(newest_first))
-            .where("_place = 1")
+        contested, untouched = screen(self._partitions_of(changes), changes, *self.key)
+        versions = contested.withColumn("_is_change", F.lit(False)).union(
+            changes.withColumn("_is_change", F.lit(True))
         )
+        settled = self._own_columns(newest_per_key(versions, self.key, [*version, "_is_change"]))
+        self.rewrite(untouched.union(settled.hint("rebalance", *self.partition_by)))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, or all of an unpartitioned table.
 
         ``rows`` may be computed from the table itself, provided it was read after ``recover``.
         """
-        if self._pending.is_set():
+        if markers.path_exists(self.spark, self._pending):
             raise RuntimeError(f"{self.path} has an unfinished write; recover it before reading")
-        self._own_columns(rows).write.parquet(self._journal, mode="overwrite")
-        self._pending.set()
+        draft = markers.draft_path(self.folder, self.name)
+        self._write(self._own_columns(rows), draft)
+        markers.move(self.spark, draft, self._pending)
         self.recover()
 
     def recover(self) -> None:
         """Finish the last write if it was cut short."""
-        if self._pending.is_set():
-            self._write(self._scan(self._journal), "dynamic")
-            self._pending.turn_into(self._applied)
+        if not markers.path_exists(self.spark, self._pending):
+            return
+        if not self.partition_by:
+            markers.swap_in(self.spark, self._pending, self.folder, self.name)
+            return
+        for part in markers.child_names(self.spark, self._pending):
+            if "=" in part:
+                draft = f"{self._pending}/{part}"
+                markers.swap_in(self.spark, draft, self.folder, f"{self.name}/{part}")
+        markers.move(self.spark, self._pending, markers.draft_path(self.folder, self.name))
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)
 
-    def _scan(self, path: str) -> DataFrame:
-        return self._own_columns(self.spark.read.schema(self.schema).parquet(path))
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
-        self._created.set()
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, partitionBy=self.partition_by)
 
     def _partitions_of(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``changes`` names, which are few values."""
@@ -127,36 +110,3 @@ class KeyedTable:
             named = changes.agg(F.collect_set(column)).first()[0]
             stored = stored.where(F.col(column).isin(named))
         return stored
-
-
-class SkuTable(KeyedTable):
-    """A keyed table whose partition, the column ``bucket``, follows from a hash of the SKU.
-
-    Choose ``buckets`` so that each holds about a gigabyte. It is fixed once the table exists.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        name: str,
-        schema: StructType,
-        buckets: int = SKU_BUCKETS,
-        key: Sequence[str] = ("sku_id",),
-    ) -> None:
-        super().__init__(spark, folder, name, schema_of(schema, bucket=INT), key, "bucket")
-        self._bucket = F.pmod(F.xxhash64("sku_id"), F.lit(buckets)).cast(INT)
-        same_buckets = Marker(spark, f"{folder}/_{name}_in_{buckets}_buckets")
-        if not self.exists():
-            same_buckets.set()
-        elif not same_buckets.is_set():
-            raise ValueError(f"{self.path} was not created with {buckets} buckets")
-
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        return super().look_up(self._with_bucket(keys))
-
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return super()._own_columns(self._with_bucket(rows))
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows if "bucket" in rows.columns else rows.withColumn("bucket", self._bucket)

@@ -1,7 +1,17 @@
-"""Empty files that record which folders are the library's own, and how far a job has come."""
+"""Folders that are the library's own: claiming them, marking progress and replacing them safely.
+
+Nothing is deleted here. A replaced folder moves to ``_stockloom/replaced-versions`` beside it.
+"""
+
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_OWN_FILES = "_stockloom"
+
 
 class Marker:
     """An empty file on any file system that Spark can write to.
@@ -18,11 +28,6 @@ class Marker:
     def set(self) -> None:
         self._files.create(self._path).close()
 
-    def turn_into(self, other: "Marker") -> None:
-        """Clear this marker and set the other one in a single step."""
-        if not self._files.rename(self._path, other._path):
-            raise OSError(f"Could not rename {self._path} to {other._path}")
-
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path as that file system knows it."""
@@ -40,6 +45,18 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(located).toString()
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    files, located = _locate(spark, folder)
+    entries = files.listStatus(located) if files.exists(located) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    files, located = _locate(spark, folder)
+    return files.getContentSummary(located).getLength() if files.exists(located) else 0
+
+
 def child_path(folder: str, name: str) -> str:
     """The path of a table or export. Names are identifiers, so it always lies inside ``folder``."""
     if not name.isidentifier():
@@ -47,15 +64,50 @@ def child_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def own_path(folder: str, name: str) -> str:
+    """A path among the library's own files in a folder, which readers of the folder skip."""
+    return f"{child_path(folder, _OWN_FILES)}/{name}"
+
+
 def claim(spark: SparkSession, folder: str, name: str) -> str:
     """The ``child_path`` to write to, provided that it is new or was made by this library.
 
-    Every overwrite goes through here, so a mistaken output folder never costs anyone's files.
+    Every replacement goes through here, so a mistaken output folder never moves anyone's files.
     """
     path = child_path(folder, name)
-    ours = Marker(spark, f"{child_path(folder, '_stockloom')}/{name}")
+    ours = Marker(spark, own_path(folder, name))
     if not ours.is_set():
-        if path_exists(spark, path):
+        if path_exists(spark, path) and not path_exists(spark, child_path(path, _OWN_FILES)):
             raise FileExistsError(f"{path} was not written by stockloom and will not be replaced")
         ours.set()
     return path
+
+
+def draft_path(folder: str, name: str) -> str:
+    """A new place to prepare the next version of ``name``."""
+    return own_path(folder, f"draft-versions/{name}-{uuid.uuid4().hex}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    files.mkdirs(new.getParent())
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def swap_in(spark: SparkSession, draft: str, folder: str, relative_path: str) -> None:
+    """Put a finished draft in place. A stop between the two renames loses neither version."""
+    path = f"{folder.rstrip('/')}/{relative_path}"
+    if path_exists(spark, path):
+        move(spark, path, own_path(folder, f"replaced-versions/{relative_path}-{time.time_ns()}"))
+    move(spark, draft, path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A draft path to write to. Only if the block succeeds does it take the place of ``name``."""
+    claim(spark, folder, name)
+    draft = draft_path(folder, name)
+    yield draft
+    swap_in(spark, draft, folder, name)

@@ -1,8 +1,11 @@
 """Named tables that are built whole and replaced whole."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from stockloom.sources.markers import absolute_path, child_path, claim
+from stockloom.sources.markers import absolute_path, child_path, replacing
 
 
 class TableStore:
@@ -15,32 +18,72 @@ class TableStore:
         self.spark = spark
         self.folder = folder
         self.database = database
-        self._written: dict[str, DataFrame] = {}
+        self._registers = True
+        self._schemas: dict[str, StructType] = {}
+        self._sku_buckets: dict[str, int | None] = {}
 
     def path(self, name: str) -> str:
         return child_path(self.folder, name)
 
     def replace(self, name: str, rows: DataFrame, sku_buckets: int | None = None) -> DataFrame:
-        """Create or replace a table and return its stored rows.
+        """Create or replace a table and return its stored rows. A failure leaves the old one.
 
-        The name is registered after the last file is committed, so it never shows half a table.
         ``sku_buckets`` spends one shuffle on storing the rows by SKU. Whatever then reads the table
         by name can group, join and window by SKU without a shuffle of its own.
         """
-        qualified = f"{self.database}.{name}" if self.database else name
-        # The catalog would look for a relative path under the warehouse folder.
-        path = absolute_path(self.spark, claim(self.spark, self.folder, name))
-        options = {"format": "parquet", "mode": "overwrite", "path": path}
-        if sku_buckets:
-            writer = rows.repartition(sku_buckets, "sku_id").write.bucketBy(sku_buckets, "sku_id")
-            writer.sortBy("sku_id").saveAsTable(qualified, **options)
-            self._written[name] = self.spark.table(qualified)
-        else:
-            rows.write.saveAsTable(qualified, **options)
-            self._written[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        return self._written[name]
+        with replacing(self.spark, self.folder, name) as draft:
+            if sku_buckets:
+                self._write_buckets(rows, sku_buckets, draft)
+            else:
+                rows.write.parquet(draft)
+        self._schemas[name], self._sku_buckets[name] = rows.schema, sku_buckets
+        if self._registers:
+            self.register(name)
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        if name in self._written:
-            return self._written[name]
-        return self.spark.read.parquet(self.path(name))
+        if self._registers and self._sku_buckets.get(name):
+            return self.spark.table(self._qualified(name))
+        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+
+    def register(self, name: str) -> None:
+        """Point the name at the stored files. A table that Spark manages is never dropped."""
+        catalog, table = self.spark.catalog, self._qualified(name)
+        if catalog.tableExists(table):
+            if catalog.getTable(table).tableType == "MANAGED":
+                raise FileExistsError(f"{table} was not made by stockloom and will not be replaced")
+            self.spark.sql(f"DROP TABLE {table}")
+        layout = ""
+        if buckets := self._sku_buckets.get(name):
+            layout = f"CLUSTERED BY (sku_id) SORTED BY (sku_id) INTO {buckets:d} BUCKETS"
+        # The catalog would look for a relative path under the warehouse folder.
+        path = absolute_path(self.spark, self.path(name)).replace("\\", "\\\\").replace("'", "\\'")
+        columns = self._schema(name).toNullable().toDDL()
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION '{path}'")
+
+    def draft(self, folder: str) -> "TableStore":
+        """A store for preparing the next version of several tables, unseen by the catalog."""
+        draft = TableStore(self.spark, folder, self.database)
+        draft._registers = False
+        return draft
+
+    def adopt(self, draft: "TableStore") -> None:
+        """Register the tables of a draft whose folder has taken the place of this store's."""
+        self._schemas, self._sku_buckets = draft._schemas, draft._sku_buckets
+        for name in self._schemas:
+            self.register(name)
+
+    def _qualified(self, name: str) -> str:
+        return f"{self.database}.{name}" if self.database else name
+
+    def _schema(self, name: str) -> StructType:
+        return self._schemas.get(name) or self.spark.read.parquet(self.path(name)).schema
+
+    def _write_buckets(self, rows: DataFrame, buckets: int, path: str) -> None:
+        """Spark writes buckets only under a table name, so one is borrowed for the moment."""
+        borrowed = self._qualified(f"stockloom_{uuid.uuid4().hex}")
+        writer = rows.repartition(buckets, "sku_id").write.bucketBy(buckets, "sku_id")
+        writer.sortBy("sku_id").saveAsTable(
+            borrowed, "parquet", path=absolute_path(self.spark, path)
+        )
+        self.spark.sql(f"DROP TABLE {borrowed}")

@@ -9,7 +9,7 @@ from stockloom.operators.staging import with_stock_measures
 from stockloom.operators.trends import weekly_trend
 from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.schemas import DATE, DOUBLE, LONG, STRING, WEEKLY_TREND, schema_of
-from stockloom.sources.keyed_table import SKU_BUCKETS, KeyedTable, SkuTable
+from stockloom.sources.upsert_log import UpsertLog
 from stockloom.streaming.job import StreamJob
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -33,13 +33,13 @@ class WeeklyTrendStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, folder, self.name, WEEKLY_TREND, ["week_start_date"])
+        self.table = UpsertLog(spark, folder, self.name, WEEKLY_TREND, ["week_start_date"])
 
     def start(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
         return self._start(weekly_trend(with_stock_measures(snapshots)), "update", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
+        self.table.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -54,16 +54,10 @@ class ReorderPointStream(StreamJob):
 
     name = "reorder_points"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        policy: Policy = DEFAULT_POLICY,
-        buckets: int = SKU_BUCKETS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(spark, folder)
         self.policy = policy
-        self.table = SkuTable(spark, folder, self.name, _REORDER_POINTS, buckets)
+        self.table = UpsertLog(spark, folder, self.name, _REORDER_POINTS, ["sku_id"])
 
     def start(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
         statistics = snapshots.groupBy("sku_id").agg(
@@ -75,10 +69,10 @@ class ReorderPointStream(StreamJob):
         return self._start(with_reorder_point(statistics, self.policy), "update", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
+        self.table.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read()
 
     def _state_settings(self, keeps_running: bool) -> dict[str, str]:
         # The state grows with the number of SKUs, so it lives off the heap. Saving only its changes

@@ -11,20 +11,12 @@ from stockloom.operators.sku import sku_summary
 from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
 from stockloom.sources.batch_log import BatchLog
-from stockloom.sources.keyed_table import SKU_BUCKETS, SkuTable
-from stockloom.sources.layouts import padded
+from stockloom.sources.upsert_log import UpsertLog
 from stockloom.streaming.job import StreamJob
 from stockloom.streaming.scans import SCAN, SeenScans
 
 _ALERTS = schema_of(movement_id=LONG, sku_id=STRING, balance_after=DOUBLE, reorder_point=DOUBLE)
-_BALANCES = schema_of(
-    sku_id=STRING,
-    reorder_point=DOUBLE,
-    counted_on=DATE,
-    balance=DOUBLE,
-    batch_id=LONG,
-    balance_before_batch=DOUBLE,
-)
+_BALANCES = schema_of(sku_id=STRING, reorder_point=DOUBLE, counted_on=DATE, balance=DOUBLE)
 
 
 class UnderstockAlertStream(StreamJob):
@@ -38,24 +30,18 @@ class UnderstockAlertStream(StreamJob):
     name = "understock_alerts"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        panel: DataFrame,
-        policy: Policy = DEFAULT_POLICY,
-        buckets: int = SKU_BUCKETS,
+        self, spark: SparkSession, folder: str, panel: DataFrame, policy: Policy = DEFAULT_POLICY
     ) -> None:
         super().__init__(spark, folder)
         self.panel = panel
         self.policy = policy
         self.seen = SeenScans(spark, folder, f"{self.name}_scans")
         self.alerts = BatchLog(spark, folder, self.name, _ALERTS)
-        self.balances = SkuTable(spark, folder, "running_stock", _BALANCES, buckets)
+        self.balances = UpsertLog(spark, folder, "running_stock", _BALANCES, ["sku_id"])
 
     def start(self, movements: DataFrame, every: str | None = None) -> StreamingQuery:
-        self.balances.recover()
-        if not self.balances.exists():
-            self.balances.create(padded(self._opening_balances(), _BALANCES))
+        if not self.balances.is_started():
+            self.balances.start_with(self._opening_balances())
         counted_on = self.balances.read().agg(F.max("counted_on")).first()[0]
         uncounted = (F.col("moved_at").cast("date") > F.lit(counted_on)) & F.isnotnull("sku_id")
         return self._start(movements.where(uncounted).select(SCAN.names), "append", every)
@@ -67,12 +53,8 @@ class UnderstockAlertStream(StreamJob):
         scans = self.seen.keep_new(batch, batch_id).select(
             "sku_id", "recorded_at", "movement_id", change
         )
-        # If this batch ran before and was cut short, go back to the balance that it started from.
-        repeated = F.col("batch_id") == batch_id
-        start = F.when(repeated, F.col("balance_before_batch")).otherwise(F.col("balance"))
-        opening = self.balances.look_up(scans.select("sku_id").distinct()).select(
-            "sku_id", "reorder_point", "counted_on", start.alias("change")
-        )
+        opening = self.balances.look_up(scans.select("sku_id").distinct(), batch_id)
+        opening = opening.withColumnRenamed("balance", "change")
         # The opening row has no upload time, so it sorts ahead of the SKU's scans.
         ledger = running_totals(
             opening.unionByName(scans, allowMissingColumns=True),
@@ -85,12 +67,8 @@ class UnderstockAlertStream(StreamJob):
         self.alerts.append(
             crossings.withColumns({"balance_after": after, "reorder_point": limit}), batch_id
         )
-        closing = {
-            "balance": F.col("grand_stock"),
-            "batch_id": F.lit(batch_id).cast("long"),
-            "balance_before_batch": F.col("change"),
-        }
-        self.balances.upsert(ledger.where(F.col("movement_id").isNull()).withColumns(closing))
+        closing = ledger.where(F.isnull("movement_id")).withColumn("balance", F.col("grand_stock"))
+        self.balances.upsert(closing, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")

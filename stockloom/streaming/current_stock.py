@@ -8,9 +8,8 @@ from stockloom.functions.stock import holds
 from stockloom.operators.changes import UPDATE_VERSION, winning_updates
 from stockloom.operators.repeats import newest_per_key
 from stockloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, PANEL_KEY, STRING, TIMESTAMP, schema_of
-from stockloom.sources.keyed_table import SKU_BUCKETS, SkuTable
 from stockloom.sources.layouts import padded
-from stockloom.sources.scratch import materialize
+from stockloom.sources.upsert_log import UpsertLog
 from stockloom.streaming.job import StreamJob
 
 _SNAPSHOT = schema_of(
@@ -22,52 +21,40 @@ _CHANGE = schema_of(_SNAPSHOT, changed_at=TIMESTAMP, is_delete=BOOLEAN)
 class CurrentStockStream(StreamJob):
     """Keeps the latest surviving snapshot of every SKU, starting from a panel.
 
-    The job also stores the winning update of each SKU and week, so that an older version cannot
-    undo a newer one. After the first start, the panel is read only when a deletion uncovers an
-    earlier week. A SKU with no snapshot left stays in the table with a null week, and is hidden.
+    The job also keeps every week's winning version, sorted by SKU: an older update cannot undo a
+    newer one, and a deletion uncovers the week before. A batch reads and writes only its own SKUs.
+    A SKU with no snapshot left stays in the table with a null week, and is hidden.
     """
 
     name = "last_known_stock"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, panel: DataFrame, buckets: int = SKU_BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, panel: DataFrame) -> None:
         super().__init__(spark, folder)
         self.panel = panel
-        self.stock = SkuTable(spark, folder, self.name, _SNAPSHOT, buckets)
-        self.changes = SkuTable(spark, folder, "winning_updates", _CHANGE, buckets, PANEL_KEY)
+        self.stock = UpsertLog(spark, folder, self.name, _SNAPSHOT, ["sku_id"])
+        self.weeks = UpsertLog(spark, folder, "known_weeks", _CHANGE, PANEL_KEY, UPDATE_VERSION)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-        if not self.stock.exists():
-            # Hashing down to a few candidates per SKU first spares sorting the panel.
+        if not self.stock.is_started():
+            # Snapshots have no time of change, and so lose to any update.
+            self.weeks.start_with(padded(self.panel, _CHANGE))
+            # Hashing down to a few candidates per SKU first spares sorting the panel again.
             last_in_each_warehouse = self.panel.groupBy("sku_id", "warehouse_id").agg(
                 F.max("week_start_date").alias("week_start_date"),
                 F.max_by("ending_stock", "week_start_date").alias("ending_stock"),
             )
-            self.stock.create(_latest_of_each_sku(last_in_each_warehouse))
+            self.stock.start_with(_latest_of_each_sku(last_in_each_warehouse))
         return self._start(updates.select(_CHANGE.names), "append", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.changes.upsert(winning_updates(batch), UPDATE_VERSION)
-
-        # Snapshots take the layout of changes, with no time of change, and so lose to any of them.
+        self.weeks.upsert(winning_updates(batch), batch_id)
         skus = batch.select("sku_id").distinct()
-        changes, known = self.changes.look_up(skus), self.stock.look_up(skus)
-        versions = materialize(padded(changes, _CHANGE).union(padded(known, _CHANGE)))
-        uncovered = (
-            versions.groupBy(*PANEL_KEY)
-            .agg((F.bool_or(F.isnull("changed_at")) & F.bool_or("is_delete")).alias("uncovered"))
-            .where("uncovered")
-        )
-        if not uncovered.isEmpty():
-            earlier_weeks = self.panel.join(uncovered, "sku_id", "left_semi")
-            versions = versions.union(padded(earlier_weeks, _CHANGE))
-        surviving = winning_updates(versions).where(~holds(F.col("is_delete")))
+        surviving = self.weeks.look_up(skus, batch_id + 1).where(~holds(F.col("is_delete")))
         # A bare row for each SKU wins only where no snapshot survives.
-        self.stock.upsert(_latest_of_each_sku(surviving.union(padded(skus, _CHANGE))))
+        self.stock.upsert(_latest_of_each_sku(surviving.union(padded(skus, _CHANGE))), batch_id)
 
     def read(self) -> DataFrame:
-        surviving = self.stock.read().where(F.col("week_start_date").isNotNull()).drop("bucket")
+        surviving = self.stock.read().where(F.col("week_start_date").isNotNull())
         return surviving.withColumnsRenamed(
             {"week_start_date": "last_week", "ending_stock": "last_stock"}
         )

@@ -7,8 +7,8 @@ from stockloom.operators.raw_lines import accepted_rows, judge_lines, number_lin
 from stockloom.operators.staging import with_stock_measures
 from stockloom.schemas import INPUT_TABLES, LONG, PANEL_KEY, STAGED_PANEL, STRING, schema_of
 from stockloom.sources.batch_log import BatchLog
-from stockloom.sources.keyed_table import KeyedTable
 from stockloom.sources.scratch import materialize
+from stockloom.sources.upsert_log import UpsertLog
 from stockloom.streaming.job import StreamJob
 
 _STAGED_LINES = schema_of(STAGED_PANEL, line_id=LONG, file_name=STRING)
@@ -25,9 +25,7 @@ class SnapshotIngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(
-            spark, folder, self.name, _STAGED_LINES, PANEL_KEY, "week_start_date"
-        )
+        self.table = UpsertLog(spark, folder, self.name, _STAGED_LINES, PANEL_KEY, ["line_id"])
         self.quarantine = BatchLog(spark, folder, "quarantined_lines", _QUARANTINE)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -36,7 +34,7 @@ class SnapshotIngestStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         judged = materialize(judge_lines(batch))
         self.quarantine.append(rejected_lines(judged), batch_id)
-        self.table.upsert(with_stock_measures(accepted_rows(judged)), version=["line_id"])
+        self.table.upsert(with_stock_measures(accepted_rows(judged)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

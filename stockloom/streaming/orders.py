@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockloom.operators.purchasing import DELIVERY_WINDOW_DAYS, order_states, receipt_day
 from stockloom.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
 from stockloom.sources.batch_log import BatchLog
-from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.upsert_log import UpsertLog
 from stockloom.streaming.job import StreamJob
 
 _ORDER = schema_of(order_id=LONG, sku_id=STRING, order_qty=DOUBLE, order_date=DATE)
@@ -19,7 +19,6 @@ _STATE = schema_of(
     qty_received=DOUBLE,
     first_delivery_days=INT,
     delivery_status=STRING,
-    period=LONG,
 )
 
 
@@ -28,7 +27,8 @@ class OrderReceiptStream(StreamJob):
 
     A stream-to-stream outer join needs a watermark and would drop late rows. Instead, orders and
     receipts are logged in periods as long as the delivery window. A receipt can only match an order
-    of its own period or the one before, so a batch restates just those periods, from the log.
+    of its own period or the one before, so a batch looks in just those periods for the events of
+    the orders that it names, and restates these orders alone.
     """
 
     name = "order_states"
@@ -36,7 +36,7 @@ class OrderReceiptStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.events = BatchLog(spark, folder, "order_events", _EVENT, "period")
-        self.states = KeyedTable(spark, folder, self.name, _STATE, ["order_id"], "period")
+        self.states = UpsertLog(spark, folder, self.name, _STATE, ["order_id"])
 
     def start(
         self, orders: DataFrame, receipts: DataFrame, every: str | None = None
@@ -53,13 +53,15 @@ class OrderReceiptStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.events.append(batch.distinct(), batch_id)
         periods = batch.agg(F.collect_set("period")).first()[0]
+        named = batch.select("order_id").distinct()
 
         def logged(*offsets: int) -> DataFrame:
-            return self.events.read(period + offset for period in periods for offset in offsets)
+            nearby = self.events.read(period + offset for period in periods for offset in offsets)
+            return nearby.join(named, "order_id", "left_semi")
 
-        orders = logged(-1, 0).where(F.col("receipt_id").isNull()).select(*_ORDER.names, "period")
+        orders = logged(-1, 0).where(F.col("receipt_id").isNull()).select(_ORDER.names)
         receipts = logged(-1, 0, 1).where(F.col("receipt_id").isNotNull())
-        self.states.replace_partitions(order_states(orders, receipts))
+        self.states.upsert(order_states(orders, receipts), batch_id)
 
     def read(self) -> DataFrame:
-        return self.states.read().drop("order_date", "period")
+        return self.states.read().drop("order_date")

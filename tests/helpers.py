@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -141,3 +142,8 @@ def exported_rows(path):
 
 def data_files(path):
     return set(Path(path).rglob("part-*.parquet"))
+
+
+def rows_in(path):
+    """The number of rows in all Parquet files under a folder, in use or not."""
+    return sum(pq.read_metadata(file).num_rows for file in data_files(path))

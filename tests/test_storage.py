@@ -1,20 +1,19 @@
 """Stored tables under repeats and interruptions."""
 
 import os
-import shutil
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockloom.schemas import INT, STRING, schema_of
-from stockloom.sources import scratch
+from stockloom.sources import markers, scratch
 from stockloom.sources.batch_log import BatchLog
 from stockloom.sources.csv_files import export_csv
-from stockloom.sources.keyed_table import KeyedTable, SkuTable
+from stockloom.sources.keyed_table import KeyedTable
 from stockloom.sources.store import TableStore
-from tests.helpers import Interrupted, data_files, frame_of, interrupt, rows_of
+from stockloom.sources.upsert_log import UpsertLog
+from tests.helpers import Interrupted, data_files, exported_rows, frame_of, rows_in, rows_of
 
 SCHEMA = schema_of(part=INT, key=STRING, version=INT)
 
@@ -50,11 +49,20 @@ def test_a_write_that_fails_early_leaves_the_table_as_it_was(spark, things):
     assert rows_of(things.read()) == before
 
 
-def test_a_partition_lost_in_mid_swap_is_restored(spark, tmp_path, things, monkeypatch):
-    monkeypatch.setattr(things, "_write", interrupt)
-    with pytest.raises(Interrupted):
+@pytest.mark.parametrize("renames", [1, 2, 3])
+def test_a_swap_that_stops_between_renames_is_finished(
+    spark, tmp_path, things, monkeypatch, renames
+):
+    allowed = [markers.move] * renames
+
+    def move_for_a_while(*arguments):
+        if not allowed:
+            raise Interrupted
+        allowed.pop()(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(markers, "move", move_for_a_while)
         things.upsert(rows(spark, (1, "a", 6)))
-    shutil.rmtree(Path(things.path, "part=1"))
 
     reopened = open_table(spark, tmp_path)
     with pytest.raises(RuntimeError, match="unfinished write"):
@@ -63,15 +71,54 @@ def test_a_partition_lost_in_mid_swap_is_restored(spark, tmp_path, things, monke
     assert rows_of(reopened.read()) == [(1, None, None), (1, "a", 6), (2, "b", 1)]
 
 
-def test_the_number_of_buckets_cannot_change(spark, tmp_path):
-    def open_with(buckets):
-        return SkuTable(spark, str(tmp_path), "skus", schema_of(sku_id=STRING), buckets)
+def test_an_upsert_writes_each_touched_partition_once(spark, tmp_path, things):
+    before = rows_in(tmp_path)
+    things.upsert(rows(spark, (1, "a", 6)))
+    assert rows_in(tmp_path) - before == 2
+
+
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, tmp_path):
+    def skus(count, version):
+        return spark.range(count).selectExpr("0", "string(id)", str(version)).toDF(*SCHEMA.names)
+
+    log = UpsertLog(spark, str(tmp_path), "skus", SCHEMA, ["key"])
+    log.start_with(skus(100_000, 1))
+    log.upsert(skus(30, 2), batch_id=0)
+    assert rows_in(tmp_path) == 100_030
+    assert rows_of(log.read().groupBy("version").count()) == [(1, 99_970), (2, 30)]
+    for asked in (40, 4_000):
+        keys = skus(asked, 0).select("key")
+        totals = [log.look_up(keys, batch).agg(F.sum("version")).first()[0] for batch in (0, 1)]
+        assert totals == [asked, asked + 30]
+
+
+def test_compaction_changes_nothing_but_the_files_that_are_read(spark, tmp_path):
+    log = UpsertLog(spark, str(tmp_path), "log", SCHEMA, ["key"], ["version"], compact_after=2)
+    log.start_with(rows(spark, (0, "first", 0), (0, "a", 0)))
+    for batch_id in (0, 1, 2, 2, 3, 5, 6):
+        changes = [(batch_id, "a", 9 - batch_id), (batch_id, "b", 0), (0, f"k{batch_id}", 0)]
+        log.upsert(rows(spark, *changes), batch_id)
+    others = [(0, key, 0) for key in ("first", "k0", "k1", "k2", "k3", "k5", "k6")]
+    assert rows_of(log.read()) == [(0, "a", 9), *others, (6, "b", 0)]
+    assert len(log.read().inputFiles()) == 4
+
+
+def test_a_failed_write_leaves_the_earlier_table_and_export(spark, tmp_path):
+    store, failing = TableStore(spark, str(tmp_path)), spark.range(1).selectExpr("1 DIV id AS id")
+    writers = [lambda r: store.replace("things", r), lambda r: export_csv(r, store.folder, "csv")]
+    for write in writers:
+        write(spark.range(1))
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            write(failing)
+    assert rows_of(spark.table("things")) == [(0,)]
+    assert exported_rows(tmp_path / "csv") == [{"id": "0"}]
+
 
-    skus = frame_of(spark, "sku_id string", [("a",), ("b",), ("c",)])
-    open_with(4).create(skus)
-    assert rows_of(open_with(4).look_up(skus.where("sku_id = 'b'")), "sku_id") == [("b",)]
-    with pytest.raises(ValueError, match="5 buckets"):
-        open_with(5)
+def test_a_table_that_spark_manages_is_never_dropped(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(FileExistsError):
+        TableStore(spark, str(tmp_path)).replace("precious", spark.range(1))
+    assert spark.table("precious").count() == 3
 
 
 def test_a_repeated_batch_is_logged_once(spark, tmp_path):

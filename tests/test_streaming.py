@@ -24,6 +24,7 @@ from tests.helpers import (
     history,
     moment,
     panel_of,
+    rows_in,
     rows_of,
     table,
     week,
@@ -169,6 +170,14 @@ def test_receipts_find_their_order_whichever_comes_first(feed):
     ]
 
 
+def test_one_receipt_restates_one_order(feed):
+    orders = [{"order_id": n, "sku_id": "S", "order_date": day(n)} for n in range(50)]
+    receipt = {"receipt_id": 1, "order_id": 7, "received_at": moment(9), "qty_received": 1}
+    job = feed(OrderReceiptStream, purchase_orders=[orders, []], goods_receipts=[[], [receipt]])
+    assert rows_in(job.states.path) == 51
+    assert rows_of(job.read().where("delivery_status = 'complete'"), "order_id") == [(7,)]
+
+
 def test_the_greatest_good_line_wins_and_bad_ones_are_quarantined_once(feed):
     def line(number, **fields):
         return {"line_id": number, "file_name": "stock.csv", "line_text": csv_line(**fields)}
