@@ -10,13 +10,13 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.dates import add_weeks
 from stockloom.functions.stock import or_zero
 from stockloom.models.seasonal import fit_trend_and_season, usage_by_age, yearly_wave
-from stockloom.operators.staging import latest_week
+from stockloom.operators.staging import AsOf, latest_week
 from stockloom.policy import FORECAST_WEEKS, WEEKS_PER_YEAR
 
 INTERVAL_LEVELS = (80, 95)
@@ -32,6 +32,7 @@ _ORDERS = [
 
 _KPSS_5_PERCENT = 0.463
 _STRONG_SEASON = 0.64
+_WEEKS_FOR_SPREAD = 5
 
 # The most cells in one weeks-by-SKUs matrix, unless a single SKU's history is longer.
 _BLOCK_CELLS = 40_000
@@ -39,24 +40,30 @@ _BLOCK_CELLS = 40_000
 _RESULT_TYPE = "struct<model: string, steps: array<struct<mean: double, std: double>>>"
 
 
-def arima_demand_forecast(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
+def arima_demand_forecast(
+    panel: DataFrame, weeks: int = FORECAST_WEEKS, as_of: AsOf = None
+) -> DataFrame:
     """Forecasts with 80% and 95% intervals for the weeks after the panel, none of them below 0.
 
     Every SKU with recorded usage is forecast. Gaps within its history are interpolated; if its
-    history ends early, the model runs on from there and its intervals are that much wider.
+    history ends early, the model runs on from there and its intervals are that much wider. A SKU
+    with too few weeks to show its own spread borrows the relative spread of all SKUs.
     """
 
     def fit_and_forecast(histories: pa.Array) -> pa.Array:
         return _forecast_in_blocks(histories, weeks)
 
-    usage = usage_by_age(panel, latest_week(panel))
+    latest = latest_week(panel, as_of)
+    usage = usage_by_age(panel, latest)
     waves = fit_trend_and_season(usage, min_weeks=_SEASON + _SEASON // 2)
     remainder = (F.col("qty_used") - or_zero(yearly_wave(F.col("t")))).alias("value")
     ahead = F.col("step") + 1
     expected = F.col("forecast.mean") + or_zero(yearly_wave(ahead))
+    borrowed = F.when(F.size("history") < _WEEKS_FOR_SPREAD, expected * _pooled_spread(usage))
+    std = F.greatest("forecast.std", borrowed)
     figures = {"forecast_qty": expected}
     for level in INTERVAL_LEVELS:
-        margin = NormalDist().inv_cdf(0.5 + level / 200) * F.col("forecast.std")
+        margin = NormalDist().inv_cdf(0.5 + level / 200) * std
         figures |= {f"lower_{level}": expected - margin, f"upper_{level}": expected + margin}
     return (
         usage.join(waves, "sku_id", "left")
@@ -68,12 +75,19 @@ def arima_demand_forecast(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> Data
             "sku_id",
             "fit.model",
             ahead.alias("weeks_ahead"),
-            add_weeks(latest_week(panel), ahead).alias("forecast_week"),
+            add_weeks(latest, ahead).alias("forecast_week"),
             *(F.greatest(figure, F.lit(0.0)).alias(name) for name, figure in figures.items()),
         )
     )
 
 
+def _pooled_spread(usage: DataFrame) -> Column:
+    """The mean coefficient of variation of the SKUs whose usage varies, or 1 if there are none."""
+    spread = F.try_divide(F.stddev_samp("qty_used"), F.avg("qty_used")).alias("spread")
+    varying = usage.groupBy("sku_id").agg(spread).where("spread > 0")
+    return F.coalesce(varying.agg(F.avg("spread")).scalar(), F.lit(1.0))
+
+
 def _forecast_in_blocks(histories: pa.Array, weeks: int) -> pa.Array:
     span = weeks - histories.flatten().field("t").to_numpy().min()
     if len(histories) == 1 or span * len(histories) <= _BLOCK_CELLS:

@@ -9,7 +9,7 @@ from stockloom.functions.dates import add_weeks
 from stockloom.models.arima import arima_demand_forecast
 from stockloom.models.seasonal import holdout_forecast
 from stockloom.models.smoothing import smoothed_demand_forecast
-from stockloom.operators.staging import latest_week
+from stockloom.operators.staging import as_of_date
 from stockloom.policy import FORECAST_WEEKS
 from stockloom.schemas import PANEL_KEY
 
@@ -20,13 +20,22 @@ def compare_forecasts(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFram
     All are scored on the same SKU-weeks, those that every method covers. ``wape`` and ``bias`` are
     the summed absolute and signed errors, in percent of actual usage.
     """
-    known = panel.where(F.col("week_start_date") <= add_weeks(latest_week(panel), F.lit(-weeks)))
+    latest = F.lit(as_of_date(panel).first()[0]).cast("date")
+    cutoff = add_weeks(latest, F.lit(-weeks))
+    # No filter passes through the list, so all methods share one scan and one shuffle by SKU.
+    history = (
+        panel.where(F.col("sku_id").isNotNull())
+        .groupBy("sku_id")
+        .agg(F.collect_list(F.struct("week_start_date", "qty_used")).alias("weeks"))
+        .select("sku_id", F.inline("weeks"))
+    )
+    known = history.where(F.col("week_start_date") <= cutoff)
     forward = {
-        "smoothing": smoothed_demand_forecast(known, weeks=weeks),
-        "arima": arima_demand_forecast(known, weeks),
+        "smoothing": smoothed_demand_forecast(known, weeks=weeks, as_of=cutoff),
+        "arima": arima_demand_forecast(known, weeks, cutoff),
     }
     held_out = {"baseline_qty": "moving_average", "forecast_qty": "trend_and_season"}
-    forecasts = [holdout_forecast(panel, weeks).withColumnsRenamed(held_out)] + [
+    forecasts = [holdout_forecast(history, weeks, latest).withColumnsRenamed(held_out)] + [
         rows.selectExpr("sku_id", "forecast_week AS week_start_date", f"forecast_qty AS {method}")
         for method, rows in forward.items()
     ]

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.dates import add_weeks
 from stockloom.models.least_squares import fitted_value, least_squares
-from stockloom.operators.staging import latest_snapshot, latest_week
+from stockloom.operators.staging import AsOf, latest_snapshot, latest_week
 from stockloom.operators.usage import MOVING_AVERAGE_WEEKS, known_usage
 from stockloom.policy import DAYS_PER_WEEK, FORECAST_WEEKS, WEEKS_PER_YEAR
 
 # An observation's say in the current level halves in about four months.
 _WEEKLY_FADE = 0.96
 
+# Up to this share of weeks with usage, demand is intermittent and has no useful median.
+_INTERMITTENT_SHARE = 0.75
+
 
 def usage_by_age(panel: DataFrame, origin: Column) -> DataFrame:
     """``known_usage`` with ``t``, the signed number of weeks since ``origin``."""
@@ -87,24 +90,43 @@ def train_demand_model(usage: DataFrame) -> DataFrame:
 
 
 def seasonal_demand_forecast(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
-    """The coming weeks of every active SKU that has a year of usage, trained on all of it."""
-    latest, ahead = latest_week(panel), F.col("weeks_ahead")
+    """The coming weeks of every active SKU, and the ``method`` that suits its history.
+
+    "trend_and_season" needs a year of regular usage and a curve that does not die out. Any other
+    SKU gets its "mean_rate", with recent weeks counting most, or null if its usage is unknown.
+    """
+    latest, ahead = latest_week(panel), F.col("step") + 1
+    usage = usage_by_age(panel, latest)
+    weight = F.pow(_WEEKLY_FADE, -F.col("t"))
+    levels = usage.groupBy("sku_id").agg(
+        F.try_divide(F.sum(weight * F.col("qty_used")), F.sum(weight)).alias("rate"),
+        F.try_divide(F.sum(weight * F.signum("qty_used")), F.sum(weight)).alias("use_share"),
+    )
+    horizon = F.sequence(F.lit(1), F.lit(weeks))
+    curve = F.transform(horizon, lambda t: F.col("scale") * _expected_usage(t))
+    regular = (F.col("use_share") > _INTERMITTENT_SHARE) & (F.array_max("curve") > 0)
+    forecast = F.when(regular, F.col("curve")).otherwise(F.array_repeat("rate", weeks))
     return (
-        train_demand_model(usage_by_age(panel, latest))
-        .join(latest_snapshot(panel, latest), "sku_id", "left_semi")
-        .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+        latest_snapshot(panel, latest)
+        .select("sku_id")
+        .join(levels, "sku_id", "left")
+        .join(train_demand_model(usage).select("sku_id", curve.alias("curve")), "sku_id", "left")
+        .select("*", F.posexplode(forecast).alias("step", "forecast_qty"))
         .select(
             "sku_id",
-            ahead,
+            ahead.alias("weeks_ahead"),
             add_weeks(latest, ahead).alias("forecast_week"),
-            (F.col("scale") * _expected_usage(ahead)).alias("forecast_qty"),
+            "forecast_qty",
+            F.when(regular, "trend_and_season").otherwise("mean_rate").alias("method"),
         )
     )
 
 
-def holdout_forecast(panel: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
+def holdout_forecast(
+    panel: DataFrame, weeks: int = FORECAST_WEEKS, as_of: AsOf = None
+) -> DataFrame:
     """Train on all but the last ``weeks`` weeks, and forecast those beside what really happened."""
-    usage = usage_by_age(panel, add_weeks(latest_week(panel), F.lit(-weeks)))
+    usage = usage_by_age(panel, add_weeks(latest_week(panel, as_of), F.lit(-weeks)))
     model = train_demand_model(usage.where(F.col("t") <= 0))
     actual, forecast = F.col("qty_used"), F.col("scale") * _expected_usage(F.col("t"))
     return (

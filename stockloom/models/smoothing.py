@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.dates import add_weeks
-from stockloom.operators.staging import latest_week
+from stockloom.operators.staging import AsOf, latest_week
 from stockloom.operators.usage import known_usage
 from stockloom.policy import FORECAST_WEEKS, NEGLIGIBLE_QTY
 
@@ -14,6 +14,7 @@ def smoothed_demand_forecast(
     level_weight: float = 0.3,
     trend_weight: float = 0.1,
     weeks: int = FORECAST_WEEKS,
+    as_of: AsOf = None,
 ) -> DataFrame:
     """The coming weeks of every active SKU, from a smoothed level and trend (Holt, 1957)."""
 
@@ -36,7 +37,7 @@ def smoothed_demand_forecast(
             F.max("week_start_date").alias("last_week"),
             F.sort_array(F.collect_list(record))["qty_used"].alias("series"),
         )
-        .where((F.col("last_week") == latest_week(panel)) & (F.size(series) > 0))
+        .where((F.col("last_week") == latest_week(panel, as_of)) & (F.size(series) > 0))
         .select("sku_id", "last_week", smoothed.alias("smoothed"))
         .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
         .select(

@@ -1,4 +1,7 @@
-"""Forecasts and learned models. Those with held-out data log their accuracy on it."""
+"""Forecasts and learned models.
+
+Those with held-out data store their accuracy on it as the one-row table ``<query>_report``.
+"""
 
 import logging
 from collections.abc import Callable
@@ -17,7 +20,8 @@ from stockloom.models import (
 )
 from stockloom.queries.shared_sql import LATEST_WEEK
 from stockloom.sources.inputs import read_panel, read_table
-from stockloom.sources.scratch import materialize
+from stockloom.sources.scratch import materialize, new_run_folder
+from stockloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +32,12 @@ _SERIES = """(
 )"""
 
 
-def _reported(holdout: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    stored = materialize(holdout)
-    log.info("%s: %s", measure.__name__, measure(stored).first().asDict())
+def _reported(
+    query: str, holdout: DataFrame, measure: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    spark, stored = holdout.sparkSession, materialize(holdout)
+    store = TableStore(spark, new_run_folder(spark, query))
+    log.info("%s: %s", query, store.replace(f"{query}_report", measure(stored)).first().asDict())
     return stored
 
 
@@ -76,7 +83,7 @@ def demand_trend_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 13 weeks forecast unseen, beside actual usage and the moving average."""
     holdout = seasonal.holdout_forecast(read_panel(spark, data_dir))
-    return _reported(holdout, seasonal.forecast_accuracy)
+    return _reported("demand_forecast", holdout, seasonal.forecast_accuracy)
 
 
 def seasonal_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +104,7 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted risk of running out within a week, for the last half year's snapshots."""
     holdout = stockout_risk.holdout_stockout_risk(read_panel(spark, data_dir))
-    return _reported(holdout, stockout_risk.stockout_risk_quality)
+    return _reported("stockout_risk_model", holdout, stockout_risk.stockout_risk_quality)
 
 
 def next_week_stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,7 @@ def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "purchase_orders"),
         read_table(spark, data_dir, "goods_receipts"),
     )
-    return _reported(holdout, delivery_time.delivery_time_accuracy)
+    return _reported("delivery_time_model", holdout, delivery_time.delivery_time_accuracy)
 
 
 def sku_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:

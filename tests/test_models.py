@@ -110,11 +110,44 @@ def test_the_live_forecast_is_the_one_that_was_tested(spark, awkward_dir):
     known = panel.where(F.col("week_start_date") <= days_before_end(panel, "week_start_date", 14))
     live = seasonal.seasonal_demand_forecast(known, weeks=2).drop("weeks_ahead").collect()
     tested = {row[:2]: row.forecast_qty for row in seasonal.holdout_forecast(panel, 2).collect()}
-    both = [row for row in live if row[:2] in tested]
+    both = [row for row in live if row[:2] in tested and row.method == "trend_and_season"]
     assert len(both) > 10 and "S12" not in {row.sku_id for row in live}
     assert [row.forecast_qty for row in both] == pytest.approx([tested[row[:2]] for row in both])
 
 
+def test_every_active_sku_gets_a_usable_forecast(spark):
+    panel = panel_of(
+        spark,
+        history("steady", qty_used=[20] * 60),
+        history("young", weeks=range(50, 60), qty_used=6),
+        history("rare", qty_used=[0, 0, 0, 0, 40, 0] * 10),
+        history("unknown", weeks=[59]),
+        history("ended", qty_used=[5] * 59),
+    )
+    skus = seasonal.seasonal_demand_forecast(panel).groupBy("sku_id", "method")
+    assert rows_of(skus.agg(F.count("*"), F.round(F.avg("forecast_qty")))) == [
+        ("rare", "mean_rate", 13, 7),
+        ("steady", "trend_and_season", 13, 20),
+        ("unknown", "mean_rate", 13, None),
+        ("young", "mean_rate", 13, 6),
+    ]
+
+
+def test_arima_is_never_certain_after_a_week_or_two(spark):
+    panel = panel_of(
+        spark, history("one", weeks=[9], qty_used=5), history("two", weeks=[0, 9], qty_used=[5, 8])
+    )
+    forecast = arima.arima_demand_forecast(panel)
+    assert forecast.where("lower_80 < forecast_qty AND forecast_qty + 1 < upper_80").count() == 26
+
+
+@pytest.mark.parametrize("name", ["demand_forecast", "stockout_risk_model", "delivery_time_model"])
+def test_held_out_accuracy_is_stored_as_a_table(spark, data_root, name):
+    scored = getattr(forecasts, name)(spark, f"{data_root}/sf0.001").count()
+    (report,) = spark.table(f"{name}_report").collect()
+    assert report[0] == scored > 0 and None not in report
+
+
 def test_arima_recognises_processes_and_its_intervals_hold(spark):
     rng, t = np.random.default_rng(5), np.arange(260)
 

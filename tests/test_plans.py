@@ -98,3 +98,10 @@ def test_a_table_bucketed_by_sku_needs_no_shuffle(spark, tmp_path, small_panel,
     for operator in (sku.sku_aggregates, demand_moving_average, backtest_eoq_policy):
         assert "hashpartitioning" not in plan_of(operator(staged))
         assert_same_rows(rows_of(operator(staged)), rows_of(operator(small_panel)))
+
+
+def test_the_forecasts_share_one_scan_for_their_comparison(spark, data_root, plan_of):
+    comparison = all_queries()["forecast_comparison"](spark, f"{data_root}/sf0.001")
+    comparison.collect()
+    executed = plan_of(comparison).split("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1
