@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from stockloom.operators.raw_lines import number_lines
+from stockloom.plans.close import close_week
 from stockloom.plans.ingest import QUARANTINE_TABLE, load_files
-from stockloom.plans.maintenance import follow_updates
+from stockloom.plans.maintenance import StoredPanel, follow_updates
 from stockloom.plans.marts import publish_marts
 from stockloom.plans.rebuild import build_tables, table_sizes
 from stockloom.policy import DEFAULT_POLICY, Policy
@@ -16,7 +18,7 @@ from stockloom.session import build_session
 from stockloom.sources.csv_files import read_inventory_csv
 from stockloom.sources.inputs import read_panel, read_table, stream_table
 from stockloom.sources.store import TableStore
-from stockloom.sources.text_files import stream_file_lines
+from stockloom.sources.text_files import read_file_lines, stream_file_lines
 from stockloom.streaming.aggregates import ReorderPointStream, WeeklyTrendStream
 from stockloom.streaming.alerts import UnderstockAlertStream
 from stockloom.streaming.current_stock import CurrentStockStream
@@ -80,6 +82,15 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     skus.groupBy(statuses).count().orderBy(statuses).show()
 
 
+def _close(spark: SparkSession, args: argparse.Namespace) -> None:
+    panel = StoredPanel(spark, args.out_dir)
+    if not panel.table.exists():
+        panel.create(read_panel(spark, args.data_dir))
+    updates = read_table(spark, args.data_dir, "snapshot_updates")
+    lines = number_lines(read_file_lines(spark, args.deliveries))
+    close_week(panel, updates, lines, args.out_dir, _policy(args)).manifest().show(truncate=False)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = all_queries()[args.name](spark, args.data_dir)
     if args.out:
@@ -135,6 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("out_dir", help="the folder of the stored panel, summary and weekly totals")
     update.set_defaults(run=_update)
 
+    close = commands.add_parser("close", parents=[policy], help="take in a week and republish")
+    close.add_argument("data_dir", help="the folder of Parquet input tables")
+    close.add_argument("deliveries", help="a newly delivered snapshot file, or a folder of them")
+    close.add_argument("out_dir", help="the folder of the stored panel, tables and exports")
+    close.set_defaults(run=_close)
+
     commands.add_parser("list", help="list the ready-made queries")
 
     query = commands.add_parser("query", help="run a ready-made query")

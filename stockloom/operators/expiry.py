@@ -16,6 +16,8 @@ from stockloom.operators.staging import AsOf, latest_snapshot, latest_week, peri
 from stockloom.policy import DAYS_PER_WEEK, DEFAULT_POLICY, NEGLIGIBLE_QTY, Policy
 from stockloom.sources.scratch import materialize
 
+UNTRACED = "untraced"
+
 
 def expiry_risk(
     staged: DataFrame, policy: Policy = DEFAULT_POLICY, as_of: AsOf = None
@@ -75,11 +77,22 @@ def lots_on_hand(panel: DataFrame, receipts: DataFrame) -> DataFrame:
     return held.withColumn("as_of_date", as_of)
 
 
-def stock_aging(lots: DataFrame, edges: Sequence[int] = (30, 90, 180, 365)) -> DataFrame:
-    """The ``lots_on_hand``, perishable or not, by their age at the end of the latest week."""
+def stock_aging(
+    lots: DataFrame, panel: DataFrame, edges: Sequence[int] = (30, 90, 180, 365)
+) -> DataFrame:
+    """All stock on hand, perishable or not, by its age at the end of the latest week.
+
+    What the ``lots_on_hand`` do not cover is "untraced", and valued at its snapshot's cost.
+    """
+    lots = materialize(lots)
     age = F.datediff(week_end(F.col("as_of_date")), receipt_day())
-    return lots.groupBy(days_band(age, edges).alias("age_band")).agg(
-        F.count("*").alias("lot_count"),
+    aged = lots.select(days_band(age, edges).alias("age_band"), "qty_on_hand", "unit_cost")
+    traced = lots.groupBy("sku_id").agg(F.sum("qty_on_hand").alias("traced"))
+    rest = F.col("current_stock") - or_zero("traced")
+    untraced = latest_snapshot(panel).join(traced, "sku_id", "left").where(rest > NEGLIGIBLE_QTY)
+    stock = aged.union(untraced.select(F.lit(UNTRACED), rest, "unit_cost"))
+    return stock.groupBy("age_band").agg(
+        F.count_if(F.col("age_band") != UNTRACED).alias("lot_count"),
         F.sum("qty_on_hand").alias("qty_on_hand"),
         F.sum(stock_value(F.col("qty_on_hand"), F.col("unit_cost"))).alias("stock_value"),
     )

@@ -4,13 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions import reorder
-from stockloom.functions.dates import whole_weeks
-from stockloom.functions.stock import or_zero
-from stockloom.operators.sku import sku_aggregates
+from stockloom.functions.dates import add_weeks, whole_weeks
+from stockloom.functions.stock import holds, or_zero
+from stockloom.operators.sku import sku_aggregates, sku_summary
 from stockloom.operators.staging import latest_snapshot, latest_week
-from stockloom.policy import DEFAULT_RULE, NEGLIGIBLE_QTY, ReorderRule
+from stockloom.policy import DEFAULT_POLICY, DEFAULT_RULE, NEGLIGIBLE_QTY, Policy, ReorderRule
 from stockloom.schemas import PANEL_KEY
 
+_PLANNED_ORDERS = (
+    "array<struct<"
+    "due_week: date, net_requirement: double, order_qty: double, projected_stock: double>>"
+)
+
 
 def stock_ledger(flows: DataFrame, opening: DataFrame) -> DataFrame:
     """Stock week by week, from ``qty_received`` and ``demand`` lines and an ``opening_stock``.
@@ -69,6 +74,59 @@ def projected_stockouts(ledger: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
+def planned_order_schedule(
+    planned_flows: DataFrame, panel: DataFrame, levels: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The orders that keep every SKU at its safety stock through the plan, and when to place them.
+
+    An order covers the shortfall, but is no smaller than the economic or the minimum quantity. It
+    is late if the lead time of its ``policy_levels`` puts its release before the latest week.
+    """
+    latest = latest_week(panel)
+    plans = (
+        planned_flows.where(F.col("week_start_date") > latest)
+        .groupBy(*PANEL_KEY)
+        .agg((F.sum(or_zero("qty_received")) - F.sum(or_zero("demand"))).alias("change"))
+        .groupBy("sku_id")
+        .agg(F.sort_array(F.collect_list(F.struct("week_start_date", "change"))).alias("weeks"))
+    )
+
+    def state(balance: Column, orders: Column) -> Column:
+        return F.struct(balance.alias("balance"), orders.alias("orders"))
+
+    def plan_week(before: Column, week: Column) -> Column:
+        balance = before.balance + week.change
+        shortfall = or_zero("safety_stock") - balance
+        quantity = F.greatest(shortfall, "eoq", "min_order_qty")
+        order = F.struct(
+            week.week_start_date.alias("due_week"),
+            shortfall.alias("net_requirement"),
+            quantity.alias("order_qty"),
+            (balance + quantity).alias("projected_stock"),
+        )
+        ordered = state(balance + quantity, F.concat(before.orders, F.array(order)))
+        return F.when(shortfall > NEGLIGIBLE_QTY, ordered).otherwise(state(balance, before.orders))
+
+    opening = state(F.greatest("current_stock", F.lit(0.0)), F.array().cast(_PLANNED_ORDERS))
+    release = add_weeks(F.col("due_week"), -F.col("lead_weeks"))
+    return (
+        plans.join(sku_summary(panel, policy).drop("min_order_qty"), "sku_id", "left")
+        .join(levels.select("sku_id", "lead_weeks", "min_order_qty"), "sku_id", "left")
+        .select("*", F.inline_outer(F.aggregate("weeks", opening, plan_week).orders))
+        .where(F.col("due_week").isNotNull())
+        .select(
+            "sku_id",
+            "due_week",
+            release.alias("release_week"),
+            "net_requirement",
+            "order_qty",
+            "projected_stock",
+            (F.col("order_qty") * F.col("unit_cost")).alias("order_value"),
+            holds(release < latest).alias("is_late"),
+        )
+    )
+
+
 def policy_levels(
     skus: DataFrame, rule: ReorderRule = DEFAULT_RULE, safety_factor: Column | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ Orders ascend, with nulls first; ``functions.sorting`` makes keys for other orde
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -61,7 +61,7 @@ def running_totals(
 
 
 def _sorted_slices(rows: DataFrame, order_by: Order, by: Sequence[str]) -> DataFrame:
-    """The rows with their ``_group``, their ``_order`` and a ``_slice`` number that follows both."""
+    """The rows with their ``_group``, their ``_order`` and a ``_slice`` that follows both."""
     # A sum that is recomputed after an executor is lost can differ in its last bit and cross a
     # cut, so the rows are stored before they are sliced.
     keyed = materialize(rows).withColumns(
@@ -78,7 +78,7 @@ def _sorted_slices(rows: DataFrame, order_by: Order, by: Sequence[str]) -> DataF
 
 
 def _other_slices(sliced: DataFrame, names: Sequence[str], grouped: bool) -> DataFrame:
-    """For each group and slice, the group's sums over the earlier slices and over the later ones."""
+    """For each group and slice, the group's sums over the earlier slices and the later ones."""
     totals = sliced.groupBy("_group", "_slice").agg(*(F.sum(f"_own_{n}").alias(n) for n in names))
     sums = (
         f"sum({name}) OVER (PARTITION BY _group ORDER BY _slice {way} {_EARLIER}) AS _{side}_{name}"

@@ -1,13 +1,13 @@
 """Purchase orders and what was delivered against them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.functions.dates import add_weeks, week_start
+from stockloom.functions.dates import add_weeks, week_number, week_start
 from stockloom.functions.reorder import transit_weeks
 from stockloom.functions.stock import or_zero
 from stockloom.operators.repeats import without_resends
-from stockloom.policy import DEFAULT_RULE, NEGLIGIBLE_QTY, ReorderRule
+from stockloom.policy import DAYS_PER_WEEK, DEFAULT_RULE, NEGLIGIBLE_QTY, ReorderRule
 
 # After eight weeks an order is no longer expected to arrive.
 DELIVERY_WINDOW_DAYS = 56
@@ -70,6 +70,10 @@ def open_orders(
 ) -> DataFrame:
     """The orders of the days up to ``cutoff``, each with the ``open_qty`` not delivered by then."""
     recent = orders.where(F.col("order_date").between(F.date_sub(cutoff, within_days - 1), cutoff))
+    return _with_open_qty(recent, receipts, cutoff).drop("delivered_qty")
+
+
+def _with_open_qty(orders: DataFrame, receipts: DataFrame, cutoff: Column) -> DataFrame:
     booked = receipts.where(F.col("order_id").isNotNull() & (receipt_day() <= cutoff))
     delivered = (
         without_resends(booked, "receipt_id", "order_id", "qty_received")
@@ -77,18 +81,76 @@ def open_orders(
         .agg(F.sum("qty_received").alias("delivered_qty"))
     )
     outstanding = F.greatest(or_zero("order_qty") - or_zero("delivered_qty"), F.lit(0.0))
-    return recent.join(delivered, "order_id", "left").select(
-        *orders.columns, outstanding.alias("open_qty")
-    )
+    return orders.join(delivered, "order_id", "left").withColumn("open_qty", outstanding)
 
 
 def overdue_orders(orders: DataFrame, receipts: DataFrame, cutoff: Column) -> DataFrame:
-    """The ``open_orders`` that are past their quoted lead time at ``cutoff``, to be chased."""
+    """All orders, however old, that are past their quoted lead time and open at ``cutoff``.
+
+    ``delivery_status`` is "none" if nothing has come, and "partial" if the order came short.
+    """
     overdue = F.datediff(cutoff, "order_date") - F.ceil("lead_time_days")
+    status = F.when(F.col("delivered_qty") > 0, "partial").otherwise("none")
+    due = orders.withColumn("days_overdue", overdue).where(F.col("days_overdue") > 0)
+    return (
+        _with_open_qty(due, receipts, cutoff)
+        .where(F.col("open_qty") > NEGLIGIBLE_QTY)
+        .select(*orders.columns, "open_qty", "days_overdue", status.alias("delivery_status"))
+    )
+
+
+def stockout_causes(episodes: DataFrame, orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Why each stockout began, judged by what was known at the end of its first week.
+
+    The order that fell due last is to blame if it had not come, or had come short. Otherwise the
+    SKU was ordered too late if an order was still on its way, and else not ordered at all.
+    """
+    placed = week_number(F.col("order_date"))
+    days = F.ceil(or_zero("lead_time_days"))
+    due = placed + F.floor((F.weekday("order_date") + days) / DAYS_PER_WEEK)
+    order = F.struct((F.unix_date("order_date") + days).alias("due_day"), "order_id", "order_qty")
+
+    def event(week: Column, awaited: Column, fell_due: Column) -> Column:
+        return F.struct(week.alias("week"), awaited.alias("awaited"), fell_due.alias("last_due"))
+
+    # One row per SKU and week, so that a SKU with millions of orders still has a short history.
+    events = F.array(event(placed, due, F.lit(None)), event(due, F.lit(None), order))
+    weekly = (
+        orders.where(F.col("order_qty") > 0)
+        .select("sku_id", F.inline(events))
+        .groupBy("sku_id", "week")
+        .agg(F.max("awaited").alias("awaited"), F.max("last_due").alias("last_due"))
+    )
+    episode = ["sku_id", "first_week", "week_count"]
+    so_far = Window.partitionBy("sku_id").orderBy("week")
+    judged = (
+        episodes.select(*episode, week_number(F.col("first_week")).alias("week"))
+        .unionByName(weekly, allowMissingColumns=True)
+        .withColumn("on_its_way", F.max("awaited").over(so_far) > F.col("week"))
+        .withColumn("last_due", F.max("last_due").over(so_far))
+        .where(F.col("first_week").isNotNull())
+        .select(*episode, "on_its_way", "last_due.order_id", "last_due.order_qty")
+    )
+    arrival = week_start(F.col("received_at")).alias("arrival_week")
+    delivered = (
+        without_resends(receipts, "receipt_id", "order_id", arrival, "qty_received")
+        .groupBy("order_id", "arrival_week")
+        .agg(F.sum("qty_received").alias("qty"))
+    )
+    in_time = F.when(F.col("arrival_week") <= F.col("first_week"), F.col("qty"))
+    received = F.when(F.col("order_id").isNotNull(), or_zero(F.sum(in_time)))
+    missing = F.col("order_qty") - F.least("order_qty", received)
+    cause = (
+        F.when(received == 0, "late_delivery")
+        .when(missing > NEGLIGIBLE_QTY, "short_delivery")
+        .when(F.col("on_its_way"), "ordered_late")
+        .otherwise("not_ordered")
+    )
     return (
-        open_orders(orders, receipts, cutoff)
-        .withColumn("days_overdue", overdue)
-        .where((F.col("open_qty") > NEGLIGIBLE_QTY) & (F.col("days_overdue") > 0))
+        judged.join(delivered, "order_id", "left")
+        .groupBy(judged.columns)
+        .agg(missing.alias("missing_qty"), cause.alias("cause"))
+        .drop("on_its_way", "order_qty")
     )
 
 

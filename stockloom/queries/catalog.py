@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom.queries import (
     backtests,
     changes,
+    costing,
     expiry,
     forecasts,
     health,
@@ -34,6 +35,7 @@ TOPICS = (
     replenishment,
     expiry,
     suppliers,
+    costing,
     usage,
     planning,
     backtests,

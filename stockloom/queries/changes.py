@@ -1,13 +1,26 @@
 """Applying late rows, corrections and deletions to stored tables."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockloom.operators import changes
+from stockloom.operators.staging import latest_week
+from stockloom.plans.close import close_week
 from stockloom.plans.maintenance import StoredPanel, StoredSkuSummary, StoredWeeklyTrend
-from stockloom.queries.shared_sql import RANKED_SKUS, WEEKLY_TOTALS, ranked_sql, skus_sql
+from stockloom.plans.marts import FACTS, Mart, MartFolder
+from stockloom.queries.loading import LOADED_LINES
+from stockloom.queries.shared_sql import (
+    RANKED_SKUS,
+    WEEKLY_TOTALS,
+    iso_date_sql,
+    ranked_sql,
+    skus_sql,
+)
 from stockloom.schemas import PANEL
 from stockloom.sources.inputs import read_panel, read_table
-from stockloom.sources.scratch import new_run_folder
+from stockloom.sources.scratch import materialize, new_run_folder
 
 UPDATED_PANEL = f"""(
     SELECT {", ".join(PANEL.names)}, update_id
@@ -91,3 +104,59 @@ SELECT sku_id, min(week_start_date) AS valid_from,
        warehouse_id, supplier_id, unit_cost, count(*) AS weeks_recorded
 FROM runs GROUP BY sku_id, warehouse_id, supplier_id, unit_cost, run
 """
+
+
+def weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers find published after a weekly close that fails, and after one that completes."""
+    panel, updates = _panel_and_updates(spark, data_dir)
+    lines = read_table(spark, data_dir, "inventory_csv_lines")
+    out_dir = new_run_folder(spark, "close")
+    stored, folder = StoredPanel(spark, out_dir), MartFolder(spark, out_dir)
+    stored.create(panel)
+    folder.release(panel)
+
+    def published(moment: str) -> DataFrame:
+        week = latest_week(folder.read_export(FACTS)).alias("latest_week")
+        figures = ("export_name", week, "row_count", "control_total")
+        return materialize(folder.manifest().select(F.lit(moment).alias("moment"), *figures))
+
+    def fail(mart: Mart) -> None:
+        raise InterruptedError(f"Stopped after {mart.export}")
+
+    with suppress(InterruptedError):
+        close_week(stored, updates, lines, out_dir, on_export=fail)
+    after_failure = published("after_failure")
+    close_week(stored, updates, lines, out_dir)
+    return after_failure.union(published("after_close"))
+
+
+WEEKLY_CLOSE_SQL = f"""
+WITH delivered AS (SELECT * REPLACE (expiry_date::VARCHAR AS expiry_date) FROM {LOADED_LINES}),
+closed AS (
+    FROM {UPDATED_PANEL} ANTI JOIN delivered USING (sku_id, week_start_date)
+    UNION ALL BY NAME FROM delivered
+), snapshots AS MATERIALIZED (
+    SELECT *, ending_stock * unit_cost AS value,
+           max(week_start_date) OVER (PARTITION BY moment) AS latest_week
+    FROM (SELECT 'after_failure' AS moment, * FROM inventory_weekly
+          UNION ALL BY NAME SELECT 'after_close' AS moment, * FROM closed)
+), exported(moment, latest_week, export_name, control) AS (
+    SELECT moment, latest_week, 'fct_inventory_weekly', value FROM snapshots
+    UNION ALL
+    SELECT moment, latest_week, 'dim_sku_summary', sum(qty_used * unit_cost)
+    FROM snapshots GROUP BY moment, latest_week, sku_id
+    UNION ALL
+    SELECT moment, latest_week, 'dim_supplier_performance', avg(lead_time_days)
+    FROM snapshots GROUP BY moment, latest_week, supplier_id
+    UNION ALL
+    SELECT moment, latest_week, 'fct_expiry_risk', value FROM snapshots
+    WHERE week_start_date = latest_week AND ending_stock > 0
+      AND {iso_date_sql("expiry_date")} IS NOT NULL
+    UNION ALL
+    SELECT moment, latest_week, 'fct_weekly_trend_national', sum(value)
+    FROM snapshots GROUP BY moment, latest_week, week_start_date
+)
+SELECT moment, export_name, latest_week, count(*) AS row_count,
+       ifnull(sum(control), 0) AS control_total
+FROM exported GROUP BY ALL
+"""

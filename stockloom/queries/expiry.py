@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.operators import expiry, staging
 from stockloom.queries.marts import EXPIRY_RISK_SQL
-from stockloom.queries.shared_sql import RECEIPTS, SKUS, expiry_bucket_sql
+from stockloom.queries.shared_sql import LATEST_WEEK, RECEIPTS, SKUS, expiry_bucket_sql
 from stockloom.sources.inputs import read_panel, read_table
 
 LOTS_ON_HAND = f"""(
@@ -90,7 +90,7 @@ FROM queue JOIN walk USING (sku_id, n) GROUP BY ALL HAVING waste_qty > 0.000001
 
 def stock_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the stock on hand has lain since delivery, and what each age band is worth."""
-    return expiry.stock_aging(_lots(spark, data_dir))
+    return expiry.stock_aging(_lots(spark, data_dir), read_panel(spark, data_dir))
 
 
 STOCK_AGING_SQL = f"""
@@ -99,4 +99,12 @@ SELECT CASE WHEN age >= 365 THEN '365+' WHEN age >= 180 THEN '180-365' WHEN age
        count(*) AS lot_count, sum(qty) AS qty_on_hand, sum(qty * unit_cost) AS stock_value
 FROM (SELECT last_week + 6 - received_on AS age, qty_on_hand AS qty, unit_cost FROM {LOTS_ON_HAND})
 GROUP BY ALL
+UNION ALL
+SELECT 'untraced', 0, sum(qty), sum(qty * unit_cost)
+FROM (
+    SELECT p.unit_cost, ending_stock - ifnull(sum(r.qty_received), 0) AS qty
+    FROM inventory_weekly p
+    LEFT JOIN {RECEIPTS} r ON r.sku_id = p.sku_id AND received_on <= week_start_date + 6
+    WHERE week_start_date = {LATEST_WEEK} GROUP BY p.sku_id, p.unit_cost, ending_stock
+) WHERE qty > 0.000001 HAVING count(*) > 0
 """

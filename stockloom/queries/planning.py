@@ -140,3 +140,36 @@ SELECT sku_id,
        count(*) AS order_count, sum(order_qty) AS qty_expected
 FROM purchase_orders WHERE order_qty + lead_time_days IS NOT NULL GROUP BY ALL
 """
+
+
+def planned_order_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production plan as dated purchase orders, with those it is already too late to place."""
+    flows = read_table(spark, data_dir, "planned_flows")
+    levels = policy_levels(spark, data_dir)
+    return ledger.planned_order_schedule(flows, read_panel(spark, data_dir), levels)
+
+
+PLANNED_ORDER_SCHEDULE_SQL = f"""
+WITH RECURSIVE flows AS MATERIALIZED (
+    SELECT f.*, row_number() OVER (PARTITION BY sku_id ORDER BY due_week) AS n, lead_weeks,
+           current_stock, unit_cost, ifnull(safety_stock, 0) AS safety,
+           greatest(eoq, l.min_order_qty, 0) AS lot_size
+    FROM (
+        SELECT sku_id, week_start_date AS due_week,
+               ifnull(sum(qty_received), 0) - ifnull(sum(demand), 0) AS change
+        FROM planned_flows WHERE week_start_date > {LATEST_WEEK} GROUP BY ALL
+    ) f LEFT JOIN {SKUS} USING (sku_id) LEFT JOIN {PLANNED_SKUS} l USING (sku_id)
+), walk(sku_id, n, net_requirement, order_qty, projected_stock) AS (
+    SELECT sku_id, 0::BIGINT, 0::DOUBLE, 0::DOUBLE, greatest(current_stock, 0)
+    FROM flows WHERE n = 1
+    UNION ALL
+    SELECT f.sku_id, f.n, safety - (projected_stock + change) AS lacking,
+           if(lacking > 0.000001, greatest(lacking, lot_size), 0) AS ordered,
+           projected_stock + change + ordered
+    FROM walk w JOIN flows f ON f.sku_id = w.sku_id AND f.n = w.n + 1
+)
+SELECT sku_id, due_week, due_week - 7 * lead_weeks AS release_week, net_requirement, order_qty,
+       projected_stock, order_qty * unit_cost AS order_value,
+       (due_week - 7 * lead_weeks < {LATEST_WEEK}) IS TRUE AS is_late
+FROM flows JOIN walk USING (sku_id, n) WHERE order_qty > 0
+"""

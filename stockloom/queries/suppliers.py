@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.functions.dates import week_end
-from stockloom.operators import purchasing, sku, staging, suppliers
+from stockloom.operators import health, purchasing, sku, staging, suppliers
+from stockloom.queries.health import STOCKOUT_EPISODES_SQL
 from stockloom.queries.marts import SUPPLIER_PERFORMANCE_SQL
 from stockloom.queries.shared_sql import LATEST_WEEK, RECEIPTS, SKUS
 from stockloom.sources.inputs import read_panel, read_table
@@ -96,7 +97,7 @@ FROM {SKUS} GROUP BY supplier_id
 
 
 def overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders of the last eight weeks that should have arrived in full by the latest week's end."""
+    """All orders that should have arrived in full by the latest week's end, and have not."""
     return purchasing.overdue_orders(
         read_table(spark, data_dir, "purchase_orders"),
         read_table(spark, data_dir, "goods_receipts"),
@@ -106,10 +107,45 @@ def overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OVERDUE_ORDERS_SQL = f"""
 SELECT o.*, order_qty - ifnull(delivered, 0) AS open_qty,
-       {LATEST_WEEK} + 6 - order_date - ceil(lead_time_days)::BIGINT AS days_overdue
+       {LATEST_WEEK} + 6 - order_date - ceil(lead_time_days)::BIGINT AS days_overdue,
+       if(delivered > 0, 'partial', 'none') AS delivery_status
 FROM purchase_orders o LEFT JOIN (
     SELECT order_id, sum(qty_received) AS delivered
     FROM {RECEIPTS} WHERE received_on <= {LATEST_WEEK} + 6 GROUP BY ALL
 ) USING (order_id)
-WHERE {LATEST_WEEK} + 6 - order_date BETWEEN ceil(lead_time_days) + 1 AND 55 AND open_qty > 0.000001
+WHERE days_overdue > 0 AND open_qty > 0.000001
+"""
+
+
+def stockout_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each stockout began: a late or short delivery, or an order placed late or not at all."""
+    return purchasing.stockout_causes(
+        health.stockout_episodes(read_panel(spark, data_dir)),
+        read_table(spark, data_dir, "purchase_orders"),
+        read_table(spark, data_dir, "goods_receipts"),
+    )
+
+
+STOCKOUT_CAUSES_SQL = f"""
+WITH compared AS (
+    SELECT e.*, order_id, order_qty, first_week + 6 - order_date AS age,
+           age - ceil(ifnull(lead_time_days, 0)) AS days_due
+    FROM ({STOCKOUT_EPISODES_SQL}) e
+    LEFT JOIN purchase_orders o ON o.sku_id = e.sku_id AND order_qty > 0
+), blamed AS (
+    SELECT sku_id, first_week, week_count, bool_or(age >= 0 AND days_due < 0) AS on_its_way,
+           first({{id: order_id, qty: order_qty}} ORDER BY days_due, order_id DESC)
+               FILTER (days_due >= 0) AS due
+    FROM compared GROUP BY ALL
+)
+SELECT sku_id, first_week, week_count, due.id AS order_id,
+       if(due IS NULL, NULL, greatest(due.qty - got, 0)) AS missing_qty,
+       CASE WHEN due IS NOT NULL AND got = 0 THEN 'late_delivery'
+            WHEN missing_qty > 0.000001 THEN 'short_delivery'
+            WHEN on_its_way THEN 'ordered_late' ELSE 'not_ordered' END AS cause
+FROM (
+    SELECT b.*, ifnull(sum(qty_received), 0) AS got
+    FROM blamed b LEFT JOIN {RECEIPTS} r ON r.order_id = due.id AND received_on <= first_week + 6
+    GROUP BY ALL
+)
 """

@@ -5,6 +5,7 @@ import pytest
 from stockloom.operators import sku
 from stockloom.operators.changes import apply_updates
 from stockloom.plans import marts, rebuild
+from stockloom.plans.close import close_week
 from stockloom.plans.maintenance import (
     StoredPanel,
     StoredSkuSummary,
@@ -17,9 +18,11 @@ from stockloom.sources.csv_files import export_csv
 from stockloom.sources.inputs import read_panel
 from stockloom.sources.store import TableStore
 from tests.helpers import (
+    HEADER,
     Interrupted,
     assert_matches_sql,
     assert_same_rows,
+    csv_line,
     exported_rows,
     interrupt,
     moment,
@@ -54,6 +57,57 @@ def test_publishing_again_replaces_every_export(spark, tmp_path, small_panel, aw
         folder.star()
 
 
+def test_a_failed_load_leaves_the_last_good_tables_and_exports(spark, tmp_path, small_panel):
+    out_dir = str(tmp_path / "marts")
+    good = export_csv(small_panel, str(tmp_path), "input")
+    folder = marts.publish_marts(spark, good, out_dir).folder
+    published = rows_of(folder.manifest())
+    # The damaged line is made up for the test.
+    (tmp_path / "bad.csv").write_text(f"{HEADER}\n{csv_line(week_start_date='soon')}")
+    with pytest.raises(Exception, match="Unreadable week_start_date"):
+        marts.publish_marts(spark, str(tmp_path / "bad.csv"), out_dir)
+    assert rows_of(folder.manifest()) == published
+    assert spark.table("stg_inventory").count() == 24
+
+    wider = folder.tables.read(marts.WEEKS.table).selectExpr("*", "1 AS extra")
+    export_csv(wider, folder.exports, marts.WEEKS.export)
+    assert (marts.WEEKS.export, 7) in rows_of(folder.manifest(), "export_name", "column_count")
+
+
+def test_a_close_publishes_everything_or_nothing(spark, tmp_path, small_panel, last_week_withdrawn):
+    out_dir = str(tmp_path)
+    stored, folder = StoredPanel(spark, out_dir), marts.MartFolder(spark, out_dir)
+    stored.create(small_panel)
+    folder.release(small_panel)
+    # The damaged line is made up for the test.
+    texts = [csv_line(sku_id="S1", week_start_date=week(3), ending_stock=77), "damaged"]
+    lines = [{"line_id": n, "line_text": text} for n, text in enumerate(texts)]
+    inputs = (stored, last_week_withdrawn, table(spark, "inventory_csv_lines", lines), out_dir)
+
+    def published():
+        exports = [len(exported_rows(f"{folder.exports}/{mart.export}")) for mart in marts.MARTS]
+        assert exports == [spark.table(mart.table).count() for mart in marts.MARTS]
+        return exports
+
+    before = published()
+    with pytest.raises(Interrupted):
+        close_week(*inputs, on_export=interrupt)
+    assert published() == before
+    for _ in range(2):
+        close_week(*inputs)
+        assert published() == [19, 6, 3, 0, 4]
+        assert rows_of(spark.table("quarantined_lines"), "reason") == [("bad_shape",)]
+    assert ("S1", 77) in rows_of(spark.table("sku_summary_final"), "sku_id", "current_stock")
+
+
+def test_a_resumed_build_registers_the_tables_that_it_keeps(spark, tmp_path, small_panel):
+    folder = str(tmp_path)
+    rebuild.build_tables(small_panel, TableStore(spark, folder), "today", stop_after="sku_agg")
+    spark.sql("CREATE DATABASE empty_catalog")
+    rebuild.build_tables(small_panel, TableStore(spark, folder, "empty_catalog"), "today")
+    assert all(spark.table(f"empty_catalog.{name}").count() for name in rebuild.TABLES)
+
+
 @pytest.mark.parametrize(
     ("mart", "query", "column", "parse"),
     [

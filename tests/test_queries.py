@@ -1,5 +1,7 @@
 """Every ready-made query with an exact result against the SQL that defines it."""
 
+from pathlib import Path
+
 import pytest
 
 from stockloom.queries.catalog import all_queries, sql_definition
@@ -23,3 +25,24 @@ def test_matches_its_sql(spark, data_root, name):
 def test_matches_its_sql_on_awkward_rows_spread_over_many_tasks(spark, awkward_dir, name):
     result = QUERIES[name](spark, awkward_dir)
     assert assert_matches_sql(result, awkward_dir, sql_definition(QUERIES[name])) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sku_summary_final",
+        "csv_load_audit",
+        "lot_consumption_trace",
+        "movement_reconciliation",
+        "planned_order_schedule",
+        "stock_aging",
+        "stockout_causes",
+        "supplier_scorecard",
+    ],
+)
+def test_matches_its_sql_on_tables_with_nulls_and_repeats(spark, data_root, name):
+    data_dir = f"{data_root}/odd"
+    if not Path(data_dir).exists():
+        pytest.skip(f"{data_dir} is optional and absent")
+    result = QUERIES[name](spark, data_dir)
+    assert assert_matches_sql(result, data_dir, sql_definition(QUERIES[name])) > 0
