@@ -2,7 +2,9 @@
 
 from stockloom import Policy
 from stockloom.models.seasonal import demand_trend_season_fit
-from stockloom.operators import expiry, health, sku, staging, suppliers, trends, usage
+from stockloom.operators import expiry, health, pareto, sku, staging, suppliers, trends, usage
+from stockloom.operators.ordered import grand_total
+from stockloom.plans.marts import MartFolder
 from tests.helpers import history, panel_of, rows_of, week
 
 
@@ -109,3 +111,58 @@ def test_constant_usage_has_no_spread_however_the_rows_are_partitioned(spark):
     panel = panel_of(spark, *steady).repartition(7)
     assert set(rows_of(sku.sku_summary(panel), "demand_std", "safety_stock")) == {(0, 0)}
     assert rows_of(demand_trend_season_fit(panel)) == []
+
+
+def test_stock_history_with_current_stock_and_threshold(small_panel):
+    skus = sku.attach_current_stock(
+        sku.sku_aggregates(small_panel), staging.latest_snapshot(small_panel)
+    )
+    some = sku.attach_demand_threshold(skus).where("sku_id IN ('S1', 'S4', 'S7')")
+    history_stats = ("weeks_stockout_count", "weeks_recorded", "avg_stock_level")
+    assert rounded(some, "sku_id", *history_stats, "current_stock", "demand_threshold") == [
+        ("S1", 0, 4, 120, 50, 3.25),
+        ("S4", 0, 3, 18.3333, None, 3.25),
+        ("S7", 4, 4, 0, 0, 3.25),
+    ]
+
+
+def test_shares_of_the_classes(small_panel):
+    assert rounded(pareto.abc_shares(staging.stage_inventory(small_panel))) == [
+        ("A", 1, 0.1429, 0.8, 0.3597),
+        ("B", 1, 0.1429, 0.15, 0.4317),
+        ("C", 5, 0.7143, 0.05, 0.2086),
+    ]
+
+
+def test_classes_and_grand_total_are_attached(small_panel):
+    values = pareto.sku_values(small_panel)
+    classes = pareto.abc_classify(values).where("sku_id != 'S1'")
+    some = pareto.attach_abc(values.where("sku_id < 'S3'"), classes)
+    total = grand_total(pareto.sku_values(small_panel), "total_value_used")
+    assert rows_of(some, "sku_id", "abc_class", total) == [("S1", None, 1e5), ("S2", "B", 1e5)]
+
+
+def test_stock_health_and_idle_capital(small_panel):
+    skus = sku.flag_slow_movers(sku.sku_summary(small_panel, labels=["category"]))
+    assert rows_of(health.stock_health(skus)) == [
+        ("Optimal", "14-30", 2),
+        ("Optimal", "unknown", 1),
+        ("Overstock", "60+", 1),
+        ("Overstock", "unknown", 1),
+        ("Understock", "<7", 2),
+    ]
+    assert rounded(health.idle_capital(skus)) == [("metal", 1, 5000, 0.1143), ("pack", 1, 0, 0)]
+
+
+def test_the_preview_starts_with_the_first_week(small_panel):
+    shown = [row[:2] for row in staging.preview(small_panel).collect()]
+    assert shown == [(week(0), f"S{n}") for n in "123467"] + [(week(1), f"S{n}") for n in "1234"]
+
+
+def test_the_star_relates_a_fact_to_its_sku_supplier_and_week(spark, tmp_path, small_panel):
+    folder = MartFolder(spark, str(tmp_path))
+    folder.release(small_panel)
+    facts = rounded(folder.star())
+    of_sku, of_supplier = ("A", "Understock", False, 400, 0, "0-30 hari"), (9.3333, 3.6515)
+    assert facts[0] == (week(0), "S1", 1, 100, 40_000, *of_sku, *of_supplier, 136)
+    assert len(facts) == 24
