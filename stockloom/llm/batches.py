@@ -19,8 +19,8 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def bound_batches(spark: SparkSession) -> None:
     """Have Spark send Python 4 MB at a time, unless the session names a size of its own.
 
-    By default a batch is 10,000 rows, which for documents means tens of megabytes held several times
-    over, in the executor and in its worker.
+    By default a batch is 10,000 rows, which for documents means tens of megabytes held several
+    times over, in the executor and in its worker.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

@@ -43,6 +43,7 @@ class ArchiveFiles:
     """The files of an archive as a task sees them, on any file system that Arrow can reach."""
 
     def __init__(self, uri: str) -> None:
+        uri = re.sub("^s3[an]:", "s3:", uri)  # Hadoop's names for what Arrow calls s3
         self._files, self._folder = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
         self._open = lru_cache(_OPEN_AT_ONCE)(self._files.open_input_file)
 
@@ -99,4 +100,5 @@ class IndexReader:
 
 def _covering(entries: Sequence[tuple], prefix: str) -> Sequence[tuple]:
     """Of entries sorted by their first line, those that can hold a line with this prefix."""
-    return entries[max(0, bisect_left(entries, (prefix,)) - 1) : bisect_left(entries, (prefix + "\x7f",))]
+    first, beyond = (bisect_left(entries, (line,)) for line in (prefix, prefix + "\x7f"))
+    return entries[max(0, first - 1) : beyond]

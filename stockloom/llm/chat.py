@@ -89,13 +89,13 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``text`` with ``loss_spans``.
 
-    The spans are the code points (``start``, ``end``) of what the ``loss_roles`` say. A conversation
-    is normally one row. A huge one is spread over tasks in a ``section`` per ``section_turns`` turn
-    numbers, each cut into a ``part`` per ``part_chars``; in that order they join up to the whole.
+    The spans are the code points, from ``start`` to ``end``, of what the ``loss_roles`` say. A
+    conversation is normally one row. A huge one is spread over tasks in a ``section`` for every
+    ``section_turns`` turn numbers, each cut into a ``part`` for every ``part_chars`` characters.
 
     A null text or role is empty, and null is a conversation id of its own. Turns without a number
-    come last. Turns that share a number, repeated rows included, all stay, ordered by role and text.
-    Other columns are ignored, and no rows give no rows.
+    come last, in a null section. Turns that share a number, repeated rows included, all stay and
+    are ordered by role and text. Other columns are ignored, and no rows give no rows.
     """
 
     def formatted(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -35,7 +35,7 @@ class LeakRule:
 
     A passage must reach ``min_bm25`` of the item's own score. The match is confirmed if runs of
     three words cover ``min_overlap`` of both question and answer, or ``min_alone`` of one that is
-    ``min_words`` long or more. Items shorter than that cannot be told from chance and match nothing.
+    ``min_words`` long or more. Shorter items cannot be told from chance and match nothing.
     """
 
     min_bm25: float = 0.5
@@ -157,7 +157,7 @@ class _LeakFinder:
 
 
 def _overlap(part: np.ndarray, passages: Sequence[np.ndarray]) -> float | None:
-    """The share of a part's words that lie in a run which a passage repeats; null if it has none."""
+    """The share of a part's words that lie in a run which a passage repeats; null if empty."""
     width = min(_RUN_WORDS, len(part))
 
     def runs(words: np.ndarray) -> zip:

@@ -41,7 +41,9 @@ class BiLstm:
         """The log-odds of a yes for every row."""
         return self._forward(batch, None) @ self.weights["output"]
 
-    def train(self, batches: Iterable[tuple[Sequences, np.ndarray]], steps: int, rate: float) -> None:
+    def train(
+        self, batches: Iterable[tuple[Sequences, np.ndarray]], steps: int, rate: float
+    ) -> None:
         """Adam on the cross-entropy of ``steps`` labelled batches, with a rate that falls to 0."""
         mean = {name: np.zeros_like(w) for name, w in self.weights.items()}
         square = {name: np.zeros_like(w) for name, w in self.weights.items()}
@@ -93,7 +95,7 @@ class BiLstm:
         }
 
     def _forward(self, batch: Sequences, trace: list | None) -> np.ndarray:
-        """Each row's dense activations beside its two states. ``trace`` gets every step's values."""
+        """Each row's dense activations beside its two states. ``trace`` records every step."""
         w = self.weights
         hidden = w["recurrent"].shape[1]
         dense = np.maximum(batch.features @ w["dense"] + w["dense_bias"], 0)
@@ -107,7 +109,8 @@ class BiLstm:
         for active in np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist():
             rows, state, cell = rows[:, :active], state[:, :active], cell[:, :active]
             gates = driven[_DIRECTIONS, rows] + state @ w["recurrent"]
-            opened, candidate = _sigmoid(gates[..., : 3 * hidden]), np.tanh(gates[..., 3 * hidden :])
+            opened = _sigmoid(gates[..., : 3 * hidden])
+            candidate = np.tanh(gates[..., 3 * hidden :])
             keep, admit, show = (opened[..., i * hidden : (i + 1) * hidden] for i in range(3))
             new_cell = keep * cell + admit * candidate
             squashed = np.tanh(new_cell)

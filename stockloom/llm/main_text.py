@@ -27,7 +27,7 @@ _WORD_BUCKETS = 32
 _LEVELS = 3
 _PAGES_PER_STEP = 24
 _LEARNING_RATE = 0.02
-_SAMPLE_WORDS = 400
+_SAMPLE_CHARS = 2000
 
 
 class BlockLabeller:
@@ -108,25 +108,33 @@ def _batches(
 def fit_block_labeller(
     pages: DataFrame, sample_pages: int = 1000, layouts: int = 2000, html_col: str = "html"
 ) -> BlockLabeller:
-    """Train without labels: a block from each of up to ``sample_pages`` pages fills the layouts."""
+    """Train without labels, on ``layouts`` composed pages.
+
+    Their text is one block, of 2,000 characters at most, from each of up to ``sample_pages`` pages.
+    Without any text, a stand-in word fills the layouts.
+    """
 
     def one_block(rows: Iterator[tuple[str]]) -> Iterator[tuple[str]]:
         for (html,) in rows:
             if blocks := split_blocks(html or "", lambda *_: 0):
-                yield (" ".join(random.Random(len(html)).choice(blocks).words[:_SAMPLE_WORDS]),)
+                yield (" ".join(random.Random(len(html)).choice(blocks).words)[:_SAMPLE_CHARS],)
 
     sample = pages.select(html_col).where(uniform(0, html_col) * pages.count() < sample_pages)
     texts = stream_rows(sample, one_block, "text string")
-    texts = texts.orderBy(F.xxhash64("text"), "text").take(sample_pages)
+    texts = texts.distinct().orderBy(F.xxhash64("text"), "text").take(sample_pages)
     composer = PageComposer([row.text for row in texts])
     return BlockLabeller([composer.page() for _ in range(layouts)])
 
 
-def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html_col: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, labeller: BlockLabeller, html_col: str = "html"
+) -> DataFrame:
     """Add ``text``, the article of each page, replacing a column of that name.
 
     Character references are decoded, and white space within and between blocks becomes one space.
     Pages are read whole, however long or broken, each row on its own. Null or empty html, and a
     page without an article, give an empty text.
     """
-    return annotate(pages, html_col, lambda htmls: list(zip(labeller.main_texts(htmls))), "text string")
+    return annotate(
+        pages, html_col, lambda htmls: list(zip(labeller.main_texts(htmls))), "text string"
+    )

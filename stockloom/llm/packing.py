@@ -21,8 +21,8 @@ def pack_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there, which is gapless from 0.
 
     Pieces need a ``length`` from 1 to ``capacity``. Only the histogram of lengths is planned in one
-    place; the plan gives each length a list of places, which its pieces take in a random order drawn
-    from ``keys`` and the seed. Histogram and plan are bounded by the capacity, not by the corpus.
+    place; the plan gives each length a list of places, which its pieces take in an order drawn from
+    ``keys`` and the seed. Histogram and plan are bounded by the capacity, not by the corpus.
 
     Pieces with equal or null keys each get a place of their own. Columns named ``sequence_id`` or
     ``offset`` are replaced and all others are kept. No pieces give no sequences.

@@ -47,7 +47,8 @@ class PageComposer:
     def page(self) -> str:
         middle = self._some(_BEFORE, 0.15) + self._article() + self._some(_AFTER, 0.15)
         if self._chance(0.3):
-            middle = self._element(*self._pick([("main",), ("div", self._pick(_ARTICLE_NAMES))]), inner=middle)
+            tag, name = self._pick([("main", ""), ("div", self._pick(_ARTICLE_NAMES))])
+            middle = self._element(tag, name, inner=middle)
         body = self._some(_BEFORE, 0.4) + self._wrapped(middle) + self._some(_AFTER, 0.35)
         return f"<html><body>{self._wrapped(body)}</body></html>"
 

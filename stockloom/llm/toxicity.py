@@ -54,8 +54,8 @@ def fit_toxicity(
 
     The lexicon takes the words and stems that are far more frequent in toxic texts, weighted by the
     logarithm of that ratio. Clean words that begin with such a stem join the given ``exceptions``.
-    Null labels, ids and texts teach nothing, and a document with several labels is toxic if any says
-    so. Unless both classes have words, the lexicon is empty and every text scores 0.
+    Null labels, ids and texts teach nothing, and a document with several labels is toxic if any
+    says so. Unless both classes have words, the lexicon is empty and every text scores 0.
     """
     known = labels.select(id_col, label_col).toDF("id", "toxic").dropna()
     known = known.groupBy("id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -123,8 +123,10 @@ def _telling_terms(words: DataFrame, max_terms: int) -> tuple[dict[str, float],
 
     evidence = surprise(toxic, all_toxic) + surprise(clean, all_clean)
     lift = toxic / (clean + 0.5) * (all_clean / all_toxic)
-    terms = forms.groupBy("term").agg(*sums).where((lift >= _MIN_LIFT) & (evidence >= _MIN_EVIDENCE))
-    weights = dict(terms.orderBy(evidence.desc(), "term").select("term", F.log(lift)).take(max_terms))
+    terms = forms.groupBy("term").agg(*sums)
+    terms = terms.where((lift >= _MIN_LIFT) & (evidence >= _MIN_EVIDENCE))
+    clearest_first = terms.orderBy(evidence.desc(), "term")
+    weights = dict(clearest_first.select("term", F.log(lift)).take(max_terms))
 
     chosen = small_table(words.sparkSession, zip(weights), "term string")
     harmless = forms.where((clean > 0) & (lift < 1)).join(F.broadcast(chosen), "term")

@@ -21,7 +21,7 @@ class Page(NamedTuple):
 
 
 class Record(NamedTuple):
-    """A record as read. A revisit has no payload of its own and names the ``original`` that does."""
+    """A record as read. A revisit has no payload and names the ``original`` that does."""
 
     page: Page
     digest: str

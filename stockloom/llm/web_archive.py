@@ -17,7 +17,7 @@ from stockloom.llm.batches import stream_rows
 from stockloom.llm.capture_index import ArchiveFiles, IndexReader, capture_key, url_key, write_shard
 from stockloom.llm.warc_records import Page, decode_record, encode_record, payload_digest
 from stockloom.operators.lookups import screen
-from stockloom.sources.markers import absolute_path
+from stockloom.sources.markers import absolute_path, path_exists
 from stockloom.sources.scratch import spool
 
 FILE_BYTES = 1 << 30
@@ -46,6 +46,8 @@ def write_archive(
     """
     spark = pages.sparkSession
     uri = absolute_path(spark, path)
+    if path_exists(spark, f"{uri}/shards"):
+        raise FileExistsError(f"{path} already holds an archive")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_records(rows: Iterator[tuple]) -> Iterator[tuple[str]]:
