@@ -13,14 +13,15 @@ from stockloom.sources.scratch import spool
 _EDGES = "id long, component long"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, files: int | None = None) -> DataFrame:
     """Each ``id`` with its ``component``, the smallest id it can reach over two columns of ids.
 
     The smallest id of a component gets no row. Every pass contracts the edges that share a batch
     and lets each edge skip to its target's parent, until only stars are left. The centre of a large
-    star is only ever a join key, which Spark can split, and never a group.
+    star is only ever a join key, which Spark can split, and never a group. Each pass is stored
+    in at most ``files`` files.
     """
-    edges = spool(links.toDF("id", "component").mapInArrow(_contract, _EDGES), "components")
+    edges = spool(links.toDF("id", "component").mapInArrow(_contract, _EDGES), "edges", files)
     while not _only_stars(edges):
         parents = edges.groupBy("id").agg(F.min("component")).toDF("component", "parent")
         skipped = edges.join(parents, "component", "left").select(
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .sortWithinPartitions("id")
             .mapInArrow(lambda batches: _contract(whole_groups(batches, ["id"])), _EDGES)
         )
-        edges = spool(contracted, "components")
+        edges = spool(contracted, "edges", files)
     return edges
 
 

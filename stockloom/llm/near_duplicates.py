@@ -27,13 +27,14 @@ from stockloom.llm.batches import (
     whole_groups,
 )
 from stockloom.llm.components import connected_components
-from stockloom.llm.keys import screen, with_keys
+from stockloom.llm.keys import with_keys
 from stockloom.llm.shingles import Bitmaps, Similarity
+from stockloom.operators.lookups import screen
 from stockloom.sources.scratch import spool
 
 TILE_SIDE = 1024
-_TRIES_GROWTH = 16
-_PAIRS_AT_ONCE = 1 << 19
+_FIRST_TRIES, _TRIES_GROWTH = 8, 16
+_PAIRS_AT_ONCE = 1 << 17
 
 
 def near_duplicate_classes(
@@ -57,18 +58,20 @@ def near_duplicate_classes(
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     columns = "n_shingles long, digest binary, halves array<long>"
     signed = spool(annotate(texts, "text", similarity.signatures, columns).drop("text"), "minhash")
+    # All later tables grow with the signatures, and need no more files than those have splits.
+    files = max(1, signed.rdd.getNumPartitions())
+
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
-    first_of_set = [F.min("id").alias("first"), F.any_value("halves").alias("halves")]
-    sets = spool(linkable.groupBy("digest").agg(*first_of_set, F.count("*").alias("n")), "sets")
+    sets = linkable.groupBy("digest").agg(
+        F.min("id").alias("first"), F.any_value("halves").alias("halves"), F.count("*").alias("n")
+    )
+    sets = spool(sets, "sets", files)
     copies = linkable.join(sets.where("n > 1"), "digest").select("id", "first")
+    members = _bucket_members(sets.selectExpr("first AS id", "halves"), files)
 
-    members = spool(_bucket_members(sets.selectExpr("first AS id", "halves")), "buckets")
-    suspects = with_keys(texts, members, "id").distinct()
-    columns = "n_shingles long, parity binary"
-    suspects = spool(annotate(suspects, "text", similarity.parities, columns), "suspects")
-    links = _confirm(_leader_pairs(members), suspects, similarity)
-    components = connected_components(links.union(copies))
-    components = _link_strays(members, components, suspects, similarity, tile_side)
+    linker = _Linker(with_keys(texts, members, "id").distinct(), similarity, files)
+    components = connected_components(linker.confirm(_leader_pairs(members)).union(copies), files)
+    components = linker.link_strays(members, components, tile_side)
 
     return _with_component(signed.select("id", "n_shingles"), components).select(
         F.col("id").alias(id_col),
@@ -104,7 +107,7 @@ def drop_near_duplicates(
     )
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
+def _bucket_members(sets: DataFrame, files: int) -> DataFrame:
     """``bucket``, ``id`` and ``leader`` (the smallest id) for the table keys that sets share."""
     # A key can be shared only if both of its halves are, so most sets never form any.
     halves = sets.select("id", F.explode("halves").alias("half"))
@@ -112,7 +115,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     active = halves.join(shared, "half", "left_semi").groupBy("id")
     active = active.agg(F.sort_array(F.collect_set("half")).alias("halves"))
     keys = (
-        spool(active.where(F.size("halves") > 1), "halves")
+        spool(active.where(F.size("halves") > 1), "halves", files)
         .selectExpr("id", "halves", "posexplode(halves) AS (place, left)")
         .selectExpr("id", "left", "explode(slice(halves, 1, place)) AS right")
         .select("id", F.xxhash64("left", "right").alias("bucket"))
@@ -125,7 +128,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     # Close copies meet in hundreds of tables; one bucket for each set of members is enough.
     different = buckets.where("leader < last").groupBy("leader", "roster")
     different = different.agg(F.min("bucket").alias("bucket"))
-    return keys.join(different.select("bucket", "leader"), "bucket")
+    return spool(keys.join(different.select("bucket", "leader"), "bucket"), "buckets", files)
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
@@ -135,23 +138,67 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
     return chosen.select("id", F.explode(F.array_distinct("leaders")).alias("partner"))
 
 
-def _confirm(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``id`` and ``partner`` whose full sets of shingles are similar enough."""
+class _Linker:
+    """Tests candidate pairs among the texts that share a bucket with another."""
+
+    def __init__(self, texts: DataFrame, similarity: Similarity, files: int) -> None:
+        self._similarity, self._files = similarity, files
+        sketched = annotate(texts, "text", similarity.parities, "n_shingles long, parity binary")
+        self._suspects = spool(sketched, "suspects", files)
+
+    def confirm(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of ``id`` and ``partner`` whose full sets of shingles are similar enough."""
+        texts = self._suspects.select("id", "text")
+        both = pairs.join(texts, "id").join(texts.toDF("partner", "partner_text"), "partner")
+        linked = stream_rows(
+            both.select("id", "partner", "text", "partner_text"),
+            partial(_similar_pairs, similarity=self._similarity),
+            "id long, partner long",
+        )
+        return spool(linked, "links", self._files)
+
+    def link_strays(self, members: DataFrame, components: DataFrame, tile_side: int) -> DataFrame:
+        """Merge components until every candidate between two of them has been ruled out.
+
+        One link is enough to join a component, so a stray tries its closest candidates first. The
+        number of tries grows with each pass, and the last pass is the one that left none out.
+        """
+        tries = _FIRST_TRIES
+        while True:
+            labelled = _with_component(members.select("bucket", "id"), components)
+            members = spool(_mixed_buckets(labelled), "mixed-buckets", self._files)
+            queue = self._candidates(members, tile_side, tries + 1)
+            longest = queue.agg(F.max("turn")).first()[0]
+            if longest is None:
+                return components
+            links = self.confirm(queue.where(F.col("turn") <= tries))
+            if not links.isEmpty():
+                components = connected_components(components.union(links), self._files)
+            if longest <= tries:
+                return components
+            tries *= _TRIES_GROWTH
+
+    def _candidates(self, members: DataFrame, tile_side: int, limit: int) -> DataFrame:
+        """The closest ``limit`` partners of each stray, numbered by ``turn``."""
+        sketched = members.join(self._suspects.drop("text"), "id")
+        closest = _tiles(sketched, tile_side).mapInArrow(
+            partial(_closest_candidates, similarity=self._similarity, limit=limit),
+            "id long, partner long, distance long",
+        )
+        turn = F.row_number().over(Window.partitionBy("id").orderBy("distance", "partner"))
+        queue = closest.distinct().withColumn("turn", turn).where(F.col("turn") <= limit)
+        return spool(queue, "candidates", self._files)
 
-    def linked(rows: Iterator[tuple]) -> Iterator[tuple]:
-        known_text, theirs = None, set()
-        for doc_id, partner, text, partner_text in rows:
-            if partner_text != known_text:
-                known_text, theirs = partner_text, similarity.shingles(partner_text)
-            own = similarity.shingles(text)
-            sizes = len(own) + len(theirs)
-            if own and similarity.allows(sizes, sizes - 2 * len(own & theirs)):
-                yield doc_id, partner
 
-    texts = suspects.select("id", "text")
-    both = pairs.join(texts, "id").join(texts.toDF("partner", "partner_text"), "partner")
-    both = both.select("id", "partner", "text", "partner_text")
-    return stream_rows(both, linked, "id long, partner long")
+def _similar_pairs(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    known_text, theirs = None, set()
+    for doc_id, partner, text, partner_text in rows:
+        if partner_text != known_text:
+            known_text, theirs = partner_text, similarity.shingles(partner_text)
+        own = similarity.shingles(text)
+        sizes = len(own) + len(theirs)
+        if own and similarity.allows(sizes, sizes - 2 * len(own & theirs)):
+            yield doc_id, partner
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -160,42 +207,6 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _link_strays(
-    members: DataFrame,
-    components: DataFrame,
-    suspects: DataFrame,
-    similarity: Similarity,
-    tile_side: int,
-) -> DataFrame:
-    """Merge components until every candidate between two of them has been ruled out.
-
-    One link is enough to join a component, so a stray tries its closest candidates first. The
-    number of tries grows with each pass, and the last pass is the one that left none out.
-    """
-    tries = _TRIES_GROWTH // 2
-    while True:
-        labelled = _with_component(members.select("bucket", "id"), components)
-        members = spool(_mixed_buckets(labelled), "mixed-buckets")
-        sketched = members.join(suspects.select("id", "n_shingles", "parity"), "id")
-        closest = _tiles(sketched, tile_side).mapInArrow(
-            partial(_closest_candidates, similarity=similarity, limit=tries + 1),
-            "id long, partner long, distance long",
-        )
-        turn = F.row_number().over(Window.partitionBy("id").orderBy("distance", "partner"))
-        queue = closest.distinct().withColumn("turn", turn).where(F.col("turn") <= tries + 1)
-        queue = spool(queue, "candidates")
-        longest = queue.agg(F.max("turn")).first()[0]
-        if longest is None:
-            return components
-        due = queue.where(F.col("turn") <= tries)
-        links = spool(_confirm(due, suspects, similarity), "links")
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
-        if longest <= tries:
-            return components
-        tries *= _TRIES_GROWTH
-
-
 def _mixed_buckets(labelled: DataFrame) -> DataFrame:
     """The members of buckets that span components. Those outside the largest one are strays."""
     parts = labelled.groupBy("bucket", "component").count()
