@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.batches import annotate, small_table
+from stockloom.llm.keys import uniform
 from stockloom.llm.lexicon import Lexicon, Unmasker
 from stockloom.sources.scratch import spool
 
@@ -57,10 +58,7 @@ def fit_toxicity(
     Null labels, ids and texts teach nothing, and a document with several labels is toxic if any
     says so. Unless both classes have words, the lexicon is empty and every text scores 0.
     """
-    known = labels.select(id_col, label_col).toDF("id", "toxic").dropna()
-    known = known.groupBy("id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id")))
-    chosen = known.withColumn("turn", turn).where(F.col("turn") <= sample_per_class)
+    chosen = _sample_labels(labels.select(id_col, label_col).toDF("id", "toxic"), sample_per_class)
     texts = docs.select(id_col, text_col).toDF("id", "text")
     sample = texts.join(F.broadcast(chosen), "id").select("text", "toxic").distinct()
     sample = spool(sample, "labelled")
@@ -74,6 +72,19 @@ def fit_toxicity(
     return ToxicityModel(lexicon, _best_threshold(np.array(sorted(outcomes.collect()))))
 
 
+def _sample_labels(labels: DataFrame, per_class: int) -> DataFrame:
+    """At most ``per_class`` random ids of each class. They are thinned out before they meet."""
+    known = labels.dropna().groupBy("id").agg(F.expr("max(boolean(toxic)) AS toxic"))
+    sizes, draw = dict(known.groupBy("toxic").count().collect()), uniform(0, "id")
+    toxic, clean = (
+        known.where((F.col("toxic") == label) & (draw * sizes.get(label, 0) < 2 * per_class))
+        .orderBy(draw)
+        .limit(per_class)
+        for label in (True, False)
+    )
+    return toxic.union(clean)
+
+
 def _densities(texts: list[str], lexicon: Lexicon) -> list[tuple[float]]:
     return [(weight / (words + _PADDING_WORDS),) for weight, words in lexicon.weigh(texts)]
 
