@@ -76,22 +76,17 @@ class Lexicon:
         self._unmask = Unmasker()
         entries = [*self.weights.items(), *((phrase, 0.0) for phrase in self.exceptions)]
         folded = self._unmask(entry for entry, _ in entries)
-        self._patterns = {
-            pattern.rstrip() if entry.endswith("*") else pattern: weight
-            for (entry, weight), pattern in zip(entries, folded)
-            if pattern.strip()
-        }
+        self._automaton = ahocorasick.Automaton()
+        for (entry, weight), words in zip(entries, folded):
+            if words.strip():
+                pattern = words.rstrip() if entry.endswith("*") else words
+                self._automaton.add_word(pattern, (len(pattern), weight))
+        self._automaton.make_automaton()
 
     def weigh(self, texts: Sequence[str]) -> list[tuple[float, int]]:
         """For each text, the total weight of its matches and its number of words."""
-        automaton = ahocorasick.Automaton()
-        for pattern, weight in self._patterns.items():
-            automaton.add_word(pattern, (len(pattern), weight))
-        automaton.make_automaton()
-        return [
-            (_outermost_weight(automaton.iter(text) if self._patterns else ()), text.count(" ") - 1)
-            for text in self._unmask(texts)
-        ]
+        find = self._automaton.iter if len(self._automaton) else lambda text: ()
+        return [(_outermost_weight(find(t)), t.count(" ") - 1) for t in self._unmask(texts)]
 
 
 def _outermost_weight(matches: Iterable[tuple[int, tuple[int, float]]]) -> float:
