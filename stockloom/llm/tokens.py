@@ -16,7 +16,9 @@ from stockloom.llm.batches import bound_batches, ranges, text_portions
 _TEXT_BYTES_AT_ONCE = 5 << 20
 _ENCODED_BYTES_AT_ONCE = 1 << 19
 _CACHED_WORDS = 1 << 20
-_SPACING_PROBE = "One  two,\tthree\nfour's 5 "
+_WORDS_PER_LINE = 128
+_SEPARATOR = "\x01"
+_PROBE = "one  Two,\tthree..\nFour's. 5 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,7 +60,7 @@ def token_pieces(
                 ids, ends = shared.value["encoder"](texts[part].fill_null(""))
                 ids = np.insert(ids, ends, end_id).astype(f"<u{id_bytes}", copy=False)
                 yield _pieces(doc_ids[part], ids, np.diff(ends, prepend=0) + 1, capacity)
-                pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
 
     bound_batches(docs.sparkSession)
     texts = docs.select(docs[id_col].cast("long"), text_col)
@@ -85,14 +87,19 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 
 class Encoder:
-    """A tokenizer that, if it drops white space, encodes each distinct word only once."""
+    """A tokenizer that encodes each distinct word only once.
+
+    That takes one which ignores white space and what ``_respell`` changes, as a probe shows. Any
+    other is given whole texts.
+    """
 
     def __init__(self, definition: str, cached_words: int = _CACHED_WORDS) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, split = pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split())
-        self._by_word = self._encode(whole).flatten().equals(self._encode(split).flatten())
+        probe = pa.array([_PROBE])
+        words = pc.ascii_split_whitespace(_respell(probe)).values
+        self._by_word = self._encode(probe).values.equals(self._encode(words).values)
         self._cached_words = cached_words
         self._words = pa.array([], pa.string())
         self._ids = self._encode(self._words)
@@ -103,7 +110,7 @@ class Encoder:
         if not self._by_word:
             ids = self._encode(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()[1:].astype(np.int64)
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        split = pc.ascii_split_whitespace(_respell(texts))
         words = split.values.dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         ends = ids.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
@@ -118,7 +125,7 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         self._uses = np.pad(self._uses, (0, len(new)))
         self._uses[places] += 1
         found = self._ids.take(places)
@@ -128,6 +135,18 @@ class Encoder:
             self._uses = self._uses[kept]
         return found
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Like ``_encode``, but cheaper: many words to a call, each followed by a separator."""
+        separator = self._encode(pa.array([_SEPARATOR])).values.to_numpy()
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        ended = pc.binary_join_element_wise(words, _SEPARATOR, " ")
+        ids = self._encode(pc.binary_join(pa.ListArray.from_arrays(bounds, ended), " ")).values
+        is_separator = np.isin(ids.to_numpy(), separator)
+        if is_separator.sum() != len(words):
+            return self._encode(words)
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
+        return pa.ListArray.from_arrays(np.append(0, ends), ids.filter(~is_separator))
+
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         lengths, ids = [0], [np.zeros(0, np.uint32)]
         for part in text_portions(texts, _ENCODED_BYTES_AT_ONCE):
@@ -136,3 +155,16 @@ class Encoder:
             lengths += map(len, encoded)
             ids.append(np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32))
         return pa.ListArray.from_arrays(np.cumsum(lengths, dtype=np.int32), np.concatenate(ids))
+
+
+def _respell(texts: pa.Array) -> pa.Array:
+    """Make more words equal: lower their first letters and set off stops and commas, in ASCII."""
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.string())]).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    raw = np.frombuffer(data, np.uint8, offsets[-1]).copy()
+    raw[1:-1][(raw[1:-1] - ord("A") < 26) & (raw[:-2] <= ord(" ")) & (raw[2:] < 128)] |= 32
+    is_stop = (raw[1:] == ord(".")) | (raw[1:] == ord(","))
+    stops = np.flatnonzero(is_stop & (raw[:-1] - ord("a") < 26)) + 1
+    offsets = (offsets + np.searchsorted(stops, offsets)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(raw, stops, ord(" ")))]
+    return pa.Array.from_buffers(pa.string(), len(texts), buffers)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from stockloom.llm.configurations import best_knapsack, plan_sequences, solve_covering
 from stockloom.llm.packing import assemble_sequences, pack_pieces
@@ -37,6 +38,21 @@ def test_the_word_cache_never_changes_the_ids(name):
         assert [(*own, 1) for own in np.split(ids, ends[:-1])] == [row[-1] for row in plain]
 
 
+def test_respelling_and_separators_never_change_the_ids():
+    path = tokenizer_file(WORD_TOKENIZER)
+    encoder, plain = Encoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
+    texts = st.lists(st.sampled_from([*"aJ .,'s\n\x01é\u030c1", "<|ENDOFTEXT|>"])).map("".join)
+
+    @settings(max_examples=400, deadline=None, derandomize=True, database=None)
+    @given(st.lists(texts, min_size=1))
+    def check(batch):
+        ids, ends = encoder(pa.array(batch))
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in batch]
+        assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected
+
+    check()
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.dictionaries(st.integers(1, 200), st.integers(1, 9) | st.integers(1, 10**10)))
 def test_a_plan_holds_every_piece_once_and_overfills_nothing(histogram):
