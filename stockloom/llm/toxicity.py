@@ -16,6 +16,7 @@ from stockloom.sources.scratch import spool
 _PADDING_WORDS = 100  # added to every length, so that the shortest texts do not score wildly
 _STEM_LENGTHS = range(4, 9)
 _MIN_LIFT = 15.0  # how many times more often a term must occur in toxic than in clean text
+_MIN_REST_LIFT = 5.0
 _MIN_EVIDENCE = 10.0  # the log-likelihood ratio that a term needs against occurring evenly
 
 
@@ -132,12 +133,21 @@ def _telling_terms(words: DataFrame, max_terms: int) -> tuple[dict[str, float],
         expected = (toxic + clean) * (total / (all_toxic + all_clean))
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
+    def lift_of(toxic_uses: Column, clean_uses: Column) -> Column:
+        return toxic_uses / (clean_uses + 0.5) * (all_clean / all_toxic)
+
     evidence = surprise(toxic, all_toxic) + surprise(clean, all_clean)
-    lift = toxic / (clean + 0.5) * (all_clean / all_toxic)
-    terms = forms.groupBy("term").agg(*sums)
-    terms = terms.where((lift >= _MIN_LIFT) & (evidence >= _MIN_EVIDENCE))
+    lift = lift_of(toxic, clean)
+    telling = (lift >= _MIN_LIFT) & (evidence >= _MIN_EVIDENCE)
+    # A stem only adds the words that do not tell on their own, so those must lean toxic too.
+    rest = lift_of(*(F.sum(F.when(~telling, uses)) for uses in (toxic, clean)))
+    terms = forms.groupBy("term").agg((rest >= _MIN_REST_LIFT).alias("adds"), *sums)
+    terms = terms.where(telling & (F.col("adds") | ~F.col("term").endswith("*")))
     clearest_first = terms.orderBy(evidence.desc(), "term")
-    weights = dict(clearest_first.select("term", F.log(lift)).take(max_terms))
+    found = clearest_first.select("term", toxic, F.log(lift)).take(max_terms)
+    # A stem is needlessly wide if one more letter loses none of its toxic uses.
+    too_wide = {(f"{term[:-2]}*", uses) for term, uses, _ in found if term.endswith("*")}
+    weights = {term: weight for term, uses, weight in found if (term, uses) not in too_wide}
 
     chosen = small_table(words.sparkSession, zip(weights), "term string")
     harmless = forms.where((clean > 0) & (lift < 1)).join(F.broadcast(chosen), "term")
