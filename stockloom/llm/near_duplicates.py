@@ -4,10 +4,11 @@ Table keys are pairs of small MinHash collections (Andoni and Indyk 2006; Christ
 hashing work is about the square root of what as many independent bands would take. Documents that
 share a key are candidates, and a candidate becomes a link only on its full shingle set.
 
-No bucket is expanded into all its pairs. Equal sets are merged first. Each document is then tried
-against the leaders of its buckets, which joins a large group of near copies in linear work. What is
-left are buckets that still span components: there the strays are compared with all members, tile by
-tile, until no candidate between two components remains untested.
+No bucket is expanded into all its pairs. Equal sets are merged first, and the buckets with the same
+smallest id, their leader, are pooled into one circle. Each document is tried against two of its
+leaders, which joins a large group of near copies in linear work. What is left are circles that
+still span components: there the strays are compared with all members, tile by tile, until no
+candidate between two components remains untested.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,7 +34,7 @@ from stockloom.operators.lookups import screen
 from stockloom.sources.scratch import spool
 
 TILE_SIDE = 1024
-_FIRST_TRIES, _TRIES_GROWTH = 8, 16
+_FIRST_TRIES, _TRIES_GROWTH = 8, 256
 _PAIRS_AT_ONCE = 1 << 17
 
 
@@ -67,7 +68,7 @@ def near_duplicate_classes(
     )
     sets = spool(sets, "sets", files)
     copies = linkable.join(sets.where("n > 1"), "digest").select("id", "first")
-    members = _bucket_members(sets.selectExpr("first AS id", "halves"), files)
+    members = _circles(sets.selectExpr("first AS id", "halves"), files)
 
     linker = _Linker(with_keys(texts, members, "id").distinct(), similarity, files)
     components = connected_components(linker.confirm(_leader_pairs(members)).union(copies), files)
@@ -107,8 +108,8 @@ def drop_near_duplicates(
     )
 
 
-def _bucket_members(sets: DataFrame, files: int) -> DataFrame:
-    """``bucket``, ``id`` and ``leader`` (the smallest id) for the table keys that sets share."""
+def _circles(sets: DataFrame, files: int) -> DataFrame:
+    """Each ``id`` with the ``leader`` of every bucket it shares, and in how many ``tables``."""
     # A key can be shared only if both of its halves are, so most sets never form any.
     halves = sets.select("id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
@@ -120,20 +121,15 @@ def _bucket_members(sets: DataFrame, files: int) -> DataFrame:
         .selectExpr("id", "left", "explode(slice(halves, 1, place)) AS right")
         .select("id", F.xxhash64("left", "right").alias("bucket"))
     )
-    buckets = keys.groupBy("bucket").agg(
-        F.min("id").alias("leader"),
-        F.max("id").alias("last"),
-        F.bit_xor(F.xxhash64("id")).alias("roster"),
-    )
-    # Close copies meet in hundreds of tables; one bucket for each set of members is enough.
-    different = buckets.where("leader < last").groupBy("leader", "roster")
-    different = different.agg(F.min("bucket").alias("bucket"))
-    return spool(keys.join(different.select("bucket", "leader"), "bucket"), "buckets", files)
+    buckets = keys.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+    # Close copies meet in hundreds of tables, but under just a few leaders.
+    circles = keys.join(buckets.where("leader < last"), "bucket").groupBy("leader", "id")
+    return spool(circles.agg(F.count("*").alias("tables")), "circles", files)
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Two partners for each document: its smallest leader, and one at random."""
-    leaders = F.array(F.min("leader"), F.min_by("leader", F.xxhash64("id", "bucket")))
+    """Two partners for each document: its smallest leader, and the one it meets most often."""
+    leaders = F.array(F.min("leader"), F.max(F.struct("tables", "leader"))["leader"])
     chosen = members.where("id != leader").groupBy("id").agg(leaders.alias("leaders"))
     return chosen.select("id", F.explode(F.array_distinct("leaders")).alias("partner"))
 
@@ -160,13 +156,13 @@ class _Linker:
     def link_strays(self, members: DataFrame, components: DataFrame, tile_side: int) -> DataFrame:
         """Merge components until every candidate between two of them has been ruled out.
 
-        One link is enough to join a component, so a stray tries its closest candidates first. The
-        number of tries grows with each pass, and the last pass is the one that left none out.
+        One link is enough to join a component, so a stray tries its closest candidates first. Those
+        that have more go on to further passes with more tries, until a pass leaves none out.
         """
+        mixed = _mixed_circles(_with_component(members.select("leader", "id"), components))
         tries = _FIRST_TRIES
         while True:
-            labelled = _with_component(members.select("bucket", "id"), components)
-            members = spool(_mixed_buckets(labelled), "mixed-buckets", self._files)
+            members = spool(mixed, "mixed-circles", self._files)
             queue = self._candidates(members, tile_side, tries + 1)
             longest = queue.agg(F.max("turn")).first()[0]
             if longest is None:
@@ -176,6 +172,8 @@ class _Linker:
                 components = connected_components(components.union(links), self._files)
             if longest <= tries:
                 return components
+            unfinished = _still_asking(members, queue.where(F.col("turn") > tries).select("id"))
+            mixed = _with_component(unfinished.drop("component"), components)
             tries *= _TRIES_GROWTH
 
     def _candidates(self, members: DataFrame, tile_side: int, limit: int) -> DataFrame:
@@ -207,21 +205,30 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _mixed_buckets(labelled: DataFrame) -> DataFrame:
-    """The members of buckets that span components. Those outside the largest one are strays."""
-    parts = labelled.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
+def _mixed_circles(labelled: DataFrame) -> DataFrame:
+    """The members of circles that span components. Those outside the largest one are strays."""
+    parts = labelled.groupBy("leader", "component").count()
+    circles = parts.groupBy("leader").agg(
         F.sum("count").alias("size"),
-        (F.sum("count") - F.max("count")).alias("strays"),
+        (F.sum("count") - F.max("count")).alias("askers"),
         F.max(F.struct("count", "component"))["component"].alias("largest"),
     )
-    mixed = labelled.join(buckets.where("strays > 0"), "bucket")
-    return mixed.withColumn("is_stray", F.col("component") != F.col("largest")).drop("largest")
+    is_stray = F.col("component") != F.col("largest")
+    mixed = labelled.join(circles.where("askers > 0"), "leader")
+    return mixed.withColumns({"is_stray": is_stray, "is_asking": is_stray}).drop("largest")
+
+
+def _still_asking(members: DataFrame, ids: DataFrame) -> DataFrame:
+    """The circles in which some of the ``ids`` are strays, with only these left asking."""
+    marked = members.join(ids.withColumn("listed", F.lit(True)), "id", "left")
+    marked = marked.withColumn("is_asking", F.expr("is_stray AND listed")).drop("listed", "askers")
+    circles = marked.where("is_asking").groupBy("leader").agg(F.count("*").alias("askers"))
+    return marked.join(circles, "leader")
 
 
 def _tiles(members: DataFrame, side: int) -> DataFrame:
-    """Deal each bucket into tiles in which about ``side`` strays ask about ``side`` members."""
-    rows, columns = F.ceil(F.col("strays") / side), F.ceil(F.col("size") / side)
+    """Deal each circle into tiles in which about ``side`` strays ask about ``side`` members."""
+    rows, columns = F.ceil(F.col("askers") / side), F.ceil(F.col("size") / side)
 
     def own(parts: Column) -> Column:
         return F.pmod(F.xxhash64("id"), parts)
@@ -231,22 +238,22 @@ def _tiles(members: DataFrame, side: int) -> DataFrame:
 
     asked = F.transform(F.sequence(F.lit(0), rows - 1), lambda r: seat(r, own(columns), False))
     asking = F.transform(F.sequence(F.lit(0), columns - 1), lambda c: seat(own(rows), c, True))
-    seats = F.when(F.col("is_stray"), F.concat(asked, asking)).otherwise(asked)
-    dealt = members.select("*", F.inline(seats)).drop("size", "strays")
-    return dealt.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "asks")
+    seats = F.when(F.col("is_asking"), F.concat(asked, asking)).otherwise(asked)
+    dealt = members.select("*", F.inline(seats)).drop("size", "askers", "is_asking")
+    return dealt.repartition("leader", "tile").sortWithinPartitions("leader", "tile", "asks")
 
 
 def _closest_candidates(
     batches: Iterable[pa.RecordBatch], similarity: Similarity, limit: int
 ) -> Iterator[pa.RecordBatch]:
     """For each stray of a tile, the closest members of other components that may be linked."""
-    for batch in whole_groups(batches, ["bucket", "tile"]):
+    for batch in whole_groups(batches, ["leader", "tile"]):
         ids, component, size, is_stray, asks = (
             batch[name].to_numpy(zero_copy_only=False)
             for name in ("id", "component", "n_shingles", "is_stray", "asks")
         )
         bitmaps = Bitmaps(batch["parity"].to_pylist())
-        starts = group_starts(batch, ["bucket", "tile"])
+        starts = group_starts(batch, ["leader", "tile"])
         askers = np.flatnonzero(asks)
         tile = np.searchsorted(starts, askers, side="right") - 1
         asked = np.add.reduceat(~asks, starts, dtype=np.int64)[tile]

@@ -82,11 +82,11 @@ class Similarity:
         """For each text: the size of its set, and a bitmap in which every shingle flips one bit.
 
         Two bitmaps differ in no more bits than their sets do in elements, so they rule pairs out
-        without error. A bitmap has a power of two of bits, at least two per shingle.
+        without error. A bitmap has a power of two of bits, at least four per shingle.
         """
         described = []
         for shingles in self.hashed_sets(texts):
-            bits = max(_MIN_PARITY_BITS, 2 << len(shingles).bit_length())
+            bits = max(_MIN_PARITY_BITS, 4 << len(shingles).bit_length())
             flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
             described.append((len(shingles), np.packbits(flips & 1).tobytes()))
         return described

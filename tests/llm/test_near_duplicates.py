@@ -18,7 +18,8 @@ ODD_TEXTS = [None, "", " \n", "one", "ONE ", "É", "é"]
 ODD_TEXTS += ["a b", "a\tB", "a\u00a0b", "a b a b", "b a b"]
 
 
-def test_classes_equal_those_of_all_pairs(spark, as_on_a_cluster):
+def test_classes_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("stockloom.llm.near_duplicates._FIRST_TRIES", 1)
     base, numbers = prose(0, 100), [str(n) for n in range(12)]
     borderline = [edited(base, seed, 3 + seed % 5) for seed in range(60)]
     chain = [prose(1, 80)]
