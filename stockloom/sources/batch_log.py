@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from stockloom.schemas import LONG, schema_of
 from stockloom.sources.layouts import no_rows
-from stockloom.sources.markers import claim, path_exists
+from stockloom.sources.markers import child_names, claim, draft_path, path_exists, swap_in
 
 
 class BatchLog:
@@ -27,19 +27,27 @@ class BatchLog:
         period: str | None = None,
     ) -> None:
         self.spark = spark
+        self.folder, self.name = folder, name
         self.path = claim(spark, folder, name)
         self.schema = schema_of(schema, batch_id=LONG)
         self.period = period
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         by_period = [self.period] if self.period else []
-        (
-            rows.withColumn("batch_id", F.lit(batch_id))
-            .select(self.schema.names)
-            .hint("rebalance", *by_period)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=[*by_period, "batch_id"])
-        )
+        draft = draft_path(self.folder, self.name)
+        own_columns = rows.select(self.schema.names[:-1]).hint("rebalance", *by_period)
+        own_columns.write.parquet(draft, partitionBy=by_period)
+        if not self.period:
+            self.publish(draft, batch_id)
+            return
+        for part in child_names(self.spark, draft):
+            if "=" in part:
+                self.publish(f"{draft}/{part}", batch_id, part.partition("=")[2])
+
+    def publish(self, draft: str, batch_id: int, period: object = None) -> None:
+        """Make a finished folder of Parquet files the rows of one batch and period."""
+        inside = f"{self.name}/{self.period}={period}" if self.period else self.name
+        swap_in(self.spark, draft, self.folder, f"{inside}/batch_id={batch_id}")
 
     def read(self, periods: Iterable | None = None) -> DataFrame:
         """The rows of the given periods, or all rows, each with its ``batch_id``."""

@@ -93,5 +93,6 @@ class UpsertLog:
     def _write(self, rows: DataFrame, generation: int, batch_id: int) -> None:
         # In sorted files, Parquet's statistics let a lookup skip the pages of other keys.
         by_key = rows.select(self.columns).hint("rebalance", *self.key)
-        path = f"{self.path}/generation={generation}/batch_id={batch_id}"
-        by_key.sortWithinPartitions(self.key).write.parquet(path, mode="overwrite")
+        draft = markers.draft_path(self._log.folder, self._log.name)
+        by_key.sortWithinPartitions(self.key).write.parquet(draft)
+        self._log.publish(draft, batch_id, generation)

@@ -8,7 +8,7 @@ from stockloom.functions.dates import week_start
 from stockloom.operators.movements import daily_movements
 from stockloom.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from stockloom.sources.batch_log import BatchLog
-from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources.upsert_log import UpsertLog
 from stockloom.streaming.job import StreamJob
 
 SCAN = schema_of(
@@ -21,7 +21,7 @@ SCAN = schema_of(
     qty_used=DOUBLE,
 )
 
-_DAY = schema_of(warehouse_id=STRING, movement_date=DATE, month=DATE)
+_DAY = schema_of(warehouse_id=STRING, movement_date=DATE)
 _TOTALS = schema_of(movement_count=LONG, qty_received=DOUBLE, qty_used=DOUBLE, late_count=LONG)
 
 
@@ -56,29 +56,21 @@ class DailyMovementStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.seen = SeenScans(spark, folder, f"{self.name}_scans")
-        layout = schema_of(_DAY, _TOTALS, batch_id=LONG)
-        self.table = KeyedTable(spark, folder, self.name, layout, _DAY.names, "month")
+        self.table = UpsertLog(spark, folder, self.name, schema_of(_DAY, _TOTALS), _DAY.names)
 
     def start(self, movements: DataFrame, every: str | None = None) -> StreamingQuery:
         return self._start(movements.select(SCAN.names), "append", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         added = daily_movements(self.seen.keep_new(batch, batch_id))
-        self.table.recover()
-        # A stored day carries the last batch that added to it, so a repeated batch adds nothing.
-        stamp = F.col("batch_id")
-        needs_adding = F.bool_or(stamp.isNull()) & ~F.max(stamp).eqNullSafe(batch_id)
+        earlier = self.table.look_up(added.select("movement_date").distinct(), batch_id)
         totals = (
-            added.withColumn("month", F.trunc("movement_date", "month"))
-            .unionByName(self.table.read(), allowMissingColumns=True)
+            added.withColumn("changed", F.lit(True))
+            .unionByName(earlier, allowMissingColumns=True)
             .groupBy(_DAY.names)
-            .agg(
-                needs_adding.alias("changed"),
-                F.lit(batch_id).cast(LONG).alias("last_batch"),
-                *(F.sum(name).alias(name) for name in _TOTALS.names),
-            )
+            .agg(F.max("changed").alias("changed"), *(F.sum(n).alias(n) for n in _TOTALS.names))
         )
-        self.table.upsert(totals.where("changed").withColumnRenamed("last_batch", "batch_id"))
+        self.table.upsert(totals.where("changed"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month", "batch_id")
+        return self.table.read()
