@@ -33,7 +33,7 @@ _SAMPLE_CHARS = 2000
 class BlockLabeller:
     """A trained model that tells the blocks of the article from those around it."""
 
-    def __init__(self, annotated_pages: Sequence[str], steps: int = 400, seed: int = 0) -> None:
+    def __init__(self, annotated_pages: Sequence[str], steps: int = 600, seed: int = 0) -> None:
         """Learn from pages flagged like those of ``PageComposer``, by hand or otherwise."""
         seen = Counter()
 
@@ -106,7 +106,7 @@ def _batches(
 
 
 def fit_block_labeller(
-    pages: DataFrame, sample_pages: int = 1000, layouts: int = 2000, html_col: str = "html"
+    pages: DataFrame, sample_pages: int = 1000, layouts: int = 3000, html_col: str = "html"
 ) -> BlockLabeller:
     """Train without labels, on ``layouts`` composed pages.
 

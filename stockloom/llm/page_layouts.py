@@ -45,6 +45,37 @@ class PageComposer:
         self._random = random.Random(seed)
 
     def page(self) -> str:
+        return self._unnamed_page() if self._chance(0.3) else self._named_page()
+
+    def _unnamed_page(self) -> str:
+        """Only anonymous boxes, so that links, wording and position must tell the parts apart."""
+
+        def boxes(kinds: Sequence[str]) -> str:
+            return "".join(self._unnamed_box(kind) for kind in kinds if self._chance(0.4))
+
+        tag, length = self._pick(("p", "p", "p", "div")), self._pick((1, 2, 3, 5, 8, 13, 25))
+        body = "".join(
+            self._prose() if self._chance(0.2) else f"<{tag}>{self._text(400)}</{tag}>"
+            for _ in range(length)
+        )
+        headline = f"<h1>{self._text(12)}</h1>" if self._chance(0.8) else ""
+        article = self._wrapped(self._element("div", inner=headline + body, flag=MAIN_FLAG))
+        return self._wrapped(boxes(_BEFORE) + article + boxes(_AFTER))
+
+    def _unnamed_box(self, kind: str) -> str:
+        text = f"{_FURNITURE[kind][2] if self._chance(0.6) else ''} {self._text(12)}"
+        if kind == "comments":
+            remarks = range(self._random.randint(1, 5))
+            inner = f"<h3>{text}</h3>" + "".join(
+                f"<div><p>{self._text(3)}<p>{self._text(40)}</div>" for _ in remarks
+            )
+        elif kind in ("menu", "sidebar"):
+            inner = self._pick(("", f"<h3>{self._text(3)}</h3>")) + self._links()
+        else:
+            inner = self._pick((text, f"<p>{text}</p>", f"{text} {self._links()}"))
+        return self._element("div", inner=inner, flag=BOILERPLATE_FLAG)
+
+    def _named_page(self) -> str:
         middle = self._some(_BEFORE, 0.15) + self._article() + self._some(_AFTER, 0.15)
         if self._chance(0.3):
             tag, name = self._pick([("main", ""), ("div", self._pick(_ARTICLE_NAMES))])
@@ -97,8 +128,7 @@ class PageComposer:
 
     def _furniture(self, kind: str) -> str:
         own_tag, names, wording = _FURNITURE[kind]
-        links = [f'<a href="/">{self._text(3)}</a>' for _ in range(self._random.randint(1, 6))]
-        links = self._pick((" | ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"))
+        links = self._links()
         if kind == "menu" and self._chance(0.2):
             return self._element("div", inner=links, flag=BOILERPLATE_FLAG)
 
@@ -129,6 +159,11 @@ class PageComposer:
         inner = inner if tag == "p" else self._wrapped(inner)
         return self._element(tag, name, inner=inner, flag=BOILERPLATE_FLAG)
 
+    def _links(self) -> str:
+        words = self._pick((1, 3, 10))
+        links = [f'<a href="/">{self._text(words)}</a>' for _ in range(self._random.randint(1, 6))]
+        return self._pick((" | ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"))
+
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.25):
             inner = self._element("div", self._pick(("", "", *_NEUTRAL_NAMES)), inner=inner)

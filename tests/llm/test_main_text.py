@@ -26,6 +26,9 @@ LAYOUTS = [
     <div class="grid"><div class="post-content">{HEADLINE}{FIRST}<div class="ad-slot">Buy a boat
     today</div>{SECOND}</div><div class="right sidebar"><h3>Weather</h3><p>Rain again.</div></div>
     <form><label>Your address</label><input name=a></form><div id="footer">Imprint</div>""",
+    f"""<div class="x1"><a href=/a>Sea</a> <a href=/b>Land</a></div><div class="x2">We use cookies.
+    </div><div class="x3">{HEADLINE}{FIRST}{SECOND}</div><div class="x4"><h3>Replies</h3>
+    <div><p>Kim<p>What a fine read that was.</div></div><div class="x5">&copy; Coast News</div>""",
     f"<article>{HEADLINE}{FIRST}{SECOND}",
     f"{HEADLINE}{FIRST}{SECOND}",
 ]
