@@ -2,7 +2,8 @@
 
 Blocks are aligned ranges of entry numbers (Ding and Suel 2011; Dimopoulos et al. 2013). That lets
 the block bounds of many queries be added up at once, so that cursors only run in the few blocks
-whose bound reaches the threshold.
+whose bound reaches the threshold. The long lists of common terms are never walked: they are probed
+only in blocks that rarer terms have brought within reach.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,6 +15,7 @@ from stockloom.llm.batches import portions, ranges, sorted_distinct
 
 BLOCK_ENTRIES = 4
 _K1, _B = 1.2, 0.75
+_COMMON_SHARE = 0.2  # how much of an entry's score its commonest terms may make up
 _BOUNDS_AT_ONCE = 1 << 17
 _ROUNDING = 1e-9
 
@@ -41,12 +43,19 @@ class Bm25Index:
         self._blocks = -(-count // BLOCK_ENTRIES)
         block = self._entry // BLOCK_ENTRIES
         starts = np.flatnonzero(np.diff(term * self._blocks + block, prepend=-1))
-        self._run_block = block[starts]
+        self._run_keys = pd.Index(term[starts] * self._blocks + block[starts])
         self._run_max = np.maximum.reduceat(self._impact, starts)
         self._run_postings = np.append(starts, len(postings))
-        self._term_runs = np.searchsorted(term[starts], np.arange(len(words) + 1))
         self._words = pd.Index(words)
 
+        # An entry's impacts add up to 1, so the running sum less the entry's number is its own.
+        commonest_first = np.lexsort((-holders, self._entry))
+        shares = np.cumsum(self._impact[commonest_first])[commonest_first.argsort()] - self._entry
+        rare_max = np.maximum.reduceat(self._impact * (shares > _COMMON_SHARE), starts)
+        rare = starts[rare_max > 0]
+        self._rare_block, self._rare_max = block[rare], rare_max[rare_max > 0]
+        self._rare_runs = np.searchsorted(term[rare], np.arange(len(words) + 1))
+
     def terms(self, words: np.ndarray) -> np.ndarray:
         """The term number of each word hash, or -1 if no entry holds it."""
         return self._words.get_indexer(words)
@@ -61,36 +70,58 @@ class Bm25Index:
         threshold -= _ROUNDING
         pairs = sorted_distinct(queries << 32 | terms)
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
-        first_run = self._term_runs[terms]
-        run_count = self._term_runs[terms + 1] - first_run
-        work = np.bincount(queries, run_count).astype(np.int64) + self._blocks
+        term_count = np.bincount(queries)
+        first_term = np.cumsum(term_count) - term_count
+        query, block = self._within_reach(queries, terms, threshold)
+        for part in portions(term_count[query], _BOUNDS_AT_ONCE):
+            counts = term_count[query[part]]
+            asked = terms[ranges(first_term[query[part]], counts)]
+            runs = self._run_keys.get_indexer(asked * self._blocks + np.repeat(block[part], counts))
+            walk, runs = np.repeat(np.arange(len(counts)), counts)[runs >= 0], runs[runs >= 0]
+            live = (np.bincount(walk, self._run_max[runs]) >= threshold)[walk]
+            yield from self._wand(query[part], walk[live], runs[live], threshold)
+
+    def _within_reach(
+        self, queries: np.ndarray, terms: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and blocks that would reach the threshold if all common terms matched."""
+        first_run = self._rare_runs[terms]
+        run_count = self._rare_runs[terms + 1] - first_run
+        is_first = np.diff(queries, prepend=-1) > 0
+        place, reached = np.cumsum(is_first) - 1, [np.zeros(0, np.int64)]
+        work = np.bincount(place, run_count).astype(np.int64) + self._blocks
         for some in portions(work, _BOUNDS_AT_ONCE):
-            part = slice(*np.searchsorted(queries, [some.start, some.stop]))
+            part = slice(*np.searchsorted(place, [some.start, some.stop]))
             runs = ranges(first_run[part], run_count[part])
-            owner = np.repeat(queries[part] - some.start, run_count[part])
-            cells = owner * self._blocks + self._run_block[runs]
-            bounds = np.bincount(cells, self._run_max[runs])
-            for cell in np.flatnonzero(bounds >= threshold).tolist():
-                query = cell // self._blocks
-                own = slice(*np.searchsorted(owner, [query, query + 1]))
-                for entry, score in self._wand(runs[own][cells[own] == cell], threshold):
-                    yield some.start + query, entry, score
-
-    def _wand(self, runs: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
-        """Walk a cursor over each run of one block, scoring only entries that could qualify."""
+            cells = np.repeat((place[part] - some.start) * self._blocks, run_count[part])
+            size = (some.stop - some.start) * self._blocks
+            bounds = np.bincount(cells + self._rare_block[runs], self._rare_max[runs], size)
+            cells = np.flatnonzero(bounds >= threshold - _COMMON_SHARE)
+            reached.append(some.start * self._blocks + cells)
+        place, block = np.divmod(np.concatenate(reached), self._blocks)
+        return queries[is_first][place], block
+
+    def _wand(
+        self, queries: np.ndarray, walk: np.ndarray, runs: np.ndarray, threshold: float
+    ) -> Iterator[tuple[int, int, float]]:
+        """Many walks in step, each of one query through one block, with a cursor on each run.
+
+        The pivot is the first entry at which the bounds of the cursors so far reach the threshold.
+        It is scored once no cursor lags behind it; the entries before it are skipped.
+        """
         at, end, bound = self._run_postings[runs], self._run_postings[runs + 1], self._run_max[runs]
-        while True:
-            current = self._entry[at]
-            order = current.argsort()
-            needed = bound[order].cumsum().searchsorted(threshold)
-            if needed == len(order):
-                return
-            pivot = current[order[needed]]
-            if current[order[0]] == pivot:
-                score = self._impact[at[current == pivot]].sum()
-                if score >= threshold:
-                    yield int(pivot), min(1.0, float(score))
-                pivot += 1
-            at = at + (current < pivot)
-            left = at < end
-            at, end, bound = at[left], end[left], bound[left]
+        while len(at):
+            slot = self._entry[at] % BLOCK_ENTRIES
+            waiting = np.bincount(walk * BLOCK_ENTRIES + slot, bound, len(queries) * BLOCK_ENTRIES)
+            reachable = waiting.reshape(-1, BLOCK_ENTRIES).cumsum(axis=1)
+            pivot = (reachable < threshold).sum(axis=1)[walk]
+            lagging = slot < pivot
+            scoring = (slot == pivot) & (np.bincount(walk, lagging) == 0)[walk]
+            scores = np.bincount(walk, self._impact[at] * scoring)
+            entries = np.zeros(len(scores), np.int64)
+            entries[walk[scoring]] = self._entry[at[scoring]]
+            for hit in np.flatnonzero(scores >= threshold):
+                yield int(queries[hit]), int(entries[hit]), min(1.0, float(scores[hit]))
+            at = at + (lagging | scoring)
+            going = (at < end) & (pivot < BLOCK_ENTRIES)
+            walk, at, end, bound = walk[going], at[going], end[going], bound[going]
