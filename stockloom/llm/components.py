@@ -36,6 +36,21 @@ def connected_components(links: DataFrame, files: int | None = None) -> DataFram
     return edges
 
 
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``id``, which is that id if nothing smaller is linked."""
+    labelled = rows.join(components, "id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "id"))
+
+
+def add_links(components: DataFrame, links: DataFrame, files: int | None = None) -> DataFrame:
+    """The components after further links. Only those that the links touch are searched again."""
+    one_end = with_component(links.toDF("id", "other"), components)
+    both_ends = with_component(one_end.selectExpr("other AS id", "component AS other"), components)
+    merged = connected_components(both_ends.select("component", "other"), files)
+    moved = components.join(merged.toDF("component", "into"), "component", "left")
+    return spool(merged.union(moved.select("id", F.coalesce("into", "component"))), "edges", files)
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     ends = edges.selectExpr("stack(2, id, 1, 0, component, 0, 1) AS (node, parents, has_child)")

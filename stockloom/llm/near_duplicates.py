@@ -27,7 +27,7 @@ from stockloom.llm.batches import (
     stream_rows,
     whole_groups,
 )
-from stockloom.llm.components import connected_components
+from stockloom.llm.components import add_links, connected_components, with_component
 from stockloom.llm.keys import with_keys
 from stockloom.llm.shingles import Bitmaps, Similarity
 from stockloom.operators.lookups import screen
@@ -74,7 +74,7 @@ def near_duplicate_classes(
     components = connected_components(linker.confirm(_leader_pairs(members)).union(copies), files)
     components = linker.link_strays(members, components, tile_side)
 
-    return _with_component(signed.select("id", "n_shingles"), components).select(
+    return with_component(signed.select("id", "n_shingles"), components).select(
         F.col("id").alias(id_col),
         "n_shingles",
         F.col("component").alias("component_id"),
@@ -159,7 +159,7 @@ class _Linker:
         One link is enough to join a component, so a stray tries its closest candidates first. Those
         that have more go on to further passes with more tries, until a pass leaves none out.
         """
-        mixed = _mixed_circles(_with_component(members.select("leader", "id"), components))
+        mixed = _mixed_circles(with_component(members.select("leader", "id"), components))
         tries = _FIRST_TRIES
         while True:
             members = spool(mixed, "mixed-circles", self._files)
@@ -169,11 +169,11 @@ class _Linker:
                 return components
             links = self.confirm(queue.where(F.col("turn") <= tries))
             if not links.isEmpty():
-                components = connected_components(components.union(links), self._files)
+                components = add_links(components, links, self._files)
             if longest <= tries:
                 return components
             unfinished = _still_asking(members, queue.where(F.col("turn") > tries).select("id"))
-            mixed = _with_component(unfinished.drop("component"), components)
+            mixed = with_component(unfinished.drop("component"), components)
             tries *= _TRIES_GROWTH
 
     def _candidates(self, members: DataFrame, tile_side: int, limit: int) -> DataFrame:
@@ -199,12 +199,6 @@ def _similar_pairs(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tu
             yield doc_id, partner
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
-
-
 def _mixed_circles(labelled: DataFrame) -> DataFrame:
     """The members of circles that span components. Those outside the largest one are strays."""
     parts = labelled.groupBy("leader", "component").count()
