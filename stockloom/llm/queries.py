@@ -129,7 +129,59 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Every five hex digits of the SHA-1 give four characters of the base32 alphabet.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digits,
+           max(page_id) OVER (PARTITION BY payload) AS response_id
+    FROM pages
+)
+SELECT page_id, strlen(payload)::BIGINT AS payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(digits, 1 + i // 4 * 5, 5))::BIGINT >> (15 - i % 4 * 5)) % 32
+           ] FOR i IN range(32)
+       ], '') AS payload_digest,
+       CASE WHEN page_id = response_id THEN 'response' ELSE 'revisit' END AS record_type,
+       nullif(response_id, page_id) AS refers_to
+FROM payloads
+"""
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, by 2-word shingles and 80% similarity."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return near_duplicate_classes(docs, Similarity(shingle_words=2, percent=80))
+
+
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), neighbours AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(words[2:]) AS next_word
+    FROM texts
+), shingles AS (
+    SELECT doc_id, concat_ws(' ', word, next_word) AS shingle,
+           count(*) OVER (PARTITION BY doc_id) AS size
+    FROM neighbours
+    WHERE next_word IS NOT NULL OR n_words = 1
+    GROUP BY doc_id, shingle
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS partner
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT reach.doc_id, partner FROM reach JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(reached) AS component_id,
+       doc_id = min(reached) AS kept
+FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_id)
+GROUP BY doc_id
+"""

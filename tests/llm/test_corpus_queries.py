@@ -27,6 +27,12 @@ def read(data_dir, table, *columns):
     return dict(tuples(pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))))
 
 
+def sql_rows(data_dir, table, sql):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return sorted(database.sql(sql).fetchall())
+
+
 @pytest.fixture(scope="module")
 def texts(data_dir):
     return read(data_dir, "documents", "doc_id", "text")
@@ -95,9 +101,7 @@ def test_languages_are_right_on_held_out_documents(spark, data_dir):
 
 
 def test_nearest_embeddings_match_their_sql(spark, data_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
-        expected = sorted(database.sql(queries.NEAREST_EMBEDDINGS_SQL).fetchall())
+    expected = sql_rows(data_dir, "embeddings", queries.NEAREST_EMBEDDINGS_SQL)
     assert expected and rows_of(queries.nearest_embeddings(spark, data_dir)) == expected
 
 
@@ -106,9 +110,12 @@ def test_archived_pages_come_back_whole(spark, data_dir, pages):
         return base64.b32encode(hashlib.sha1(page.encode()).digest()).decode()
 
     expected = sorted((n, len(page.encode()), digest(page)) for n, page in pages.items())
-    assert [row[:3] for row in rows_of(queries.archived_pages(spark, data_dir))] == expected
+    found = rows_of(queries.archived_pages(spark, data_dir))
+    assert [row[:3] for row in found] == expected
+    assert found == sql_rows(data_dir, "pages", queries.ARCHIVED_PAGES_SQL)
 
 
 def test_near_duplicates_equal_those_of_all_pairs(spark, data_dir, texts):
-    found = queries.near_duplicate_documents(spark, data_dir)
-    assert rows_of(found) == near_duplicate_rows(texts, 2)
+    found = rows_of(queries.near_duplicate_documents(spark, data_dir))
+    assert found == near_duplicate_rows(texts, 2)
+    assert found == sql_rows(data_dir, "documents", queries.NEAR_DUPLICATE_DOCUMENTS_SQL)
