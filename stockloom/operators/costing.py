@@ -11,7 +11,7 @@ from stockloom.operators.purchasing import receipt_day
 from stockloom.operators.repeats import without_resends
 from stockloom.policy import NEGLIGIBLE_QTY
 from stockloom.schemas import PANEL_KEY
-from stockloom.sources.scratch import materialize
+from stockloom.sources.scratch import materialize, spool
 
 _BOOKINGS = (
     "initial_value",
@@ -115,6 +115,8 @@ def purchase_price_variance(receipts: DataFrame, orders: DataFrame, panel: DataF
         .agg(F.sort_array(F.collect_list(F.struct("week_start_date", "unit_cost"))).alias("costs"))
         .selectExpr("sku_id", "costs.week_start_date AS since", "costs.unit_cost AS standards")
     )
+    # Stored, since Spark cannot split a busy SKU in a join that also computes this aggregate.
+    standards = spool(standards, "standard-costs")
     qty, price, standard = F.col("qty_received"), F.col("unit_cost"), F.col("standard")
     variance = qty * (price - standard)
 

@@ -130,11 +130,13 @@ def stockout_causes(episodes: DataFrame, orders: DataFrame, receipts: DataFrame)
         .withColumn("last_due", F.max("last_due").over(so_far))
         .where(F.col("first_week").isNotNull())
         .select(*episode, "on_its_way", "last_due.order_id", "last_due.order_qty")
+        # Episodes without an order would all meet in one task. What they match is ignored below.
+        .withColumn("order_key", F.coalesce("order_id", F.xxhash64(*episode)))
     )
     arrival = week_start(F.col("received_at")).alias("arrival_week")
     delivered = (
         without_resends(receipts, "receipt_id", "order_id", arrival, "qty_received")
-        .groupBy("order_id", "arrival_week")
+        .groupBy(F.col("order_id").alias("order_key"), "arrival_week")
         .agg(F.sum("qty_received").alias("qty"))
     )
     in_time = F.when(F.col("arrival_week") <= F.col("first_week"), F.col("qty"))
@@ -147,10 +149,10 @@ def stockout_causes(episodes: DataFrame, orders: DataFrame, receipts: DataFrame)
         .otherwise("not_ordered")
     )
     return (
-        judged.join(delivered, "order_id", "left")
+        judged.join(delivered, "order_key", "left")
         .groupBy(judged.columns)
         .agg(missing.alias("missing_qty"), cause.alias("cause"))
-        .drop("on_its_way", "order_qty")
+        .drop("on_its_way", "order_qty", "order_key")
     )
 
 
