@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.batches import whole_groups
+from stockloom.llm.keys import join_summary
 from stockloom.sources.scratch import spool
 
 _EDGES = "id long, component long"
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame, files: int | None = None) -> DataFram
     edges = spool(links.toDF("id", "component").mapInArrow(_contract, _EDGES), "edges", files)
     while not _only_stars(edges):
         parents = edges.groupBy("id").agg(F.min("component")).toDF("component", "parent")
-        skipped = edges.join(parents, "component", "left").select(
+        skipped = join_summary(edges, parents, "component", "left", files).select(
             "id", F.coalesce("parent", "component").alias("component")
         )
         contracted = (

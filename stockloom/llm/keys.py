@@ -1,9 +1,10 @@
-"""Selecting wide rows by a set of keys, and numbering rows in groups of any size."""
+"""Selecting wide rows by a set of keys, and joining and numbering rows in groups of any size."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.operators.lookups import screen
+from stockloom.sources.scratch import spool
 
 _SLICES_PER_PARTITION = 8
 
@@ -21,6 +22,17 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return absent.union(keyed.join(unwanted, "key", "left_anti").select("row.*"))
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", files: int | None = None
+) -> DataFrame:
+    """Join rows to an aggregate by ``key``, in a way that lets Spark split a busy key.
+
+    Spark splits only joins that read both sides straight from a shuffle, and it would join this
+    aggregate in the very tasks that compute it. So it is stored first, in at most ``files`` files.
+    """
+    return rows.join(spool(summary, f"by-{key}", files), key, how)
+
+
 def uniform(seed: int, *values: Column | str) -> Column:
     """A number in [0, 1) that depends on the seed and the values alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(1 << 53)

@@ -28,7 +28,7 @@ from stockloom.llm.batches import (
     whole_groups,
 )
 from stockloom.llm.components import add_links, connected_components, with_component
-from stockloom.llm.keys import with_keys
+from stockloom.llm.keys import join_summary, with_keys
 from stockloom.llm.shingles import Bitmaps, Similarity
 from stockloom.operators.lookups import screen
 from stockloom.sources.scratch import spool
@@ -112,8 +112,8 @@ def _circles(sets: DataFrame, files: int) -> DataFrame:
     """Each ``id`` with the ``leader`` of every bucket it shares, and in how many ``tables``."""
     # A key can be shared only if both of its halves are, so most sets never form any.
     halves = sets.select("id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1")
-    active = halves.join(shared, "half", "left_semi").groupBy("id")
+    shared = halves.groupBy("half").count().where("count > 1").select("half")
+    active = join_summary(halves, shared, "half", "left_semi", files).groupBy("id")
     active = active.agg(F.sort_array(F.collect_set("half")).alias("halves"))
     keys = (
         spool(active.where(F.size("halves") > 1), "halves", files)
@@ -122,8 +122,9 @@ def _circles(sets: DataFrame, files: int) -> DataFrame:
         .select("id", F.xxhash64("left", "right").alias("bucket"))
     )
     buckets = keys.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+    leaders = buckets.where("leader < last").drop("last")
     # Close copies meet in hundreds of tables, but under just a few leaders.
-    circles = keys.join(buckets.where("leader < last"), "bucket").groupBy("leader", "id")
+    circles = join_summary(keys, leaders, "bucket", files=files).groupBy("leader", "id")
     return spool(circles.agg(F.count("*").alias("tables")), "circles", files)
 
 
@@ -159,7 +160,8 @@ class _Linker:
         One link is enough to join a component, so a stray tries its closest candidates first. Those
         that have more go on to further passes with more tries, until a pass leaves none out.
         """
-        mixed = _mixed_circles(with_component(members.select("leader", "id"), components))
+        labelled = with_component(members.select("leader", "id"), components)
+        mixed = _mixed_circles(labelled, self._files)
         tries = _FIRST_TRIES
         while True:
             members = spool(mixed, "mixed-circles", self._files)
@@ -172,7 +174,8 @@ class _Linker:
                 components = add_links(components, links, self._files)
             if longest <= tries:
                 return components
-            unfinished = _still_asking(members, queue.where(F.col("turn") > tries).select("id"))
+            waiting = queue.where(F.col("turn") > tries).select("id")
+            unfinished = _still_asking(members, waiting, self._files)
             mixed = with_component(unfinished.drop("component"), components)
             tries *= _TRIES_GROWTH
 
@@ -199,7 +202,7 @@ def _similar_pairs(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tu
             yield doc_id, partner
 
 
-def _mixed_circles(labelled: DataFrame) -> DataFrame:
+def _mixed_circles(labelled: DataFrame, files: int) -> DataFrame:
     """The members of circles that span components. Those outside the largest one are strays."""
     parts = labelled.groupBy("leader", "component").count()
     circles = parts.groupBy("leader").agg(
@@ -208,16 +211,16 @@ def _mixed_circles(labelled: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component"))["component"].alias("largest"),
     )
     is_stray = F.col("component") != F.col("largest")
-    mixed = labelled.join(circles.where("askers > 0"), "leader")
+    mixed = join_summary(labelled, circles.where("askers > 0"), "leader", files=files)
     return mixed.withColumns({"is_stray": is_stray, "is_asking": is_stray}).drop("largest")
 
 
-def _still_asking(members: DataFrame, ids: DataFrame) -> DataFrame:
+def _still_asking(members: DataFrame, ids: DataFrame, files: int) -> DataFrame:
     """The circles in which some of the ``ids`` are strays, with only these left asking."""
     marked = members.join(ids.withColumn("listed", F.lit(True)), "id", "left")
     marked = marked.withColumn("is_asking", F.expr("is_stray AND listed")).drop("listed", "askers")
     circles = marked.where("is_asking").groupBy("leader").agg(F.count("*").alias("askers"))
-    return marked.join(circles, "leader")
+    return join_summary(marked, circles, "leader", files=files)
 
 
 def _tiles(members: DataFrame, side: int) -> DataFrame:
