@@ -61,35 +61,52 @@ def benchmark_matches(
     Null and empty texts match nothing on either side, and texts of any length are searched whole.
     Repeated rows count once, and a null id is reported as null. Other columns are ignored.
     """
-    if {"question", "answer"} <= set(items.columns):
-        parts = items.selectExpr("item_id", "nvl(question, '')", "nvl(answer, '')")
-    else:
-        parts = items.selectExpr("item_id", "nvl(text, '')", "CAST(NULL AS STRING)")
-    parts = parts.toDF("item_id", "question", "answer").distinct()
-    size = parts.agg(F.sum(F.octet_length(F.concat_ws(" ", *parts.columns)))).first()[0] or 0
-    indexes = size // index_bytes + 1
-
-    texts, found = docs.select(id_col, text_col).toDF("id", "text"), []
-    for number in range(indexes):
-        share = parts.where(F.pmod(F.xxhash64(*parts.columns), indexes) == number)
-        matched = annotate(texts, "text", _LeakFinder(share.collect(), rule), _MATCHES)
-        found.append(spool(matched.select("id", F.inline("matches")), "leaks"))
+    texts = docs.select(id_col, text_col).toDF("id", "text")
+    found = _leaks(texts, _shares(items, index_bytes), rule)
     best = [F.max(name).alias(name) for name in ("bm25", "question_overlap", "answer_overlap")]
-    return reduce(DataFrame.union, found).groupBy(F.col("id").alias(id_col), "item_id").agg(*best)
+    return found.groupBy(F.col("id").alias(id_col), "item_id").agg(*best)
 
 
 def drop_contaminated(
     docs: DataFrame,
     items: DataFrame,
     rule: LeakRule = LeakRule(),
-    id_col: str = "doc_id",
     text_col: str = "text",
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """The documents without any of the ``benchmark_matches``, with all their columns.
 
-    Rows that share an id go together, and so do all rows without one.
+    Every row is judged on its own text, so a clean one stays even if its id is null or repeated.
+    Items that fit one index are searched for in the same scan that passes the clean rows on.
     """
-    return without_keys(docs, benchmark_matches(docs, items, rule, id_col, text_col), id_col)
+    *earlier, last = _shares(items, index_bytes)
+    rows = docs.select(docs[text_col].alias("text"), F.struct("*").alias("row"))
+    if earlier:
+        rows = rows.withColumn("id", F.sha2("text", 256))
+        rows = without_keys(rows, _leaks(rows.drop("row"), earlier, rule), "id")
+    return _with_matches(rows, last, rule).where(F.size("matches") == 0).select("row.*")
+
+
+def _shares(items: DataFrame, index_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into one or more parts of about ``index_bytes``."""
+    if {"question", "answer"} <= set(items.columns):
+        parts = items.selectExpr("item_id", "nvl(question, '')", "nvl(answer, '')")
+    else:
+        parts = items.selectExpr("item_id", "nvl(text, '')", "CAST(NULL AS STRING)")
+    parts = parts.toDF("item_id", "question", "answer").distinct()
+    size = parts.agg(F.sum(F.octet_length(F.concat_ws(" ", *parts.columns)))).first()[0] or 0
+    count = size // index_bytes + 1
+    return [parts.where(F.pmod(F.xxhash64(*parts.columns), count) == n) for n in range(count)]
+
+
+def _with_matches(texts: DataFrame, share: DataFrame, rule: LeakRule) -> DataFrame:
+    return annotate(texts, "text", _LeakFinder(share.collect(), rule), _MATCHES)
+
+
+def _leaks(texts: DataFrame, shares: Sequence[DataFrame], rule: LeakRule) -> DataFrame:
+    """A row for each ``id`` and match. Only one share's index exists at a time."""
+    scans = (_with_matches(texts, each, rule).select("id", F.inline("matches")) for each in shares)
+    return reduce(DataFrame.union, (spool(scan, "leaks") for scan in scans))
 
 
 class _LeakFinder:

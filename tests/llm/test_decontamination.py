@@ -73,3 +73,26 @@ def test_dropping_keeps_all_other_rows_as_they_are(spark):
     assert rows_of(kept) == [(*row, *extras) for row in rows[3:]]
     assert drop_contaminated(docs, frame_of(spark, ITEMS, [])).count() == len(rows)
     assert drop_contaminated(docs.limit(0), frame_of(spark, ITEMS, items)).isEmpty()
+
+
+@pytest.mark.parametrize("index_bytes", [1 << 20, 500])
+def test_a_clean_row_stays_though_it_shares_its_id_with_a_leak(spark, index_bytes):
+    items = [prose(f"item {n}", 30) for n in range(6)]
+    clean = [(1, "clean"), (None, "clean"), (1, None), (None, "")]
+    docs = frame_of(spark, DOCUMENTS, clean + [(n, item) for item in items for n in (1, None)])
+    table = frame_of(spark, ITEMS, enumerate(items))
+    kept = drop_contaminated(with_extras(docs, "id"), table, index_bytes=index_bytes)
+    assert Counter(rows_of(kept)) == Counter((*row, "id") for row in clean)
+
+
+def test_dropping_reads_the_documents_once(spark):
+    item, reads = prose("item", 30), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [item, "clean", None]).mapInArrow(counted, DOCUMENTS)
+    kept = drop_contaminated(docs, frame_of(spark, ITEMS, [(1, item)]))
+    assert rows_of(kept) == [(1, "clean"), (2, None)] and reads.value == 3
