@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.llm.decontamination import benchmark_matches
+from stockloom.llm.divergence import audit_sources, term_profiles
 from stockloom.llm.language import fit_dictionaries, identify_language
 from stockloom.llm.main_text import extract_main_text, fit_block_labeller
 from stockloom.llm.near_duplicates import near_duplicate_classes
 from stockloom.llm.packing import pack_pieces
+from stockloom.llm.quality_rules import judge_quality
 from stockloom.llm.sharding import interleave_shards
 from stockloom.llm.shingles import Similarity
 from stockloom.llm.tables import is_held_out, read_corpus_table, training_rows
@@ -185,3 +187,90 @@ SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(reached) AS compo
 FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_id)
 GROUP BY doc_id
 """
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word, symbol and repetition counts, and the verdict of the quality rules."""
+    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    return judged.select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        base_failed.alias("base_failed"),
+        (F.col("kept") & ~base_failed).alias("kept"),
+        "failed_rules",
+    )
+
+
+# The columns of document_quality that do not depend on the threshold table.
+WORD_AND_REPEAT_COUNTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(body, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(len(words))) AS place,
+           unnest(words) AS one, unnest(words[2:]) AS two, unnest(words[3:]) AS three
+    FROM texts
+), repeated AS (
+    FROM windows WHERE three IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, one, two, three) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM repeated, range(3) steps(step) GROUP BY ALL
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its 50 most overused terms."""
+    return audit_sources(term_profiles(read_corpus_table(spark, data_dir, "documents")))
+
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, count(doc)::HUGEINT AS n
+    FROM sources
+    JOIN (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30) USING (lang)
+    LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), lang_shares AS (
+    SELECT lang, term,
+           1 + 1000000000 * (sum(n) + 5) // sum(sum(n) + 5) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term
+), items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, (
+        SELECT coalesce(sum(abs(x.p - y.p)), 0) FROM shares x JOIN shares y USING (lang, term)
+        WHERE x.lang = a.lang AND x.source = a.source AND y.source = b.source
+    )::BIGINT AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT
+    FROM shares JOIN lang_shares USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER
+          AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""

@@ -2,9 +2,12 @@
 
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
+from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
 from tokenizers import Tokenizer
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -54,3 +57,74 @@ def count_sequences(placed, capacity):
         filled[row.sequence_id] += row.length
     assert max(filled.values()) <= capacity
     return len(filled)
+
+
+def words_of(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def quality_counts(text):
+    """Words, their characters, symbols, repeated lines and words in repeated windows."""
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    windows = list(zip(words, words[1:], words[2:]))
+    times = Counter(windows)
+    covered = {at + step for at, one in enumerate(windows) if times[one] > 1 for step in range(3)}
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
+
+
+def periodic_runs(words, min_length=6, min_repeats=4):
+    """Start, length and period of every run, by trying every period at every position."""
+    ids, smallest = np.unique(words, return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        agrees = np.concatenate([[False], ids[period:] == ids[:-period], [False]])
+        starts, stops = np.flatnonzero(np.diff(agrees)).reshape(-1, 2).T
+        lengths = stops - starts + period
+        enough = lengths >= max(min_length, min_repeats * period)
+        for stretch in zip(starts[enough].tolist(), lengths[enough].tolist()):
+            smallest.setdefault(stretch, period)
+    runs = [(*stretch, period) for stretch, period in smallest.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def collapsed_text(words, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def run_report_row(doc_id, words):
+    runs = periodic_runs(words)
+    worst = (None,) * 4
+    if runs:
+        start, length, period = max(runs, key=lambda run: Fraction(run[1], run[2]))
+        worst = (start, length, period, 1000 * length // period)
+    texts = "".join("{},{},{}\n".format(*run) for run in runs), collapsed_text(words, runs)
+    return doc_id, len(runs), *worst, *(sha256(text.encode()).hexdigest() for text in texts)
+
+
+def source_audit_rows(docs, min_docs=30, top_terms=50):
+    """The audit of rows of text, language and source, from dense distributions."""
+    rows, docs = [], [[value or "" for value in doc] for doc in docs]
+    for lang in {lang for _, lang, _ in docs}:
+        uses, holders = defaultdict(Counter), Counter()
+        for text, _, source in (doc for doc in docs if doc[1] == lang):
+            terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.translate(_LOWER))
+            uses[source].update(terms)
+            holders.update(set(terms))
+        kept = [term for term, count in holders.items() if count >= min_docs]
+        overall = _smoothed(sum(uses.values(), Counter()), kept)
+        shares = {source: _smoothed(counts, kept) for source, counts in uses.items()}
+        for source, own in shares.items():
+            pairs = {o: sum(abs(own[t] - shares[o][t]) for t in kept) for o in uses if o != source}
+            used = [term for term in kept if uses[source][term]]
+            terms = {t: own[t] - overall[t] for t in used if own[t] > overall[t]}
+            for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
+                items = sorted(values, key=lambda item: (-values[item], item.encode()))[:limit]
+                rows += [(lang, source, part, x, values[x], n) for n, x in enumerate(items, 1)]
+    return sorted(rows)
+
+
+def _smoothed(counts, kept):
+    total = sum(counts[term] + 5 for term in kept)
+    return {term: 1 + 10**9 * (counts[term] + 5) // total for term in kept}

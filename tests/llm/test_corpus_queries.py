@@ -6,6 +6,7 @@ import html
 import math
 import re
 import zlib
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -15,7 +16,13 @@ import pytest
 from stockloom.llm import queries
 from stockloom.llm.tokens import tokenizer_file
 from tests.helpers import rows_of, tuples
-from tests.llm.brute_force import count_sequences, near_duplicate_rows, piece_rows
+from tests.llm.brute_force import (
+    count_sequences,
+    near_duplicate_rows,
+    piece_rows,
+    quality_counts,
+    source_audit_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +30,14 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def any_dir(data_root, request):
+    """The usual tables, and the optional copy of them with nulls and repeats."""
+    if not Path(data_root, request.param).exists():
+        pytest.skip(f"{data_root} has no folder {request.param}")
+    return f"{data_root}/{request.param}"
+
+
 def read(data_dir, table, *columns):
     return dict(tuples(pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))))
 
@@ -119,3 +134,26 @@ def test_near_duplicates_equal_those_of_all_pairs(spark, data_dir, texts):
     found = rows_of(queries.near_duplicate_documents(spark, data_dir))
     assert found == near_duplicate_rows(texts, 2)
     assert found == sql_rows(data_dir, "documents", queries.NEAR_DUPLICATE_DOCUMENTS_SQL)
+
+
+def test_quality_counts_equal_plain_python_and_their_sql(spark, any_dir):
+    judged = rows_of(queries.document_quality(spark, any_dir))
+    texts = read(any_dir, "documents", "doc_id", "text")
+    assert [row[:6] for row in judged] == [(n, *quality_counts(texts[n])) for n in sorted(texts)]
+    expected = sql_rows(any_dir, "documents", queries.WORD_AND_REPEAT_COUNTS_SQL)
+    assert [row[:7] for row in judged] == expected
+    assert not any(base_failed and kept for *_, base_failed, kept, _ in judged)
+
+
+def test_quality_rules_agree_with_the_labels(spark, data_dir):
+    labels = read(data_dir, "labels", "doc_id", "quality")
+    judged = queries.document_quality(spark, data_dir).where("NOT base_failed").collect()
+    for label in (0, 1):
+        assert np.mean([r.kept == label for r in judged if labels.get(r.doc_id) == label]) > 0.98
+
+
+def test_source_divergences_equal_plain_python_and_their_sql(spark, any_dir):
+    found = rows_of(queries.source_divergences(spark, any_dir))
+    docs = pq.read_table(f"{any_dir}/documents.parquet", columns=["text", "lang", "source"])
+    assert found and found == source_audit_rows(tuples(docs))
+    assert found == sql_rows(any_dir, "documents", queries.SOURCE_DIVERGENCES_SQL)
