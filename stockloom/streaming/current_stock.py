@@ -1,6 +1,6 @@
 """Each SKU's last known stock, under a feed of new snapshots, corrections and deletions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,6 +9,7 @@ from stockloom.operators.changes import UPDATE_VERSION, winning_updates
 from stockloom.operators.repeats import newest_per_key
 from stockloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, PANEL_KEY, STRING, TIMESTAMP, schema_of
 from stockloom.sources.layouts import padded
+from stockloom.sources.scratch import materialize
 from stockloom.sources.upsert_log import UpsertLog
 from stockloom.streaming.job import StreamJob
 
@@ -21,9 +22,10 @@ _CHANGE = schema_of(_SNAPSHOT, changed_at=TIMESTAMP, is_delete=BOOLEAN)
 class CurrentStockStream(StreamJob):
     """Keeps the latest surviving snapshot of every SKU, starting from a panel.
 
-    The job also keeps every week's winning version, sorted by SKU: an older update cannot undo a
-    newer one, and a deletion uncovers the week before. A batch reads and writes only its own SKUs.
-    A SKU with no snapshot left stays in the table with a null week, and is hidden.
+    An ordinary batch is settled against the one row that each of its SKUs has, and against the
+    updates logged for its own weeks, so that an older one cannot undo a newer. The panel's history
+    is read only for SKUs whose latest week is deleted, to uncover the week before. A SKU with no
+    snapshot left stays in the table with a null week, and is hidden.
     """
 
     name = "last_known_stock"
@@ -32,12 +34,12 @@ class CurrentStockStream(StreamJob):
         super().__init__(spark, folder)
         self.panel = panel
         self.stock = UpsertLog(spark, folder, self.name, _SNAPSHOT, ["sku_id"])
-        self.weeks = UpsertLog(spark, folder, "known_weeks", _CHANGE, PANEL_KEY, UPDATE_VERSION)
+        self.history = UpsertLog(spark, folder, "starting_weeks", _SNAPSHOT, PANEL_KEY)
+        self.changes = UpsertLog(spark, folder, "changed_weeks", _CHANGE, PANEL_KEY, UPDATE_VERSION)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self.stock.is_started():
-            # Snapshots have no time of change, and so lose to any update.
-            self.weeks.start_with(padded(self.panel, _CHANGE))
+            self.history.start_with(padded(self.panel, _SNAPSHOT))
             # Hashing down to a few candidates per SKU first spares sorting the panel again.
             last_in_each_warehouse = self.panel.groupBy("sku_id", "warehouse_id").agg(
                 F.max("week_start_date").alias("week_start_date"),
@@ -47,11 +49,25 @@ class CurrentStockStream(StreamJob):
         return self._start(updates.select(_CHANGE.names), "append", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.weeks.upsert(winning_updates(batch), batch_id)
+        self.changes.upsert(winning_updates(batch), batch_id)
         skus = batch.select("sku_id").distinct()
-        surviving = self.weeks.look_up(skus, batch_id + 1).where(~holds(F.col("is_delete")))
-        # A bare row for each SKU wins only where no snapshot survives.
-        self.stock.upsert(_latest_of_each_sku(surviving.union(padded(skus, _CHANGE))), batch_id)
+        weeks = batch.agg(F.collect_set("week_start_date")).first()[0]
+        changed = self.changes.look_up(skus, batch_id + 1)
+        versions = padded(self.stock.look_up(skus, batch_id), _CHANGE).union(
+            changed.where(F.col("week_start_date").isin(weeks))
+        )
+        settled = materialize(_settle(versions))
+
+        stock = settled.where(~F.col("is_uncovered")).select("latest.*")
+        uncovered = settled.where("is_uncovered").select("sku_id")
+        if not uncovered.isEmpty():
+            history = padded(self.history.look_up(uncovered, batch_id), _CHANGE)
+            # Snapshots have no time of change, and so lose to any update.
+            known = winning_updates(history.union(self.changes.look_up(uncovered, batch_id + 1)))
+            # A bare row for each SKU wins only where no snapshot survives.
+            surviving = known.where(~holds(F.col("is_delete"))).union(padded(uncovered, _CHANGE))
+            stock = stock.union(_latest_of_each_sku(surviving))
+        self.stock.upsert(stock, batch_id)
 
     def read(self) -> DataFrame:
         surviving = self.stock.read().where(F.col("week_start_date").isNotNull())
@@ -60,5 +76,23 @@ class CurrentStockStream(StreamJob):
         )
 
 
+def _settle(versions: DataFrame) -> DataFrame:
+    """From each SKU's stored row and the updates of some of its weeks, its ``latest`` survivor.
+
+    The SKU ``is_uncovered`` if nothing survives from the week of the stored row on.
+    """
+    week, is_deleted = F.col("week_start_date"), holds(F.col("is_delete"))
+    is_stored = F.col("is_delete").isNull()
+    stored_week = F.max(F.when(is_stored, week)).over(Window.partitionBy("sku_id"))
+    winners = winning_updates(versions.withColumn("stored_week", stored_week))
+    # A deletion stands as a bare row, which wins only where nothing survives.
+    values = (F.when(~is_deleted, F.col(name)).alias(name) for name in _SNAPSHOT.names[1:])
+    latest = F.max(F.struct("sku_id", *values))
+    kept_up = holds(latest["week_start_date"] >= F.max("stored_week"))
+    return winners.groupBy("sku_id").agg(
+        latest.alias("latest"), (F.max("stored_week").isNotNull() & ~kept_up).alias("is_uncovered")
+    )
+
+
 def _latest_of_each_sku(snapshots: DataFrame) -> DataFrame:
     return newest_per_key(padded(snapshots, _SNAPSHOT), ["sku_id"], ["week_start_date"])

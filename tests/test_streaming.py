@@ -115,17 +115,34 @@ def test_a_sku_alerts_once_for_each_fall_below_its_reorder_point(spark, feed):
     assert rows_of(job.balances.read(), "sku_id", "balance") == [("S", -9), ("low", 4)]
 
 
-def test_deleting_the_latest_week_uncovers_the_one_before(spark, feed):
-    def update(number, sku_id, week_number, stock=None):
-        return {
-            "update_id": number,
-            "changed_at": moment(number),
-            "is_delete": stock is None,
-            "sku_id": sku_id,
-            "week_start_date": week(week_number),
-            "ending_stock": stock,
-        }
+def update(number, sku_id, week_number, stock=None):
+    return {
+        "update_id": number,
+        "changed_at": moment(number),
+        "is_delete": stock is None,
+        "sku_id": sku_id,
+        "week_start_date": week(week_number),
+        "ending_stock": stock,
+    }
+
 
+def test_history_is_not_read_unless_a_latest_week_is_deleted(spark, feed):
+    class WithoutHistory(CurrentStockStream):
+        def apply_batch(self, batch, batch_id):
+            self.history = None
+            super().apply_batch(batch, batch_id)
+
+    skus = [f"S{n:04}" for n in range(1000)]
+    panel = panel_of(spark, *(history(name, ending_stock=[10, 11]) for name in skus))
+    new_weeks = [update(20, name, 2, stock=12) for name in skus]
+    stale_and_old = [u for name in skus for u in (update(9, name, 2, stock=9), update(21, name, 0))]
+    moved_on = [update(22, skus[0], 2), update(23, skus[0], 3, stock=13)]
+    job = feed(WithoutHistory, panel, snapshot_updates=[new_weeks, stale_and_old + moved_on])
+    expected = [(skus[0], week(3), 13), *((name, week(2), 12) for name in skus[1:])]
+    assert rows_of(job.read(), "sku_id", "last_week", "last_stock") == expected
+
+
+def test_deleting_the_latest_week_uncovers_the_one_before(spark, feed):
     names = ["uncovered", "gone", "restored", "untouched"]
     panel = panel_of(spark, *(history(name, ending_stock=[10, 11]) for name in names))
     batches = [
