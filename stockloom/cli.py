@@ -8,16 +8,19 @@ from pyspark.sql import SparkSession
 
 from stockloom.operators.raw_lines import number_lines
 from stockloom.plans.close import close_week
+from stockloom.plans.dashboard import deliver_files, measure_files
+from stockloom.plans.gate import DEFAULT_GATE, DeliveryRefused, Gate, admit_lines, delivery_report
 from stockloom.plans.ingest import QUARANTINE_TABLE, load_files
 from stockloom.plans.maintenance import StoredPanel, follow_updates
-from stockloom.plans.marts import publish_marts
 from stockloom.plans.rebuild import build_tables, table_sizes
+from stockloom.plans.releases import Releases, publish_marts
 from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.queries.catalog import all_queries
 from stockloom.session import build_session
 from stockloom.sources.csv_files import read_inventory_csv
 from stockloom.sources.inputs import read_panel, read_table, stream_table
-from stockloom.sources.store import TableStore
+from stockloom.sources.markers import finish_swaps
+from stockloom.sources.store import Layout, TableStore
 from stockloom.sources.text_files import read_file_lines, stream_file_lines
 from stockloom.streaming.aggregates import ReorderPointStream, WeeklyTrendStream
 from stockloom.streaming.alerts import UnderstockAlertStream
@@ -49,23 +52,65 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stockloom").setLevel(logging.INFO)
-    args.run(build_session(args.master), args)
+    try:
+        args.run(build_session(args.master), args)
+    except DeliveryRefused as refusal:
+        raise SystemExit(f"{refusal}. See {refusal.verdict.candidate.version.path}") from None
 
 
 def _policy(args: argparse.Namespace) -> Policy:
     return Policy(**{name: getattr(args, name) for name in _POLICY_OPTIONS})
 
 
+def _layout(args: argparse.Namespace) -> Layout:
+    return Layout(args.sku_buckets, args.by_week)
+
+
+def _gate(args: argparse.Namespace) -> Gate:
+    return Gate(args.max_lost_share, args.max_negative_share)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    published = publish_marts(
-        spark, args.input, args.out_dir, _policy(args), args.database, args.sku_buckets
-    )
-    published.folder.manifest().show(truncate=False)
+    options = (_policy(args), args.database, _layout(args), _gate(args), args.multiline)
+    release = publish_marts(spark, args.input, args.out_dir, *options).folder
+    release.manifest().show(truncate=False)
+    if args.dashboard:
+        deliver_files(release, args.out_dir)
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    release = Releases(spark, args.out_dir).current()
+    files = measure_files(spark, deliver_files(release, args.out_dir), release.multiline)
+    files.drop("header_line").show(truncate=False)
+
+
+def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
+    releases = Releases(spark, args.out_dir, args.database)
+    if args.restore:
+        releases.restore(args.restore)
+    for number, path, notes in releases.history():
+        print(f"{number:4}  {notes['row_count']:>12} rows up to {notes['latest_week']}  {path}")
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    for name in finish_swaps(spark, args.out_dir):
+        print(f"Put {name} in place")
+    releases = Releases(spark, args.out_dir, args.database)
+    if releases.history():
+        releases.register()
+
+
+def _admit(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = TableStore(spark, args.out_dir, args.database)
+    verdict = admit_lines(read_file_lines(spark, args.input), store, _gate(args), _layout(args))
+    delivery_report(verdict, store).orderBy("week_start_date", ascending=False).show()
+    verdict.enforce()
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     store = TableStore(spark, args.out_dir, args.database)
-    build_tables(read_inventory_csv(spark, args.input), store, args.build_id, _policy(args))
+    panel = read_inventory_csv(spark, args.input, multiline=args.multiline)
+    build_tables(panel, store, args.build_id, _policy(args))
     table_sizes(store).show(truncate=False)
 
 
@@ -129,12 +174,42 @@ def _parser() -> argparse.ArgumentParser:
             default=getattr(DEFAULT_POLICY, name),
             help="default: %(default)s",
         )
+    strict = argparse.ArgumentParser(add_help=False, parents=[files, policy])
+    strict.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
+    gated = argparse.ArgumentParser(add_help=False)
+    gated.add_argument("--sku-buckets", type=int, help="store the staged table bucketed by SKU")
+    gated.add_argument("--by-week", action="store_true", help="store it week by week")
+    limits = {"max_lost_share": "fewer rows than before", "max_negative_share": "negative stock"}
+    for name, fault in limits.items():
+        gated.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=float,
+            default=getattr(DEFAULT_GATE, name),
+            help=f"refuse snapshots with {fault}, beyond this share",
+        )
+    published = argparse.ArgumentParser(add_help=False)
+    published.add_argument("out_dir", help="the folder that was published to")
+    published.add_argument("--database", help="where its tables are registered")
 
-    publish = commands.add_parser("publish", parents=[files, policy], help="write the five exports")
-    publish.add_argument("--sku-buckets", type=int, help="store the staged table bucketed by SKU")
+    publish = commands.add_parser("publish", parents=[strict, gated], help="publish a release")
+    publish.add_argument("--dashboard", action="store_true", help="also write five plain files")
     publish.set_defaults(run=_publish)
 
-    rebuild = commands.add_parser("rebuild", parents=[files, policy], help="store all ten tables")
+    dashboard = commands.add_parser("dashboard", help="write the current release as five files")
+    dashboard.add_argument("out_dir", help="the folder that was published to")
+    dashboard.set_defaults(run=_dashboard)
+
+    releases = commands.add_parser("releases", parents=[published], help="list the releases")
+    releases.add_argument("--restore", type=int, help="first make this one current again")
+    releases.set_defaults(run=_releases)
+
+    recover = commands.add_parser("recover", parents=[published], help="finish a stopped switch")
+    recover.set_defaults(run=_recover)
+
+    admit = commands.add_parser("admit", parents=[files, gated], help="add files if none repeats")
+    admit.set_defaults(run=_admit)
+
+    rebuild = commands.add_parser("rebuild", parents=[strict], help="store all ten tables")
     rebuild.add_argument("--build-id", required=True, help="repeat an id to resume that build")
     rebuild.set_defaults(run=_rebuild)
 

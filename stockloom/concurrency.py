@@ -12,3 +12,24 @@ def side_by_side(spark: SparkSession, job: Callable, inputs: Sequence) -> list:
     with ThreadPoolExecutor(max(len(inputs), 1)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(job), each) for each in inputs]
     return [result.result() for result in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """``side_by_side`` for jobs that take no input."""
+    return side_by_side(spark, lambda job: job(), jobs)
+
+
+class Fuse:
+    """Runs steps, from any thread, until one of them fails. Those that come after are skipped."""
+
+    def __init__(self) -> None:
+        self._blown = False
+
+    def run(self, step: Callable[[], None]) -> None:
+        if self._blown:
+            return
+        try:
+            step()
+        except BaseException:
+            self._blown = True
+            raise

@@ -32,6 +32,17 @@ def matching(rows: DataFrame, keys: DataFrame, limit: int = PUSHED_KEYS) -> Data
     return rows.join(keys, key, "left_semi").select(rows.columns)
 
 
+def excluding(rows: DataFrame, keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """The rows whose key, which is all columns of ``keys``, is not among those.
+
+    Up to ``limit`` keys are broadcast. With more, only rows that pass a ``screen`` are shuffled.
+    """
+    if keys.limit(limit + 1).count() <= limit:
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(rows.columns)
+    maybe, absent = screen(rows, keys, *keys.columns)
+    return absent.unionByName(maybe.join(keys, keys.columns, "left_anti"))
+
+
 def screen(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those whose key may be among ``keys`` and those whose key is not.
 

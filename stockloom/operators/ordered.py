@@ -11,16 +11,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from stockloom.functions.sorting import count_up_to, smallest_first
+from stockloom.functions.sorting import smallest_first
 from stockloom.functions.stock import or_zero
-from stockloom.sources.scratch import materialize
+from stockloom.operators.slices import with_slice
+from stockloom.sources.scratch import materialize, stored_row_count
 
 Order = Sequence[Column | str]
 
-_MAX_SLICES = 1024
-_SAMPLE_PER_SLICE = 8
+_SLICES_PER_PARTITION = 2
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -64,17 +63,12 @@ def _sorted_slices(rows: DataFrame, order_by: Order, by: Sequence[str]) -> DataF
     """The rows with their ``_group``, their ``_order`` and a ``_slice`` that follows both."""
     # A sum that is recomputed after an executor is lost can differ in its last bit and cross a
     # cut, so the rows are stored before they are sliced.
-    keyed = materialize(rows).withColumns(
+    stored = materialize(rows)
+    keyed = stored.withColumns(
         {"_group": F.struct(*by) if by else F.lit(0), "_order": F.struct(*order_by)}
     )
-    key = F.struct("_group", "_order")
-    keys = keyed.select(key.alias("key"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = min(2 * partitions, _MAX_SLICES) * _SAMPLE_PER_SLICE
-    sample = keys.orderBy(F.xxhash64("key")).limit(size).sortWithinPartitions("key")
-    cuts = [cut for (cut,) in sample.select(F.to_json("key")).collect()[::_SAMPLE_PER_SLICE]]
-    literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
-    return keyed.withColumn("_slice", count_up_to(F.sort_array(literal), key, len(cuts)))
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_slice(keyed, ["_group", "_order"], slices, stored_row_count(stored))
 
 
 def _other_slices(sliced: DataFrame, names: Sequence[str], grouped: bool) -> DataFrame:

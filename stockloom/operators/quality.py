@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.dates import parse_expiry
+from stockloom.functions.stock import or_zero
+from stockloom.operators.lookups import screen
 from stockloom.policy import DAYS_PER_WEEK
 from stockloom.schemas import PANEL, PANEL_KEY
+from stockloom.sources.scratch import materialize
 
 # Four figures that are each rounded to one decimal can disagree by this much.
 ROUNDING_TOLERANCE = 0.25
 
+_WEEKS_PER_SET = 64
+
 
 def validate_panel(panel: DataFrame, tolerance: float = ROUNDING_TOLERANCE) -> DataFrame:
     """One finding per snapshot and failed check, with the ``amount`` by which it failed.
@@ -63,3 +68,80 @@ def validate_panel(panel: DataFrame, tolerance: float = ROUNDING_TOLERANCE) -> D
 def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     """The keys that occur more than once, with their ``row_count``."""
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+
+
+def _week_sets(panel: DataFrame) -> DataFrame:
+    """The weeks in which each SKU has rows, as sets of 64 bits that each begin at a ``first_day``.
+
+    Tasks fold their rows into these sets before the shuffle. So counting distinct keys moves a few
+    words per SKU instead of a row per snapshot, and is still exact.
+    """
+    day = F.unix_date("week_start_date")
+    bit = F.pmod(F.floor(day / DAYS_PER_WEEK), _WEEKS_PER_SET).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    return (
+        panel.where(F.col("sku_id").isNotNull())
+        .groupBy("sku_id", (day - bit * DAYS_PER_WEEK).alias("first_day"))
+        .agg(F.bit_or(one).alias("weeks"), F.count("*").alias("row_count"))
+    )
+
+
+def distinct_skus_per_week(panel: DataFrame) -> DataFrame:
+    """The exact ``active_sku_count`` of each week, however often a snapshot was delivered."""
+    every_bit = F.explode(F.sequence(F.lit(0), F.lit(_WEEKS_PER_SET - 1)))
+    bits = _week_sets(panel).withColumn("bit", every_bit)
+    week = F.date_from_unix_date(F.col("first_day") + F.col("bit") * DAYS_PER_WEEK)
+    present = bits.where(F.getbit("weeks", "bit") == 1).groupBy(week.alias("week_start_date"))
+    return present.agg(F.count("*").alias("active_sku_count"))
+
+
+def count_repeated_snapshots(panel: DataFrame) -> int:
+    """How many SKU-weeks have more than one row. Keys are only shuffled if there are any."""
+    if _week_sets(panel).where(F.col("row_count") > F.bit_count("weeks")).isEmpty():
+        return 0
+    return repeated_keys(panel.where(F.col("sku_id").isNotNull()), *PANEL_KEY).count()
+
+
+def week_census(staged: DataFrame) -> DataFrame:
+    """For each week of snapshots that may repeat: its rows, and four counts of SKUs.
+
+    ``active_sku_count`` counts the distinct ones, ``repeated_skus`` those with several rows, and
+    ``conflicting_skus`` those whose rows differ in a value, where nulls are equal. ``missing_skus``
+    are absent although the week before had them, however long before that was.
+    """
+    week, rows = F.col("week_start_date"), F.col("row_count")
+    seen_before = F.lag(week).over(Window.partitionBy("sku_id").orderBy(week))
+    keys = staged.groupBy(*PANEL_KEY).agg(F.count("*").alias("row_count"))
+    keys = materialize(keys.withColumn("seen_before", seen_before))
+
+    # Whole rows are compared only where a key may repeat, so the others are never shuffled.
+    suspects, _ = screen(staged.select(PANEL.names), keys.where(rows > 1), *PANEL_KEY)
+    conflicts = repeated_keys(suspects.distinct(), *PANEL_KEY).groupBy(week)
+
+    weeks = (
+        keys.groupBy(week, "seen_before")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.count("*").alias("skus"),
+            F.count_if(rows > 1).alias("repeated_skus"),
+        )
+        .groupBy(week)
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum("skus").alias("active_sku_count"),
+            F.sum("repeated_skus").alias("repeated_skus"),
+            F.max(F.struct("seen_before", "skus")).alias("recent"),
+        )
+        .join(conflicts.agg(F.count("*").alias("conflicts")), "week_start_date", "left")
+    )
+    # One row per week is left, so the calendar bounds this window.
+    calendar = Window.orderBy(week)
+    stayed = F.when(F.col("recent.seen_before") == F.lag(week).over(calendar), F.col("recent.skus"))
+    return weeks.select(
+        week,
+        rows,
+        "active_sku_count",
+        "repeated_skus",
+        or_zero("conflicts").alias("conflicting_skus"),
+        (F.lag("active_sku_count", 1, 0).over(calendar) - or_zero(stayed)).alias("missing_skus"),
+    )

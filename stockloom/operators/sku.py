@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.concurrency import together
 from stockloom.functions import reorder, stock
 from stockloom.operators.ordered import exact_quantile
 from stockloom.operators.pareto import abc_classify, consumption_value
@@ -160,10 +161,15 @@ def _is_slow_mover(threshold: Column, policy: Policy) -> Column:
 def classify_skus(aggregates: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Complete ``sku_aggregates`` with all metrics and classes, without going back to the panel."""
     stored = materialize(aggregates.selectExpr(*SKU_OWN_FIGURES.names))
-    latest = stored.agg(F.max("last_week")).scalar()
-    threshold = demand_percentile(stored, policy.slow_demand_quantile).scalar()
-    skus = with_stock_metrics(with_current_stock(abc_classify(stored, policy), latest), policy)
-    return skus.withColumn("is_slow_mover", _is_slow_mover(threshold, policy))
+    # As subqueries of one plan, the two rankings would run one after the other.
+    classed, threshold, latest = together(
+        stored.sparkSession,
+        lambda: materialize(abc_classify(stored, policy)),
+        lambda: demand_percentile(stored, policy.slow_demand_quantile).first()[0],
+        lambda: stored.agg(F.max("last_week")).first()[0],
+    )
+    skus = with_stock_metrics(with_current_stock(classed, F.lit(latest)), policy)
+    return skus.withColumn("is_slow_mover", _is_slow_mover(F.lit(threshold), policy))
 
 
 def sku_summary_final(panel: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.dates import parse_expiry, parse_week
@@ -36,6 +36,11 @@ def as_of_date(panel: DataFrame) -> DataFrame:
     return panel.agg(F.max("week_start_date").alias("last_date"))
 
 
+def as_of_row(spark: SparkSession, week: datetime.date | None) -> DataFrame:
+    """The row of ``as_of_date`` for a latest week that is already known."""
+    return spark.range(0, 1, numPartitions=1).select(F.lit(week).cast("date").alias("last_date"))
+
+
 def latest_week(panel: DataFrame, as_of: AsOf = None) -> Column:
     """``as_of`` if given, otherwise the panel's latest week, as a value that any row can use."""
     return as_of_date(panel).scalar() if as_of is None else F.lit(as_of)
@@ -50,9 +55,9 @@ def latest_snapshot(panel: DataFrame, as_of: AsOf = None) -> DataFrame:
     return panel.where(in_week).withColumnRenamed("ending_stock", "current_stock")
 
 
-def compare_snapshots(staged: DataFrame, days_earlier: int = 364) -> DataFrame:
+def compare_snapshots(staged: DataFrame, days_earlier: int = 364, as_of: AsOf = None) -> DataFrame:
     """Stock per SKU in the latest week and in an earlier one, by default a year before."""
-    week, latest = F.col("week_start_date"), latest_week(staged)
+    week, latest = F.col("week_start_date"), latest_week(staged, as_of)
     return staged.where((week == latest) | (week == F.date_sub(latest, days_earlier))).select(
         week.alias("as_of_date"),
         "sku_id",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.operators.pareto import consumption_value
+from stockloom.operators.quality import distinct_skus_per_week
 from stockloom.policy import DEFAULT_POLICY, WEEKS_PER_YEAR, Policy
 
 MONTHS = range(1, 13)
@@ -20,9 +21,18 @@ def _weekly_totals() -> list[Column]:
     ]
 
 
-def weekly_trend(staged: DataFrame) -> DataFrame:
-    """Usage, receipts, stock value, stockouts and SKUs per week. Works on streams too."""
-    return staged.groupBy("week_start_date").agg(*_weekly_totals())
+def weekly_trend(staged: DataFrame, unique_keys: bool = False) -> DataFrame:
+    """Usage, receipts, stock value, stockouts and distinct SKUs per week.
+
+    ``unique_keys`` says that no SKU has two rows in a week. That saves a second scan, and makes
+    this work on streams too.
+    """
+    totals = staged.groupBy("week_start_date").agg(*_weekly_totals())
+    if unique_keys:
+        return totals
+    distinct = distinct_skus_per_week(staged)
+    joined = totals.drop("active_sku_count").join(distinct, "week_start_date", "left")
+    return joined.fillna({"active_sku_count": 0})
 
 
 def weeks_in_order(trend: DataFrame) -> DataFrame:

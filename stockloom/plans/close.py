@@ -10,6 +10,7 @@ from stockloom.operators.changes import VERSIONED_PANEL
 from stockloom.plans.ingest import load_lines
 from stockloom.plans.maintenance import StoredPanel
 from stockloom.plans.marts import Mart, MartFolder, log_export
+from stockloom.plans.releases import Releases
 from stockloom.policy import DEFAULT_POLICY, Policy
 from stockloom.schemas import PANEL
 from stockloom.sources.layouts import padded
@@ -29,14 +30,14 @@ def close_week(
 
     A delivered line replaces its snapshot even if an update deleted it. Bad lines go to the table
     ``quarantined_lines`` under ``intake`` and never fail the close. A close that fails leaves the
-    earlier tables and exports published; run it again, since repeating it changes nothing.
+    earlier release current; run it again, since repeating it changes nothing.
     """
     spark = updates.sparkSession
     delivered = load_lines(lines, TableStore(spark, child_path(out_dir, "intake")))
 
     # Lines count as changed just after all that is known, so that later corrections still apply.
     panel.table.recover()
-    known = panel.table.read().select("changed_at").union(updates.select("changed_at"))
+    known = panel.versions().select("changed_at").union(updates.select("changed_at"))
     latest = F.coalesce(known.agg(F.max("changed_at")).scalar(), F.expr("TIMESTAMP_NTZ '0001'"))
     as_updates = delivered.withColumns(
         {
@@ -47,6 +48,5 @@ def close_week(
     )
     panel.merge(padded(updates, VERSIONED_PANEL).union(padded(as_updates, VERSIONED_PANEL)))
 
-    folder = MartFolder(spark, out_dir, on_export=on_export)
-    folder.release(panel.read().select(PANEL.names), policy)
-    return folder
+    releases = Releases(spark, out_dir, on_export=on_export)
+    return releases.publish(panel.read().select(PANEL.names), policy)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from stockloom.concurrency import side_by_side
 from stockloom.operators.raw_lines import accepted_rows, judge_lines, number_lines, rejected_lines
-from stockloom.plans.concurrency import side_by_side
 from stockloom.sources.store import TableStore
 from stockloom.sources.text_files import read_file_lines
 

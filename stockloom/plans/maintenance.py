@@ -3,49 +3,154 @@
 Each job redoes only what the updates touch, and can be repeated or resumed after a stop.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom import schemas
+from stockloom.functions.stock import holds
 from stockloom.operators.changes import UPDATE_VERSION, VERSIONED_PANEL, winning_updates
-from stockloom.operators.sku import classify_skus, sku_aggregates
+from stockloom.operators.lookups import excluding, screen
+from stockloom.operators.moments import (
+    CELL,
+    SKU_MOMENTS,
+    aggregates_of_moments,
+    merge_moments,
+    quarter,
+    sku_moments,
+)
+from stockloom.operators.sku import classify_skus
 from stockloom.operators.staging import with_stock_measures
 from stockloom.operators.trends import weekly_trend
 from stockloom.policy import DEFAULT_POLICY, Policy
+from stockloom.sources import markers
+from stockloom.sources.batch_log import BatchLog
 from stockloom.sources.keyed_table import KeyedTable
 from stockloom.sources.layouts import padded
 from stockloom.sources.scratch import materialize
 
+FOLD_SHARE = 0.2
+
 
 class StoredPanel:
-    """The panel, partitioned by week, so that a merge rewrites only the weeks that it names.
+    """The panel, partitioned by week, and a log of the changes that are not folded into it yet.
+
+    A merge writes only the rows that it changes, and they appear by one rename. When the log has
+    reached ``fold_share`` of the panel's size, the weeks that it names are rewritten once.
 
     A deleted snapshot stays behind as a hidden row, which keeps an older update that arrives
     later from bringing it back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, fold_share: float = FOLD_SHARE) -> None:
+        self.spark = spark
+        self.fold_share = fold_share
         self.table = KeyedTable(
             spark, folder, "inventory_panel", VERSIONED_PANEL, schemas.PANEL_KEY, "week_start_date"
         )
+        self.log = BatchLog(spark, folder, "inventory_changes", VERSIONED_PANEL)
 
     def create(self, panel: DataFrame) -> None:
+        """Start afresh. If that fails, the earlier panel stays, with all its changes."""
+        self.fold()
         self.table.create(padded(panel.withColumn("is_delete", F.lit(False)), VERSIONED_PANEL))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and delete snapshots. The order of merges does not matter."""
-        self.table.upsert(winning_updates(updates.select(VERSIONED_PANEL.names)), UPDATE_VERSION)
+        self.table.recover()
+        winners = materialize(winning_updates(updates.select(VERSIONED_PANEL.names)))
+        self.log.append(self._not_outdated(winners), self._batches())
+        logged, stored = (markers.folder_bytes(self.spark, t.path) for t in (self.log, self.table))
+        if logged >= self.fold_share * stored:
+            self.fold()
+
+    def fold(self) -> None:
+        """Write the logged changes into their weeks. The snapshots stay the same."""
+        if self._batches():
+            self.table.upsert(self._logged(), UPDATE_VERSION)
+            markers.retire(self.spark, self.log.folder, self.log.name)
 
     def read(self) -> DataFrame:
         """The snapshots, each with the ``update_id`` that last changed it, if any."""
-        return self.table.read().where(~F.col("is_delete")).drop("changed_at", "is_delete")
+        return self.versions().where(~F.col("is_delete")).drop("changed_at", "is_delete")
+
+    def versions(self) -> DataFrame:
+        """The row that counts for each SKU and week, hidden ones included."""
+        if not self._batches():
+            return self.table.read()
+        changed = self.log.read().select(*schemas.PANEL_KEY)
+        return excluding(self.table.read(), changed).union(self._logged())
+
+    def _batches(self) -> int:
+        return len(markers.child_names(self.spark, self.log.path))
+
+    def _logged(self) -> DataFrame:
+        return winning_updates(self.log.read().drop("batch_id"))
+
+    def _not_outdated(self, winners: DataFrame) -> DataFrame:
+        """The updates that no folded change beats, so that the log always overrides the panel.
+
+        Parquet's statistics skip all rows that changed before the oldest of them.
+        """
+        key, version = list(schemas.PANEL_KEY), F.struct(*UPDATE_VERSION)
+        weeks, oldest = winners.agg(F.collect_set("week_start_date"), F.min("changed_at")).first()
+        since = F.lit(oldest and oldest.isoformat()).cast(schemas.TIMESTAMP)
+        recent = F.col("week_start_date").isin(weeks) & (F.col("changed_at") >= since)
+        rivals = self.table.read().where(recent).select(*key, version.alias("folded"))
+        compared = winners.join(screen(rivals, winners, *key)[0], key, "left")
+        return compared.where(~holds(F.col("folded") > version))
+
+
+class StoredMoments:
+    """Each SKU's moments per quarter, from which its statistics follow without its snapshots."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = KeyedTable(spark, folder, "sku_moments", SKU_MOMENTS, CELL, "quarter")
+
+    def create(self, panel: DataFrame) -> None:
+        self.table.create(sku_moments(panel))
+
+    def follow(self, panel: DataFrame, updates: DataFrame) -> None:
+        """Take in ``updates``, which ``panel`` already includes. Doing so twice changes nothing.
+
+        Weeks after the last one that a SKU's quarter covers are merged into its moments, and only
+        their own rows are read. Any other update has that SKU's quarter read again.
+        """
+        self.table.recover()
+        week, cell = F.col("week_start_date"), list(CELL)
+        named = updates.groupBy("sku_id", quarter()).agg(F.min(week).alias("first_named"))
+        quarters = updates.agg(F.collect_set(quarter())).first()[0]
+        stored = self.table.read().where(F.col("quarter").isin(quarters))
+        is_redone = holds(F.col("first_named") <= F.col("last.week"))
+        since = F.when(is_redone, F.col("quarter")).otherwise(F.col("first_named"))
+        touched = materialize(
+            named.join(stored, cell, "left").select(
+                *cell, is_redone.alias("is_redone"), since.alias("since")
+            )
+        )
+        # As literal ranges, four a year at most, these dates prune the scan of the panel.
+        spans = touched.groupBy(F.add_months("quarter", 3)).agg(F.min("since")).collect()
+        needed = reduce(or_, ((week >= start) & (week < end) for end, start in spans), F.lit(False))
+        fresh = panel.where(needed).select("*", quarter()).join(touched, cell)
+        kept = stored.join(touched.where("is_redone"), cell, "left_anti")
+        # A bare row for each touched cell replaces even a quarter that has lost all its snapshots.
+        parts = kept.union(sku_moments(fresh.where(week >= F.col("since"))))
+        merged = merge_moments(parts.union(padded(touched, SKU_MOMENTS)), cell)
+        self.table.rewrite(merged.hint("rebalance", "quarter"))
+
+    def aggregates(self, skus: DataFrame | None = None) -> DataFrame:
+        """The figures of all SKUs that have snapshots, or of those among ``skus``."""
+        cells = self.table.read()
+        return aggregates_of_moments(cells if skus is None else cells.join(skus, "sku_id", "semi"))
 
 
 class StoredSkuSummary:
     """The final SKU summary, stored with each SKU's own last week and stock.
 
-    Those two let the current stock and all rankings be redone from the summary alone, so a refresh
-    aggregates only the SKUs that have updates.
+    Those two let the current stock and all rankings be redone from the summary alone. The SKUs that
+    have updates get their statistics from ``StoredMoments``, so a refresh reads no whole history.
     """
 
     _COMPARED = ("current_stock", "reorder_point", "abc_class", "stock_status")
@@ -53,10 +158,12 @@ class StoredSkuSummary:
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
         layout = schemas.schema_of(schemas.SKU_SUMMARY_FINAL, schemas.SKU_OWN_FIGURES)
         self.table = KeyedTable(spark, folder, "sku_summary_current", layout, ["sku_id"])
+        self.moments = StoredMoments(spark, folder)
         self.policy = policy
 
     def create(self, panel: DataFrame) -> None:
-        self.table.create(classify_skus(sku_aggregates(panel), self.policy))
+        self.moments.create(panel)
+        self.table.create(classify_skus(self.moments.aggregates(), self.policy))
 
     def refresh(self, panel: DataFrame, updates: DataFrame) -> DataFrame:
         """Follow ``updates``, which ``panel`` already includes, and return a before-and-after.
@@ -64,12 +171,15 @@ class StoredSkuSummary:
         SKUs that have no snapshot left are removed.
         """
         self.table.recover()
+        if self.moments.table.exists():
+            self.moments.follow(panel, updates)
+        else:
+            self.moments.create(panel)
         before = materialize(self._compared("old"))
         touched = updates.select("sku_id").distinct()
         own = schemas.SKU_OWN_FIGURES.names
         kept = self.table.read().join(touched, "sku_id", "left_anti").select(own)
-        redone = sku_aggregates(panel.join(touched, "sku_id", "left_semi")).select(own)
-        self.table.rewrite(classify_skus(kept.union(redone), self.policy))
+        self.table.rewrite(classify_skus(kept.union(self.moments.aggregates(touched)), self.policy))
         pairs = [f"{side}_{name}" for name in self._COMPARED for side in ("old", "new")]
         return before.join(self._compared("new"), "sku_id", "full").select("sku_id", *pairs)
 
@@ -108,7 +218,8 @@ class StoredWeeklyTrend:
 
     @staticmethod
     def _totals(panel: DataFrame, restated: bool) -> DataFrame:
-        return weekly_trend(with_stock_measures(panel)).withColumn("restated", F.lit(restated))
+        totals = weekly_trend(with_stock_measures(panel), unique_keys=True)
+        return totals.withColumn("restated", F.lit(restated))
 
 
 def follow_updates(

@@ -1,30 +1,29 @@
-"""The whole analysis as one job: snapshots in, five dashboard exports out."""
+"""The five tables of the analysis, and a folder that holds them with their exports."""
 
-import copy
 import logging
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockloom import schemas
+from stockloom.concurrency import Fuse, side_by_side
 from stockloom.functions.stock import or_zero
 from stockloom.operators.expiry import expiry_risk
-from stockloom.operators.health import stock_status_summary
-from stockloom.operators.pareto import abc_summary
 from stockloom.operators.sku import sku_summary_final
-from stockloom.operators.staging import stage_inventory
+from stockloom.operators.staging import AsOf, stage_inventory
 from stockloom.operators.star import star_join
 from stockloom.operators.suppliers import supplier_performance, suppliers_by_lead_time
 from stockloom.operators.trends import weekly_trend, weeks_in_order
-from stockloom.plans.concurrency import side_by_side
-from stockloom.policy import DEFAULT_POLICY, Policy
-from stockloom.sources.csv_files import export_csv, header_fields, read_csv, read_inventory_csv
-from stockloom.sources.markers import child_path, replacing
-from stockloom.sources.store import TableStore
+from stockloom.plans.gate import STAGED_TABLE
+from stockloom.policy import Policy
+from stockloom.sources import csv_files
+from stockloom.sources.markers import child_path
+from stockloom.sources.store import AS_IT_COMES, Layout, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +38,15 @@ class Mart:
     control_column: str
     in_order: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.export}.csv"
 
-FACTS = Mart("stg_inventory", "fct_inventory_weekly", schemas.STAGED_PANEL, "stock_value")
+    def control_total(self) -> Column:
+        return or_zero(F.sum(F.col(self.control_column).cast("double"))).alias("control_total")
+
+
+FACTS = Mart(STAGED_TABLE, "fct_inventory_weekly", schemas.STAGED_PANEL, "stock_value")
 SKUS = Mart("sku_summary_final", "dim_sku_summary", schemas.SKU_SUMMARY_FINAL, "total_value_used")
 SUPPLIERS = Mart(
     "supplier_performance",
@@ -65,122 +71,101 @@ def log_export(mart: Mart) -> None:
 
 
 class MartFolder:
-    """An output folder with Parquet tables under ``tables`` and their CSV under ``exports``.
+    """A folder with Parquet tables under ``tables`` and their CSV under ``exports``.
 
-    ``on_export`` is told of every export that has been written.
+    ``registers`` is that of the ``TableStore``, and ``multiline`` says that some exported values
+    hold line breaks.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        out_dir: str,
+        path: str,
         database: str | None = None,
-        on_export: Callable[[Mart], None] = log_export,
+        registers: bool = True,
+        multiline: bool = False,
     ) -> None:
         self.spark = spark
-        self.out_dir = out_dir
-        self.tables = TableStore(spark, child_path(out_dir, "tables"), database)
-        self.exports = child_path(out_dir, "exports")
-        self.on_export = on_export
+        self.tables = TableStore(spark, child_path(path, "tables"), database, registers)
+        self.exports = child_path(path, "exports")
+        self.multiline = multiline
 
-    def release(
-        self, panel: DataFrame, policy: Policy = DEFAULT_POLICY, sku_buckets: int | None = None
-    ) -> None:
-        """Replace all five tables and exports. Readers see the earlier ones until all are done."""
-        with (
-            replacing(self.spark, self.out_dir, "exports") as exports,
-            replacing(self.spark, self.out_dir, "tables") as tables,
-        ):
-            draft = copy.copy(self)
-            draft.tables, draft.exports = self.tables.draft(tables), exports
-            draft.stage(panel, sku_buckets)
-            build_marts(draft, policy)
-        self.tables.adopt(draft.tables)
-
-    def stage(self, panel: DataFrame, sku_buckets: int | None = None) -> DataFrame:
+    def stage(self, panel: DataFrame, layout: Layout = AS_IT_COMES) -> DataFrame:
         """Create or replace the staged fact table, and return its stored rows."""
-        return self.tables.replace(FACTS.table, stage_inventory(panel), sku_buckets)
+        return self.tables.replace(FACTS.table, stage_inventory(panel), layout)
 
-    def stage_csv(self, input_path: str, sku_buckets: int | None = None) -> DataFrame:
+    def stage_csv(self, input_path: str, layout: Layout = AS_IT_COMES) -> DataFrame:
         """``stage`` the snapshots in a headed CSV file or a folder of them."""
-        return self.stage(read_inventory_csv(self.spark, input_path), sku_buckets)
+        panel = csv_files.read_inventory_csv(self.spark, input_path, multiline=self.multiline)
+        return self.stage(panel, layout)
 
     def publish(self, mart: Mart, rows: DataFrame) -> DataFrame:
-        """Store and export a mart in place of its earlier version, and return the stored rows."""
+        """Store and export one mart in place of its earlier version, and return the stored rows."""
         stored = self.tables.replace(mart.table, rows)
         self.export(mart)
         return stored
 
     def export(self, mart: Mart) -> None:
         """Write the CSV of a mart that is already stored."""
+        csv_files.export_csv(self.export_rows(mart), self.exports, mart.export)
+
+    def export_rows(self, mart: Mart) -> DataFrame:
+        """The stored rows of a mart, in the order of its export."""
         stored = self.tables.read(mart.table)
-        export_csv(mart.in_order(stored) if mart.in_order else stored, self.exports, mart.export)
-        self.on_export(mart)
+        return mart.in_order(stored) if mart.in_order else stored
 
     def read_export(self, mart: Mart) -> DataFrame:
-        return read_csv(self.spark, child_path(self.exports, mart.export), mart.schema)
+        return csv_files.read_csv(self.spark, self._export_path(mart), mart.schema, self.multiline)
 
     def manifest(self) -> DataFrame:
         """Rows, columns and a control total of each export, measured on the written files."""
         return reduce(DataFrame.union, side_by_side(self.spark, self._measure, MARTS))
 
+    def star(self) -> DataFrame:
+        """The five exports related by SKU, supplier and week."""
+        return star_join(*map(self.read_export, (FACTS, SKUS, SUPPLIERS, EXPIRY, WEEKS)))
+
+    def _export_path(self, mart: Mart) -> str:
+        return csv_files.find_export(self.spark, self.exports, mart.export)
+
     def _measure(self, mart: Mart) -> DataFrame:
-        header = header_fields(self.spark, child_path(self.exports, mart.export))
-        layout = schemas.schema_of(**{name: schemas.STRING for name in header})
-        return read_csv(self.spark, child_path(self.exports, mart.export), layout).agg(
+        rows = csv_files.read_as_text(self.spark, self._export_path(mart), self.multiline)
+        return rows.agg(
             F.lit(mart.export).alias("export_name"),
             F.count("*").alias("row_count"),
-            F.lit(len(header)).alias("column_count"),
-            or_zero(F.sum(F.col(mart.control_column).cast("double"))).alias("control_total"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            mart.control_total(),
         )
 
-    def star(self) -> DataFrame:
-        """The five exports related by SKU, supplier and week."""
-        return star_join(*map(self.read_export, (FACTS, SKUS, SUPPLIERS, EXPIRY, WEEKS)))
 
+def build_marts(
+    folder: MartFolder,
+    policy: Policy,
+    as_of: AsOf,
+    check: Callable[[], None],
+    on_export: Callable[[Mart], None] = log_export,
+) -> None:
+    """Derive, store and export all marts from the folder's staged table.
 
-@dataclass(frozen=True)
-class Publication:
-    """Where a run put its marts, and its closing summaries of at most three rows each."""
-
-    folder: MartFolder
-    abc_classes: list[Row]
-    stock_statuses: list[Row]
-
-
-def build_marts(folder: MartFolder, policy: Policy = DEFAULT_POLICY) -> None:
-    """Derive, store and export all marts from the folder's staged table."""
-    staged = folder.tables.read(FACTS.table)
-    branches = [
-        lambda: folder.publish(SKUS, sku_summary_final(staged, policy)),
-        lambda: folder.export(FACTS),
-        lambda: folder.publish(SUPPLIERS, supplier_performance(staged)),
-        lambda: folder.publish(EXPIRY, expiry_risk(staged, policy)),
-        lambda: folder.publish(WEEKS, weekly_trend(staged)),
-    ]
-    side_by_side(folder.spark, lambda branch: branch(), branches)
-
-
-def publish_marts(
-    spark: SparkSession,
-    input_path: str,
-    out_dir: str,
-    policy: Policy = DEFAULT_POLICY,
-    database: str | None = None,
-    sku_buckets: int | None = None,
-) -> Publication:
-    """Run the analysis on headed snapshot CSV. A run replaces all tables and exports, or none.
-
-    ``sku_buckets`` stores the staged table by SKU, which pays off if further reports read it.
+    The tables are built side by side, along with ``check``, which must fail if a SKU and week occur
+    twice. Exports are written one at a time, and none is begun once anything has failed.
     """
-    folder = MartFolder(spark, out_dir, database)
-    folder.release(read_inventory_csv(spark, input_path), policy, sku_buckets)
-    skus = folder.tables.read(SKUS.table)
-    classes, statuses = side_by_side(
-        spark, lambda summary: summary(skus).collect(), [abc_summary, stock_status_summary]
-    )
-    for row in classes:
-        log.info("Class %s: %d SKUs, consumption value %s", *row)
-    for row in statuses:
-        log.info("%s: %d SKUs", *row)
-    return Publication(folder, classes, statuses)
+    staged, fuse, exporting = folder.tables.read(FACTS.table), Fuse(), threading.Lock()
+    derive = {
+        SKUS: partial(sku_summary_final, policy=policy),
+        SUPPLIERS: supplier_performance,
+        EXPIRY: partial(expiry_risk, policy=policy, as_of=as_of),
+        WEEKS: partial(weekly_trend, unique_keys=True),
+    }
+
+    def export(mart: Mart) -> None:
+        folder.export(mart)
+        on_export(mart)
+
+    def build(mart: Mart) -> None:
+        if mart in derive:
+            folder.tables.replace(mart.table, derive[mart](staged))
+        with exporting:
+            fuse.run(partial(export, mart))
+
+    side_by_side(folder.spark, fuse.run, [check, *(partial(build, mart) for mart in MARTS)])

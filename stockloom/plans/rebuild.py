@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom import schemas
+from stockloom.concurrency import side_by_side
 from stockloom.operators import pareto, sku, staging
 from stockloom.operators.expiry import expiry_risk
 from stockloom.operators.suppliers import supplier_performance
 from stockloom.operators.trends import weekly_trend
-from stockloom.plans.concurrency import side_by_side
 from stockloom.policy import DEFAULT_POLICY, Policy
+from stockloom.sources.footers import stored_as_of_date
 from stockloom.sources.markers import Marker
-from stockloom.sources.store import TableStore
+from stockloom.sources.store import AS_IT_COMES, BY_WEEK, TableStore
 
 # The tables of a stage read only those of earlier stages.
 STAGES = (
@@ -43,19 +44,20 @@ def build_tables(
     """
     if stop_after is not None and stop_after not in TABLES:
         raise ValueError(f"Unknown table: {stop_after}")
-    definitions = _definitions(panel, store.read, policy)
+    definitions = _definitions(panel, store, policy)
 
     def stamp(name: str) -> Marker:
         return Marker(store.spark, f"{store.path(name)}/_BUILD_{build_id.encode().hex()}")
 
     def build(name: str) -> str:
-        store.replace(name, definitions[name]())
+        layout = BY_WEEK if name == "stg_inventory" else AS_IT_COMES
+        store.replace(name, definitions[name](), layout)
         stamp(name).set()
         return name
 
     written = []
     for stage in STAGES:
-        unfinished = [name for name in stage if not stamp(name).is_set()]
+        unfinished = [name for name in stage if not (store.exists(name) and stamp(name).is_set())]
         for name in set(stage) - set(unfinished):
             store.register(name)
         written += side_by_side(store.spark, build, unfinished)
@@ -65,13 +67,19 @@ def build_tables(
 
 
 def _definitions(
-    panel: DataFrame, read: Callable[[str], DataFrame], policy: Policy
+    panel: DataFrame, store: TableStore, policy: Policy
 ) -> dict[str, Callable[[], DataFrame]]:
+    read = store.read
+
+    def meta_last_date() -> DataFrame:
+        latest = stored_as_of_date(store.spark, store.path("stg_inventory"))
+        return staging.as_of_row(store.spark, latest)
+
     def sku_agg() -> DataFrame:
         return sku.sku_aggregates(read("stg_inventory")).select(schemas.SKU_AGGREGATES.names)
 
     def sku_current() -> DataFrame:
-        latest = staging.latest_snapshot(read("stg_inventory"), read("meta_last_date").scalar())
+        latest = staging.latest_snapshot(read("stg_inventory"), read("meta_last_date").first()[0])
         return latest.select("sku_id", "current_stock")
 
     def sku_abc() -> DataFrame:
@@ -88,13 +96,13 @@ def _definitions(
 
     return {
         "stg_inventory": lambda: staging.stage_inventory(panel),
-        "meta_last_date": lambda: staging.as_of_date(read("stg_inventory")),
+        "meta_last_date": meta_last_date,
         "sku_agg": sku_agg,
         "sku_current": sku_current,
         "sku_abc": sku_abc,
         "supplier_performance": lambda: supplier_performance(read("stg_inventory")),
         "expiry_risk": lambda: expiry_risk(
-            read("stg_inventory"), policy, read("meta_last_date").scalar()
+            read("stg_inventory"), policy, read("meta_last_date").first()[0]
         ),
         "weekly_trend_national": lambda: weekly_trend(read("stg_inventory")),
         "sku_summary": sku_summary,

@@ -9,7 +9,8 @@ from stockloom.operators import changes
 from stockloom.operators.staging import latest_week
 from stockloom.plans.close import close_week
 from stockloom.plans.maintenance import StoredPanel, StoredSkuSummary, StoredWeeklyTrend
-from stockloom.plans.marts import FACTS, Mart, MartFolder
+from stockloom.plans.marts import FACTS, Mart
+from stockloom.plans.releases import Releases
 from stockloom.queries.loading import LOADED_LINES
 from stockloom.queries.shared_sql import (
     RANKED_SKUS,
@@ -111,11 +112,12 @@ def weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, updates = _panel_and_updates(spark, data_dir)
     lines = read_table(spark, data_dir, "inventory_csv_lines")
     out_dir = new_run_folder(spark, "close")
-    stored, folder = StoredPanel(spark, out_dir), MartFolder(spark, out_dir)
+    stored, releases = StoredPanel(spark, out_dir), Releases(spark, out_dir)
     stored.create(panel)
-    folder.release(panel)
+    releases.publish(panel)
 
     def published(moment: str) -> DataFrame:
+        folder = releases.current()
         week = latest_week(folder.read_export(FACTS)).alias("latest_week")
         figures = ("export_name", week, "row_count", "control_total")
         return materialize(folder.manifest().select(F.lit(moment).alias("moment"), *figures))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.operators import health, sku, staging
 from stockloom.queries.shared_sql import LATEST_WEEK, SKUS, STAGED
-from stockloom.sources.inputs import read_panel
+from stockloom.sources.inputs import panel_as_of_date, read_panel
 
 
 def _skus(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
@@ -19,7 +19,8 @@ def _flagged_skus(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock per SKU in the latest week and in the same week a year earlier."""
-    return staging.compare_snapshots(staging.with_stock_measures(read_panel(spark, data_dir)))
+    panel = staging.with_stock_measures(read_panel(spark, data_dir))
+    return staging.compare_snapshots(panel, as_of=panel_as_of_date(spark, data_dir))
 
 
 LATEST_SNAPSHOT_SQL = f"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.operators import quality, raw_lines, staging
+from stockloom.plans.gate import admit_lines, admit_panel, delivery_report
 from stockloom.plans.ingest import load_lines
-from stockloom.queries.shared_sql import iso_date_sql
+from stockloom.queries.shared_sql import STAGED, iso_date_sql
 from stockloom.schemas import PANEL
 from stockloom.sources.inputs import read_panel, read_table
 from stockloom.sources.scratch import new_run_folder
@@ -30,7 +31,7 @@ JUDGED_LINES = rf"""(
     )
 )"""
 
-LOADED_LINES = f"""(
+GOOD_LINES = f"""(
     SELECT f[1]::DATE AS week_start_date, f[2] AS sku_id, f[3] AS sku_name, f[4] AS category,
            f[5] AS warehouse_id, f[6]::BIGINT AS supplier_id, f[7]::DOUBLE AS beginning_stock,
            f[8]::DOUBLE AS qty_received, f[9]::DOUBLE AS qty_used, f[10]::DOUBLE AS ending_stock,
@@ -39,7 +40,10 @@ LOADED_LINES = f"""(
            line_id, file_name
     FROM {JUDGED_LINES}
     WHERE verdict = 'good'
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY f[1], f[2])
+)"""
+
+LOADED_LINES = f"""(
+    FROM {GOOD_LINES} QUALIFY line_id = max(line_id) OVER (PARTITION BY week_start_date, sku_id)
 )"""
 
 
@@ -71,6 +75,41 @@ GROUP BY ALL
 """
 
 
+def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's distinct, repeated, conflicting and missing SKUs if all good lines were added to
+    the stored panel, and its rows after the gate has accepted or refused that."""
+    store = TableStore(spark, new_run_folder(spark, "gate"))
+    admit_panel(read_panel(spark, data_dir), store).enforce()
+    verdict = admit_lines(read_table(spark, data_dir, "inventory_csv_lines"), store)
+    return delivery_report(verdict, store)
+
+
+DELIVERY_GATE_SQL = f"""
+WITH candidate AS (
+    SELECT {", ".join(PANEL.names)} FROM {STAGED}
+    UNION ALL SELECT {", ".join(PANEL.names)} FROM {GOOD_LINES}
+), snapshots AS MATERIALIZED (
+    SELECT week_start_date, sku_id, sum(copies)::BIGINT AS n, count(*) AS versions
+    FROM (SELECT *, count(*) AS copies FROM candidate GROUP BY ALL) GROUP BY ALL
+), weeks AS (
+    SELECT week_start_date, sum(n)::BIGINT AS row_count, count(*) AS active_sku_count,
+           count(*) FILTER (n > 1) AS repeated_skus,
+           count(*) FILTER (versions > 1) AS conflicting_skus,
+           lag(week_start_date) OVER (ORDER BY week_start_date) AS week_before
+    FROM snapshots GROUP BY week_start_date
+)
+SELECT * EXCLUDE (week_before),
+       (SELECT count(*) FROM (
+            SELECT sku_id FROM snapshots WHERE week_start_date = w.week_before
+            EXCEPT SELECT sku_id FROM snapshots WHERE week_start_date = w.week_start_date
+       )) AS missing_skus,
+       if((SELECT max(n) FROM snapshots) = 1, row_count,
+          (SELECT count(*) FROM inventory_weekly WHERE week_start_date = w.week_start_date))
+           AS stored_rows
+FROM weeks w
+"""
+
+
 def validate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that do not balance, carry over or follow on, stored as ``panel_findings``."""
     store = TableStore(spark, new_run_folder(spark, "validation"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.operators import expiry, sku, staging, suppliers, trends
-from stockloom.plans import marts, rebuild
+from stockloom.plans import dashboard, marts, rebuild
+from stockloom.plans.releases import Releases
 from stockloom.queries.shared_sql import (
     LATEST_WEEK,
     RANKED_SKUS,
@@ -13,9 +14,9 @@ from stockloom.queries.shared_sql import (
 )
 from stockloom.schemas import SKU_SUMMARY_FINAL, STAGED_PANEL
 from stockloom.sources import csv_files
-from stockloom.sources.inputs import read_panel
+from stockloom.sources.inputs import panel_as_of_date, read_panel
 from stockloom.sources.scratch import new_run_folder
-from stockloom.sources.store import TableStore
+from stockloom.sources.store import BY_WEEK, TableStore
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ FROM inventory_weekly GROUP BY ALL
 
 def expiry_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perishable stock of the latest week with days left and money at risk, stored and exported."""
-    return _publish(marts.EXPIRY, expiry.expiry_risk(_staged(spark, data_dir)))
+    as_of = panel_as_of_date(spark, data_dir)
+    return _publish(marts.EXPIRY, expiry.expiry_risk(_staged(spark, data_dir), as_of=as_of))
 
 
 EXPIRY_RISK_SQL = f"""
@@ -70,9 +72,9 @@ WEEKLY_TREND_SQL = f"SELECT week_start_date, {WEEKLY_TOTALS} FROM inventory_week
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged panel, stored as the table ``stg_inventory``."""
+    """The staged panel, stored week by week as the table ``stg_inventory``."""
     store = TableStore(spark, new_run_folder(spark, "staging"))
-    return store.replace(marts.FACTS.table, _staged(spark, data_dir))
+    return store.replace(marts.FACTS.table, _staged(spark, data_dir), BY_WEEK)
 
 
 MATERIALIZE_TABLE_SQL = f"SELECT * FROM {STAGED}"
@@ -113,9 +115,8 @@ UNPIVOT (
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly facts with the attributes of their SKU, supplier and week, from the five exports."""
-    folder = marts.MartFolder(spark, new_run_folder(spark, "star"))
-    folder.release(read_panel(spark, data_dir))
-    return folder.star()
+    releases = Releases(spark, new_run_folder(spark, "star"))
+    return releases.publish(read_panel(spark, data_dir)).star()
 
 
 STAR_JOIN_SQL = f"""
@@ -130,3 +131,32 @@ LEFT JOIN ({EXPIRY_RISK_SQL}) e ON e.sku_id = f.sku_id
 LEFT JOIN ({SUPPLIER_PERFORMANCE_SQL}) s ON s.supplier_id = f.supplier_id
 LEFT JOIN ({WEEKLY_TREND_SQL}) w ON w.week_start_date = f.week_start_date
 """
+
+
+def dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a dashboard finds when a release is handed over as five plain CSV files."""
+    out_dir = new_run_folder(spark, "dashboard")
+    release = Releases(spark, out_dir).publish(read_panel(spark, data_dir))
+    folder = dashboard.deliver_files(release, out_dir)
+    return dashboard.measure_files(spark, folder, release.multiline)
+
+
+def _file_sql(mart: marts.Mart, rows: str, order: str | None = None) -> str:
+    key = f"{mart.schema.names[0]} ORDER BY {order}" if order else "NULL"
+    return f"""
+SELECT '{mart.file_name}' AS file_name, '{",".join(mart.schema.names)}' AS header_line,
+       count(*) AS row_count, ifnull(sum({mart.control_column}), 0) AS control_total,
+       first({key})::VARCHAR AS first_key, last({key})::VARCHAR AS last_key
+FROM ({rows})
+"""
+
+
+DASHBOARD_FILES_SQL = "UNION ALL".join(
+    [
+        _file_sql(marts.FACTS, MATERIALIZE_TABLE_SQL),
+        _file_sql(marts.SKUS, SKU_SUMMARY_FINAL_SQL),
+        _file_sql(marts.SUPPLIERS, SUPPLIER_PERFORMANCE_SQL, "avg_lead_time_days, supplier_id"),
+        _file_sql(marts.EXPIRY, EXPIRY_RISK_SQL),
+        _file_sql(marts.WEEKS, WEEKLY_TREND_SQL, "week_start_date"),
+    ]
+)

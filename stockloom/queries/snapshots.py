@@ -8,7 +8,7 @@ from stockloom.operators import raw_lines, staging
 from stockloom.queries.loading import JUDGED_LINES
 from stockloom.queries.shared_sql import LATEST_WEEK, STAGED, expiry_bucket_sql, iso_date_sql
 from stockloom.schemas import PANEL_KEY
-from stockloom.sources.inputs import read_panel, read_table
+from stockloom.sources.inputs import panel_as_of_date, read_panel, read_table
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week of the panel, which the analysis treats as today."""
-    return staging.as_of_date(read_panel(spark, data_dir))
+    return staging.as_of_row(spark, panel_as_of_date(spark, data_dir))
 
 
 AS_OF_DATE_SQL = f"SELECT {LATEST_WEEK} AS last_date"

@@ -3,13 +3,17 @@
 Inner quotes are doubled, backslashes are plain and spaces are kept. Null is an empty field.
 """
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockloom.functions.dates import parse_week
 from stockloom.schemas import PANEL, STRING, schema_of
-from stockloom.sources.markers import child_path, replacing
+from stockloom.sources import markers
+from stockloom.sources.joined_files import join_parts
 
 _DIALECT = {
     "header": True,
@@ -19,20 +23,37 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or folder. A header or value that contradicts the schema fails the job."""
-    return spark.read.csv(path, schema, mode="FAILFAST", enforceSchema=False, **_DIALECT)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+) -> DataFrame:
+    """Read a file or folder. A header or value that contradicts the schema fails the job.
+
+    ``multiline`` allows line breaks inside quoted fields. Only a reader that starts at the top can
+    tell those from the end of a record, so each file is then read by one task.
+    """
+    strictly = {"mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.csv(path, schema, multiLine=multiline, **strictly, **_DIALECT)
+
+
+def read_as_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """A file or folder with the columns that its own header names, all of them as text."""
+    names = spark.read.csv(path, multiLine=multiline, **_DIALECT).columns
+    return read_csv(spark, path, schema_of(**dict.fromkeys(names, STRING)), multiline)
 
 
-def read_inventory_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_inventory_csv(
+    spark: SparkSession, path: str, infer: bool = False, multiline: bool = False
+) -> DataFrame:
     """Read weekly snapshots as a panel. An unreadable week fails the job; expiry stays text.
 
     ``infer`` spends an extra pass on finding the layout, for files that have further columns or
-    list them in another order.
+    list them in another order. ``multiline`` is for files with line breaks inside quoted fields.
     """
-    layout = spark.read.csv(path, inferSchema=True, **_DIALECT).schema if infer else PANEL
+    layout = PANEL
+    if infer:
+        layout = spark.read.csv(path, inferSchema=True, multiLine=multiline, **_DIALECT).schema
     text = {field.name: STRING for field in PANEL if field.dataType == STRING}
-    rows = read_csv(spark, path, schema_of(layout, week_start_date=STRING, **text))
+    rows = read_csv(spark, path, schema_of(layout, week_start_date=STRING, **text), multiline)
     dated = rows.withColumn("week_start_date", parse_week(F.col("week_start_date")))
     if not infer:
         return dated
@@ -43,14 +64,31 @@ def export_csv(rows: DataFrame, folder: str, name: str, single_file: bool = Fals
     """Write ``rows`` as the export ``name``, in place of an earlier one, and return its path.
 
     An export is a folder of part files, each with a header; sorted rows follow the order of the
-    file names. The earlier export stays until the new one is complete. ``single_file`` writes
-    through one task and is meant for small results only.
+    file names. With ``single_file`` it is the plain file ``<name>.csv``. The earlier export stays
+    until the new one is complete, and ``find_export`` finds one of them whenever a job stops.
     """
-    with replacing(rows.sparkSession, folder, name) as draft:
-        (rows.coalesce(1) if single_file else rows).write.csv(draft, **_DIALECT)
-    return child_path(folder, name)
+    entry = f"{name}.csv" if single_file else name
+    with markers.replacing(rows.sparkSession, folder, entry) as draft:
+        if single_file:
+            write_csv_file(rows, draft, folder)
+        else:
+            rows.write.csv(draft, **_DIALECT)
+    return markers.child_path(folder, entry)
 
 
-def header_fields(spark: SparkSession, path: str) -> list[str]:
-    """The column names as they stand in a CSV file, or in the first file of a folder."""
-    return spark.read.csv(path, **_DIALECT).columns
+def find_export(spark: SparkSession, folder: str, name: str, single_file: bool = False) -> str:
+    """The path of a complete export, even if the job that replaced it stopped among its renames."""
+    return markers.readable_path(spark, folder, f"{name}.csv" if single_file else name)
+
+
+def write_csv_file(rows: DataFrame, path: str, work_folder: str) -> None:
+    """Write ``rows`` in their order as one new file, with all tasks formatting them side by side.
+
+    The parts lie for a while among the library's own files in ``work_folder``, which must be on the
+    same file system.
+    """
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    with markers.working_folder(rows.sparkSession, work_folder) as own:
+        rows.write.csv(f"{own}/parts", **_DIALECT | {"header": False, "lineSep": "\n"})
+        join_parts(rows.sparkSession, f"{own}/parts", header.getvalue(), path)

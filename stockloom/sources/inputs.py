@@ -1,8 +1,11 @@
 """The Parquet input tables, read with their declared schemas."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.schemas import INPUT_TABLES
+from stockloom.sources.footers import stored_as_of_date
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +20,11 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "inventory_weekly")
 
 
+def panel_as_of_date(spark: SparkSession, data_dir: str) -> datetime.date | None:
+    """The latest week of the snapshots, from the footers of their files."""
+    return stored_as_of_date(spark, f"{data_dir}/inventory_weekly.parquet")
+
+
 def stream_table(
     spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

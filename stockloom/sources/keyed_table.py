@@ -39,7 +39,8 @@ class KeyedTable:
         self._pending = markers.own_path(folder, f"{name}-pending")
 
     def exists(self) -> bool:
-        return any(markers.path_exists(self.spark, path) for path in (self.path, self._pending))
+        stored = markers.readable_path(self.spark, self.folder, self.name)
+        return any(markers.path_exists(self.spark, path) for path in (stored, self._pending))
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
@@ -86,6 +87,7 @@ class KeyedTable:
 
     def recover(self) -> None:
         """Finish the last write if it was cut short."""
+        markers.finish_swap(self.spark, self.folder, self.name)
         if not markers.path_exists(self.spark, self._pending):
             return
         if not self.partition_by:

@@ -1,12 +1,13 @@
 """Folders that are the library's own: claiming them, marking progress and replacing them safely.
 
-Nothing is deleted here. A replaced folder moves to ``_stockloom/replaced-versions`` beside it.
+Nothing that outlives a job is ever deleted. A replaced folder or file is kept under
+``_stockloom/replaced-versions`` beside it.
 """
 
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,7 @@ class Marker:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._files, self._path = _locate(spark, path)
+        self._files, self._path = locate(spark, path)
 
     def is_set(self) -> bool:
         return self._files.exists(self._path)
@@ -29,37 +30,51 @@ class Marker:
         self._files.create(self._path).close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path as that file system knows it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    files, located = _locate(spark, path)
+    files, located = locate(spark, path)
     return files.exists(located)
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
-    files, located = _locate(spark, path)
+    files, located = locate(spark, path)
     return files.makeQualified(located).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    files, located = _locate(spark, folder)
+    files, located = locate(spark, folder)
     entries = files.listStatus(located) if files.exists(located) else []
     return [entry.getPath().getName() for entry in entries]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, located = locate(spark, path)
+    with closing(files.open(located)) as source:
+        return bytes(source.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that does not exist yet."""
+    files, located = locate(spark, path)
+    with closing(files.create(located, False)) as out:
+        out.write(text.encode())
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
-    files, located = _locate(spark, folder)
+    files, located = locate(spark, folder)
     return files.getContentSummary(located).getLength() if files.exists(located) else 0
 
 
 def child_path(folder: str, name: str) -> str:
     """The path of a table or export. Names are identifiers, so it always lies inside ``folder``."""
-    if not name.isidentifier():
+    if not name.removesuffix(".csv").isidentifier():
         raise ValueError(f"Not a valid table or export name: {name!r}")
     return f"{folder.rstrip('/')}/{name}"
 
@@ -89,25 +104,80 @@ def draft_path(folder: str, name: str) -> str:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that does not exist yet."""
-    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    """Rename a file or folder to a path that does not exist yet."""
+    (files, old), (_, new) = locate(spark, source), locate(spark, target)
     files.mkdirs(new.getParent())
     if files.exists(new) or not files.rename(old, new):
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def swap_in(spark: SparkSession, draft: str, folder: str, relative_path: str) -> None:
-    """Put a finished draft in place. A stop between the two renames loses neither version."""
+def retire(spark: SparkSession, folder: str, relative_path: str) -> str | None:
+    """Keep what is at a path among the replaced versions. Returns where, if there was anything."""
     path = f"{folder.rstrip('/')}/{relative_path}"
-    if path_exists(spark, path):
-        move(spark, path, own_path(folder, f"replaced-versions/{relative_path}-{time.time_ns()}"))
-    move(spark, draft, path)
+    if not path_exists(spark, path):
+        return None
+    kept = own_path(folder, f"replaced-versions/{relative_path}-{time.time_ns()}")
+    move(spark, path, kept)
+    return kept
+
+
+def swap_in(spark: SparkSession, draft: str, folder: str, relative_path: str) -> None:
+    """Put a finished draft in place. If that fails, the version that made way for it returns."""
+    path, kept = f"{folder.rstrip('/')}/{relative_path}", retire(spark, folder, relative_path)
+    try:
+        move(spark, draft, path)
+    finally:
+        if kept and not path_exists(spark, path):
+            move(spark, kept, path)
 
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
-    """A draft path to write to. Only if the block succeeds does it take the place of ``name``."""
+    """A draft path to write to. Only if the block succeeds does it take the place of ``name``.
+
+    The finished draft first moves to a known place. Should the job be killed after that, readers
+    find it there through ``readable_path``, and the next writer finishes the swap.
+    """
     claim(spark, folder, name)
+    finish_swap(spark, folder, name)
     draft = draft_path(folder, name)
     yield draft
-    swap_in(spark, draft, folder, name)
+    move(spark, draft, _ready_path(folder, name))
+    finish_swap(spark, folder, name)
+
+
+def finish_swap(spark: SparkSession, folder: str, name: str) -> None:
+    """Put a version of ``name`` in place that is ready and waiting, if there is one."""
+    if path_exists(spark, _ready_path(folder, name)):
+        swap_in(spark, _ready_path(folder, name), folder, name)
+
+
+def finish_swaps(spark: SparkSession, folder: str) -> list[str]:
+    """``finish_swap`` for all that waits in a folder. Returns the names that were put in place."""
+    names = sorted(child_names(spark, own_path(folder, "ready-versions")))
+    for name in names:
+        finish_swap(spark, folder, name)
+    return names
+
+
+def readable_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The ``child_path``, or the complete version that a killed job did not get to put there."""
+    path, ready = child_path(folder, name), _ready_path(folder, name)
+    return ready if not path_exists(spark, path) and path_exists(spark, ready) else path
+
+
+def _ready_path(folder: str, name: str) -> str:
+    return own_path(folder, f"ready-versions/{name}")
+
+
+@contextmanager
+def working_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Make a folder with a new name for the length of the block, and remove that folder again."""
+    path = draft_path(folder, "work")
+    files, located = locate(spark, path)
+    if files.exists(located) or not files.mkdirs(located):
+        raise OSError(f"Could not make {path}")
+    try:
+        yield path
+    finally:
+        files.delete(located, True)

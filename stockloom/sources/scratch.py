@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+# The materialized tables, each with its number of rows once that has been asked for.
+_materialized: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,10 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
         rows = rows.checkpoint()
-        _materialized.add(rows)
+        _materialized[rows] = None
     return rows
 
 
+def stored_row_count(stored: DataFrame) -> int:
+    """The number of rows in a result of ``materialize``, counted the first time only."""
+    if _materialized[stored] is None:
+        _materialized[stored] = stored.count()
+    return _materialized[stored]
+
+
 def spool(rows: DataFrame, name: str, files: int | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet table in the shared folder and read them from there.
 

@@ -1,89 +1,114 @@
 """Named tables that are built whole and replaced whole."""
 
-import uuid
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockloom.sources.markers import absolute_path, child_path, replacing
+from stockloom.sources import markers
+from stockloom.sources.catalog import Buckets, CatalogName
+from stockloom.sources.versions import Version, Versions
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the snapshots of a stored table are arranged. Either way costs one shuffle to write.
+
+    Attributes:
+        sku_buckets: store each SKU in one of so many buckets. Whatever reads the table by name can
+            then group, join and window by SKU without a shuffle of its own.
+        by_week: keep each week's rows together, so that a filter on weeks skips all the others.
+    """
+
+    sku_buckets: int | None = None
+    by_week: bool = False
+
+    @property
+    def buckets(self) -> Buckets | None:
+        sorted_by = "week_start_date" if self.by_week else "sku_id"
+        return Buckets(self.sku_buckets, "sku_id", sorted_by) if self.sku_buckets else None
+
+
+AS_IT_COMES = Layout()
+BY_WEEK = Layout(by_week=True)
 
 
 class TableStore:
     """Parquet tables under one folder, each also known to Spark SQL by its name.
 
-    A later session finds the tables by path, so no lasting metastore is needed.
+    Columns and layout are recorded with every version of a table. A later session finds all of
+    that by path, so no lasting metastore is needed. With ``registers`` off, tables are written
+    without the catalog being told.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, database: str | None = None, registers: bool = True
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.database = database
-        self._registers = True
-        self._schemas: dict[str, StructType] = {}
-        self._sku_buckets: dict[str, int | None] = {}
-
-    def path(self, name: str) -> str:
-        return child_path(self.folder, name)
+        self.registers = registers
 
-    def replace(self, name: str, rows: DataFrame, sku_buckets: int | None = None) -> DataFrame:
-        """Create or replace a table and return its stored rows. A failure leaves the old one.
+    def replace(self, name: str, rows: DataFrame, layout: Layout = AS_IT_COMES) -> DataFrame:
+        """Create or replace a table and return its stored rows.
 
-        ``sku_buckets`` spends one shuffle on storing the rows by SKU. Whatever then reads the table
-        by name can group, join and window by SKU without a shuffle of its own.
+        Until the new version is complete, and if it never is, readers find the old one. Those that
+        began before the switch can read it to the end.
         """
-        with replacing(self.spark, self.folder, name) as draft:
-            if sku_buckets:
-                self._write_buckets(rows, sku_buckets, draft)
-            else:
-                rows.write.parquet(draft)
-        self._schemas[name], self._sku_buckets[name] = rows.schema, sku_buckets
-        if self._registers:
-            self.register(name)
+        self.commit(name, self.prepare(name, rows, layout))
         return self.read(name)
 
-    def read(self, name: str) -> DataFrame:
-        if self._registers and self._sku_buckets.get(name):
-            return self.spark.table(self._qualified(name))
-        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+    def prepare(self, name: str, rows: DataFrame, layout: Layout = AS_IT_COMES) -> Version:
+        """Write a table's next version, which can be checked before it is committed."""
+        if self.registers:
+            self.catalog_name(name).require_replaceable()
+        version = self.versions(name).begin()
+        if layout.buckets:
+            self.catalog_name(name).write_buckets(rows, layout.buckets, version.path)
+        elif layout.by_week:
+            together = rows.hint("rebalance", "week_start_date")
+            together.sortWithinPartitions("week_start_date").write.parquet(version.path)
+        else:
+            rows.write.parquet(version.path)
+        schema = rows.schema.toNullable().jsonValue()
+        return version._replace(notes={"layout": asdict(layout), "schema": schema})
+
+    def commit(self, name: str, version: Version) -> None:
+        self.versions(name).commit(version)
+        if self.registers:
+            self.register(name)
 
     def register(self, name: str) -> None:
-        """Point the name at the stored files. A table that Spark manages is never dropped."""
-        catalog, table = self.spark.catalog, self._qualified(name)
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType == "MANAGED":
-                raise FileExistsError(f"{table} was not made by stockloom and will not be replaced")
-            self.spark.sql(f"DROP TABLE {table}")
-        layout = ""
-        if buckets := self._sku_buckets.get(name):
-            layout = f"CLUSTERED BY (sku_id) SORTED BY (sku_id) INTO {buckets:d} BUCKETS"
-        # The catalog would look for a relative path under the warehouse folder.
-        path = absolute_path(self.spark, self.path(name)).replace("\\", "\\\\").replace("'", "\\'")
-        columns = self._schema(name).toNullable().toDDL()
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION '{path}'")
-
-    def draft(self, folder: str) -> "TableStore":
-        """A store for preparing the next version of several tables, unseen by the catalog."""
-        draft = TableStore(self.spark, folder, self.database)
-        draft._registers = False
-        return draft
-
-    def adopt(self, draft: "TableStore") -> None:
-        """Register the tables of a draft whose folder has taken the place of this store's."""
-        self._schemas, self._sku_buckets = draft._schemas, draft._sku_buckets
-        for name in self._schemas:
-            self.register(name)
+        """Point the name at the current version, with the buckets that it was written in."""
+        version = self.versions(name).get()
+        self.catalog_name(name).point_at(version.path, _schema(version), _layout(version).buckets)
+
+    def read(self, name: str, version: Version | None = None) -> DataFrame:
+        """The rows of the current version, or of the one given."""
+        version, known = version or self.versions(name).get(), self.catalog_name(name)
+        # Spark learns of buckets only from the catalog.
+        if _layout(version).buckets and known.points_at(version.path):
+            return self.spark.table(known.name)
+        return self.spark.read.schema(_schema(version)).parquet(version.path)
+
+    def exists(self, name: str) -> bool:
+        return bool(self.versions(name).numbers())
+
+    def path(self, name: str) -> str:
+        """The folder that holds the Parquet files of the current version."""
+        return self.versions(name).get().path
+
+    def versions(self, name: str) -> Versions:
+        return Versions(self.spark, self.folder, name)
+
+    def catalog_name(self, name: str) -> CatalogName:
+        markers.child_path(self.folder, name)
+        return CatalogName(self.spark, f"{self.database}.{name}" if self.database else name)
+
 
-    def _qualified(self, name: str) -> str:
-        return f"{self.database}.{name}" if self.database else name
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.notes["schema"])
 
-    def _schema(self, name: str) -> StructType:
-        return self._schemas.get(name) or self.spark.read.parquet(self.path(name)).schema
 
-    def _write_buckets(self, rows: DataFrame, buckets: int, path: str) -> None:
-        """Spark writes buckets only under a table name, so one is borrowed for the moment."""
-        borrowed = self._qualified(f"stockloom_{uuid.uuid4().hex}")
-        writer = rows.repartition(buckets, "sku_id").write.bucketBy(buckets, "sku_id")
-        writer.sortBy("sku_id").saveAsTable(
-            borrowed, "parquet", path=absolute_path(self.spark, path)
-        )
-        self.spark.sql(f"DROP TABLE {borrowed}")
+def _layout(version: Version) -> Layout:
+    return Layout(**version.notes["layout"])

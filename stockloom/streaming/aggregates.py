@@ -36,7 +36,8 @@ class WeeklyTrendStream(StreamJob):
         self.table = UpsertLog(spark, folder, self.name, WEEKLY_TREND, ["week_start_date"])
 
     def start(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
-        return self._start(weekly_trend(with_stock_measures(snapshots)), "update", every)
+        totals = weekly_trend(with_stock_measures(snapshots), unique_keys=True)
+        return self._start(totals, "update", every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)

@@ -2,16 +2,21 @@
 
 import csv
 import datetime
+import io
+import itertools
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockloom.schemas import INPUT_TABLES, PANEL
+from stockloom.sources import markers
 
 FIRST_MONDAY = datetime.date(2024, 1, 15)
 HEADER = ",".join(PANEL.names)
@@ -128,6 +133,38 @@ def interrupt(*args, **kwargs):
     raise Interrupted
 
 
+@contextmanager
+def killed_at_rename(number):
+    """Within the block, so many renames succeed, and the next and all after it are interrupted."""
+    move, attempts = markers.move, itertools.count()
+
+    def move_for_a_while(*arguments):
+        (move if next(attempts) < number else interrupt)(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(markers, "move", move_for_a_while)
+        yield
+
+
+def stops_of(job):
+    """Runs ``job`` again and again, killed one rename later each time, until it gets through."""
+    for number in itertools.count():
+        try:
+            with killed_at_rename(number):
+                job()
+        except Interrupted:
+            yield number
+        else:
+            return
+
+
+def rows_scanned(frame):
+    """Runs a plan without joins or aggregates, and returns the rows that its files delivered."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def csv_line(**fields):
     """A snapshot line with the given fields as written, a valid key, and nothing else."""
     values = {"week_start_date": week(0), "sku_id": "S"} | fields
@@ -136,8 +173,9 @@ def csv_line(**fields):
 
 def exported_rows(path):
     """An export as another program would read it: file by file, with a standard CSV reader."""
-    parts = sorted(Path(path).glob("part-*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").split("\n"))]
+    parts = [Path(path)] if Path(path).is_file() else sorted(Path(path).glob("part-*.csv"))
+    texts = (io.StringIO(part.read_bytes().decode(), newline="") for part in parts)
+    return [row for text in texts for row in csv.DictReader(text)]
 
 
 def data_files(path):

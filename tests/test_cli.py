@@ -1,5 +1,7 @@
 """The command line, from arguments to files."""
 
+import re
+
 import pytest
 
 from stockloom.cli import main
@@ -19,11 +21,34 @@ def test_list_describes_the_queries(capsys):
 
 def test_publish_with_another_service_level(snapshots, tmp_path, capsys):
     main(["publish", snapshots, str(tmp_path / "out"), "--service-z", "0", "--sku-buckets", "2"])
-    skus = exported_rows(tmp_path / "out" / "exports" / "dim_sku_summary")
+    skus = exported_rows(*tmp_path.glob("out/releases/*/exports/dim_sku_summary"))
     assert [float(row["safety_stock"]) for row in skus] == [0] * 7
     assert "fct_weekly_trend_national" in capsys.readouterr().out
 
 
+def test_a_short_delivery_is_refused_or_rolled_back(small_panel, snapshots, tmp_path, capsys):
+    short, out_dir = export_csv(small_panel.limit(5), str(tmp_path), "short"), str(tmp_path / "out")
+    facts = f"{out_dir}/dashboard/fct_inventory_weekly.csv"
+    main(["publish", snapshots, out_dir, "--by-week"])
+    with pytest.raises(SystemExit, match="Refused 5 rows: 19 rows fewer than before"):
+        main(["publish", short, out_dir, "--max-lost-share", "0.5"])
+    main(["publish", short, out_dir, "--dashboard"])
+    assert len(exported_rows(facts)) == 5
+
+    for command in (["releases", "--restore", "1"], ["recover"], ["dashboard"]):
+        main([*command, out_dir])
+    assert len(exported_rows(facts)) == 24
+    assert re.findall(r"(\d+) rows up to", capsys.readouterr().out) == ["24", "5", "24"]
+
+
+def test_admit_takes_a_delivery_once(spark, snapshots, tmp_path):
+    command = ["admit", snapshots, str(tmp_path / "out")]
+    main(command)
+    with pytest.raises(SystemExit, match="24 repeated SKU-weeks"):
+        main(command)
+    assert spark.table("stg_inventory").count() == 24
+
+
 def test_load_reports_what_it_loaded(snapshots, tmp_path, capsys):
     main(["load", snapshots, str(tmp_path / "out")])
     assert "24 snapshots loaded, 0 lines quarantined" in capsys.readouterr().out

@@ -42,6 +42,26 @@ def test_every_value_survives_a_round_trip(spark, tmp_path):
     assert [row["sku_name"] or None for row in exported_rows(path)] == ODD_NAMES
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+def test_line_breaks_in_quoted_fields_survive_a_round_trip(spark, tmp_path, single_file):
+    names = ["a\nb", "a\r\nb", "a\rb", "\n", "end\r", '"\n"', f"\n{HEADER}\n\n", *ODD_NAMES]
+    panel = panel_of(spark, history("S", sku_name=names)).repartition(3)
+    path = export_csv(panel, str(tmp_path), "panel", single_file)
+    for infer in (False, True):
+        assert rows_of(read_inventory_csv(spark, path, infer, multiline=True)) == rows_of(panel)
+    assert {row["sku_name"] or None for row in exported_rows(path)} == set(names)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_inventory_csv(spark, path).collect()
+
+
+def test_records_with_line_breaks_may_end_as_on_windows(spark, tmp_path):
+    lines = [HEADER, csv_line(sku_name='"a\nb"', expiry_date=week(9)), csv_line(sku_id="T"), ""]
+    (tmp_path / "panel.csv").write_bytes("\r\n".join(lines).encode())
+    panel = read_inventory_csv(spark, str(tmp_path), multiline=True)
+    assert rows_of(panel, "sku_name", "expiry_date") == [(None, None), ("a\nb", str(week(9)))]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
 @pytest.mark.parametrize(
     "content",
     [
@@ -53,10 +73,10 @@ def test_every_value_survives_a_round_trip(spark, tmp_path):
     ],
     ids=["bad week", "no week", "bad number", "extra field", "swapped columns"],
 )
-def test_the_strict_reader_fails_on_a_bad_file(spark, tmp_path, content):
+def test_the_strict_reader_fails_on_a_bad_file(spark, tmp_path, content, multiline):
     (tmp_path / "panel.csv").write_text("\n".join(content))
     with pytest.raises(Exception, match="Unreadable week_start_date|FAILED_READ_FILE"):
-        read_inventory_csv(spark, str(tmp_path)).collect()
+        read_inventory_csv(spark, str(tmp_path), multiline=multiline).collect()
 
 
 def test_an_inferred_layout_may_have_other_columns_in_another_order(spark, tmp_path):

@@ -1,5 +1,7 @@
 """The batch jobs: publishing, rebuilding and following updates."""
 
+import shutil
+
 import pytest
 
 from stockloom.operators import sku
@@ -12,6 +14,7 @@ from stockloom.plans.maintenance import (
     StoredWeeklyTrend,
     follow_updates,
 )
+from stockloom.plans.releases import Releases, publish_marts
 from stockloom.queries import marts as definitions
 from stockloom.queries.changes import MERGE_SNAPSHOT_UPDATES_SQL
 from stockloom.sources.csv_files import export_csv
@@ -26,7 +29,9 @@ from tests.helpers import (
     exported_rows,
     interrupt,
     moment,
+    rows_in,
     rows_of,
+    stops_of,
     table,
     week,
 )
@@ -43,7 +48,7 @@ MART_SQL = {
 def test_publishing_again_replaces_every_export(spark, tmp_path, small_panel, awkward_dir):
     out_dir = str(tmp_path / "new" / "marts")
     for panel in (small_panel, read_panel(spark, awkward_dir)):
-        published = marts.publish_marts(spark, export_csv(panel, str(tmp_path), "input"), out_dir)
+        published = publish_marts(spark, export_csv(panel, str(tmp_path), "input"), out_dir)
     folder = published.folder
     for mart in marts.MARTS:
         assert_matches_sql(folder.read_export(mart), awkward_dir, MART_SQL[mart.table])
@@ -60,13 +65,13 @@ def test_publishing_again_replaces_every_export(spark, tmp_path, small_panel, aw
 def test_a_failed_load_leaves_the_last_good_tables_and_exports(spark, tmp_path, small_panel):
     out_dir = str(tmp_path / "marts")
     good = export_csv(small_panel, str(tmp_path), "input")
-    folder = marts.publish_marts(spark, good, out_dir).folder
+    folder = publish_marts(spark, good, out_dir).folder
     published = rows_of(folder.manifest())
     # The damaged line is made up for the test.
     (tmp_path / "bad.csv").write_text(f"{HEADER}\n{csv_line(week_start_date='soon')}")
     with pytest.raises(Exception, match="Unreadable week_start_date"):
-        marts.publish_marts(spark, str(tmp_path / "bad.csv"), out_dir)
-    assert rows_of(folder.manifest()) == published
+        publish_marts(spark, str(tmp_path / "bad.csv"), out_dir)
+    assert rows_of(Releases(spark, out_dir).current().manifest()) == published
     assert spark.table("stg_inventory").count() == 24
 
     wider = folder.tables.read(marts.WEEKS.table).selectExpr("*", "1 AS extra")
@@ -76,15 +81,16 @@ def test_a_failed_load_leaves_the_last_good_tables_and_exports(spark, tmp_path,
 
 def test_a_close_publishes_everything_or_nothing(spark, tmp_path, small_panel, last_week_withdrawn):
     out_dir = str(tmp_path)
-    stored, folder = StoredPanel(spark, out_dir), marts.MartFolder(spark, out_dir)
+    stored, releases = StoredPanel(spark, out_dir), Releases(spark, out_dir)
     stored.create(small_panel)
-    folder.release(small_panel)
+    releases.publish(small_panel)
     # The damaged line is made up for the test.
     texts = [csv_line(sku_id="S1", week_start_date=week(3), ending_stock=77), "damaged"]
     lines = [{"line_id": n, "line_text": text} for n, text in enumerate(texts)]
     inputs = (stored, last_week_withdrawn, table(spark, "inventory_csv_lines", lines), out_dir)
 
     def published():
+        folder = releases.current()
         exports = [len(exported_rows(f"{folder.exports}/{mart.export}")) for mart in marts.MARTS]
         assert exports == [spark.table(mart.table).count() for mart in marts.MARTS]
         return exports
@@ -93,6 +99,7 @@ def test_a_close_publishes_everything_or_nothing(spark, tmp_path, small_panel, l
     with pytest.raises(Interrupted):
         close_week(*inputs, on_export=interrupt)
     assert published() == before
+    assert len(list(tmp_path.glob("releases/000002-*/exports/**/_SUCCESS"))) == 1
     for _ in range(2):
         close_week(*inputs)
         assert published() == [19, 6, 3, 0, 4]
@@ -129,8 +136,8 @@ def test_a_build_that_stops_again_and_again_ends_with_the_right_tables(
     spark, tmp_path, small_panel, awkward_dir
 ):
     class FailsHalfway(TableStore):
-        def replace(self, name, rows):
-            super().replace(name, rows.limit(1))
+        def replace(self, name, rows, layout):
+            super().replace(name, rows.limit(1), layout)
             raise Interrupted
 
     folder, panel = str(tmp_path), read_panel(spark, awkward_dir)
@@ -145,8 +152,11 @@ def test_a_build_that_stops_again_and_again_ends_with_the_right_tables(
         assert_matches_sql(store.read(name), awkward_dir, sql)
 
 
-def test_merges_can_come_in_any_order_and_more_than_once(spark, tmp_path, awkward, awkward_dir):
-    stored = StoredPanel(spark, str(tmp_path))
+@pytest.mark.parametrize("fold_share", [0, 0.2, 9], ids=["always folded", "at times", "never"])
+def test_merges_can_come_in_any_order_and_more_than_once(
+    spark, tmp_path, awkward, awkward_dir, fold_share
+):
+    stored = StoredPanel(spark, str(tmp_path), fold_share)
     stored.create(read_panel(spark, awkward_dir))
     updates = sorted(awkward["snapshot_updates"], key=lambda row: row["changed_at"])
     for part in (updates[150:], updates[:150], updates[100:200]):
@@ -164,6 +174,38 @@ def last_week_withdrawn(spark):
     return table(spark, "snapshot_updates", stamped)
 
 
+def test_a_merge_writes_only_the_rows_that_it_changes(
+    spark, tmp_path, small_panel, last_week_withdrawn
+):
+    stored = StoredPanel(spark, str(tmp_path), fold_share=9)
+    stored.create(small_panel)
+    stored.merge(last_week_withdrawn)
+    assert rows_in(tmp_path) == 24 + 7
+    merged = rows_of(apply_updates(small_panel, last_week_withdrawn))
+    stored.merge(last_week_withdrawn.limit(0))
+    assert rows_of(stored.read().drop("update_id")) == merged
+    stored.create(small_panel)
+    assert stored.read().count() == 24
+
+
+def test_a_merge_that_stops_at_any_rename_can_be_run_again(
+    spark, tmp_path, small_panel, last_week_withdrawn
+):
+    start, folders = tmp_path / "start", []
+    StoredPanel(spark, str(start)).create(small_panel)
+    merged = rows_of(apply_updates(small_panel, last_week_withdrawn))
+
+    def merge_into_a_copy():
+        folders.append(str(shutil.copytree(start, tmp_path / str(len(folders)))))
+        StoredPanel(spark, folders[-1], fold_share=0).merge(last_week_withdrawn)
+
+    for _ in stops_of(merge_into_a_copy):
+        resumed = StoredPanel(spark, folders[-1], fold_share=9)
+        resumed.merge(last_week_withdrawn)
+        assert rows_of(resumed.read().drop("update_id")) == merged
+    assert len(folders) > 5
+
+
 def test_a_refresh_equals_a_rebuild(spark, tmp_path, small_panel, last_week_withdrawn):
     updated = apply_updates(small_panel, last_week_withdrawn)
     stored = StoredSkuSummary(spark, str(tmp_path))

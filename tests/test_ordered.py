@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockloom.functions.sorting import largest_first
-from stockloom.operators import ordered
+from stockloom.operators import ordered, slices
 from stockloom.operators.pareto import abc_classify
 from tests.helpers import assert_same_rows, frame_of, rows_of
 
@@ -69,6 +69,31 @@ def test_a_hot_group_of_tied_values_is_spread_over_slices(spark, as_on_a_cluster
     assert totals.where("running_v = if(g = 0, id + 1, 1)").count() == 30_000
 
 
+@pytest.mark.parametrize("partitions", [1, 16, 17, 1500])
+def test_slices_follow_the_partition_count_and_totals_stay_equal(spark, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = session.range(60_000).selectExpr("id", "string(id % 3) AS g")
+    sliced = ordered._sorted_slices(rows, ["id"], ["g"]).select("g", "id", "_slice")
+    totals = ordered.running_totals(rows, ["id"], {"n": F.lit(1)}, ["g"])
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+
+    numbers = sliced.toArrow().sort_by([("g", "ascending"), ("id", "ascending")])["_slice"]
+    sizes = np.unique(numbers, return_counts=True)[1]
+    assert (np.diff(numbers) >= 0).all()
+    assert len(sizes) == 2 * partitions and sizes.max() < 4 * sizes.mean()
+    assert totals.where("running_n = id DIV 3 + 1 AND grand_n = 20000").count() == 60_000
+    assert len(sliced._jdf.queryExecution().optimizedPlan().toString()) < 10_000
+
+
+@pytest.mark.parametrize("count", [1, 3, 4, 9, 10, 26, 27, 28])
+def test_every_shape_of_search_tree_has_all_its_slices_in_order(spark, monkeypatch, count):
+    monkeypatch.setattr(slices, "FAN_OUT", 3)
+    sliced = slices.with_slice(spark.range(400), ["id"], count, 400)
+    numbers = [number for _, number in rows_of(sliced, "id", "_slice")]
+    assert numbers == sorted(numbers) and (len(numbers), len(set(numbers))) == (400, count)
+
+
 def test_the_last_share_is_exactly_one(spark, as_on_a_cluster):
     values = spark.range(5_000).selectExpr("id AS sku_id", "exp(id / 301) AS total_value_used")
     assert abc_classify(values).agg(F.max("cum_pct_value"), F.max("cum_pct_skus")).first() == (1, 1)

@@ -6,12 +6,13 @@ import pytest
 
 from stockloom.operators import sku, staging
 from stockloom.operators.backtest import backtest_eoq_policy
-from stockloom.operators.lookups import attach
+from stockloom.operators.lookups import attach, excluding
 from stockloom.operators.usage import demand_moving_average
 from stockloom.plans.maintenance import StoredPanel
 from stockloom.plans.marts import MartFolder
 from stockloom.queries.catalog import all_queries
 from stockloom.sources.inputs import read_panel
+from stockloom.sources.store import Layout
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -61,7 +62,8 @@ def test_rankings_never_gather_rows_in_one_partition(plan_of, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
     broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
     supplier_terms = ["supplier_id, agreed_days"] if name == "supplier_lead_time_drift" else []
-    assert [re.sub(r"#\w+", "", columns) for columns in broadcast] == supplier_terms
+    tables = [re.sub(r"#\w+", "", columns) for columns in broadcast]
+    assert [columns for columns in tables if columns != "_slice, _cuts"] == supplier_terms
 
 
 def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, plan_of):
@@ -71,6 +73,14 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, plan_of):
     assert rows_of(within) == rows_of(beyond) == [(n, 2 * n if n < 4 else None) for n in range(9)]
 
 
+def test_excluded_keys_are_broadcast_only_up_to_their_limit(spark, plan_of):
+    rows, keys = spark.range(9).selectExpr("-id AS other", "id"), spark.range(4)
+    within, beyond = (excluding(rows, keys, limit) for limit in (4, 3))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(within)
+    assert "SortMergeJoin LeftAnti" in plan_of(beyond)
+    assert rows_of(within) == rows_of(beyond) == [(-n, n) for n in range(8, 3, -1)]
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(plan_of):
     assert columns_read(plan_of("demand_stats")) == [{"sku_id", "qty_used"}]
     assert columns_read(plan_of("stock_status_summary")) == [
@@ -94,7 +104,7 @@ def test_the_latest_week_prunes_a_stored_panel(spark, tmp_path, small_panel, pla
 
 
 def test_a_table_bucketed_by_sku_needs_no_shuffle(spark, tmp_path, small_panel, plan_of):
-    staged = MartFolder(spark, str(tmp_path)).stage(small_panel, sku_buckets=4)
+    staged = MartFolder(spark, str(tmp_path)).stage(small_panel, Layout(sku_buckets=4))
     for operator in (sku.sku_aggregates, demand_moving_average, backtest_eoq_policy):
         assert "hashpartitioning" not in plan_of(operator(staged))
         assert_same_rows(rows_of(operator(staged)), rows_of(operator(small_panel)))
