@@ -12,10 +12,8 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import islice
-from urllib.parse import quote
-
-from pyarrow import NativeFile, fs
 
+from stockloom.llm.task_files import TaskFiles
 from stockloom.llm.warc_records import Page, target_uri
 
 _URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)\??([^#]*)", re.I)
@@ -39,26 +37,8 @@ def capture_key(page: Page) -> str:
     return f"{url_key(page.url)} {'-' if page.page_id is None else page.page_id} "
 
 
-class ArchiveFiles:
-    """The files of an archive as a task sees them, on any file system that Arrow can reach."""
-
-    def __init__(self, uri: str) -> None:
-        uri = re.sub("^s3[an]:", "s3:", uri)  # Hadoop's names for what Arrow calls s3
-        self._files, self._folder = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
-        self._open = lru_cache(_OPEN_AT_ONCE)(self._files.open_input_file)
-
-    def create(self, name: str) -> NativeFile:
-        path = f"{self._folder}/{name}"
-        self._files.create_dir(path.rpartition("/")[0])
-        return self._files.open_output_stream(path, compression=None, buffer_size=1 << 20)
-
-    def read(self, name: str, offset: int = 0, length: int | None = None) -> bytes:
-        file = self._open(f"{self._folder}/{name}")
-        return file.read_at(file.size() if length is None else length, offset)
-
-
 def write_shard(
-    files: ArchiveFiles, lines: Iterable[str], block_lines: int
+    files: TaskFiles, lines: Iterable[str], block_lines: int
 ) -> Iterator[tuple[str, str]]:
     """Store sorted lines as a shard, and yield its first line and its name, unless it is empty."""
     lines = iter(lines)
@@ -78,7 +58,7 @@ def write_shard(
 class IndexReader:
     """Looks up index lines, given the first line and the name of every shard in order."""
 
-    def __init__(self, files: ArchiveFiles, shards: Sequence[tuple[str, str]]) -> None:
+    def __init__(self, files: TaskFiles, shards: Sequence[tuple[str, str]]) -> None:
         self._files, self._shards = files, shards
         self._entries = lru_cache(_OPEN_AT_ONCE)(self._read_entries)
 

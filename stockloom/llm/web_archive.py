@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.batches import stream_rows
-from stockloom.llm.capture_index import ArchiveFiles, IndexReader, capture_key, url_key, write_shard
+from stockloom.llm.capture_index import IndexReader, capture_key, url_key, write_shard
+from stockloom.llm.keys import join_summary
+from stockloom.llm.task_files import TaskFiles
 from stockloom.llm.warc_records import Page, decode_record, encode_record, payload_digest
 from stockloom.operators.lookups import screen
 from stockloom.sources.markers import absolute_path, path_exists
@@ -23,6 +25,7 @@ from stockloom.sources.scratch import spool
 FILE_BYTES = 1 << 30
 BLOCK_LINES = 512
 _NEARBY_BYTES = 1 << 16
+_TASK_BYTES = 1 << 25
 _SHARDS = "first_line string, name string"
 _FETCHED = (
     "page_id long, url string, record_type string, refers_to long, payload_digest string, "
@@ -53,7 +56,7 @@ def write_archive(
     def write_records(rows: Iterator[tuple]) -> Iterator[tuple[str]]:
         for first in rows:
             name = f"records/{uuid.uuid4().hex}.warc.gz"
-            with ArchiveFiles(uri).create(name) as out:
+            with TaskFiles(uri).create(name) as out:
                 for page, html, original in chain([first], rows):
                     page, original = Page(**page), original and Page(**original)
                     member = encode_record(page, html, date, original)
@@ -63,7 +66,7 @@ def write_archive(
                         break
 
     def write_index(rows: Iterator[tuple[str]]) -> Iterator[tuple[str, str]]:
-        return write_shard(ArchiveFiles(uri), (line for (line,) in rows), block_lines)
+        return write_shard(TaskFiles(uri), (line for (line,) in rows), block_lines)
 
     lines = stream_rows(_with_originals(pages, min_revisit_bytes), write_records, "line string")
     # Lines are unique, so even the captures of a single URL are spread over the shards.
@@ -76,13 +79,17 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     rows = pages.select(
         F.struct(F.col("page_id").cast("long").alias("page_id"), "url").alias("page"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
-    ).withColumn("content", F.unhex(F.sha2("payload", 256)))
-    contents = rows.where(F.length("payload") >= min_bytes).groupBy("content")
-    repeated = contents.agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1")
-    repeated = spool(repeated.drop("n"), "repeated-payloads")
-    maybe, unique = screen(rows, repeated, "content")
-    joined = maybe.join(repeated, "content", "left").unionByName(unique, allowMissingColumns=True)
-    return joined.select("page", "payload", F.nullif("original", "page").alias("original"))
+    )
+    content = F.unhex(F.sha2("payload", 256)).alias("content")
+    digests = spool(rows.where(F.length("payload") >= min_bytes).select("page", content), "digests")
+    contents = digests.groupBy("content").agg(F.max("page").alias("original"), F.count("*"))
+    repeated = contents.toDF("content", "original", "n").where("n > 1").drop("n")
+    revisits = join_summary(digests, repeated, "content").where("page != original")
+    revisits = spool(revisits.distinct(), "revisits")
+    # Only likely revisits are hashed again, which tells apart the payloads of a repeated page.
+    maybe, others = screen(rows, revisits, "page")
+    joined = maybe.select("*", content).join(revisits, ["page", "content"], "left")
+    return joined.drop("content").unionByName(others, allowMissingColumns=True)
 
 
 def fetch_captures(path: str, wanted: DataFrame) -> DataFrame:
@@ -102,21 +109,22 @@ def fetch_captures(path: str, wanted: DataFrame) -> DataFrame:
         return ((capture_key(Page(*row)) if by_id else f"{url_key(*row)} ",) for row in rows)
 
     def locate(rows: Iterator[tuple[str]]) -> Iterator[tuple]:
-        index = IndexReader(ArchiveFiles(uri), shards)
+        index = IndexReader(TaskFiles(uri), shards)
         return (place for (prefix,) in rows for place in index.locate(prefix))
 
     asked = wanted.select(*(["page_id"] if by_id else []), "url")
     asked = stream_rows(asked, prefixes, "prefix string").distinct().orderBy("prefix")
-    places = (
-        stream_rows(asked, locate, "file string, offset long, length long")
-        .repartition("file", F.floor(F.col("offset") / _NEARBY_BYTES))
-        .sortWithinPartitions("file", "offset")
-    )
-    return stream_rows(places, lambda rows: _read_records(rows, uri, shards), _FETCHED)
+    places = spool(stream_rows(asked, locate, "file string, offset long, length long"), "places")
+    # Spark would size the tasks by these few bytes per record, and not by the records themselves.
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    dealt = places.repartition(tasks, "file", F.floor(F.col("offset") / _NEARBY_BYTES))
+    in_order = dealt.sortWithinPartitions("file", "offset")
+    return stream_rows(in_order, lambda rows: _read_records(rows, uri, shards), _FETCHED)
 
 
 def _read_records(places: Iterator[tuple], uri: str, shards: list[tuple]) -> Iterator[tuple]:
-    files = ArchiveFiles(uri)
+    files = TaskFiles(uri)
     index = IndexReader(files, shards)
 
     @lru_cache(16)

@@ -53,6 +53,19 @@ def test_every_payload_comes_back(spark, archive, as_on_a_cluster):
     assert Counter(found) == Counter(expected)
 
 
+def test_records_are_read_by_many_tasks(spark, archive):
+    fetched = fetch_captures(str(archive), frame_of(spark, PAGES, ROWS))
+    tasks = fetched.rdd.getNumPartitions()
+    assert tasks == spark.sparkContext.defaultParallelism and fetched.count() == len(ROWS)
+
+
+def test_a_page_given_twice_with_different_html_keeps_both(spark, tmp_path):
+    pages = frame_of(spark, PAGES, [(1, BUSY, "copy"), (1, BUSY, "own"), (2, BUSY, "copy")])
+    write_archive(pages, str(tmp_path))
+    found = rows_of(fetch_captures(str(tmp_path), pages), "page_id", "refers_to", "payload")
+    assert found == [(1, None, b"own"), (1, 2, b"copy"), (2, None, b"copy")]
+
+
 def test_a_url_finds_all_of_its_captures_across_blocks(spark, archive):
     urls = ["http://www.busy.example.org", BUSY, "http://s1.example.com/1", "http://a.a/", "zzz"]
     fetched = fetch_captures(str(archive), frame_of(spark, "url string", zip(urls)))
