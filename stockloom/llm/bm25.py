@@ -7,6 +7,7 @@ only in blocks that rarer terms have brought within reach.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,22 +21,34 @@ _BOUNDS_AT_ONCE = 1 << 17
 _ROUNDING = 1e-9
 
 
+class Collection(NamedTuple):
+    """The statistics of all entries, for an index that holds only some of them.
+
+    ``holders`` gives, by word hash, the number of entries that contain each word of the index.
+    """
+
+    entries: int
+    mean_length: float
+    holders: pd.Series
+
+
 class Bm25Index:
     """An index of entries, each a non-empty array of word hashes.
 
     A score is a share of what the entry scores against itself, so one threshold suits all lengths.
     """
 
-    def __init__(self, entries: Sequence[np.ndarray]) -> None:
+    def __init__(self, entries: Sequence[np.ndarray], whole: Collection | None = None) -> None:
         count, lengths = len(entries), np.array([len(entry) for entry in entries])
         words, terms = np.unique(np.concatenate(entries), return_inverse=True)
         occurrences = terms * count + np.repeat(np.arange(count), lengths)
         postings, frequency = np.unique(occurrences, return_counts=True)
         term, self._entry = np.divmod(postings, count)
 
-        holders = np.bincount(term)[term]
-        rarity = np.log(1 + (count - holders + 0.5) / (holders + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths[self._entry] / lengths.mean())
+        whole = whole or Collection(count, lengths.mean(), pd.Series(np.bincount(term), words))
+        holders = whole.holders.loc[words].to_numpy()[term]
+        rarity = np.log(1 + (whole.entries - holders + 0.5) / (holders + 0.5))
+        damping = _K1 * (1 - _B + _B * lengths[self._entry] / whole.mean_length)
         impact = rarity * frequency * (_K1 + 1) / (frequency + damping)
         self._impact = impact / np.bincount(self._entry, impact)[self._entry]
 

@@ -2,31 +2,29 @@
 
 The items are indexed for BM25. Every passage of every document is a query, all items above a
 threshold are retrieved, and each of them is verified by how much of its question and of its answer
-the passages repeat in order. The documents are scanned where they lie and never shuffled.
+the passages repeat in order. The documents are scanned once, where they lie, and never shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
-from stockloom.llm.batches import annotate, ranges
-from stockloom.llm.bm25 import Bm25Index
-from stockloom.llm.keys import without_keys
-from stockloom.llm.words import hash_words, lower_case
-from stockloom.sources.scratch import spool
+from stockloom.llm.batches import bound_batches, gathered, ranges, text_portions
+from stockloom.llm.benchmark_index import ENTRY_WORDS, BenchmarkIndex, IndexPart, Item
+from stockloom.schemas import DOUBLE, schema_of
 
 INDEX_BYTES = 1 << 22
-_STRIDE = 64  # passages are two strides long, so an index entry of one stride fits into one of them
+_STRIDE = ENTRY_WORDS  # passages are two strides long, so every entry fits into one of them
 _RUN_WORDS = 3
-_MATCHES = (
-    "matches array<struct<"
-    "item_id: long, bm25: double, question_overlap: double, answer_overlap: double>>"
-)
+_TEXT_BYTES_PER_PASS = 1 << 25
+_SCORES = ("bm25", "question_overlap", "answer_overlap")
 
 
 @dataclass(frozen=True)
@@ -35,7 +33,7 @@ class LeakRule:
 
     A passage must reach ``min_bm25`` of the item's own score. The match is confirmed if runs of
     three words cover ``min_overlap`` of both question and answer, or ``min_alone`` of one that is
-    ``min_words`` long or more. Shorter items cannot be told from chance and match nothing.
+    ``min_words`` long or more. An item with fewer words in all must appear whole and in order.
     """
 
     min_bm25: float = 0.5
@@ -54,16 +52,18 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and leaked ``item_id``, with ``bm25`` and the two overlaps (0 to 1).
 
-    ``items`` has ``item_id`` and either ``question`` and ``answer``, or one ``text`` whose last
-    quarter is taken as the answer. Case and punctuation are ignored. An index holds about
-    ``index_bytes`` of items; a larger benchmark is split, and each part costs a scan of ``docs``.
+    ``items`` has an ``item_id`` of any type and either ``question`` and ``answer``, or one ``text``
+    whose last quarter is taken as the answer. Case and punctuation are ignored. Every item counts,
+    so one that is a single common word is found wherever that occurs. The index is held in parts
+    of about ``index_bytes`` of items, which changes no result.
 
     Null and empty texts match nothing on either side, and texts of any length are searched whole.
-    Repeated rows count once, and a null id is reported as null. Other columns are ignored.
+    Repeated rows count once, and a null id is reported as null. Other columns are ignored. If
+    either table is empty, so is the result.
     """
-    texts = docs.select(id_col, text_col).toDF("id", "text")
-    found = _leaks(texts, _shares(items, index_bytes), rule)
-    best = [F.max(name).alias(name) for name in ("bm25", "question_overlap", "answer_overlap")]
+    matches = _matches_in(docs[text_col], items, rule, index_bytes).alias("matches")
+    found = docs.select(docs[id_col].alias("id"), matches).select("id", F.inline("matches"))
+    best = [F.max(name).alias(name) for name in _SCORES]
     return found.groupBy(F.col("id").alias(id_col), "item_id").agg(*best)
 
 
@@ -77,109 +77,91 @@ def drop_contaminated(
     """The documents without any of the ``benchmark_matches``, with all their columns.
 
     Every row is judged on its own text, so a clean one stays even if its id is null or repeated.
-    Items that fit one index are searched for in the same scan that passes the clean rows on.
     """
-    *earlier, last = _shares(items, index_bytes)
-    rows = docs.select(docs[text_col].alias("text"), F.struct("*").alias("row"))
-    if earlier:
-        rows = rows.withColumn("id", F.sha2("text", 256))
-        rows = without_keys(rows, _leaks(rows.drop("row"), earlier, rule), "id")
-    return _with_matches(rows, last, rule).where(F.size("matches") == 0).select("row.*")
-
-
-def _shares(items: DataFrame, index_bytes: int) -> list[DataFrame]:
-    """The distinct items, dealt into one or more parts of about ``index_bytes``."""
-    if {"question", "answer"} <= set(items.columns):
-        parts = items.selectExpr("item_id", "nvl(question, '')", "nvl(answer, '')")
-    else:
-        parts = items.selectExpr("item_id", "nvl(text, '')", "CAST(NULL AS STRING)")
-    parts = parts.toDF("item_id", "question", "answer").distinct()
-    size = parts.agg(F.sum(F.octet_length(F.concat_ws(" ", *parts.columns)))).first()[0] or 0
-    count = size // index_bytes + 1
-    return [parts.where(F.pmod(F.xxhash64(*parts.columns), count) == n) for n in range(count)]
-
-
-def _with_matches(texts: DataFrame, share: DataFrame, rule: LeakRule) -> DataFrame:
-    return annotate(texts, "text", _LeakFinder(share.collect(), rule), _MATCHES)
-
-
-def _leaks(texts: DataFrame, shares: Sequence[DataFrame], rule: LeakRule) -> DataFrame:
-    """A row for each ``id`` and match. Only one share's index exists at a time."""
-    scans = (_with_matches(texts, each, rule).select("id", F.inline("matches")) for each in shares)
-    return reduce(DataFrame.union, (spool(scan, "leaks") for scan in scans))
-
-
-class _LeakFinder:
-    """The index of some items, which turns a portion of texts into their confirmed matches."""
-
-    def __init__(self, rows: Sequence[tuple[int, str, str | None]], rule: LeakRule) -> None:
-        self._rule, self._fold = rule, lower_case("LMN")
-        self._items, self._item_of_entry, entries = [], [], []
-        words, bounds = self._words([part or "" for row in rows for part in row[1:]])
-        for number, (item_id, _, answer) in enumerate(rows):
-            start, middle, stop = bounds[2 * number : 2 * number + 3]
-            searched = {(start, stop), (start, middle), (middle, stop)}
-            if answer is None:
-                middle = stop - (stop - start) // 4
-            self._items.append((item_id, words[start:middle], words[middle:stop]))
-            for first, last in sorted(searched):
-                if last - first >= max(1, rule.min_words):
-                    pieces = np.array_split(words[first:last], -(-(last - first) // _STRIDE))
-                    entries += pieces
-                    self._item_of_entry += [number] * len(pieces)
-        self._index = Bm25Index(entries) if entries else None
-
-    def __call__(self, texts: list[str]) -> list[tuple[list]]:
-        matches = [[] for _ in texts]
-        if self._index is not None:
-            for (text, number), hits in self._retrieve(texts).items():
-                item_id, question, answer = self._items[number]
-                scores, passages = zip(*hits)
-                overlaps = [_overlap(part, passages) for part in (question, answer)]
-                if self._confirms((len(question), len(answer)), overlaps):
-                    matches[text].append((item_id, max(scores), *overlaps))
-        return list(zip(matches))
-
-    def _words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return hash_words([text.encode() for text in self._fold(texts)])
-
-    def _retrieve(self, texts: list[str]) -> dict[tuple[int, int], list]:
-        """For each text and item, the scores and words of the passages that retrieve the item."""
-        words, bounds = self._words(texts)
-        counts = np.maximum(1, (np.diff(bounds) - 1) // _STRIDE)
-        owner = np.repeat(np.arange(len(texts)), counts)
-        starts = bounds[owner] + _STRIDE * ranges(np.zeros_like(counts), counts)
-        stops = np.minimum(starts + 2 * _STRIDE, bounds[owner + 1])
-
-        terms = self._index.terms(words)
-        known = np.flatnonzero(terms >= 0)
-        first = np.searchsorted(known, starts)
-        held = np.searchsorted(known, stops) - first
-        passages = np.repeat(np.arange(len(starts)), held)
-        retrieved = self._index.search(
-            passages, terms[known][ranges(first, held)], self._rule.min_bm25
-        )
-        hits = defaultdict(list)
-        for passage, entry, score in retrieved:
-            found = (score, words[starts[passage] : stops[passage]])
-            hits[owner[passage], self._item_of_entry[entry]].append(found)
-        return hits
-
-    def _confirms(self, lengths: Sequence[int], overlaps: Sequence[float | None]) -> bool:
-        rule = self._rule
-        parts = [(length, overlap) for length, overlap in zip(lengths, overlaps) if length]
-        return all(overlap >= rule.min_overlap for _, overlap in parts) or any(
-            length >= rule.min_words and overlap >= rule.min_alone for length, overlap in parts
-        )
-
-
-def _overlap(part: np.ndarray, passages: Sequence[np.ndarray]) -> float | None:
-    """The share of a part's words that lie in a run which a passage repeats; null if empty."""
-    width = min(_RUN_WORDS, len(part))
+    matches = _matches_in(docs[text_col], items, rule, index_bytes).alias("matches")
+    judged = docs.select(F.struct("*").alias("row"), matches)
+    return judged.where(F.size("matches") == 0).select("row.*")
+
+
+def _matches_in(text: Column, items: DataFrame, rule: LeakRule, index_bytes: int) -> Column:
+    """The array of a text's confirmed matches."""
+    bound_batches(items.sparkSession)
+    index = BenchmarkIndex(items, rule.min_words, index_bytes)
+    match = schema_of(item_id=items.schema["item_id"].dataType, **dict.fromkeys(_SCORES, DOUBLE))
+    arrow_type = to_arrow_type(ArrayType(match))
+    # Parts that take turns in memory are worth loading only for a good amount of text.
+    pass_bytes = _TEXT_BYTES_PER_PASS if index.part_count > 1 else 0
+
+    @F.arrow_udf(ArrayType(match))
+    def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for held in gathered(batches, pass_bytes):
+            texts = pa.concat_arrays(held).fill_null("")
+            portions = [index.words(texts[some].to_pylist()) for some in text_portions(texts)]
+            found = [[[] for _ in bounds[1:]] for _, bounds in portions]
+            for part in index.parts():
+                for own, (words, bounds) in zip(found, portions):
+                    for number, confirmed in _confirmed(part, words, bounds, rule):
+                        own[number].append(confirmed)
+            yield pa.array([of_text for own in found for of_text in own], arrow_type)
+
+    # Marked non-deterministic so that a later filter does not evaluate the function a second time.
+    return matches.asNondeterministic()(text)
+
+
+def _confirmed(
+    part: IndexPart, words: np.ndarray, bounds: np.ndarray, rule: LeakRule
+) -> Iterator[tuple[int, tuple]]:
+    """The number of the text and the match, for every item of the part that a text contains."""
+    for (text, number), hits in _retrieve(part, words, bounds, rule.min_bm25).items():
+        item, (scores, passages) = part.items[number], zip(*hits)
+        overlaps = [_overlap(side, passages) for side in (item.question, item.answer)]
+        if _confirms(item, overlaps, passages, rule):
+            yield text, (item.item_id, max(scores), *overlaps)
+
+
+def _retrieve(
+    part: IndexPart, words: np.ndarray, bounds: np.ndarray, threshold: float
+) -> dict[tuple[int, int], list]:
+    """For each text and item, the scores and words of the passages that retrieve the item."""
+    counts = np.maximum(1, (np.diff(bounds) - 1) // _STRIDE)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    starts = bounds[owner] + _STRIDE * ranges(np.zeros_like(counts), counts)
+    stops = np.minimum(starts + 2 * _STRIDE, bounds[owner + 1])
+
+    terms = part.index.terms(words)
+    known = np.flatnonzero(terms >= 0)
+    first = np.searchsorted(known, starts)
+    held = np.searchsorted(known, stops) - first
+    passages = np.repeat(np.arange(len(starts)), held)
+    retrieved = part.index.search(passages, terms[known][ranges(first, held)], threshold)
+    hits = defaultdict(list)
+    for passage, entry, score in retrieved:
+        found = (score, words[starts[passage] : stops[passage]])
+        hits[owner[passage], part.item_of_entry[entry]].append(found)
+    return hits
+
+
+def _confirms(
+    item: Item, overlaps: Sequence[float | None], passages: Sequence[np.ndarray], rule: LeakRule
+) -> bool:
+    whole = np.concatenate([item.question, item.answer])
+    if len(whole) < rule.min_words:
+        return _overlap(whole, passages, len(whole)) == 1
+    sides = [(len(side), overlap) for side, overlap in zip(item[1:], overlaps) if len(side)]
+    return all(overlap >= rule.min_overlap for _, overlap in sides) or any(
+        length >= rule.min_words and overlap >= rule.min_alone for length, overlap in sides
+    )
+
+
+def _overlap(
+    side: np.ndarray, passages: Sequence[np.ndarray], run_words: int = _RUN_WORDS
+) -> float | None:
+    """The share of the words that lie in a run which a passage repeats; null if there are none."""
+    width = min(run_words, len(side))
 
     def runs(words: np.ndarray) -> zip:
         return zip(*(words[i:].tolist() for i in range(width)))
 
     repeated = {run for passage in passages for run in runs(passage)}
-    starts = [start for start, run in enumerate(runs(part)) if run in repeated]
-    return len({start + i for start in starts for i in range(width)}) / len(part) if width else None
+    starts = [start for start, run in enumerate(runs(side)) if run in repeated]
+    return len({start + i for start in starts for i in range(width)}) / len(side) if width else None

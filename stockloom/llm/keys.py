@@ -14,14 +14,6 @@ def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return screen(rows, keys, key)[0].join(keys.select(key).distinct(), key, "left_semi")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not among ``keys``, where null is a key like any other."""
-    maybe, absent = screen(rows, keys, key)
-    keyed = maybe.select(F.struct(key).alias("key"), F.struct("*").alias("row"))
-    unwanted = keys.select(F.struct(key).alias("key")).distinct()
-    return absent.union(keyed.join(unwanted, "key", "left_anti").select("row.*"))
-
-
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", files: int | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from stockloom.llm.batches import bound_batches
+from stockloom.llm.batches import bound_batches, gathered
 
 _PORTION_BYTES = 1 << 23
 _COUNTS = (
@@ -25,20 +25,12 @@ def count_terms(texts: DataFrame) -> DataFrame:
     Each portion of about 8 MB gives a row per ``lang`` and ``term``: in how many ``docs`` the term
     occurs, its ``uses``, and those ``by_source``.
     """
-    bound_batches(texts.sparkSession)
-    return texts.mapInArrow(lambda batches: map(_count, _portions(batches)), _COUNTS)
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_count(pa.concat_batches(held)) for held in gathered(batches, _PORTION_BYTES))
 
-def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= _PORTION_BYTES:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
+    bound_batches(texts.sparkSession)
+    return texts.mapInArrow(count, _COUNTS)
 
 
 def _count(docs: pa.RecordBatch) -> pa.RecordBatch:

@@ -8,7 +8,7 @@ import pytest
 
 from stockloom.llm.bm25 import Bm25Index
 from stockloom.llm.decontamination import benchmark_matches, drop_contaminated
-from tests.helpers import frame_of, rows_of
+from tests.helpers import assert_same_rows, frame_of, rows_of
 from tests.llm.corpus import DOCUMENTS, documents, edited, prose, with_extras
 
 ITEMS = "item_id long, text string"
@@ -50,12 +50,37 @@ def test_leaks_are_found_anywhere_and_lookalikes_are_not(spark, index_bytes):
     leaks += [f"{prose(0, 60_000)} {items[3]}", items[0].upper().replace(" ", ",\n")]
     leaks.append(edited(items[1], 0, 3))
     clean = [None, "", "yes", prose(1, 5000), " ".join(sorted(items[1].split())), items[2][:70]]
-    odd_items = [(0, items[0]), (5, None), (6, ""), (7, "yes")]
+    odd_items = [(0, items[0]), (5, None), (6, ""), (7, "yes or no")]
     table = frame_of(spark, ITEMS, [*enumerate(items), *odd_items])
     matches = benchmark_matches(documents(spark, leaks + clean), table, index_bytes=index_bytes)
     assert rows_of(matches, "doc_id", "item_id") == [(n, n % 4) for n in range(len(leaks))]
 
 
+def test_a_short_item_must_appear_whole_and_ids_may_be_text(spark):
+    items = [("q/1", "Who wrote Hamlet?", "William Shakespeare"), ("q/2", None, "Xyzzy")]
+    items = frame_of(spark, "item_id string, question string, answer string", items)
+    texts = [
+        f"{prose(0, 62)} who wrote HAMLET: William Shakespeare. {prose(1, 200)}",
+        "xyzzy!",
+        "William Shakespeare, who wrote Hamlet",
+        "Who wrote Hamlet? Not William Shakespeare",
+    ]
+    found = rows_of(benchmark_matches(documents(spark, texts), items), "doc_id", "item_id")
+    assert found == [(0, "q/1"), (1, "q/2")]
+
+
+def test_edited_quotes_are_found_with_the_same_scores_however_the_index_is_split(spark):
+    items = [prose(f"item {n}", 20 + n % 41) for n in range(300)]
+    quotes = [edited(item, n, len(item.split()) // 10) for n, item in enumerate(items)]
+    docs = documents(spark, [f"{prose(n, n)} {quote}" for n, quote in enumerate(quotes)])
+    table = frame_of(spark, ITEMS, enumerate(items))
+    whole, split = (rows_of(benchmark_matches(docs, table, index_bytes=n)) for n in (10**6, 9000))
+    assert_same_rows(split, whole)
+    assert all(doc_id == item_id for doc_id, item_id, *_ in whole)
+    assert len({bm25 for _, _, bm25, *_ in whole}) > 200
+    assert len(whole) >= 0.95 * len(items)
+
+
 def test_question_and_answer_are_verified_apart(spark):
     question, answer = prose("question", 20), "forty two"
     items = frame_of(spark, "item_id long, question string, answer string", [(1, question, answer)])
@@ -85,7 +110,8 @@ def test_a_clean_row_stays_though_it_shares_its_id_with_a_leak(spark, index_byte
     assert Counter(rows_of(kept)) == Counter((*row, "id") for row in clean)
 
 
-def test_dropping_reads_the_documents_once(spark):
+@pytest.mark.parametrize("index_bytes", [1 << 20, 200])
+def test_dropping_reads_the_documents_once(spark, index_bytes):
     item, reads = prose("item", 30), spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -94,5 +120,6 @@ def test_dropping_reads_the_documents_once(spark):
             yield batch
 
     docs = documents(spark, [item, "clean", None]).mapInArrow(counted, DOCUMENTS)
-    kept = drop_contaminated(docs, frame_of(spark, ITEMS, [(1, item)]))
+    items = frame_of(spark, ITEMS, enumerate([item, *(prose(n, 30) for n in range(9))]))
+    kept = drop_contaminated(docs, items, index_bytes=index_bytes)
     assert rows_of(kept) == [(1, "clean"), (2, None)] and reads.value == 3
