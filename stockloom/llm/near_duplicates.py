@@ -8,7 +8,8 @@ No bucket is expanded into all its pairs. Equal sets are merged first, and the b
 smallest id, their leader, are pooled into one circle. Each document is tried against two of its
 leaders, which joins a large group of near copies in linear work. What is left are circles that
 still span components: there the strays are compared with all members, tile by tile, until no
-candidate between two components remains untested.
+candidate between two components remains untested. Circles with a crowd of strays, as the pages of
+one template form, are first broken up by an exact prefix filter.
 """
 
 from collections.abc import Iterable, Iterator
@@ -29,11 +30,13 @@ from stockloom.llm.batches import (
 )
 from stockloom.llm.components import add_links, connected_components, with_component
 from stockloom.llm.keys import join_summary, with_keys
+from stockloom.llm.prefix_filter import prefix_circles
 from stockloom.llm.shingles import Bitmaps, Similarity
 from stockloom.operators.lookups import screen
 from stockloom.sources.scratch import spool
 
 TILE_SIDE = 1024
+_CROWD = 32
 _FIRST_TRIES, _TRIES_GROWTH = 8, 256
 _PAIRS_AT_ONCE = 1 << 17
 
@@ -54,7 +57,8 @@ def near_duplicate_classes(
 
     Null, empty and blank texts have no shingles and are linked with nothing. Texts of any length
     are read whole. Rows that share an id are one document with the links of all its texts. A row
-    without an id is linked with nothing, has no component and is kept. Other columns are ignored.
+    without an id is linked with nothing, has no component and is kept. Other columns are ignored,
+    and an empty table has no classes.
     """
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     columns = "n_shingles long, digest binary, halves array<long>"
@@ -161,10 +165,9 @@ class _Linker:
         that have more go on to further passes with more tries, until a pass leaves none out.
         """
         labelled = with_component(members.select("leader", "id"), components)
-        mixed = _mixed_circles(labelled, self._files)
+        members = self._without_crowds(_mixed_circles(labelled, self._files))
         tries = _FIRST_TRIES
         while True:
-            members = spool(mixed, "mixed-circles", self._files)
             queue = self._candidates(members, tile_side, tries + 1)
             longest = queue.agg(F.max("turn")).first()[0]
             if longest is None:
@@ -176,9 +179,21 @@ class _Linker:
                 return components
             waiting = queue.where(F.col("turn") > tries).select("id")
             unfinished = _still_asking(members, waiting, self._files)
-            mixed = with_component(unfinished.drop("component"), components)
+            relabelled = with_component(unfinished.drop("component"), components)
+            members = spool(relabelled, "mixed-circles", self._files)
             tries *= _TRIES_GROWTH
 
+    def _without_crowds(self, members: DataFrame) -> DataFrame:
+        """Regroup the members of crowded circles by their rarest shingles, which loses no link."""
+        is_crowded, seat = F.col("askers") > _CROWD, ["leader", "id", "component"]
+        crowd = members.where(is_crowded).select("id", "component").distinct()
+        if crowd.isEmpty():
+            return members
+        texts = with_keys(self._suspects.select("id", "text"), crowd, "id")
+        regrouped = prefix_circles(texts, self._similarity, self._files).join(crowd, "id")
+        labelled = members.where(~is_crowded).select(seat).union(regrouped.select(seat))
+        return _mixed_circles(labelled, self._files)
+
     def _candidates(self, members: DataFrame, tile_side: int, limit: int) -> DataFrame:
         """The closest ``limit`` partners of each stray, numbered by ``turn``."""
         sketched = members.join(self._suspects.drop("text"), "id")
@@ -212,7 +227,8 @@ def _mixed_circles(labelled: DataFrame, files: int) -> DataFrame:
     )
     is_stray = F.col("component") != F.col("largest")
     mixed = join_summary(labelled, circles.where("askers > 0"), "leader", files=files)
-    return mixed.withColumns({"is_stray": is_stray, "is_asking": is_stray}).drop("largest")
+    marked = mixed.withColumns({"is_stray": is_stray, "is_asking": is_stray}).drop("largest")
+    return spool(marked, "mixed-circles", files)
 
 
 def _still_asking(members: DataFrame, ids: DataFrame, files: int) -> DataFrame:

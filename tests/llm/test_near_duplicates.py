@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from stockloom.llm import near_duplicates
 from stockloom.llm.components import connected_components
 from stockloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from stockloom.llm.shingles import Bitmaps, Similarity
@@ -18,7 +19,9 @@ ODD_TEXTS = [None, "", " \n", "one", "ONE ", "É", "é"]
 ODD_TEXTS += ["a b", "a\tB", "a\u00a0b", "a b a b", "b a b"]
 
 
-def test_classes_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch):
+@pytest.mark.parametrize("crowd", [0, 1000], ids=["all regrouped", "none regrouped"])
+def test_classes_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch, crowd):
+    monkeypatch.setattr("stockloom.llm.near_duplicates._CROWD", crowd)
     monkeypatch.setattr("stockloom.llm.near_duplicates._FIRST_TRIES", 1)
     base, numbers = prose(0, 100), [str(n) for n in range(12)]
     borderline = [edited(base, seed, 3 + seed % 5) for seed in range(60)]
@@ -36,6 +39,24 @@ def test_classes_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch):
     assert rows_of(classes) == near_duplicate_rows(dict(enumerate(texts)), 2)
 
 
+def test_pages_of_one_template_cost_about_linear_comparisons(spark, monkeypatch):
+    tiles, comparisons = near_duplicates._tiles, []
+
+    def counted(members, side):
+        comparisons[-1] += members.groupBy().sum("askers").first()[0] or 0
+        return tiles(members, side)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    for count in (1000, 2000):
+        pages = [f"{prose('template', 140)} {prose(n, 60)}" for n in range(count)]
+        copies = [edited(page, n, 8) for n, page in enumerate(pages[: count // 10])]
+        comparisons.append(0)
+        classes = near_duplicate_classes(documents(spark, pages + copies), PAIRS)
+        expected = [(n, n % count) for n in range(count + len(copies))]
+        assert rows_of(classes, "doc_id", "component_id") == expected
+    assert comparisons[1] <= 2.5 * comparisons[0] and comparisons[1] < 100 * count
+
+
 def test_one_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(0, 300), prose(1, 50)
     rows = [(7, text), (5, edited(text, 0, 1)), (5, edited(text, 0, 1)), (9, text), (None, text)]
