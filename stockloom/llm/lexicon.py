@@ -2,51 +2,60 @@
 
 import re
 import unicodedata
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import ahocorasick
 
 from stockloom.llm.words import Folding
 
-# Characters that are written in place of a Latin letter: Cyrillic and Greek homoglyphs, and digits.
-# "l" joins "i" because the digit 1 stands for either.
+# Cyrillic and Greek homoglyphs of each Latin letter.
 LOOKALIKES = {
-    "a": "аАαΑ4",
-    "b": "ВΒ8",
+    "a": "аАαΑ",
+    "b": "ВΒ",
     "c": "сС",
     "d": "ԁ",
-    "e": "еЕεΕ3",
-    "g": "ɡ69",
+    "e": "еЕεΕ",
+    "g": "ɡ",
     "h": "һНΗ",
-    "i": "іІιΙılL1",
+    "i": "іІιΙı",
     "j": "јЈ",
     "k": "кКκΚ",
     "m": "мМΜ",
     "n": "ηΝ",
-    "o": "оОοΟ0",
+    "o": "оОοΟ",
     "p": "рРρΡ",
-    "s": "ѕЅ5",
-    "t": "тТτΤ7",
+    "s": "ѕЅ",
+    "t": "тТτΤ",
     "u": "υ",
     "v": "ν",
     "w": "ԝ",
     "x": "хХχΧ",
     "y": "уУΥ",
-    "z": "Ζ2",
+    "z": "Ζ",
 }
 
+# The letters that digits stand for inside a word. 1 stays, because it can be "i" or "l".
+_DIGITS_AS_LETTERS = str.maketrans("023456789", "ozeasgtbg")
+_DIGITS = re.compile("[0-9][0-9]*")
+
 # Symbols that stand for a letter, and the places in a word where they do.
-_DOLLAR_AS_S = re.compile(r"\$(?=\$?[^\W\d])")
-_AT_AS_A = re.compile(r"@(?<=\w@)(?=\w)")
+_SYMBOLS_AS_LETTERS = {
+    "s": re.compile(r"\$(?=\$?[^\W\d])"),
+    "a": re.compile(r"@(?<=\w@)(?=\w)"),
+    "i": re.compile(r"!(?<=\w!)(?=[a-z0-9])"),
+}
+_ACCENTS = re.compile("[\u0300-\u036f]")
 
 
 def _skeleton() -> Folding:
     latin = {other: letter for letter, others in LOOKALIKES.items() for other in others}
 
     def replace(character: str) -> str:
-        if unicodedata.category(character) == "Cf":
+        bare = _ACCENTS.sub("", unicodedata.normalize("NFKD", character))
+        if not bare or unicodedata.category(character) == "Cf":
             return ""
-        plain = unicodedata.normalize("NFKC", character)[0]
+        plain = unicodedata.normalize("NFC", bare)[0]
         if unicodedata.category(plain)[0] not in "LMN":
             return " "
         return latin.get(plain) or latin.get(plain.swapcase()) or plain.lower()
@@ -54,14 +63,22 @@ def _skeleton() -> Folding:
     return Folding(replace)
 
 
+def _spelled(digits: re.Match) -> str:
+    """Digits as letters, unless they make up a whole word and so are a number."""
+    is_number = digits.string[digits.start() - 1] == digits.string[digits.end()] == " "
+    return digits[0] if is_number else digits[0].translate(_DIGITS_AS_LETTERS)
+
+
 class Unmasker:
-    """Folds case, styled letters, homoglyphs, digits and symbols, and drops invisible marks."""
+    """Folds case, styled letters, homoglyphs, digits and symbols, and drops marks and accents."""
 
     def __init__(self) -> None:
         self._fold = _skeleton()
 
     def __call__(self, texts: Iterable[str]) -> list[str]:
-        return self._fold([_AT_AS_A.sub("a", _DOLLAR_AS_S.sub("s", text)) for text in texts])
+        for letter, symbol in _SYMBOLS_AS_LETTERS.items():
+            texts = [symbol.sub(letter, text) for text in texts]
+        return [_DIGITS.sub(_spelled, text) for text in self._fold(texts)]
 
 
 class Lexicon:
@@ -75,23 +92,43 @@ class Lexicon:
         self.weights, self.exceptions = dict(weights), tuple(exceptions)
         self._unmask = Unmasker()
         entries = [*self.weights.items(), *((phrase, 0.0) for phrase in self.exceptions)]
-        folded = self._unmask(entry for entry, _ in entries)
-        self._automaton = ahocorasick.Automaton()
-        for (entry, weight), words in zip(entries, folded):
+        readings = defaultdict(dict)
+        for (entry, weight), words in zip(entries, self._unmask(entry for entry, _ in entries)):
             if words.strip():
                 pattern = words.rstrip() if entry.endswith("*") else words
-                self._automaton.add_word(pattern, (len(pattern), weight))
+                readings[_blurred(pattern)][pattern] = weight
+        self._automaton = ahocorasick.Automaton()
+        for key, patterns in readings.items():
+            self._automaton.add_word(key, (len(key), patterns))
         self._automaton.make_automaton()
 
     def weigh(self, texts: Sequence[str]) -> list[tuple[float, int]]:
         """For each text, the total weight of its matches and its number of words."""
-        find = self._automaton.iter if len(self._automaton) else lambda text: ()
-        return [(_outermost_weight(find(t)), t.count(" ") - 1) for t in self._unmask(texts)]
+        folded = self._unmask(texts)
+        return [(_outermost_weight(self._matches(text)), text.count(" ") - 1) for text in folded]
+
+    def _matches(self, text: str) -> Iterator[tuple[int, int, float]]:
+        """Start, end and weight of each match. Of two readings, the lighter one counts."""
+        candidates = self._automaton.iter(_blurred(text)) if len(self._automaton) else ()
+        for last, (length, patterns) in candidates:
+            written = text[last + 1 - length : last + 1]
+            if weights := [w for pattern, w in patterns.items() if _reads_as(written, pattern)]:
+                yield last - length, last, min(weights)
+
+
+def _blurred(text: str) -> str:
+    """The automaton sees "i", "l" and 1 as one letter; ``_reads_as`` then tells them apart."""
+    return text.replace("l", "i").replace("1", "i")
+
+
+def _reads_as(written: str, pattern: str) -> bool:
+    return written == pattern or (
+        any(map(str.isalpha, written)) and all(a in (b, "1") for a, b in zip(written, pattern))
+    )
 
 
-def _outermost_weight(matches: Iterable[tuple[int, tuple[int, float]]]) -> float:
+def _outermost_weight(spans: Iterable[tuple[int, int, float]]) -> float:
     total, covered = 0.0, -1
-    spans = [(end - length, end, weight) for end, (length, weight) in matches]
     for _, end, weight in sorted(spans, key=lambda span: (span[0], -span[1])):
         if end > covered:
             total, covered = total + weight, end

@@ -18,6 +18,7 @@ _STEM_LENGTHS = range(4, 9)
 _MIN_LIFT = 15.0  # how many times more often a term must occur in toxic than in clean text
 _MIN_REST_LIFT = 5.0
 _MIN_EVIDENCE = 10.0  # the log-likelihood ratio that a term needs against occurring evenly
+_HINT_WEIGHT = 0.001  # per unit of that evidence, for a word that falls short
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 up), replacing columns of those names.
 
     The score rises with the lexicon's weight per word of the whole text, however long. Null and
-    empty texts score 0. Every row is scored on its own, so repeated rows get equal scores.
+    empty texts score 0. Every row is scored on its own, so repeated rows get equal scores and no
+    rows give no rows.
     """
 
     def scores(texts: list[str]) -> list[tuple[float]]:
@@ -46,7 +48,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     sample_per_class: int = 4000,
-    max_terms: int = 20_000,
     exceptions: Sequence[str] = (),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -56,6 +57,9 @@ def fit_toxicity(
 
     The lexicon takes the words and stems that are far more frequent in toxic texts, weighted by the
     logarithm of that ratio. Clean words that begin with such a stem join the given ``exceptions``.
+    Words with too little evidence get a faint weight, which ranks the texts that stay below the
+    threshold. All of these are kept; it is the sample that bounds their number.
+
     Null labels, ids and texts teach nothing, and a document with several labels is toxic if any
     says so. Unless both classes have words, the lexicon is empty and every text scores 0.
     """
@@ -64,11 +68,13 @@ def fit_toxicity(
     sample = texts.join(F.broadcast(chosen), "id").select("text", "toxic").distinct()
     sample = spool(sample, "labelled")
 
-    weights, harmless = _telling_terms(_word_counts(sample), max_terms)
-    lexicon = Lexicon(weights, [*exceptions, *harmless])
+    weights, hints, harmless = _telling_terms(_word_counts(sample))
+    lexicon = Lexicon(hints | weights, [*exceptions, *harmless])
     if not weights:
         return ToxicityModel(lexicon)
-    measured = annotate(sample, "text", partial(_densities, lexicon=lexicon), "density double")
+    # The hints fit the sample far better than they will other texts, so they set no threshold.
+    sure = Lexicon(weights, lexicon.exceptions)
+    measured = annotate(sample, "text", partial(_densities, lexicon=sure), "density double")
     outcomes = measured.groupBy(F.round("density", 4).alias("density")).agg(*_count_by_class())
     return ToxicityModel(lexicon, _best_threshold(np.array(sorted(outcomes.collect()))))
 
@@ -116,12 +122,12 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     return spool(counts, "word-counts")
 
 
-def _telling_terms(words: DataFrame, max_terms: int) -> tuple[dict[str, float], list[str]]:
-    """The weights of the terms that mark toxic text, and the clean words under their stems."""
+def _telling_terms(words: DataFrame) -> tuple[dict[str, float], dict[str, float], list[str]]:
+    """The weights of terms that mark toxic text, those of mere hints, and the exceptions."""
     sums = [F.sum(name).alias(name) for name in ("in_toxic", "in_clean")]
     all_toxic, all_clean = words.agg(*sums).first()
     if not all_toxic or not all_clean:
-        return {}, []
+        return {}, {}, []
 
     word, toxic, clean = F.col("word"), F.col("in_toxic"), F.col("in_clean")
     stems = (
@@ -143,16 +149,17 @@ def _telling_terms(words: DataFrame, max_terms: int) -> tuple[dict[str, float],
     rest = lift_of(*(F.sum(F.when(~telling, uses)) for uses in (toxic, clean)))
     terms = forms.groupBy("term").agg((rest >= _MIN_REST_LIFT).alias("adds"), *sums)
     terms = terms.where(telling & (F.col("adds") | ~F.col("term").endswith("*")))
-    clearest_first = terms.orderBy(evidence.desc(), "term")
-    found = clearest_first.select("term", toxic, F.log(lift)).take(max_terms)
+    found = terms.select("term", toxic, F.log(lift)).collect()
     # A stem is needlessly wide if one more letter loses none of its toxic uses.
     too_wide = {(f"{term[:-2]}*", uses) for term, uses, _ in found if term.endswith("*")}
     weights = {term: weight for term, uses, weight in found if (term, uses) not in too_wide}
 
     chosen = small_table(words.sparkSession, zip(weights), "term string")
-    harmless = forms.where((clean > 0) & (lift < 1)).join(F.broadcast(chosen), "term")
-    harmless = harmless.orderBy(clean.desc(), "word").select("word").take(max_terms)
-    return weights, sorted({row.word for row in harmless})
+    covered = forms.join(chosen, "term")
+    harmless = covered.where((clean > 0) & (lift < 1)).select("word").distinct().collect()
+    leaning = words.where(lift >= _MIN_REST_LIFT).join(covered.select("word"), "word", "left_anti")
+    hints = leaning.where(toxic > 1).select("word", _HINT_WEIGHT * evidence).collect()
+    return weights, dict(hints), sorted(row.word for row in harmless)
 
 
 def _best_threshold(outcomes: np.ndarray) -> float:

@@ -1,5 +1,8 @@
 """The lexicon and its learning. The insults and their disguises are made up for the test."""
 
+import random
+from fnmatch import fnmatchcase
+
 import pytest
 
 from stockloom.llm.lexicon import Lexicon
@@ -8,7 +11,7 @@ from tests.helpers import frame_of, rows_of
 from tests.llm.corpus import documents, edited, prose, with_extras
 
 LEXICON = Lexicon(
-    {"slimeball": 2.0, "goose": 1.0, "silly goose": 5.0, "nitwit*": 3.0},
+    {"slimeball": 2.0, "goose": 1.0, "silly goose": 5.0, "nitwit*": 3.0, "sot": 4.0, "fail": 6.0},
     exceptions=["goose down", "nitwitch"],
 )
 LABELS = "doc_id long, toxic int"
@@ -28,12 +31,41 @@ LABELS = "doc_id long, toxic int"
         ("silly \n goose", 5),
         ("a goose-down pillow, you goose", 1),
         ("nitwit nitwits nitwitch", 6),
+        ("room 507", 0),
+        ("you 50t", 4),
+        ("fall", 0),
+        ("fa11", 6),
+        ("nítwit ni\u0301twit", 6),
+        ("n!tw!t! Goose!", 4),
     ],
 )
 def test_matches_see_through_disguises_and_respect_exceptions(text, weight):
     assert LEXICON.weigh([text])[0][0] == weight
 
 
+def test_weights_equal_a_naive_search_for_every_entry():
+    draw = random.Random(0)
+    words = "goose silly down nitwit nitwitch nitwits sot so fail fall mongoose".split()
+    entries = LEXICON.weights | dict.fromkeys(LEXICON.exceptions, 0)
+    for text in (draw.choices(words, k=n % 25) for n in range(500)):
+        found = {
+            (start, stop): weight
+            for entry, weight in entries.items()
+            for start in range(len(text))
+            if fnmatchcase(" ".join(text[start : (stop := start + len(entry.split()))]), entry)
+        }
+        inner = {(a, b) for a, b in found for c, d in found if c <= a < b <= d and d - c > b - a}
+        expected = sum(weight for span, weight in found.items() if span not in inner)
+        assert LEXICON.weigh([" ".join(text)]) == [(expected, len(text))]
+
+
+def test_too_few_labels_still_rank_the_toxic_texts_first(spark):
+    texts = [f"word{n} zonk" if n % 10 == 0 else f"word{n} fine" for n in range(40)]
+    docs, labels = documents(spark, texts), [(n, int(n % 10 == 0)) for n in range(20)]
+    scored = score_toxicity(docs, fit_toxicity(docs, frame_of(spark, LABELS, labels)))
+    assert rows_of(scored.where("score > 0"), "doc_id") == [(0,), (10,), (20,), (30,)]
+
+
 def test_scores_follow_the_density_in_the_whole_text(spark):
     long = prose(0, 50_000)
     texts = [None, "", "slimeball", "slimeball", f"{long} slimeball", long + " slimeball" * 500]
@@ -59,7 +91,8 @@ def test_a_learned_lexicon_is_right_on_unseen_documents(spark):
     labels += [(None, 1), (400, None), (0, 0), (1, 0)]
     model = fit_toxicity(with_extras(docs, "toxic", "id"), frame_of(spark, LABELS, labels))
 
-    assert all(term.startswith(("grum", "zonk")) for term in model.lexicon.weights)
+    telling = [term for term, weight in model.lexicon.weights.items() if weight > 0.05]
+    assert telling and all(term.startswith(("grum", "zonk")) for term in telling)
     unseen = score_toxicity(docs.where("doc_id BETWEEN 400 AND 500"), model)
     assert rows_of(unseen.where("predicted = 1"), "doc_id") == list(zip(range(400, 500, 5)))
 
