@@ -15,7 +15,8 @@ from stockloom.llm.batches import bound_batches, ranges, text_portions
 
 _TEXT_BYTES_AT_ONCE = 5 << 20
 _ENCODED_BYTES_AT_ONCE = 1 << 19
-_CACHED_WORDS = 1 << 20
+_CACHE_BYTES = 1 << 24
+_BYTES_PER_ENTRY = 12  # two offsets and a count
 _WORDS_PER_LINE = 128
 _SEPARATOR = "\x01"
 _PROBE = "one  Two,\tthree..\nFour's. 5 "
@@ -93,14 +94,14 @@ class Encoder:
     other is given whole texts.
     """
 
-    def __init__(self, definition: str, cached_words: int = _CACHED_WORDS) -> None:
+    def __init__(self, definition: str, cache_bytes: int = _CACHE_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = pa.array([_PROBE])
         words = pc.ascii_split_whitespace(_respell(probe)).values
         self._by_word = self._encode(probe).values.equals(self._encode(words).values)
-        self._cached_words = cached_words
+        self._cache_bytes = cache_bytes
         self._words = pa.array([], pa.string())
         self._ids = self._encode(self._words)
         self._uses = np.zeros(0, np.int32)
@@ -129,8 +130,11 @@ class Encoder:
         self._uses = np.pad(self._uses, (0, len(new)))
         self._uses[places] += 1
         found = self._ids.take(places)
-        if len(self._words) > self._cached_words:
-            kept = np.argsort(-self._uses, kind="stable")[: self._cached_words // 2]
+        if self._words.nbytes + self._ids.nbytes + self._uses.nbytes > self._cache_bytes:
+            lengths = pc.binary_length(self._words).to_numpy(), self._ids.value_lengths().to_numpy()
+            sizes = _BYTES_PER_ENTRY + lengths[0] + 4 * lengths[1]
+            most_used = np.argsort(-self._uses, kind="stable")
+            kept = most_used[np.cumsum(sizes[most_used]) <= self._cache_bytes // 2]
             self._words, self._ids = self._words.take(kept), self._ids.take(kept)
             self._uses = self._uses[kept]
         return found

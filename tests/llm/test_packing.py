@@ -30,7 +30,7 @@ def sequences_in(plan):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_word_cache_never_changes_the_ids(name):
-    encoder = Encoder(Path(tokenizer_file(name)).read_text("utf-8"), cached_words=50)
+    encoder = Encoder(Path(tokenizer_file(name)).read_text("utf-8"), cache_bytes=600)
     for seed in (0, 1, 0):
         texts = [*ODD_TEXTS, prose(seed, 40)]
         ids, ends = encoder(pa.array(["skipped", *texts])[1:])
