@@ -2,14 +2,15 @@
 
 Four stages drop documents and keep the columns of the rest; the last one tokenizes and packs. Every
 stage is stored as Parquet in the shared folder before the next reads it, so that a lost executor
-costs only part of one stage.
+costs only part of one stage. Every stage turns an empty table into an empty one, and none is
+disturbed by further columns, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.llm.decontamination import drop_contaminated
-from stockloom.llm.language import fit_dictionaries, identify_language
+from stockloom.llm.language import calibrate_margin, fit_dictionaries, identify_language
 from stockloom.llm.near_duplicates import drop_near_duplicates
 from stockloom.llm.packing import pack_pieces
 from stockloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER
@@ -20,13 +21,22 @@ from stockloom.sources.scratch import spool
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that no language of the corpus clearly fits, null and letterless ones included."""
-    dictionaries = fit_dictionaries(training_rows(spark, sf_dir, "documents"))
-    return identify_language(_wrapped(docs), dictionaries).where("NOT rejected").select("row.*")
+    """Drop texts that no language of the corpus clearly fits, null and letterless ones included.
+
+    Long texts are judged whole, and repeated rows stay or go together.
+    """
+    labelled = training_rows(spark, sf_dir, "documents")
+    dictionaries = fit_dictionaries(labelled)
+    margin = calibrate_margin(labelled, dictionaries)
+    identified = identify_language(_wrapped(docs), dictionaries, margin)
+    return identified.where("NOT rejected").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are predicted toxic. Null and empty ones stay, as all do without labels."""
+    """Drop texts that are predicted toxic. Null and empty ones stay, as all do without labels.
+
+    Long texts are scored whole, and repeated rows stay or go together.
+    """
     labelled = read_corpus_table(spark, sf_dir, "documents")
     model = fit_toxicity(labelled, training_rows(spark, sf_dir, "labels"))
     return score_toxicity(_wrapped(docs), model).where("predicted = 0").select("row.*")
@@ -35,18 +45,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies: 5-word shingles, 80% similarity.
 
-    Texts without words are nobody's copy, and of rows that share an id one stays.
+    Texts without words are nobody's copy, and of rows that share an id one stays. Long texts are
+    compared whole.
     """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark. Null and empty texts stay."""
+    """Drop documents that contain an item of the benchmark. Null and empty texts stay.
+
+    Long texts are searched whole, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its 16-bit token ids and its place. A null text counts as empty."""
+    """One row per piece, with its 16-bit token ids and its place. A null text counts as empty.
+
+    A long text is cut into pieces of a whole sequence, and a repeated row is packed once more.
+    """
     tokenizer = tokenizer_file(TOKENIZER)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, id_bytes=2)
     return pack_pieces(pieces, SEQUENCE_TOKENS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockloom.llm.decontamination import benchmark_matches
 from stockloom.llm.divergence import audit_sources, term_profiles
-from stockloom.llm.language import fit_dictionaries, identify_language
+from stockloom.llm.language import calibrate_margin, fit_dictionaries, identify_language
 from stockloom.llm.main_text import extract_main_text, fit_block_labeller
 from stockloom.llm.near_duplicates import near_duplicate_classes
 from stockloom.llm.packing import pack_pieces
@@ -17,7 +17,7 @@ from stockloom.llm.tokens import token_pieces, tokenizer_file
 from stockloom.llm.toxicity import fit_toxicity, score_toxicity
 from stockloom.llm.vector_search import build_index, quantize, top_inner_products
 from stockloom.llm.web_archive import fetch_captures, write_archive
-from stockloom.sources.scratch import new_run_folder
+from stockloom.sources.scratch import new_run_folder, spool
 
 SHARDS = 40
 TOKENIZER = "word_bpe_49k.json"
@@ -72,7 +72,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it contains benchmark items, how many, and the clearest one."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    matches = benchmark_matches(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    matches = spool(benchmark_matches(docs, items), "leaks")
     clearest = F.max(F.struct("bm25", "question_overlap", "answer_overlap", "item_id"))
     leaks = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), clearest.alias("match"))
     return (
@@ -85,8 +86,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by dictionaries of the documents that are not held out."""
-    dictionaries = fit_dictionaries(training_rows(spark, data_dir, "documents"))
-    identified = identify_language(read_corpus_table(spark, data_dir, "documents"), dictionaries)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labelled = training_rows(spark, data_dir, "documents")
+    dictionaries = fit_dictionaries(labelled)
+    identified = identify_language(docs, dictionaries, calibrate_margin(labelled, dictionaries))
     return identified.select(
         "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected"
     )
