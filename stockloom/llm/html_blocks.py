@@ -26,36 +26,93 @@ _ENDED_BY = {
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    rf"|({_RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|({_RAW})(?=[\s/>])(?:[^>]*/>|.*?(?:</\1\s*>|\Z))"
     r"|[!?][^>]*>?"
     r"""|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""",
     re.I | re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\W+true", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
+class Levels(NamedTuple):
+    """The bits of a block's path by where they stand.
+
+    A form or a "sidebar" class means one thing on a box and another on a frame, which is an element
+    that holds a headline or spans the page. Frames with most of the page's words are ``wide``.
+    ``box_share`` is the share of those words in the outermost box.
+    """
+
+    own: int = 0
+    parent: int = 0
+    boxes: int = 0
+    narrow: int = 0
+    wide: int = 0
+    box_share: float = 0.0
+
+
 class Block(NamedTuple):
     """Text between two block-level tags.
 
-    ``path`` is the union of the bits of all elements around it. ``closed`` and ``opened`` count the
-    levels left and entered since the block before it.
+    ``path`` is the union of the bits of all elements around it, and ``levels`` tells them apart.
+    ``closed`` and ``opened`` count the levels left and entered since the block before it.
     """
 
     words: list[str]
     path: int
+    levels: Levels
     linked_share: float
     closed: int
     opened: int
 
 
+class _Outline:
+    """The block-level elements of a page in document order. Number 0 is the page itself."""
+
+    def __init__(self) -> None:
+        self.tags, self.parents, self.bits = [""], [0], [0]
+
+    def add(self, tag: str, parent: int, bits: int) -> int:
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.bits.append(bits)
+        return len(self.tags) - 1
+
+    def levels(self, texts: list[tuple[int, int]]) -> list[Levels]:
+        """The ``Levels`` of every element, given the element and the word count of each block."""
+        words, blocks = [0] * len(self.tags), [0] * len(self.tags)
+        headed = [tag == "h1" for tag in self.tags]
+        for element, count in texts:
+            words[element] += count
+            blocks[element] += 1
+        for element in range(len(words) - 1, 0, -1):
+            parent = self.parents[element]
+            words[parent] += words[element]
+            blocks[parent] += blocks[element]
+            headed[parent] |= headed[element]
+
+        found = [Levels()]
+        for element in range(1, len(words)):
+            parent, _, boxes, narrow, wide, box_share = found[self.parents[element]]
+            own, share = self.bits[element], words[element] / max(words[0], 1)
+            if not headed[element] and blocks[element] < blocks[0]:
+                boxes, box_share = boxes | own, box_share or share
+            elif share > 0.5:
+                wide |= own
+            else:
+                narrow |= own
+            found.append(Levels(own, parent, boxes, narrow, wide, box_share))
+        return found
+
+
 def element_features(tag: str, attributes: str) -> list[str]:
     """The tag, ``.word`` for each word of its class, id and role, and ``[flag]`` for each flag."""
-    features = [tag]
+    features = [tag, "[hidden]"] if _INVISIBLE.search(attributes) else [tag]
     for name, value in _ATTRIBUTE.findall(attributes):
         if name.lower() in ("class", "id", "role", "itemprop"):
             features += [f".{part.lower()}" for part in _NAME_PART.findall(value)]
-        elif not value:
+        elif not value or name.lower() == "hidden":
             features.append(f"[{name.lower()}]")
     return features
 
@@ -67,15 +124,15 @@ def split_blocks(html: str, bits_of: Callable[[str, str], int]) -> list[Block]:
     markup never fails: stray end tags are ignored, and an end tag closes all that was left open.
     """
     blocks, pending, linked_chars, in_link = [], [], 0, False
-    tags, paths, still_open = [""], [0], Counter()
+    outline, path, still_open = _Outline(), [0], Counter()
     last_depth = lowest = 1
 
     def close_one() -> str:
         nonlocal lowest
-        paths.pop()
-        still_open[tags[-1]] -= 1
-        lowest = min(lowest, len(paths))
-        return tags.pop()
+        tag = outline.tags[path.pop()]
+        still_open[tag] -= 1
+        lowest = min(lowest, len(path))
+        return tag
 
     pieces = iter([*_MARKUP.split(html), None, "", "br", ""])
     for text, _, slash, tag, attributes in zip(*[pieces] * 5):
@@ -91,19 +148,26 @@ def split_blocks(html: str, bits_of: Callable[[str, str], int]) -> list[Block]:
         if pending:
             text = "".join(pending)
             if words := text.split():
-                moves = last_depth - lowest, len(paths) - lowest
-                blocks.append(Block(words, paths[-1], linked_chars / len(text), *moves))
-                last_depth = lowest = len(paths)
+                moves = last_depth - lowest, len(path) - lowest
+                blocks.append((path[-1], words, linked_chars / len(text), *moves))
+                last_depth = lowest = len(path)
             pending, linked_chars = [], 0
         if slash:
             in_link = False
             while still_open[tag] and close_one() != tag:
                 pass
-        elif tag not in _VOID:
-            while tags[-1] in ("p", "head") or tag in _ENDED_BY.get(tags[-1], ()):
+        elif tag not in _VOID and not attributes.endswith("/"):
+            while _ends(tag, outline.tags[path[-1]]):
                 close_one()
             # The classes of the whole page, such as "has-sidebar", say nothing about any one block.
-            paths.append(paths[-1] | (0 if tag in ("html", "body") else bits_of(tag, attributes)))
-            tags.append(tag)
+            bits = 0 if tag in ("html", "body") else bits_of(tag, attributes)
+            path.append(outline.add(tag, path[-1], bits))
             still_open[tag] += 1
-    return blocks
+
+    levels = outline.levels([(element, len(words)) for element, words, *_ in blocks])
+    placed = ((levels[element], words, rest) for element, words, *rest in blocks)
+    return [Block(words, at.boxes | at.narrow | at.wide, at, *rest) for at, words, rest in placed]
+
+
+def _ends(starting: str, unclosed: str) -> bool:
+    return unclosed in ("p", "head") or starting in _ENDED_BY.get(unclosed, ())

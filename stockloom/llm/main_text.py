@@ -15,25 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.batches import annotate, ranges, stream_rows
-from stockloom.llm.html_blocks import Block, element_features, split_blocks
+from stockloom.llm.html_blocks import Block, Levels, element_features, split_blocks
 from stockloom.llm.keys import uniform
 from stockloom.llm.lstm import BiLstm, Sequences
 from stockloom.llm.page_layouts import BOILERPLATE_FLAG, MAIN_FLAG, PageComposer
 from stockloom.llm.words import hash_words
 
 _FLAGS = (f"[{MAIN_FLAG}]", f"[{BOILERPLATE_FLAG}]")
-_PATH_BITS = 128
+_PATH_BITS = 144
 _WORD_BUCKETS = 32
 _LEVELS = 3
 _PAGES_PER_STEP = 24
+_LAYOUTS_PER_STEP = 4
 _LEARNING_RATE = 0.02
-_SAMPLE_CHARS = 2000
 
 
 class BlockLabeller:
     """A trained model that tells the blocks of the article from those around it."""
 
-    def __init__(self, annotated_pages: Sequence[str], steps: int = 600, seed: int = 0) -> None:
+    def __init__(self, annotated_pages: Sequence[str], steps: int = 1000, seed: int = 0) -> None:
         """Learn from pages flagged like those of ``PageComposer``, by hand or otherwise."""
         seen = Counter()
 
@@ -50,17 +50,18 @@ class BlockLabeller:
         self._bits = {name: 1 << place for place, name in enumerate([*_FLAGS, *common])}
 
         pages = self._split(annotated_pages)
-        everything, _ = self._describe(pages)
+        described = _Described(pages)
         flags = np.array([block.path & 3 for page in pages for block in page])
-        self._network = BiLstm(everything.features.shape[1], seed=seed)
-        self._network.train(_batches(everything, flags == 1, seed), steps, _LEARNING_RATE)
+        self._network = BiLstm(described.width, seed=seed)
+        self._network.train(_batches(described, flags == 1, seed), steps, _LEARNING_RATE)
 
     def main_texts(self, htmls: Sequence[str]) -> list[str]:
         """For each page, the blocks of its article joined by single spaces."""
-        batch, texts = self._describe(self._split(htmls))
+        described = _Described(self._split(htmls))
+        batch = Sequences(described.features(slice(None)), described.lengths)
         kept = np.flatnonzero(self._network.logits(batch) > 0)
         by_page = np.split(kept, np.searchsorted(kept, np.cumsum(batch.lengths)))[:-1]
-        return [" ".join([texts[block] for block in page.tolist()]) for page in by_page]
+        return [" ".join([described.texts[block] for block in page.tolist()]) for page in by_page]
 
     def _split(self, htmls: Sequence[str]) -> list[list[Block]]:
         @cache
@@ -69,61 +70,71 @@ class BlockLabeller:
 
         return [split_blocks(html, bits_of) for html in htmls]
 
-    @staticmethod
-    def _describe(pages: list[list[Block]]) -> tuple[Sequences, list[str]]:
-        """The feature rows of all blocks, which leave out the annotation flags, and their texts."""
-        blocks = [block for page in pages for block in page]
-        texts = [" ".join(block.words) for block in blocks]
-        packed = b"".join(block.path.to_bytes(_PATH_BITS // 8, "little") for block in blocks)
-        paths = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little")
 
-        words, bounds = hash_words([text.encode().lower() for text in texts])
+class _Described:
+    """The blocks of some pages as numbers. Paths stay packed as bits until rows are asked for."""
+
+    def __init__(self, pages: list[list[Block]]) -> None:
+        blocks = [block for page in pages for block in page]
+        self.lengths = np.array([len(page) for page in pages], np.int64)
+        self.texts = [" ".join(block.words) for block in blocks]
+        # The annotation flags are the lowest bits, and are shifted out of every level.
+        levels = (bits >> len(_FLAGS) for block in blocks for bits in block.levels[:-1])
+        packed = b"".join(bits.to_bytes(_PATH_BITS // 8, "little") for bits in levels)
+        path_bytes = (len(Levels._fields) - 1) * _PATH_BITS // 8
+        self._paths = np.frombuffer(packed, np.uint8).reshape(-1, path_bytes)
+
+        words, bounds = hash_words([text.encode().lower() for text in self.texts])
         counts = np.diff(bounds)
         cells = np.repeat(np.arange(len(blocks)) * _WORD_BUCKETS, counts)
         cells += words.view(np.int64) % _WORD_BUCKETS
         hashed = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS)
 
-        linked, closed, opened = np.array([block[2:] for block in blocks]).reshape(-1, 3).T
+        measures = [(block.levels.box_share, *block[3:]) for block in blocks]
+        box_share, linked, closed, opened = np.array(measures).reshape(-1, 4).T
         columns = [
-            paths.reshape(-1, _PATH_BITS)[:, len(_FLAGS) :],
             hashed.reshape(-1, _WORD_BUCKETS) / (counts[:, None] + 8),
-            np.column_stack([np.log1p(counts).clip(max=5) / 3, linked]),
+            np.column_stack([np.log1p(counts).clip(max=5) / 3, linked, box_share]),
             closed[:, None] > np.arange(_LEVELS),
             opened[:, None] > np.arange(_LEVELS),
         ]
-        lengths = np.array([len(page) for page in pages], np.int64)
-        return Sequences(np.hstack(columns, dtype=np.float32), lengths), texts
+        self._others = np.hstack(columns, dtype=np.float32)
+        self.width = 8 * path_bytes + self._others.shape[1]
+
+    def features(self, rows: np.ndarray | slice) -> np.ndarray:
+        paths = np.unpackbits(self._paths[rows], axis=1)
+        return np.hstack([paths, self._others[rows]], dtype=np.float32)
 
 
 def _batches(
-    pages: Sequences, labels: np.ndarray, seed: int
+    pages: _Described, labels: np.ndarray, seed: int
 ) -> Iterator[tuple[Sequences, np.ndarray]]:
     draw, starts = np.random.default_rng(seed), np.cumsum(pages.lengths) - pages.lengths
     while True:
         chosen = draw.integers(len(starts), size=_PAGES_PER_STEP)
         rows = ranges(starts[chosen], pages.lengths[chosen])
-        yield Sequences(pages.features[rows], pages.lengths[chosen]), labels[rows]
+        yield Sequences(pages.features(rows), pages.lengths[chosen]), labels[rows]
 
 
 def fit_block_labeller(
-    pages: DataFrame, sample_pages: int = 1000, layouts: int = 3000, html_col: str = "html"
+    pages: DataFrame, sample_pages: int = 1000, layouts: int = 4000, html_col: str = "html"
 ) -> BlockLabeller:
     """Train without labels, on ``layouts`` composed pages.
 
-    Their text is one block, of 2,000 characters at most, from each of up to ``sample_pages`` pages.
+    Their text is one whole block from each of up to ``sample_pages`` pages.
     Without any text, a stand-in word fills the layouts.
     """
 
     def one_block(rows: Iterator[tuple[str]]) -> Iterator[tuple[str]]:
         for (html,) in rows:
             if blocks := split_blocks(html or "", lambda *_: 0):
-                yield (" ".join(random.Random(len(html)).choice(blocks).words)[:_SAMPLE_CHARS],)
+                yield (" ".join(random.Random(len(html)).choice(blocks).words),)
 
     sample = pages.select(html_col).where(uniform(0, html_col) * pages.count() < sample_pages)
     texts = stream_rows(sample, one_block, "text string")
     texts = texts.distinct().orderBy(F.xxhash64("text"), "text").take(sample_pages)
     composer = PageComposer([row.text for row in texts])
-    return BlockLabeller([composer.page() for _ in range(layouts)])
+    return BlockLabeller([composer.page() for _ in range(layouts)], layouts // _LAYOUTS_PER_STEP)
 
 
 def extract_main_text(
@@ -133,7 +144,7 @@ def extract_main_text(
 
     Character references are decoded, and white space within and between blocks becomes one space.
     Pages are read whole, however long or broken, each row on its own. Null or empty html, and a
-    page without an article, give an empty text.
+    page without an article, give an empty text, and an empty table gives an empty one.
     """
     return annotate(
         pages, html_col, lambda htmls: list(zip(labeller.main_texts(htmls))), "text string"

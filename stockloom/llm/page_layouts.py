@@ -32,6 +32,9 @@ _FURNITURE = {
 }
 _ARTICLE_NAMES = "content main post entry article story text body".split()
 _NEUTRAL_NAMES = "container wrapper wrap page row col inner box site block item top bottom".split()
+# Sites also put these names on the article and on what surrounds it, as in "has-sidebar".
+_MISLEADING_NAMES = " ".join(names for _, names, _ in _FURNITURE.values()).split()
+_MISLEADING_FORMS = "has-{} with-{} no-{} {}-open {}-enabled category-{} tag-{} {}".split()
 _BEFORE = ("header", "menu", "notice", "advert", "form", "sidebar")
 _WITHIN = ("advert", "sidebar", "notice", "form", "menu", "footer", "comments")
 _AFTER = ("comments", "sidebar", "advert", "form", "menu", "footer", "notice")
@@ -60,7 +63,7 @@ class PageComposer:
         )
         headline = f"<h1>{self._text(12)}</h1>" if self._chance(0.8) else ""
         article = self._wrapped(self._element("div", inner=headline + body, flag=MAIN_FLAG))
-        return self._wrapped(boxes(_BEFORE) + article + boxes(_AFTER))
+        return self._framed(boxes(_BEFORE) + article + boxes(_AFTER))
 
     def _unnamed_box(self, kind: str) -> str:
         text = f"{_FURNITURE[kind][2] if self._chance(0.6) else ''} {self._text(12)}"
@@ -80,8 +83,9 @@ class PageComposer:
         if self._chance(0.3):
             tag, name = self._pick([("main", ""), ("div", self._pick(_ARTICLE_NAMES))])
             middle = self._element(tag, name, inner=middle)
-        body = self._some(_BEFORE, 0.4) + self._wrapped(middle) + self._some(_AFTER, 0.35)
-        return f"<html><body>{self._wrapped(body)}</body></html>"
+        middle = self._framed(middle) if "<h1" in middle else self._wrapped(middle)
+        body = self._some(_BEFORE, 0.4) + middle + self._some(_AFTER, 0.35)
+        return f"<html><body>{self._framed(body)}</body></html>"
 
     def _article(self) -> str:
         if self._chance(0.03):
@@ -90,8 +94,7 @@ class PageComposer:
         length = self._pick((0, 1, 1, 2, 3, 4, 6, 9, 14, 30))
         busy = self._pick((0, 0, 0.25))
         body = "".join(
-            self._furniture(self._pick(_WITHIN)) if self._chance(busy) else self._prose()
-            for _ in range(length)
+            self._interruption() if self._chance(busy) else self._prose() for _ in range(length)
         )
         if self._chance(0.25):
             body = self._element("div", self._pick(_ARTICLE_NAMES), inner=body)
@@ -99,8 +102,18 @@ class PageComposer:
         if tag == "article" and self._chance(0.2):
             headline = f"<header>{headline}</header>"
         name = self._pick(_ARTICLE_NAMES) if self._chance(0.5) else ""
+        while self._chance(0.35 if headline or tag == "article" else 0):
+            name += f" {self._misleading_name()}"
         return self._element(tag, name, inner=headline + body, flag=MAIN_FLAG)
 
+    def _interruption(self) -> str:
+        if self._chance(0.8):
+            return self._furniture(self._pick(_WITHIN))
+        tag = self._pick(("div", "div", "p", "section", "svg"))
+        inner = self._prose() if tag != "p" and self._chance(0.5) else self._text(30)
+        flags = BOILERPLATE_FLAG if tag == "svg" else f"{BOILERPLATE_FLAG} hidden"
+        return self._element(tag, inner=inner, flag=flags)
+
     def _prose(self) -> str:
         text = self._text(self._pick((1, 3, 10, 40, 400)))
         if self._chance(0.15):
@@ -164,6 +177,16 @@ class PageComposer:
         links = [f'<a href="/">{self._text(words)}</a>' for _ in range(self._random.randint(1, 6))]
         return self._pick((" | ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"))
 
+    def _framed(self, inner: str) -> str:
+        """Like ``_wrapped``, but at times in elements that would mark a small box as furniture."""
+        while self._chance(0.3):
+            tag, name = self._pick([("form", ""), *[("div", self._misleading_name())] * 3])
+            inner = self._element(tag, name, inner=inner)
+        return self._wrapped(inner)
+
+    def _misleading_name(self) -> str:
+        return self._pick(_MISLEADING_FORMS).format(self._pick(_MISLEADING_NAMES))
+
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.25):
             inner = self._element("div", self._pick(("", "", *_NEUTRAL_NAMES)), inner=inner)

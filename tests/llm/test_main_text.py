@@ -8,6 +8,7 @@ from stockloom.llm.lstm import BiLstm, Sequences
 from stockloom.llm.main_text import extract_main_text, fit_block_labeller
 from tests.helpers import frame_of, rows_of
 from tests.llm.corpus import prose, with_extras
+from tests.llm.site_layouts import SITES, STORY
 
 PAGES = "page_id long, html string"
 ARTICLE = "Tides & times The sea rises twice a day. It falls again, as tables show."
@@ -46,6 +47,7 @@ def labeller(spark):
         ("a<p>b<i>c</i> <P>d<br/>e</div></p>f", ["a", "bc", "d", "e", "f"]),
         ("1 < 2 &lt;p&gt; &#233;&nbsp;&amp;amp;", ["1 < 2 <p> é &amp;"]),
         ('<p title="a > b">x<!-- <p>no --> y<style>p{}</style>', ["x y"]),
+        ("<svg><title/></svg>seen<script src=a />too", ["seentoo"]),
         ("seen<script>never closed <p>", ["seen"]),
         ("seen<p class='never closed", ["seen"]),
     ],
@@ -97,6 +99,34 @@ def test_the_article_is_found_in_unseen_layouts(labeller, html):
     assert labeller.main_texts([html]) == [ARTICLE]
 
 
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"<body>": "<body><form method=post>", "</body>": "</form>"},
+        {"<body>": '<body><div class="layout has-sidebar">', "</body>": "</div>"},
+        {"<article>": '<article class="post comments-open">'},
+        {"<article>": '<article class="post category-social">'},
+        {"<article>": "<svg><title/></svg><article>"},
+        {"</h1>": "</h1><div hidden>You have read all of this month's free articles.</div>"},
+    ],
+    ids=["form", "wrapper", "comments", "category", "icon", "hidden"],
+)
+def test_names_and_tags_around_the_article_do_not_veto_it(labeller, changes):
+    menu = '<nav><a href=/>Home</a></nav><div class="ad">Buy a boat</div>'
+    page = f"<body>{menu}<article><h1>{{}}</h1><p>{{}}</article><footer>Imprint</footer></body>"
+    for old, new in changes.items():
+        page = page.replace(old, new)
+    stories = [[prose((n, m), 1 + n * m % 50) for m in range(2 + n % 9)] for n in range(100)]
+    htmls = [page.format(headline, "<p>".join(rest)) for headline, *rest in stories]
+    assert labeller.main_texts(htmls) == [" ".join(story) for story in stories]
+
+
+def test_the_story_is_found_on_many_kinds_of_site(labeller):
+    found = labeller.main_texts(list(SITES.values()))
+    assert all(paragraph in text for text in found for paragraph in STORY[1:])
+    assert found.count(" ".join(STORY)) >= 0.7 * len(SITES)
+
+
 def test_odd_pages_and_clashing_columns(spark, labeller, as_on_a_cluster):
     lines = [prose(n, 1 + n % 20) for n in range(5000)]
     long = f"<nav><a href=/>Home</a></nav><article><p>{'<p>'.join(lines)}</article><footer>End"
