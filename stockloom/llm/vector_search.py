@@ -4,11 +4,13 @@ Every vector is keyed by its nearest pivot and its distance from it (Jagadish et
 of that order are stored as annuli. The triangle inequality bounds what an annulus can score, so a
 query expands annuli in the order of their bounds and stops once the next cannot reach its top k.
 
-The index is dealt into shards by a hash, so that a crowd of equal vectors spreads like any other
-rows. A task holds one shard and one block of queries, both of bounded size.
+Shards are even ranges of that order, so a crowd of equal vectors is split like any other rows. The
+same bound says which shards can matter to a query, and it is sent only to those. A task holds one
+shard and one block of queries, both of bounded size.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,26 +19,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.llm.batches import ranges
+from stockloom.llm.batches import ranges, sorted_distinct
 from stockloom.sources.scratch import spool
 
 _ANNULUS_ROWS = 256
 _QUERIES_AT_ONCE = 2048
+_PRODUCTS_AT_ONCE = 1 << 21
 _PIVOT_ROUNDS = 5
+_SAMPLE_PER_PIVOT = 4
+_SHARD_GROUPS = 4096
 _NO_SCORE = np.iinfo(np.int64).min + 1
 _ANNULI = (
-    "shard long, pivot long, inner double, outer double, largest_square double, "
-    "ids binary, vectors binary"
+    "pivot long, inner double, outer double, largest_square double, ids binary, vectors binary"
 )
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The pivots, and the stored annuli of every shard."""
+    """The pivots, the stored annuli of every shard, and the ``zones`` that queries are routed by.
+
+    A zone is the annulus that one pivot has in the shards from ``first`` to ``last``. Shards are
+    taken together so that there are at most 4,096 more zones than pivots, whatever the data.
+    """
 
     pivots: np.ndarray
     annuli: DataFrame
-    shards: int
+    zones: pa.Table
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -50,25 +58,39 @@ def quantize(vector: Column | str, scale: int) -> Column:
 
 def build_index(
     vectors: DataFrame,
-    pivots: int = 32,
-    sample_rows: int = 4096,
+    sample_rows: int = 1 << 14,
     shard_rows: int = 1 << 15,
     id_col: str = "vec_id",
     vector_col: str = "vector",
 ) -> PivotIndex:
     """Index every integer vector; the pivots are k-means centres of ``sample_rows`` of them.
 
+    Their number is the square root of the row count, as far as the sample has four rows for each.
     Rows with a null id, vector or component take no part, and repeated rows count once. Vectors
     shorter than the longest are padded with zeros. Other columns are ignored.
     """
     rows = spool(_usable(vectors, id_col, vector_col), "vectors")
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    sample = rows.orderBy("hash").limit(sample_rows).toArrow()
-    centres = _k_means(_matrix(sample["vector"], width or 1).astype(float), pivots)
-    shards = max(1, math.ceil(count / shard_rows))
-    by_shard = rows.withColumn("shard", F.pmod("hash", shards)).groupBy("shard")
-    annuli = by_shard.applyInArrow(lambda shard: _annuli(shard, centres), _ANNULI)
-    return PivotIndex(centres, spool(annuli, "annuli"), shards)
+    thinned = rows.where(F.pmod("hash", max(1, count // (2 * sample_rows))) == 0)
+    sample = _matrix(thinned.orderBy("hash").limit(sample_rows).toArrow()["vector"], width or 1)
+    wanted = max(1, min(math.isqrt(count), sample_rows // _SAMPLE_PER_PIVOT))
+    pivots = _k_means(sample.astype(float), wanted)
+
+    layout = f"{rows.schema.toDDL()}, pivot long, distance double"
+    keyed = spool(rows.mapInArrow(partial(_with_keys, pivots=pivots), layout), "keyed-vectors")
+    shards, order = max(1, math.ceil(count / shard_rows)), ("pivot", "distance", "hash")
+    in_order = keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    annuli = in_order.mapInArrow(lambda batches: (_annuli(b, pivots) for b in batches), _ANNULI)
+    annuli = spool(annuli.withColumn("shard", F.spark_partition_id().cast("long")), "annuli")
+
+    group = F.floor(F.col("shard") / math.ceil(shards / _SHARD_GROUPS))
+    zones = annuli.groupBy("pivot", group.alias("group")).agg(
+        F.min("shard").alias("first"),
+        F.max("shard").alias("last"),
+        F.min("inner").alias("inner"),
+        *(F.max(name).alias(name) for name in ("outer", "largest_square")),
+    )
+    return PivotIndex(pivots, annuli, zones.toArrow())
 
 
 def top_inner_products(
@@ -86,16 +108,13 @@ def top_inner_products(
     as in ``build_index``; different vectors under one id share one list. An empty index or no
     queries give no rows.
     """
-    asked = spool(_usable(queries, id_col, vector_col), "queries")
-    blocks = max(1, math.ceil(asked.count() / block_rows))
-
-    def search(queries: DataFrame, first: int, last: int) -> DataFrame:
-        left = queries.selectExpr(
-            "*", f"pmod(hash, {blocks}) AS block", f"explode(sequence({first}L, {last})) AS shard"
-        )
-        right = index.annuli.where(F.col("shard").between(first, last))
-        right = right.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-        run = partial(_search_shard, pivots=index.pivots, k=k, skip_own_id=skip_own_id)
+    pivots, zones = index.pivots, index.zones
+
+    def search(asked: DataFrame, scouting: bool) -> DataFrame:
+        route = partial(_routed, pivots=pivots, zones=zones, scouting=scouting)
+        routed = asked.mapInArrow(route, f"{asked.schema.toDDL()}, shards array<long>")
+        left, right = _tiles(spool(routed, "routed-queries"), index.annuli, block_rows)
+        run = partial(_search_shard, pivots=pivots, k=k, skip_own_id=skip_own_id)
         tiles = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
         return tiles.applyInArrow(lambda a, b: run(a, b), "query_id long, id long, score long")
 
@@ -103,26 +122,58 @@ def top_inner_products(
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    # A few shards give each query a floor, below which the others need not look or answer.
-    scouts = math.isqrt(index.shards)
-    top = best(search(asked.withColumn("floor", F.lit(None).cast("long")), 0, scouts - 1))
-    if scouts < index.shards:
-        top = spool(top, "scouted")
-        floors = top.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
-        rest = search(asked.join(floors, "id", "left"), scouts, index.shards - 1)
-        top = best(top.drop("rank").union(rest))
+    # A query's most promising shard gives it a floor, below which others need not be asked.
+    asked = spool(_usable(queries, id_col, vector_col), "queries")
+    top = spool(best(search(asked.withColumn("floor", F.lit(None).cast("long")), True)), "scouted")
+    floors = top.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+    top = best(top.drop("rank").union(search(asked.join(floors, "id", "left"), False)))
     return top.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
+def _routed(
+    batches: Iterable[pa.RecordBatch], pivots: np.ndarray, zones: pa.Table, scouting: bool
+) -> Iterator[pa.RecordBatch]:
+    """Add each query's ``shards``: its home when scouting, and else all others within reach."""
+    if not len(zones):
+        return
+    first, last, pivot = (zones[name].to_numpy() for name in ("first", "last", "pivot"))
+    step = max(1, _PRODUCTS_AT_ONCE // len(zones))
+    for some in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+        queries = _matrix(some["vector"], pivots.shape[1])
+        # In whole numbers, so that both passes are sure to agree on the home.
+        home = first[_inner_products(queries, pivots[pivot].astype(np.int64)).argmax(axis=1)]
+        query, shard = np.arange(len(some)), home
+        if not scouting:
+            floors = some["floor"].fill_null(_NO_SCORE).to_numpy()
+            query, zone = np.nonzero(score_bounds(queries, zones, pivots) >= floors[:, None])
+            spans = (last - first + 1)[zone]
+            pairs = sorted_distinct(np.repeat(query, spans) << 32 | ranges(first[zone], spans))
+            query, shard = np.divmod(pairs[pairs & 0xFFFFFFFF != home[pairs >> 32]], 1 << 32)
+        offsets = np.searchsorted(query, np.arange(len(some) + 1))
+        yield some.append_column("shards", pa.ListArray.from_arrays(offsets, shard))
+
+
+def _tiles(routed: DataFrame, annuli: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and annuli by ``shard`` and ``block``. A shard has as many blocks as it needs."""
+    visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
+    blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    blocks = spool(blocks, "blocks", files=1)
+    own_block, every_block = F.pmod("hash", "blocks"), F.expr("explode(sequence(0, blocks - 1))")
+    return (
+        visits.join(blocks, "shard").withColumn("block", own_block).drop("blocks"),
+        annuli.join(blocks, "shard").withColumn("block", every_block).drop("blocks"),
+    )
+
+
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(vectors[id_col].cast("long"), vectors[vector_col].cast("array<long>"))
     rows = rows.toDF("id", "vector").where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return rows.distinct().withColumn("hash", F.xxhash64("id", "vector"))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Rows of ``width`` components: missing ones are 0, and further ones would only meet zeros."""
-    lists = vectors.combine_chunks()
+    lists = vectors if isinstance(vectors, pa.Array) else vectors.combine_chunks()
     lengths = np.minimum(lists.value_lengths().to_numpy(), width)
     matrix = np.zeros((len(lists), width), np.int64)
     present = ranges(lists.offsets.to_numpy()[:-1], lengths)
@@ -131,7 +182,10 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+    squares, parts = (centres**2).sum(axis=1), 1 + len(points) * len(centres) // _PRODUCTS_AT_ONCE
+    return np.concatenate(
+        [(squares - 2 * some @ centres.T).argmin(axis=1) for some in np.array_split(points, parts)]
+    )
 
 
 def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
@@ -144,28 +198,42 @@ def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _annuli(shard: pa.Table, pivots: np.ndarray) -> pa.Table:
-    ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"], pivots.shape[1])
-    nearest = _nearest(vectors.astype(float), pivots)
-    distance = np.linalg.norm(vectors - pivots[nearest], axis=1)
-    order = np.lexsort((distance, nearest))
-    return pa.Table.from_pylist(
+def _with_keys(batches: Iterable[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        vectors = _matrix(batch["vector"], pivots.shape[1]).astype(float)
+        nearest = _nearest(vectors, pivots)
+        distance = np.linalg.norm(vectors - pivots[nearest], axis=1)
+        yield batch.append_column("pivot", nearest).append_column("distance", distance)
+
+
+def _annuli(rows: pa.RecordBatch, pivots: np.ndarray) -> pa.RecordBatch:
+    """Sorted rows as annuli, with the vectors in the narrowest integers that hold them."""
+    ids, nearest, distance = (rows[name].to_numpy() for name in ("id", "pivot", "distance"))
+    vectors = _matrix(rows["vector"], pivots.shape[1])
+    narrow = np.min_scalar_type(min(vectors.min(), ~vectors.max()))
+    return pa.RecordBatch.from_pylist(
         [
             {
-                "shard": shard["shard"][0].as_py(),
                 "pivot": nearest[ring[0]],
                 "inner": distance[ring[0]],
                 "outer": distance[ring[-1]],
                 "largest_square": (vectors[ring].astype(float) ** 2).sum(axis=1).max(),
                 "ids": ids[ring].tobytes(),
-                "vectors": vectors[ring].tobytes(),
+                "vectors": vectors[ring].astype(narrow).tobytes(),
             }
-            for cell in np.split(order, np.flatnonzero(np.diff(nearest[order])) + 1)
+            for cell in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(nearest)) + 1)
             for ring in np.array_split(cell, math.ceil(len(cell) / _ANNULUS_ROWS))
         ]
     )
 
 
+def annulus_rows(annuli: pa.Table, number: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors of one annulus."""
+    ids, data = np.frombuffer(annuli["ids"][number].as_py(), np.int64), annuli["vectors"][number]
+    item_bytes = len(data.as_buffer()) // (len(ids) * width)
+    return ids, np.frombuffer(data.as_py(), f"i{item_bytes}").reshape(-1, width)
+
+
 def score_bounds(queries: np.ndarray, annuli: pa.Table, pivots: np.ndarray) -> np.ndarray:
     """For each query and annulus, a score that none of its vectors exceeds.
 
@@ -177,10 +245,11 @@ def score_bounds(queries: np.ndarray, annuli: pa.Table, pivots: np.ndarray) -> n
         annuli[name].to_numpy() for name in ("pivot", "inner", "outer", "largest_square")
     )
     square = (queries**2).sum(axis=1, keepdims=True)
-    away = np.column_stack([np.linalg.norm(queries - p, axis=1) for p in pivots])[:, pivot]
+    toward, pivot_square = queries @ pivots[pivot].T, (pivots[pivot] ** 2).sum(axis=1)
+    away = np.sqrt((square - 2 * toward + pivot_square).clip(0))
     gap = np.maximum(away - outer, inner - away).clip(0)
-    around_pivot = (queries @ pivots.T)[:, pivot] + np.sqrt(square) * outer
-    rounding = 1e-9 * (square + largest + away**2)
+    around_pivot = toward + np.sqrt(square) * outer
+    rounding = 1e-6 * (square + largest + pivot_square)
     return np.minimum((square + largest - gap**2) / 2, around_pivot) + rounding
 
 
@@ -208,7 +277,7 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     left, right = queries.astype(float), vectors.astype(float)
     if np.abs(left).max() * np.abs(right).max() * left.shape[1] < 2.0**53:
         return (left @ right.T).astype(np.int64)
-    return queries @ vectors.T
+    return queries @ vectors.T.astype(np.int64)
 
 
 def _search_shard(
@@ -228,11 +297,8 @@ def _search_shard(
                 break
             for ring in np.flatnonzero(due.any(axis=0)):
                 askers = np.flatnonzero(due[:, ring])
-                ids, vectors = (
-                    np.frombuffer(annuli[name][ring].as_py(), np.int64)
-                    for name in ("ids", "vectors")
-                )
-                scores = _inner_products(queries[askers], vectors.reshape(len(ids), -1))
+                ids, vectors = annulus_rows(annuli, ring, pivots.shape[1])
+                scores = _inner_products(queries[askers], vectors)
                 if skip_own_id:
                     scores[own_ids[askers, None] == ids] = _NO_SCORE
                 leaders.offer(askers, ids, scores)

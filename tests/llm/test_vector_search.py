@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from stockloom.llm import vector_search
 from stockloom.llm.vector_search import build_index, quantize, score_bounds, top_inner_products
 from tests.helpers import evaluate, frame_of, rows_of
 from tests.llm.corpus import with_extras
@@ -42,13 +43,30 @@ def test_bounds_hold_and_rule_out_most_annuli(spark):
     vectors = clustered(3000)
     index = build_index(frame_of(spark, VECTORS, enumerate(vectors.tolist())))
     annuli, queries = index.annuli.toArrow(), vectors[:50]
-    rings = [np.frombuffer(ring, np.int64).reshape(-1, 6) for ring in annuli["vectors"].to_pylist()]
+    rings = [vector_search.annulus_rows(annuli, n, 6)[1] for n in range(len(annuli))]
+    assert {ring.dtype.name for ring in rings} == {"int16"}
     best = np.column_stack([(queries @ ring.T).max(axis=1) for ring in rings])
     bounds = score_bounds(queries, annuli, index.pivots)
     assert sum(map(len, rings)) == len(vectors) and (bounds >= best).all()
     assert (bounds < best.max(axis=1, keepdims=True)).mean() > 0.8
 
 
+def test_most_shards_never_see_a_query(spark, monkeypatch):
+    tiles, visits = vector_search._tiles, []
+
+    def counted(*arguments):
+        queries, annuli = tiles(*arguments)
+        visits.append(queries.count())
+        return queries, annuli
+
+    monkeypatch.setattr(vector_search, "_tiles", counted)
+    rows = list(enumerate(clustered(4000).tolist()))
+    table = frame_of(spark, VECTORS, rows)
+    found = top_inner_products(build_index(table, shard_rows=100), table.where("vec_id < 50"), 5)
+    assert rows_of(found) == best_of_all(rows, rows[:50], 5)
+    assert visits[0] == 50 and sum(visits) < 0.25 * 50 * 40
+
+
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     good = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, [-1]), (4, [])]
     unusable = [(5, None), (6, [1, None]), (None, [9, 9]), good[0]]
