@@ -17,6 +17,8 @@ from stockloom.operators.quality import count_repeated_snapshots, week_census
 from stockloom.operators.raw_lines import GOOD, judge_lines
 from stockloom.operators.staging import stage_inventory
 from stockloom.schemas import STAGED_PANEL, STRING
+from stockloom.session import companion
+from stockloom.sources.layouts import no_rows
 from stockloom.sources.store import AS_IT_COMES, Layout, TableStore
 from stockloom.sources.versions import Version
 
@@ -115,9 +117,11 @@ def stage_candidate(panel: DataFrame, store: TableStore, layout: Layout = AS_IT_
         rows_with_line_breaks=F.count_if(texts.contains("\n") | texts.contains("\r")),
         latest_week=F.max(F.unix_date("week_start_date")),
     )
+    # A session that has observed anything can no longer be serialized, as MLlib's models need.
+    staged = no_rows(companion(store.spark), STAGED_PANEL).union(stage_inventory(panel))
     seen = Observation()
     named = (measure.alias(name) for name, measure in measures._asdict().items())
-    version = store.prepare(STAGED_TABLE, stage_inventory(panel).observe(seen, *named), layout)
+    version = store.prepare(STAGED_TABLE, staged.observe(seen, *named), layout)
     figures = Figures(**seen.get)
     week = STAGED_PANEL["week_start_date"].fromInternal(figures.latest_week)
     return Candidate(version, store.read(STAGED_TABLE, version), figures._replace(latest_week=week))

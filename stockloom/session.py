@@ -1,6 +1,7 @@
 """A Spark session with settings that suit these jobs. Any other session works too."""
 
 from collections.abc import Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -13,10 +14,14 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Python gets rows in batches of bounded size, however long their texts are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_companions: WeakKeyDictionary[SparkSession, dict[frozenset, SparkSession]] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,3 +31,22 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def companion(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A second session for work that would leave its mark on ``spark``.
+
+    It has the same cluster, catalog, current database and settings, apart from those given.
+    """
+    settings, known = dict(settings or {}), _companions.setdefault(spark, {})
+    purpose = frozenset(settings.items())
+    if purpose not in known:
+        known[purpose] = spark.newSession()
+    session = known[purpose]
+    present, wanted = session.conf.getAll, spark.conf.getAll | settings
+    for key in present.keys() - wanted.keys():
+        session.conf.unset(key)
+    for key, value in wanted.items() - present.items():
+        session.conf.set(key, value)
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return session

@@ -1,7 +1,6 @@
 """Answers that the footers of Parquet files hold, so that no row has to be read for them."""
 
 import datetime
-from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.operators.staging import as_of_date
 from stockloom.schemas import DATE, schema_of
+from stockloom.session import companion
 
 # Only Spark's newer Parquet source pushes aggregates down, and only when it is asked to.
 _PUSHDOWN = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 _WEEKS = schema_of(week_start_date=DATE)
 
-_footer_sessions: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
-
 
 def stored_as_of_date(spark: SparkSession, path: str) -> datetime.date | None:
     """The latest week of the snapshots in a Parquet file or folder; None if there are none.
@@ -37,9 +35,4 @@ def as_of_from_footers(spark: SparkSession, path: str) -> DataFrame:
 
     It belongs to a session of its own, so that the caller's settings stay as they are.
     """
-    if spark not in _footer_sessions:
-        session = spark.newSession()
-        for key, value in _PUSHDOWN.items():
-            session.conf.set(key, value)
-        _footer_sessions[spark] = session
-    return as_of_date(_footer_sessions[spark].read.schema(_WEEKS).parquet(path))
+    return as_of_date(companion(spark, _PUSHDOWN).read.schema(_WEEKS).parquet(path))

@@ -4,6 +4,8 @@ import datetime
 import random
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from stockloom.operators.quality import count_repeated_snapshots
 from stockloom.operators.staging import stage_inventory
@@ -74,6 +76,12 @@ def test_figures_are_observed_in_the_one_pass_that_stores_the_rows(spark, tmp_pa
     assert rows_of(delivery_report(verdict, store), "stored_rows") == [(0,)] * 4
 
 
+def test_observing_leaves_the_session_fit_for_machine_learning(spark, deliver):
+    points = spark.range(4).selectExpr("id % 2 AS label", "array(double(id)) AS x")
+    points = points.withColumn("features", array_to_vector("x"))
+    assert len(LogisticRegression(maxIter=1).fit(points).transform(points).collect()) == 4
+
+
 def test_distinct_skus_and_repeats_are_exact_on_any_dates(spark):
     draw = random.Random(0)
     days = [0, 1, 6, 7, 441, 447, 448, 449, 896, -1, -7, -448, -449, 20_000, -700_000]
