@@ -90,6 +90,11 @@ def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
         releases.restore(args.restore)
     for number, path, notes in releases.history():
         print(f"{number:4}  {notes['row_count']:>12} rows up to {notes['latest_week']}  {path}")
+    if args.changes_since:
+        changes = releases.current().changes_since(releases.earlier(args.changes_since))
+        changes.orderBy(changes.columns).show(100, truncate=False)
+    if args.keep:
+        print("No longer needed:", *releases.expirable(args.keep), sep="\n")
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -201,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
 
     releases = commands.add_parser("releases", parents=[published], help="list the releases")
     releases.add_argument("--restore", type=int, help="first make this one current again")
+    releases.add_argument("--changes-since", type=int, help="compare the current one with this")
+    releases.add_argument("--keep", type=int, help="list the folders that so many can do without")
     releases.set_defaults(run=_releases)
 
     recover = commands.add_parser("recover", parents=[published], help="finish a stopped switch")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from stockloom import schemas
 from stockloom.concurrency import Fuse, side_by_side
 from stockloom.functions.stock import or_zero
+from stockloom.operators.differences import count_differences
 from stockloom.operators.expiry import expiry_risk
 from stockloom.operators.sku import sku_summary_final
 from stockloom.operators.staging import AsOf, stage_inventory
@@ -30,11 +31,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Mart:
-    """A published table: its names, its layout, the column that totals it and its row order."""
+    """A published table: its names, layout and key, the column that totals it and its order."""
 
     table: str
     export: str
     schema: StructType
+    key: tuple[str, ...]
     control_column: str
     in_order: Callable[[DataFrame], DataFrame] | None = None
 
@@ -46,20 +48,32 @@ class Mart:
         return or_zero(F.sum(F.col(self.control_column).cast("double"))).alias("control_total")
 
 
-FACTS = Mart(STAGED_TABLE, "fct_inventory_weekly", schemas.STAGED_PANEL, "stock_value")
-SKUS = Mart("sku_summary_final", "dim_sku_summary", schemas.SKU_SUMMARY_FINAL, "total_value_used")
+FACTS = Mart(
+    STAGED_TABLE, "fct_inventory_weekly", schemas.STAGED_PANEL, schemas.PANEL_KEY, "stock_value"
+)
+SKUS = Mart(
+    "sku_summary_final",
+    "dim_sku_summary",
+    schemas.SKU_SUMMARY_FINAL,
+    ("sku_id",),
+    "total_value_used",
+)
 SUPPLIERS = Mart(
     "supplier_performance",
     "dim_supplier_performance",
     schemas.SUPPLIER_PERFORMANCE,
+    ("supplier_id",),
     "avg_lead_time_days",
     suppliers_by_lead_time,
 )
-EXPIRY = Mart("expiry_risk", "fct_expiry_risk", schemas.EXPIRY_RISK, "potential_loss_value")
+EXPIRY = Mart(
+    "expiry_risk", "fct_expiry_risk", schemas.EXPIRY_RISK, ("sku_id",), "potential_loss_value"
+)
 WEEKS = Mart(
     "weekly_trend_national",
     "fct_weekly_trend_national",
     schemas.WEEKLY_TREND,
+    ("week_start_date",),
     "total_stock_value",
     weeks_in_order,
 )
@@ -121,6 +135,16 @@ class MartFolder:
         """Rows, columns and a control total of each export, measured on the written files."""
         return reduce(DataFrame.union, side_by_side(self.spark, self._measure, MARTS))
 
+    def changes_since(self, earlier: "MartFolder") -> DataFrame:
+        """For each export, the rows added, the rows removed and those changed in each column."""
+
+        def changes(mart: Mart) -> DataFrame:
+            tables = (folder.tables.read(mart.table) for folder in (earlier, self))
+            counts = count_differences(*tables, mart.key)
+            return counts.select(F.lit(mart.export).alias("export_name"), "*")
+
+        return reduce(DataFrame.union, map(changes, MARTS))
+
     def star(self) -> DataFrame:
         """The five exports related by SKU, supplier and week."""
         return star_join(*map(self.read_export, (FACTS, SKUS, SUPPLIERS, EXPIRY, WEEKS)))

@@ -74,6 +74,14 @@ class Releases:
         """The latest release. It stays the same for its reader while later ones are published."""
         return self._open(self._versions.get())
 
+    def earlier(self, number: int) -> MartFolder:
+        """The release of that number, exactly as it was published."""
+        return self._open(self._versions.get(number))
+
+    def expirable(self, keep: int) -> list[str]:
+        """The folders that storage may expire without harm to the latest ``keep`` releases."""
+        return self._versions.expirable(keep)
+
     def history(self) -> list[Version]:
         """All releases, oldest first, with the figures that were observed of their snapshots."""
         return [self._versions.get(number) for number in self._versions.numbers()]

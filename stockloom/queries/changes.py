@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from stockloom.operators import changes
 from stockloom.operators.staging import latest_week
 from stockloom.plans.close import close_week
-from stockloom.plans.maintenance import StoredPanel, StoredSkuSummary, StoredWeeklyTrend
+from stockloom.plans.maintenance import (
+    StoredMoments,
+    StoredPanel,
+    StoredSkuSummary,
+    StoredWeeklyTrend,
+)
 from stockloom.plans.marts import FACTS, Mart
 from stockloom.plans.releases import Releases
 from stockloom.queries.loading import LOADED_LINES
+from stockloom.queries.marts import MART_SQL
 from stockloom.queries.shared_sql import (
     RANKED_SKUS,
     WEEKLY_TOTALS,
@@ -19,7 +25,7 @@ from stockloom.queries.shared_sql import (
     ranked_sql,
     skus_sql,
 )
-from stockloom.schemas import PANEL
+from stockloom.schemas import DOUBLE, PANEL, SKU_AGGREGATES
 from stockloom.sources.inputs import read_panel, read_table
 from stockloom.sources.scratch import materialize, new_run_folder
 
@@ -66,6 +72,21 @@ FROM {RANKED_SKUS} o FULL JOIN {ranked_sql(skus_sql(UPDATED_PANEL))} n USING (sk
 """
 
 
+def merged_sku_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's attributes and statistics after the updates, from moments that are stored per
+    quarter and take in only what the updates touch."""
+    panel, updates = _panel_and_updates(spark, data_dir)
+    stored = StoredMoments(spark, new_run_folder(spark, "moments"))
+    stored.create(panel)
+    stored.follow(changes.apply_updates(panel, updates), updates)
+    return stored.aggregates().select(SKU_AGGREGATES.names)
+
+
+MERGED_SKU_AGGREGATES_SQL = f"""
+SELECT {", ".join(SKU_AGGREGATES.names)} FROM {skus_sql(UPDATED_PANEL)}
+"""
+
+
 def restate_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly totals after the weeks that updates name have been totalled again."""
     panel, updates = _panel_and_updates(spark, data_dir)
@@ -162,3 +183,39 @@ SELECT moment, export_name, latest_week, count(*) AS row_count,
        ifnull(sum(control), 0) AS control_total
 FROM exported GROUP BY ALL
 """
+
+
+def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the updates change in each export, between the release before them and the one after."""
+    panel, updates = _panel_and_updates(spark, data_dir)
+    releases = Releases(spark, new_run_folder(spark, "releases"))
+    before = releases.publish(panel)
+    return releases.publish(changes.apply_updates(panel, updates)).changes_since(before)
+
+
+def _mart_changes_sql(mart: Mart) -> str:
+    def differs(name: str) -> str:
+        if mart.schema[name].dataType != DOUBLE:
+            return f"o.{name} IS DISTINCT FROM n.{name}"
+        apart = f"abs(o.{name} - n.{name}) > 1e-9 * greatest(abs(o.{name}), abs(n.{name}), 1)"
+        return f"coalesce({apart}, o.{name} IS DISTINCT FROM n.{name})"
+
+    values = [name for name in mart.schema.names if name not in mart.key]
+    changed = ", ".join(f"if({differs(name)}, '{name}', '')" for name in values)
+    return f"""
+SELECT '{mart.export}' AS export_name, change, column_name, count(*) AS row_count
+FROM (
+    SELECT if(was IS NULL, 'added', if(now IS NULL, 'removed', 'changed')) AS change,
+           unnest(if(change = 'changed', [{changed}], [NULL])) AS column_name
+    FROM (SELECT *, true AS was FROM ({MART_SQL[mart]})) o
+    FULL JOIN (
+        WITH inventory_weekly AS (FROM updated) SELECT *, true AS now FROM ({MART_SQL[mart]})
+    ) n ON {" AND ".join(f"o.{name} IS NOT DISTINCT FROM n.{name}" for name in mart.key)}
+)
+WHERE column_name IS DISTINCT FROM '' GROUP BY ALL
+"""
+
+
+RELEASE_CHANGES_SQL = f"""
+WITH updated AS MATERIALIZED {UPDATED_PANEL} {"UNION ALL".join(map(_mart_changes_sql, MART_SQL))}
+"""

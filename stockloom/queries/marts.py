@@ -141,22 +141,24 @@ def dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.measure_files(spark, folder, release.multiline)
 
 
-def _file_sql(mart: marts.Mart, rows: str, order: str | None = None) -> str:
-    key = f"{mart.schema.names[0]} ORDER BY {order}" if order else "NULL"
+MART_SQL = {
+    marts.FACTS: MATERIALIZE_TABLE_SQL,
+    marts.SKUS: SKU_SUMMARY_FINAL_SQL,
+    marts.SUPPLIERS: SUPPLIER_PERFORMANCE_SQL,
+    marts.EXPIRY: EXPIRY_RISK_SQL,
+    marts.WEEKS: WEEKLY_TREND_SQL,
+}
+
+
+def _file_sql(mart: marts.Mart) -> str:
+    orders = {marts.SUPPLIERS: "avg_lead_time_days, supplier_id", marts.WEEKS: "week_start_date"}
+    key = f"{mart.schema.names[0]} ORDER BY {orders[mart]}" if mart in orders else "NULL"
     return f"""
 SELECT '{mart.file_name}' AS file_name, '{",".join(mart.schema.names)}' AS header_line,
        count(*) AS row_count, ifnull(sum({mart.control_column}), 0) AS control_total,
        first({key})::VARCHAR AS first_key, last({key})::VARCHAR AS last_key
-FROM ({rows})
+FROM ({MART_SQL[mart]})
 """
 
 
-DASHBOARD_FILES_SQL = "UNION ALL".join(
-    [
-        _file_sql(marts.FACTS, MATERIALIZE_TABLE_SQL),
-        _file_sql(marts.SKUS, SKU_SUMMARY_FINAL_SQL),
-        _file_sql(marts.SUPPLIERS, SUPPLIER_PERFORMANCE_SQL, "avg_lead_time_days, supplier_id"),
-        _file_sql(marts.EXPIRY, EXPIRY_RISK_SQL),
-        _file_sql(marts.WEEKS, WEEKLY_TREND_SQL, "week_start_date"),
-    ]
-)
+DASHBOARD_FILES_SQL = "UNION ALL".join(map(_file_sql, MART_SQL))

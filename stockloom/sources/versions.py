@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from stockloom.sources import markers
 
+_FOLDER = re.compile("([0-9]+)-[0-9a-f]+")
 _RECORD = re.compile(r"([0-9]+)\.json")
 
 
@@ -67,5 +68,16 @@ class Versions:
                 raise ConcurrentCommit(f"Another job has written {record}") from error
             raise
 
+    def expirable(self, keep: int) -> list[str]:
+        """The folders that none of the latest ``keep`` versions needs. They are only listed.
+
+        Those of stopped or refused jobs are among them once a later job has taken their number.
+        """
+        numbers = self.numbers()
+        needed = {self.get(number).path for number in numbers[-max(keep, 1) :]}
+        begun = filter(None, map(_FOLDER.fullmatch, markers.child_names(self.spark, self.path)))
+        settled = {f"{self.path}/{match[0]}" for match in begun if int(match[1]) in numbers}
+        return sorted(settled - needed)
+
     def _record(self, number: int) -> str:
         return f"{self.path}/_commits/{number:06d}.json"

@@ -35,10 +35,13 @@ def test_a_short_delivery_is_refused_or_rolled_back(small_panel, snapshots, tmp_
     main(["publish", short, out_dir, "--dashboard"])
     assert len(exported_rows(facts)) == 5
 
-    for command in (["releases", "--restore", "1"], ["recover"], ["dashboard"]):
-        main([*command, out_dir])
+    for command in ("releases --restore 1 --changes-since 2 --keep 1", "recover", "dashboard"):
+        main([*command.split(), out_dir])
     assert len(exported_rows(facts)) == 24
-    assert re.findall(r"(\d+) rows up to", capsys.readouterr().out) == ["24", "5", "24"]
+    printed = capsys.readouterr().out
+    assert re.findall(r"(\d+) rows up to", printed) == ["24", "5", "24"]
+    assert re.search(r"fct_inventory_weekly *\|added *\|NULL *\|19 ", printed)
+    assert re.findall(r"/releases/(\d+)-", printed.split("No longer needed:")[1]) == ["000002"]
 
 
 def test_admit_takes_a_delivery_once(spark, snapshots, tmp_path):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.operators.differences import count_differences
 from stockloom.plans.dashboard import deliver_files, measure_files
 from stockloom.plans.gate import DeliveryRefused
 from stockloom.plans.marts import FACTS, MARTS, SKUS
@@ -18,7 +19,7 @@ from stockloom.sources.csv_files import export_csv
 from stockloom.sources.inputs import read_panel
 from stockloom.sources.store import Layout
 from stockloom.sources.versions import ConcurrentCommit
-from tests.helpers import Interrupted, exported_rows, interrupt, rows_of, stops_of, week
+from tests.helpers import Interrupted, exported_rows, frame_of, interrupt, rows_of, stops_of, week
 
 # The rows of the five marts, which differ in each of them between the two panels.
 WHOLE, PART = [24, 7, 3, 3, 4], [4, 2, 1, 2, 2]
@@ -57,6 +58,7 @@ def test_a_stop_at_any_rename_leaves_the_whole_old_release(
     assert len(found) > 10 and found == [(PART, PART)] * len(found)
     assert published() == (WHOLE, WHOLE)
     assert sizes_in(first) == PART
+    assert [len(releases.expirable(keep)) - len(found) for keep in (1, 2)] == [1, 0]
 
 
 def test_names_catch_up_after_a_stop_that_follows_the_commit(
@@ -109,6 +111,19 @@ def test_a_file_delivered_twice_stops_the_publish(spark, tmp_path, small_panel,
     assert sizes_in(Releases(spark, out_dir).current()) == sizes_by_name(spark) == WHOLE
 
 
+def test_differences_ignore_rounding_and_match_null_keys(spark):
+    layout = "key int, amount double, label string"
+    old = [(None, 1.0, "a"), (1, 0.3, None), (2, None, "a"), (3, 5.0, "a"), (4, 1e12, "gone")]
+    new = [(None, 1.0, None), (1, 0.1 + 0.2, None), (2, 0.0, "A"), (3, 5.0, "a"), (5, None, None)]
+    counts = count_differences(frame_of(spark, layout, old), frame_of(spark, layout, new), ["key"])
+    assert rows_of(counts) == [
+        ("added", None, 1),
+        ("changed", "amount", 1),
+        ("changed", "label", 2),
+        ("removed", None, 1),
+    ]
+
+
 def test_a_release_knows_that_its_exports_hold_line_breaks(spark, tmp_path, small_panel):
     named = export_csv(small_panel.withColumn("sku_name", F.lit("a\nb")), str(tmp_path), "input")
     publish_marts(spark, named, str(tmp_path / "out"), multiline=True)
