@@ -1,8 +1,10 @@
 """A Spark session with settings that suit these jobs. Any other session works too."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 from weakref import WeakKeyDictionary
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -47,6 +49,9 @@ def companion(spark: SparkSession, settings: Mapping[str, str] | None = None) ->
     for key in present.keys() - wanted.keys():
         session.conf.unset(key)
     for key, value in wanted.items() - present.items():
-        session.conf.set(key, value)
+        # Settings of the whole application cannot be set again, and hold for both sessions anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
     session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
     return session

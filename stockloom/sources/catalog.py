@@ -37,7 +37,8 @@ class CatalogName:
             self._create(self.name, path, schema, buckets)
             return
         columns = self.spark.table(self.name).schema
-        if not _is_stored_as(known, buckets) or schema[: len(columns)] != columns:
+        keeps_columns = schema[: len(columns)].simpleString() == columns.simpleString()
+        if not (keeps_columns and _is_stored_as(known, buckets)):
             self._redefine(path, schema, buckets)
             return
         if added := schema[len(columns) :]:
