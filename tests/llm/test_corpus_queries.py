@@ -6,6 +6,7 @@ import html
 import math
 import re
 import zlib
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockloom.llm import queries
+from stockloom.llm.chat import format_conversations, read_back
+from stockloom.llm.tables import read_corpus_table
 from stockloom.llm.tokens import tokenizer_file
 from tests.helpers import rows_of, tuples
 from tests.llm.brute_force import (
@@ -25,13 +28,8 @@ from tests.llm.brute_force import (
 )
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def any_dir(data_root, request):
+def data_dir(data_root, request):
     """The usual tables, and the optional copy of them with nulls and repeats."""
     if not Path(data_root, request.param).exists():
         pytest.skip(f"{data_root} has no folder {request.param}")
@@ -50,12 +48,12 @@ def sql_rows(data_dir, table, sql):
 
 @pytest.fixture(scope="module")
 def texts(data_dir):
-    return read(data_dir, "documents", "doc_id", "text")
+    return {n: text or "" for n, text in read(data_dir, "documents", "doc_id", "text").items()}
 
 
 @pytest.fixture(scope="module")
 def pages(data_dir):
-    return read(data_dir, "pages", "page_id", "html")
+    return {n: page or "" for n, page in read(data_dir, "pages", "page_id", "html").items()}
 
 
 def held_out(rows):
@@ -74,7 +72,7 @@ def test_shards_hold_every_document(spark, data_dir, texts):
 
 def test_articles_equal_the_text_of_the_article_element(spark, data_dir, pages):
     def article(page):
-        inner = re.search("<article>(.*)</article>", page, re.S)[1]
+        inner = page and re.search("<article>(.*)</article>", page, re.S)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
     expected = sorted((n, article(page), len(article(page))) for n, page in pages.items())
@@ -89,9 +87,10 @@ def test_packing_is_within_one_sequence_of_the_least_possible(spark, data_dir, t
     assert count_sequences(placed, 4096) <= math.ceil(sum(row.length for row in placed) / 4096) + 1
 
 
-def test_toxicity_is_right_on_held_out_labels(spark, data_dir):
+def test_toxicity_is_right_on_held_out_labels(spark, data_dir, texts):
     labels = read(data_dir, "labels", "doc_id", "toxic")
     scored = held_out(queries.document_toxicity(spark, data_dir).collect())
+    scored = [row for row in scored if texts[row.doc_id]]
     for label, least in {0: 0.98, 1: 0.8}.items():
         own = [row.predicted == label for row in scored if labels.get(row.doc_id) == label]
         assert np.mean(own) >= least
@@ -108,13 +107,27 @@ def test_contaminated_documents_are_those_that_quote_an_item(spark, data_dir, te
     assert found == expected and any(leaks for _, leaks in found)
 
 
-def test_languages_are_right_on_held_out_documents(spark, data_dir):
+def test_languages_are_right_on_held_out_documents(spark, data_dir, texts):
     languages = read(data_dir, "documents", "doc_id", "lang")
     identified = held_out(queries.document_languages(spark, data_dir).collect())
+    assert all(row.lang_pred == "und" for row in identified if not texts[row.doc_id])
+    identified = [row for row in identified if texts[row.doc_id] and languages[row.doc_id]]
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in identified]) > 0.98
     assert np.mean([row.rejected for row in identified]) < 0.01
 
 
+def test_all_conversations_come_back_from_their_formatted_text(spark, data_dir):
+    turns, expected = read_corpus_table(spark, data_dir, "conversations"), []
+    said = turns.fillna("").selectExpr("conv_id", "turn IS NULL", "turn", "role", "text").collect()
+    for conv_id, own in groupby(sorted(said), key=lambda turn: turn[0]):
+        own = [turn[-2:] for turn in own]
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        learned = "".join(text for role, text in own if role == "assistant")
+        first, second = (hashlib.sha256(each.encode()).hexdigest() for each in (whole, learned))
+        expected.append((conv_id, len(own), first, len(learned), second))
+    assert [row[:5] for row in rows_of(read_back(format_conversations(turns)))] == expected
+
+
 def test_nearest_embeddings_match_their_sql(spark, data_dir):
     expected = sql_rows(data_dir, "embeddings", queries.NEAREST_EMBEDDINGS_SQL)
     assert expected and rows_of(queries.nearest_embeddings(spark, data_dir)) == expected
@@ -136,11 +149,10 @@ def test_near_duplicates_equal_those_of_all_pairs(spark, data_dir, texts):
     assert found == sql_rows(data_dir, "documents", queries.NEAR_DUPLICATE_DOCUMENTS_SQL)
 
 
-def test_quality_counts_equal_plain_python_and_their_sql(spark, any_dir):
-    judged = rows_of(queries.document_quality(spark, any_dir))
-    texts = read(any_dir, "documents", "doc_id", "text")
+def test_quality_counts_equal_plain_python_and_their_sql(spark, data_dir, texts):
+    judged = rows_of(queries.document_quality(spark, data_dir))
     assert [row[:6] for row in judged] == [(n, *quality_counts(texts[n])) for n in sorted(texts)]
-    expected = sql_rows(any_dir, "documents", queries.WORD_AND_REPEAT_COUNTS_SQL)
+    expected = sql_rows(data_dir, "documents", queries.WORD_AND_REPEAT_COUNTS_SQL)
     assert [row[:7] for row in judged] == expected
     assert not any(base_failed and kept for *_, base_failed, kept, _ in judged)
 
@@ -152,8 +164,8 @@ def test_quality_rules_agree_with_the_labels(spark, data_dir):
         assert np.mean([r.kept == label for r in judged if labels.get(r.doc_id) == label]) > 0.98
 
 
-def test_source_divergences_equal_plain_python_and_their_sql(spark, any_dir):
-    found = rows_of(queries.source_divergences(spark, any_dir))
-    docs = pq.read_table(f"{any_dir}/documents.parquet", columns=["text", "lang", "source"])
+def test_source_divergences_equal_plain_python_and_their_sql(spark, data_dir):
+    found = rows_of(queries.source_divergences(spark, data_dir))
+    docs = pq.read_table(f"{data_dir}/documents.parquet", columns=["text", "lang", "source"])
     assert found and found == source_audit_rows(tuples(docs))
-    assert found == sql_rows(any_dir, "documents", queries.SOURCE_DIVERGENCES_SQL)
+    assert found == sql_rows(data_dir, "documents", queries.SOURCE_DIVERGENCES_SQL)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stockloom.llm.keys import rank_by_draw, uniform
 from stockloom.llm.sharding import interleave_shards, write_shards
@@ -30,6 +31,19 @@ def test_every_shard_holds_the_mixture(spark, as_on_a_cluster):
         assert all(abs(held[shard, source] - total / 10) <= 2 for shard in range(10))
 
 
+def test_shards_equal_a_plain_sort_by_fractional_rank(spark, as_on_a_cluster):
+    docs = spark.range(1003).selectExpr("id AS doc_id", f"{SOURCES} AS source")
+    drawn = docs.select(uniform(0, "doc_id"), "doc_id", uniform(0, F.struct("source"))).collect()
+    spaced = []
+    for phase in {row[2] for row in drawn}:
+        shuffled = sorted(row for row in drawn if row[2] == phase)
+        spaced += [((rank + phase) / len(shuffled), row[1]) for rank, row in enumerate(shuffled)]
+    shards = [place * 10 // 1003 for place in range(1003)]
+    places = [(shard, place - shards.index(shard)) for place, shard in enumerate(shards)]
+    expected = [(doc_id, *place) for (_, doc_id), place in zip(sorted(spaced), places)]
+    assert rows_of(interleave_shards(docs, 10), "doc_id", "shard", "slot") == sorted(expected)
+
+
 def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
     docs = spark.range(200).selectExpr("id AS doc_id", "id % 3 AS source")
     first = rows_of(interleave_shards(docs, 4))
