@@ -52,10 +52,9 @@ def _skeleton() -> Folding:
     latin = {other: letter for letter, others in LOOKALIKES.items() for other in others}
 
     def replace(character: str) -> str:
-        bare = _ACCENTS.sub("", unicodedata.normalize("NFKD", character))
-        if not bare or unicodedata.category(character) == "Cf":
+        if _ACCENTS.match(character) or unicodedata.category(character) == "Cf":
             return ""
-        plain = unicodedata.normalize("NFC", bare)[0]
+        plain = unicodedata.normalize("NFKC", character)[0]
         if unicodedata.category(plain)[0] not in "LMN":
             return " "
         return latin.get(plain) or latin.get(plain.swapcase()) or plain.lower()
@@ -70,12 +69,13 @@ def _spelled(digits: re.Match) -> str:
 
 
 class Unmasker:
-    """Folds case, styled letters, homoglyphs, digits and symbols, and drops marks and accents."""
+    """Folds case, styled letters, homoglyphs, digits and symbols, and drops stray marks."""
 
     def __init__(self) -> None:
         self._fold = _skeleton()
 
     def __call__(self, texts: Iterable[str]) -> list[str]:
+        texts = [unicodedata.normalize("NFC", text) for text in texts]
         for letter, symbol in _SYMBOLS_AS_LETTERS.items():
             texts = [symbol.sub(letter, text) for text in texts]
         return [_DIGITS.sub(_spelled, text) for text in self._fold(texts)]
@@ -85,18 +85,19 @@ class Lexicon:
     """Weighted words and phrases, and the harmless phrases inside which they do not count.
 
     Entries match whole words; one that ends in ``*`` matches every word that begins with it. Of
-    nested matches only the outermost counts.
+    nested matches only the outermost counts. A plain letter of an entry also matches that letter
+    with an accent, but an accent in an entry has to be there.
     """
 
     def __init__(self, weights: Mapping[str, float], exceptions: Sequence[str] = ()) -> None:
         self.weights, self.exceptions = dict(weights), tuple(exceptions)
-        self._unmask = Unmasker()
+        self._unmask, self._blur = Unmasker(), Folding(_blurred)
         entries = [*self.weights.items(), *((phrase, 0.0) for phrase in self.exceptions)]
-        readings = defaultdict(dict)
-        for (entry, weight), words in zip(entries, self._unmask(entry for entry, _ in entries)):
+        folded, readings = self._unmask(entry for entry, _ in entries), defaultdict(dict)
+        for (entry, weight), words, blurred in zip(entries, folded, self._blur(folded)):
             if words.strip():
                 pattern = words.rstrip() if entry.endswith("*") else words
-                readings[_blurred(pattern)][pattern] = weight
+                readings[blurred[: len(pattern)]][pattern] = weight
         self._automaton = ahocorasick.Automaton()
         for key, patterns in readings.items():
             self._automaton.add_word(key, (len(key), patterns))
@@ -105,26 +106,31 @@ class Lexicon:
     def weigh(self, texts: Sequence[str]) -> list[tuple[float, int]]:
         """For each text, the total weight of its matches and its number of words."""
         folded = self._unmask(texts)
-        return [(_outermost_weight(self._matches(text)), text.count(" ") - 1) for text in folded]
+        weights = map(_outermost_weight, map(self._matches, folded, self._blur(folded)))
+        return [(weight, text.count(" ") - 1) for weight, text in zip(weights, folded)]
 
-    def _matches(self, text: str) -> Iterator[tuple[int, int, float]]:
+    def _matches(self, text: str, blurred: str) -> Iterator[tuple[int, int, float]]:
         """Start, end and weight of each match. Of two readings, the lighter one counts."""
-        candidates = self._automaton.iter(_blurred(text)) if len(self._automaton) else ()
+        candidates = self._automaton.iter(blurred) if len(self._automaton) else ()
         for last, (length, patterns) in candidates:
             written = text[last + 1 - length : last + 1]
             if weights := [w for pattern, w in patterns.items() if _reads_as(written, pattern)]:
                 yield last - length, last, min(weights)
 
 
-def _blurred(text: str) -> str:
-    """The automaton sees "i", "l" and 1 as one letter; ``_reads_as`` then tells them apart."""
-    return text.replace("l", "i").replace("1", "i")
+def _bare(character: str) -> str:
+    letter, *marks = unicodedata.normalize("NFD", character)
+    return letter if marks and all(map(_ACCENTS.match, marks)) else character
+
+
+def _blurred(character: str) -> str:
+    """The automaton sees no accents, and "i", "l" and 1 as one. ``_reads_as`` then looks closer."""
+    return "i" if _bare(character) in "l1" else _bare(character)
 
 
 def _reads_as(written: str, pattern: str) -> bool:
-    return written == pattern or (
-        any(map(str.isalpha, written)) and all(a in (b, "1") for a, b in zip(written, pattern))
-    )
+    alike = (seen in (meant, "1") or _bare(seen) == meant for seen, meant in zip(written, pattern))
+    return written == pattern or (any(map(str.isalpha, written)) and all(alike))
 
 
 def _outermost_weight(spans: Iterable[tuple[int, int, float]]) -> float:

@@ -43,6 +43,11 @@ def test_matches_see_through_disguises_and_respect_exceptions(text, weight):
     assert LEXICON.weigh([text])[0][0] == weight
 
 
+def test_an_accent_in_an_entry_sets_it_apart_from_the_plain_word():
+    found = Lexicon({"bañal": 1.0}).weigh(["banal", "BAÑAL", "ban\u0303ál"])
+    assert [weight for weight, _ in found] == [0, 1, 1]
+
+
 def test_weights_equal_a_naive_search_for_every_entry():
     draw = random.Random(0)
     words = "goose silly down nitwit nitwitch nitwits sot so fail fall mongoose".split()
