@@ -158,9 +158,15 @@ def _is_slow_mover(threshold: Column, policy: Policy) -> Column:
     return stock.holds((F.col("avg_weekly_demand") <= threshold) & ample_stock)
 
 
+def stored_own_figures(aggregates: DataFrame) -> DataFrame:
+    """The ``SKU_OWN_FIGURES`` among ``sku_aggregates``, computed once. Repeating it is free."""
+    own = SKU_OWN_FIGURES.names
+    return materialize(aggregates if aggregates.columns == own else aggregates.selectExpr(*own))
+
+
 def classify_skus(aggregates: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Complete ``sku_aggregates`` with all metrics and classes, without going back to the panel."""
-    stored = materialize(aggregates.selectExpr(*SKU_OWN_FIGURES.names))
+    stored = stored_own_figures(aggregates)
     # As subqueries of one plan, the two rankings would run one after the other.
     classed, threshold, latest = together(
         stored.sparkSession,

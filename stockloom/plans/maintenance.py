@@ -77,11 +77,18 @@ class StoredPanel:
         return self.versions().where(~F.col("is_delete")).drop("changed_at", "is_delete")
 
     def versions(self) -> DataFrame:
-        """The row that counts for each SKU and week, hidden ones included."""
+        """The row that counts for each SKU and week, hidden ones included.
+
+        Only stored weeks that the log names are joined with it, so new weeks cost no join at all.
+        """
+        stored, week = self.table.read(), F.col("week_start_date")
         if not self._batches():
-            return self.table.read()
-        changed = self.log.read().select(*schemas.PANEL_KEY)
-        return excluding(self.table.read(), changed).union(self._logged())
+            return stored
+        logged, folders = self.log.read(), set(markers.child_names(self.spark, self.table.path))
+        named = logged.agg(F.collect_set(week)).first()[0]
+        restated = week.isin([day for day in named if f"week_start_date={day}" in folders])
+        kept = excluding(stored.where(restated), logged.where(restated).select(*schemas.PANEL_KEY))
+        return stored.where(~restated).union(kept).union(self._logged())
 
     def _batches(self) -> int:
         return len(markers.child_names(self.spark, self.log.path))

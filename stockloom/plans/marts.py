@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockloom import schemas
-from stockloom.concurrency import Fuse, side_by_side
+from stockloom.concurrency import Fuse, side_by_side, together
 from stockloom.functions.stock import or_zero
 from stockloom.operators.differences import count_differences
 from stockloom.operators.expiry import expiry_risk
-from stockloom.operators.sku import sku_summary_final
+from stockloom.operators.sku import classify_skus, sku_aggregates, stored_own_figures
 from stockloom.operators.staging import AsOf, stage_inventory
 from stockloom.operators.star import star_join
 from stockloom.operators.suppliers import supplier_performance, suppliers_by_lead_time
@@ -171,15 +171,18 @@ def build_marts(
 ) -> None:
     """Derive, store and export all marts from the folder's staged table.
 
-    The tables are built side by side, along with ``check``, which must fail if a SKU and week occur
-    twice. Exports are written one at a time, and none is begun once anything has failed.
+    Nothing is stored before ``check`` has passed, which must fail if a SKU and week occur twice.
+    The tables are then built side by side. Exports are written one at a time, and none is begun
+    once anything has failed.
     """
     staged, fuse, exporting = folder.tables.read(FACTS.table), Fuse(), threading.Lock()
+    # The SKUs' statistics come first, so that the other marts fill the gaps of their ranking.
+    _, skus = together(folder.spark, check, lambda: stored_own_figures(sku_aggregates(staged)))
     derive = {
-        SKUS: partial(sku_summary_final, policy=policy),
-        SUPPLIERS: supplier_performance,
-        EXPIRY: partial(expiry_risk, policy=policy, as_of=as_of),
-        WEEKS: partial(weekly_trend, unique_keys=True),
+        SKUS: lambda: classify_skus(skus, policy).selectExpr(*SKUS.schema.names),
+        SUPPLIERS: lambda: supplier_performance(staged),
+        EXPIRY: lambda: expiry_risk(staged, policy, as_of),
+        WEEKS: lambda: weekly_trend(staged, unique_keys=True),
     }
 
     def export(mart: Mart) -> None:
@@ -188,8 +191,8 @@ def build_marts(
 
     def build(mart: Mart) -> None:
         if mart in derive:
-            folder.tables.replace(mart.table, derive[mart](staged))
+            folder.tables.replace(mart.table, derive[mart]())
         with exporting:
             fuse.run(partial(export, mart))
 
-    side_by_side(folder.spark, fuse.run, [check, *(partial(build, mart) for mart in MARTS)])
+    side_by_side(folder.spark, fuse.run, [partial(build, mart) for mart in MARTS])

@@ -48,7 +48,9 @@ def _copy_side_by_side(spark: SparkSession, parts: Sequence, joined) -> None:
     sources = [part.getPath().toUri().getPath() for part in parts]
     offsets = [0, *accumulate(part.getLen() for part in parts)]
     target = joined.toUri().getPath()
-    open(target, "xb").close()
+    # At its full length from the start, or a network file system may pad one write over another.
+    with open(target, "xb") as whole:
+        whole.truncate(offsets[-1])
 
     def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,6 +60,8 @@ def _copy_side_by_side(spark: SparkSession, parts: Sequence, joined) -> None:
                     shutil.copyfileobj(source, out, _BUFFER_BYTES)
                     out.flush()
                     os.fsync(out.fileno())
+                    if out.tell() != offsets[number + 1]:
+                        raise OSError(f"{sources[number]} has changed in length")
             yield batch
 
     tasks = spark.range(0, len(parts), numPartitions=len(parts))

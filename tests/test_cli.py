@@ -41,7 +41,8 @@ def test_a_short_delivery_is_refused_or_rolled_back(small_panel, snapshots, tmp_
     printed = capsys.readouterr().out
     assert re.findall(r"(\d+) rows up to", printed) == ["24", "5", "24"]
     assert re.search(r"fct_inventory_weekly *\|added *\|NULL *\|19 ", printed)
-    assert re.findall(r"/releases/(\d+)-", printed.split("No longer needed:")[1]) == ["000002"]
+    refused_and_short = re.findall(r"/releases/(\d+)-", printed.split("No longer needed:")[1])
+    assert refused_and_short == ["000002"] * 2
 
 
 def test_admit_takes_a_delivery_once(spark, snapshots, tmp_path):
