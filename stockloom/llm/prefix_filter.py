@@ -5,7 +5,10 @@ share must have enough after it in both to make up their overlap (Xiao et al. 20
 share only a template begin with shingles of their own, and so never meet.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.batches import annotate
@@ -13,34 +16,56 @@ from stockloom.llm.keys import join_summary
 from stockloom.llm.shingles import Similarity
 from stockloom.sources.scratch import spool
 
+SHINGLES_PER_PART = 1 << 19
+
 
 def prefix_circles(texts: DataFrame, similarity: Similarity, files: int) -> DataFrame:
     """Rows of ``leader`` and ``id`` in which any two ids with linked texts have a leader in common.
 
-    A leader is only a number that names a group. Texts that can have no link get no row.
+    A leader is only a number that names a group. The texts are dealt into parts of bounded size,
+    and a part reports and looks up each of its shingles once, however many of its texts hold it.
     """
-    percent = similarity.percent
 
     def hashed_sets(some: list[str]) -> list[tuple]:
-        return [(shingles.view("int64"),) for shingles in similarity.hashed_sets(some)]
+        return [(len(own), own.view("int64")) for own in similarity.hashed_sets(some)]
 
-    sets = annotate(texts, "text", hashed_sets, "shingles array<long>")
-    sets = sets.selectExpr("id", "xxhash64(text) AS variant", "size(shingles) AS n", "shingles")
-    held = spool(sets, "shingles").selectExpr("id", "variant", "n", "explode(shingles) AS shingle")
-    shared = held.groupBy("shingle").count().where("count > 1")
+    sets = annotate(texts, "text", hashed_sets, "n long, shingles array<long>").drop("text")
+    sets = spool(sets, "shingles")
+    parts = (sets.agg(F.sum("n")).first()[0] or 0) // SHINGLES_PER_PART + 1
+    part = F.pmod(F.xxhash64("id"), parts)
 
-    # Counted from the common end, the rank is the overlap that can still follow from a shingle on.
-    commonest_first = Window.partitionBy("id", "variant").orderBy(F.desc("count"), "shingle")
-    ranked = join_summary(held, shared, "shingle", files=files).withColumn(
-        "left", F.row_number().over(commonest_first).cast("long")
+    held = sets.select(
+        part.alias("part"),
+        F.explode("shingles").alias("shingle"),
+        *map(F.expr, ("1L AS holders", "id AS first", "id AS last", "n AS fewest")),
     )
-    prefixes = ranked.where(f"100 * left >= {percent}L * n").select("shingle", "id", "n", "left")
-    prefixes = spool(prefixes, "prefixes", files)
-
+    totals = {"holders": F.sum, "first": F.min, "last": F.max, "fewest": F.min}
+    totals = [total(name).alias(name) for name, total in totals.items()]
+    in_part = spool(held.groupBy("part", "shingle").agg(*totals), "shingles-by-part")
+    shared = in_part.groupBy("shingle").agg(*totals).where("first < last")
     # Near copies meet under many shingles. Those with the same two end ids are pooled.
-    buckets = prefixes.groupBy("shingle").agg(F.min("id"), F.max("id"), F.min("n"))
-    buckets = buckets.toDF("shingle", "first", "last", "fewest").where("first < last")
-    seated = join_summary(prefixes, buckets, "shingle", files=files)
-    in_reach = seated.where(f"{100 + percent} * left >= {percent}L * (n + fewest)")
-    circles = in_reach.select(F.xxhash64("first", "last").alias("leader"), "id").distinct()
+    shared = shared.selectExpr("shingle", "holders", "fewest", "xxhash64(first, last) AS leader")
+    known = join_summary(in_part.select("part", "shingle"), shared, "shingle", files=files)
+
+    by_part = sets.withColumn("part", part).groupBy("part").cogroup(known.groupBy("part"))
+    circles = by_part.applyInArrow(
+        lambda own, shingles: _circles_of(own, shingles, similarity.percent), "leader long, id long"
+    )
     return spool(circles, "prefix-circles", files)
+
+
+def _circles_of(sets: pa.Table, shared: pa.Table, percent: int) -> pa.Table:
+    """The leaders of the shared shingles at which a set's overlap with another could begin."""
+    shared = shared.sort_by([("holders", "descending"), ("shingle", "ascending")])
+    sizes, shingles = sets["n"].to_numpy(), sets["shingles"].combine_chunks().flatten()
+    place = pd.Index(shared["shingle"].to_numpy()).get_indexer(shingles.to_numpy())
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    owner, place = np.divmod(np.sort((owner << 32 | place)[place >= 0]), 1 << 32)
+
+    # Counted from a set's common end, a shingle's rank is the overlap that can follow from it on.
+    left, size = np.arange(len(owner)) - np.searchsorted(owner, owner) + 1, sizes[owner]
+    both_sizes = size + shared["fewest"].to_numpy()[place]
+    suffices = (100 * left >= percent * size) & ((100 + percent) * left >= percent * both_sizes)
+    leaders, ids = shared["leader"].take(place[suffices]), sets["id"].take(owner[suffices])
+    seats = pa.table({"leader": leaders, "id": ids})
+    return seats.group_by(["leader", "id"], use_threads=False).aggregate([])

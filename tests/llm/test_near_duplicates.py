@@ -22,6 +22,7 @@ ODD_TEXTS += ["a b", "a\tB", "a\u00a0b", "a b a b", "b a b"]
 @pytest.mark.parametrize("crowd", [0, 1000], ids=["all regrouped", "none regrouped"])
 def test_classes_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch, crowd):
     monkeypatch.setattr("stockloom.llm.near_duplicates._CROWD", crowd)
+    monkeypatch.setattr("stockloom.llm.prefix_filter.SHINGLES_PER_PART", 2000)
     monkeypatch.setattr("stockloom.llm.near_duplicates._FIRST_TRIES", 1)
     base, numbers = prose(0, 100), [str(n) for n in range(12)]
     borderline = [edited(base, seed, 3 + seed % 5) for seed in range(60)]
