@@ -4,7 +4,7 @@ from stockloom import Policy
 from stockloom.models.seasonal import demand_trend_season_fit
 from stockloom.operators import expiry, health, pareto, sku, staging, suppliers, trends, usage
 from stockloom.operators.ordered import grand_total
-from stockloom.plans.marts import MartFolder
+from stockloom.plans.releases import Releases
 from tests.helpers import history, panel_of, rows_of, week
 
 
@@ -160,9 +160,7 @@ def test_the_preview_starts_with_the_first_week(small_panel):
 
 
 def test_the_star_relates_a_fact_to_its_sku_supplier_and_week(spark, tmp_path, small_panel):
-    folder = MartFolder(spark, str(tmp_path))
-    folder.release(small_panel)
-    facts = rounded(folder.star())
+    facts = rounded(Releases(spark, str(tmp_path)).publish(small_panel).star())
     of_sku, of_supplier = ("A", "Understock", False, 400, 0, "0-30 hari"), (9.3333, 3.6515)
     assert facts[0] == (week(0), "S1", 1, 100, 40_000, *of_sku, *of_supplier, 136)
     assert len(facts) == 24
