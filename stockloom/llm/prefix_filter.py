@@ -18,6 +18,15 @@ from stockloom.sources.scratch import spool
 
 SHINGLES_PER_PART = 1 << 19
 
+# What is known of the sets that hold a shingle: from which column, and how parts combine it.
+_TOTALS = {
+    "holders": ("one", "sum"),
+    "first": ("id", "min"),
+    "last": ("id", "max"),
+    "fewest": ("n", "min"),
+}
+_SUMMARY = ", ".join(f"{name} long" for name in ("part", "shingle", *_TOTALS))
+
 
 def prefix_circles(texts: DataFrame, similarity: Similarity, files: int) -> DataFrame:
     """Rows of ``leader`` and ``id`` in which any two ids with linked texts have a leader in common.
@@ -32,28 +41,29 @@ def prefix_circles(texts: DataFrame, similarity: Similarity, files: int) -> Data
     sets = annotate(texts, "text", hashed_sets, "n long, shingles array<long>").drop("text")
     sets = spool(sets, "shingles")
     parts = (sets.agg(F.sum("n")).first()[0] or 0) // SHINGLES_PER_PART + 1
-    part = F.pmod(F.xxhash64("id"), parts)
+    by_part = sets.withColumn("part", F.pmod(F.xxhash64("id"), parts)).groupBy("part")
 
-    held = sets.select(
-        part.alias("part"),
-        F.explode("shingles").alias("shingle"),
-        *map(F.expr, ("1L AS holders", "id AS first", "id AS last", "n AS fewest")),
-    )
-    totals = {"holders": F.sum, "first": F.min, "last": F.max, "fewest": F.min}
-    totals = [total(name).alias(name) for name, total in totals.items()]
-    in_part = spool(held.groupBy("part", "shingle").agg(*totals), "shingles-by-part")
+    in_part = spool(by_part.applyInArrow(_summary_of, _SUMMARY), "shingles-by-part")
+    totals = (F.expr(f"{total}({name}) AS {name}") for name, (_, total) in _TOTALS.items())
     shared = in_part.groupBy("shingle").agg(*totals).where("first < last")
     # Near copies meet under many shingles. Those with the same two end ids are pooled.
     shared = shared.selectExpr("shingle", "holders", "fewest", "xxhash64(first, last) AS leader")
     known = join_summary(in_part.select("part", "shingle"), shared, "shingle", files=files)
 
-    by_part = sets.withColumn("part", part).groupBy("part").cogroup(known.groupBy("part"))
-    circles = by_part.applyInArrow(
+    circles = by_part.cogroup(known.groupBy("part")).applyInArrow(
         lambda own, shingles: _circles_of(own, shingles, similarity.percent), "leader long, id long"
     )
     return spool(circles, "prefix-circles", files)
 
 
+def _summary_of(sets: pa.Table) -> pa.Table:
+    shingles = sets["shingles"].combine_chunks()
+    held = sets.drop_columns("shingles").append_column("one", pa.repeat(1, len(sets)))
+    held = held.take(shingles.value_parent_indices()).append_column("shingle", shingles.flatten())
+    summary = held.group_by(["part", "shingle"], use_threads=False).aggregate([*_TOTALS.values()])
+    return summary.rename_columns(["part", "shingle", *_TOTALS])
+
+
 def _circles_of(sets: pa.Table, shared: pa.Table, percent: int) -> pa.Table:
     """The leaders of the shared shingles at which a set's overlap with another could begin."""
     shared = shared.sort_by([("holders", "descending"), ("shingle", "ascending")])
