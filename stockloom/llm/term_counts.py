@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from stockloom.llm.batches import bound_batches, gathered
 
 _PORTION_BYTES = 1 << 23
+_GROUP = ("lang", "source")
 _COUNTS = (
     "lang string, term string, docs long, uses long, "
     "by_source array<struct<source: string, uses: long>>"
@@ -34,29 +36,37 @@ def count_terms(texts: DataFrame) -> DataFrame:
 
 
 def _count(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """With the documents in order of their groups, one sort of all uses lines up every count."""
+    docs = docs.sort_by([(name, "ascending") for name in _GROUP])
     spaced = [text.translate(_TERM_BYTES) for text in docs["text"].cast(pa.binary()).to_pylist()]
     split = pc.ascii_split_whitespace(pa.array(spaced, docs["text"].type))
-    doc = pc.list_parent_indices(split)
-    uses = {name: docs[name].dictionary_encode().take(doc) for name in ("lang", "source")}
-    uses |= {"term": split.flatten().dictionary_encode(), "doc": doc.cast(pa.int32())}
-    in_source = (
-        pa.table(uses)
-        .group_by(["lang", "term", "source"], use_threads=False)
-        .aggregate([("doc", "count_distinct"), ("doc", "count")])
-        .rename_columns({"doc_count_distinct": "docs", "doc_count": "uses"})
-    )
-    in_source = in_source.append_column("name", in_source["source"].cast(docs["source"].type))
-    counts = in_source.group_by(["lang", "term"], use_threads=False).aggregate(
-        [("docs", "sum"), ("uses", "sum"), ("name", "list"), ("uses", "list")]
-    )
-    lang, term, in_docs, total, names, by_name = (each.combine_chunks() for each in counts.columns)
-    entries = pa.StructArray.from_arrays([names.flatten(), by_name.flatten()], ["source", "uses"])
+    terms = split.flatten().dictionary_encode()
+    uses = terms.indices.to_numpy().astype(np.int64) << 32
+    uses = np.sort(uses | pc.list_parent_indices(split).to_numpy())
+
+    doc_starts = _run_starts(uses)
+    term, doc = np.divmod(uses[doc_starts], 1 << 32)
+    lang, source = (docs[name].dictionary_encode().indices.to_numpy()[doc] for name in _GROUP)
+    lang_starts, source_starts = _run_starts(term, lang), _run_starts(term, lang, source)
+
+    def uses_from(starts: np.ndarray) -> np.ndarray:
+        return np.diff(doc_starts[starts], append=len(uses))
+
+    entries = [docs["source"].take(doc[source_starts]), uses_from(source_starts)]
+    offsets = np.append(np.searchsorted(source_starts, lang_starts), len(source_starts))
     columns = {
-        "lang": lang.dictionary_decode(),
-        "term": term.dictionary_decode(),
-        "docs": in_docs,
-        "uses": total,
-        "by_source": pa.ListArray.from_arrays(names.offsets, entries),
+        "lang": docs["lang"].take(doc[lang_starts]),
+        "term": terms.dictionary.take(term[lang_starts]),
+        "docs": np.diff(lang_starts, append=len(doc)),
+        "uses": uses_from(lang_starts),
+        "by_source": pa.ListArray.from_arrays(
+            offsets, pa.StructArray.from_arrays(entries, ["source", "uses"])
+        ),
     }
     # Splitting leaves an empty piece wherever a text begins or ends with a separator.
     return pa.record_batch(columns).filter(pc.not_equal(columns["term"], ""))
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the columns, whose values are not negative, differs from the row before."""
+    return np.flatnonzero(np.any([np.diff(column, prepend=-1) != 0 for column in columns], axis=0))
