@@ -84,9 +84,9 @@ class StoredPanel:
         stored, week = self.table.read(), F.col("week_start_date")
         if not self._batches():
             return stored
-        logged, folders = self.log.read(), set(markers.child_names(self.spark, self.table.path))
+        logged, stored_weeks = self.log.read(), self.table.partitions()
         named = logged.agg(F.collect_set(week)).first()[0]
-        restated = week.isin([day for day in named if f"week_start_date={day}" in folders])
+        restated = week.isin([day for day in named if day.isoformat() in stored_weeks])
         kept = excluding(stored.where(restated), logged.where(restated).select(*schemas.PANEL_KEY))
         return stored.where(~restated).union(kept).union(self._logged())
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,9 @@ class KeyedTable:
     """A table with one row per key, updated by replacing only the partitions that change.
 
     New partitions are written once, beside the table, and then renamed into it. If a job stops
-    among the renames, ``recover`` does the rest; if it stops earlier, the table is untouched. There
-    must be one writer at a time, and a key must stay in its partition.
+    among the renames, ``read`` already gives the new rows and ``recover`` does the rest; if it
+    stops earlier, the table is untouched. There must be one writer at a time, and a key must stay
+    in its partition, whose value is never null.
     """
 
     def __init__(
@@ -39,14 +40,22 @@ class KeyedTable:
         self._pending = markers.own_path(folder, f"{name}-pending")
 
     def exists(self) -> bool:
-        stored = markers.readable_path(self.spark, self.folder, self.name)
-        return any(markers.path_exists(self.spark, path) for path in (stored, self._pending))
+        paths = (self._stored_path(), self._pending)
+        return any(markers.path_exists(self.spark, path) for path in paths)
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first write."""
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        return self._own_columns(self.spark.read.schema(self.schema).parquet(self.path))
+        """The rows of the last complete write, wherever they lie; none before the first."""
+        stored = self._rows_in(self._stored_path())
+        if not markers.path_exists(self.spark, self._pending):
+            return stored
+        waiting = self._rows_in(self._pending)
+        return stored.where(~self._in_partitions_of(waiting)).union(waiting)
+
+    def partitions(self) -> set[str]:
+        """The partition values that ``read`` finds, as their folders spell them."""
+        paths = (self._stored_path(), self._pending)
+        names = (name for path in paths for name in markers.child_names(self.spark, path))
+        return {name.partition("=")[2] for name in names if "=" in name}
 
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh."""
@@ -66,7 +75,8 @@ class KeyedTable:
             self.create(changes)
             return
         changes = materialize(self._own_columns(changes))
-        contested, untouched = screen(self._partitions_of(changes), changes, *self.key)
+        named = self.read().where(self._in_partitions_of(changes))
+        contested, untouched = screen(named, changes, *self.key)
         versions = contested.withColumn("_is_change", F.lit(False)).union(
             changes.withColumn("_is_change", F.lit(True))
         )
@@ -99,16 +109,23 @@ class KeyedTable:
                 markers.swap_in(self.spark, draft, self.folder, f"{self.name}/{part}")
         markers.move(self.spark, self._pending, markers.draft_path(self.folder, self.name))
 
+    def _stored_path(self) -> str:
+        return markers.readable_path(self.spark, self.folder, self.name)
+
+    def _rows_in(self, path: str) -> DataFrame:
+        if not markers.path_exists(self.spark, path):
+            return no_rows(self.spark, self.schema)
+        return self._own_columns(self.spark.read.schema(self.schema).parquet(path))
+
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path, partitionBy=self.partition_by)
 
-    def _partitions_of(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``changes`` names, which are few values."""
-        stored = self.read()
-        for column in self.partition_by:
-            named = changes.agg(F.collect_set(column)).first()[0]
-            stored = stored.where(F.col(column).isin(named))
-        return stored
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        """Whether a row lies in one of the partitions that ``rows`` name, which are few values."""
+        if not self.partition_by:
+            return F.lit(True)
+        (column,) = self.partition_by
+        return F.col(column).isin(rows.agg(F.collect_set(column)).first()[0])

@@ -28,6 +28,7 @@ from tests.helpers import (
     csv_line,
     exported_rows,
     interrupt,
+    killed_at_rename,
     moment,
     rows_in,
     rows_of,
@@ -107,6 +108,19 @@ def test_a_close_publishes_everything_or_nothing(spark, tmp_path, small_panel, l
     assert ("S1", 77) in rows_of(spark.table("sku_summary_final"), "sku_id", "current_stock")
 
 
+@pytest.mark.parametrize("renames", [1, 2, 3, 4])
+def test_a_stopped_fold_neither_hides_nor_doubles_a_week(spark, tmp_path, small_panel, renames):
+    change = {"sku_id": "S1", "changed_at": moment(40), "is_delete": False, "ending_stock": 7}
+    updates = [change | {"update_id": n, "week_start_date": week(n)} for n in (1, 4)]
+    stored = StoredPanel(spark, str(tmp_path), fold_share=10)
+    stored.create(small_panel)
+    stored.merge(table(spark, "snapshot_updates", updates))
+    merged = rows_of(stored.read())
+    with killed_at_rename(renames), pytest.raises(Interrupted):
+        stored.fold()
+    assert len(merged) == 25 and rows_of(StoredPanel(spark, str(tmp_path)).read()) == merged
+
+
 def test_a_resumed_build_registers_the_tables_that_it_keeps(spark, tmp_path, small_panel):
     folder = str(tmp_path)
     rebuild.build_tables(small_panel, TableStore(spark, folder), "today", stop_after="sku_agg")

@@ -13,7 +13,15 @@ from stockloom.sources.csv_files import export_csv
 from stockloom.sources.keyed_table import KeyedTable
 from stockloom.sources.store import TableStore
 from stockloom.sources.upsert_log import UpsertLog
-from tests.helpers import Interrupted, data_files, exported_rows, frame_of, rows_in, rows_of
+from tests.helpers import (
+    Interrupted,
+    data_files,
+    exported_rows,
+    frame_of,
+    killed_at_rename,
+    rows_in,
+    rows_of,
+)
 
 SCHEMA = schema_of(part=INT, key=STRING, version=INT)
 
@@ -65,12 +73,23 @@ def test_a_swap_that_stops_between_renames_is_finished(
         things.upsert(rows(spark, (1, "a", 6)))
 
     reopened = open_table(spark, tmp_path)
+    assert rows_of(reopened.read()) == [(1, None, None), (1, "a", 6), (2, "b", 5)]
+    assert reopened.partitions() == {"1", "2"}
     with pytest.raises(RuntimeError, match="unfinished write"):
         reopened.rewrite(reopened.read())
     reopened.upsert(rows(spark, (2, "b", 1)))
     assert rows_of(reopened.read()) == [(1, None, None), (1, "a", 6), (2, "b", 1)]
 
 
+@pytest.mark.parametrize("write", [KeyedTable.create, KeyedTable.rewrite])
+def test_a_table_that_has_made_way_is_read_from_its_successor(spark, tmp_path, write):
+    table = KeyedTable(spark, str(tmp_path), "things", SCHEMA, ["key"])
+    table.create(rows(spark, (1, "a", 1)))
+    with killed_at_rename(2), pytest.raises(Interrupted):
+        write(table, rows(spark, (2, "b", 2)))
+    assert not os.path.exists(table.path) and rows_of(table.read()) == [(2, "b", 2)]
+
+
 def test_an_upsert_writes_each_touched_partition_once(spark, tmp_path, things):
     before = rows_in(tmp_path)
     things.upsert(rows(spark, (1, "a", 6)))
