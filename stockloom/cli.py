@@ -4,11 +4,11 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.operators.raw_lines import number_lines
 from stockloom.plans.close import close_week
-from stockloom.plans.dashboard import deliver_files, measure_files
+from stockloom.plans.dashboard import Dashboard, measure_files
 from stockloom.plans.gate import DEFAULT_GATE, DeliveryRefused, Gate, admit_lines, delivery_report
 from stockloom.plans.ingest import QUARANTINE_TABLE, load_files
 from stockloom.plans.maintenance import StoredPanel, follow_updates
@@ -74,20 +74,35 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     options = (_policy(args), args.database, _layout(args), _gate(args), args.multiline)
     release = publish_marts(spark, args.input, args.out_dir, *options).folder
     release.manifest().show(truncate=False)
-    if args.dashboard:
-        deliver_files(release, args.out_dir)
+    dashboard = Dashboard(Releases(spark, args.out_dir, args.database))
+    if args.dashboard or dashboard.is_behind():
+        dashboard.deliver()
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    release = Releases(spark, args.out_dir).current()
-    files = measure_files(spark, deliver_files(release, args.out_dir), release.multiline)
+    releases = Releases(spark, args.out_dir)
+    files = measure_files(spark, Dashboard(releases).deliver(), releases.current().multiline)
     files.drop("header_line").show(truncate=False)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    releases = Releases(spark, args.out_dir)
+    release = releases.earlier(args.release) if args.release else releases.current()
+    _show_or_write(release.sql(args.query), args)
+
+
+def _show_or_write(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show()
+
+
 def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
     releases = Releases(spark, args.out_dir, args.database)
     if args.restore:
         releases.restore(args.restore)
+        Dashboard(releases).catch_up()
     for number, path, notes in releases.history():
         print(f"{number:4}  {notes['row_count']:>12} rows up to {notes['latest_week']}  {path}")
     if args.changes_since:
@@ -103,6 +118,7 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
     releases = Releases(spark, args.out_dir, args.database)
     if releases.history():
         releases.register()
+        Dashboard(releases).catch_up()
 
 
 def _admit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,14 +155,11 @@ def _close(spark: SparkSession, args: argparse.Namespace) -> None:
     updates = read_table(spark, args.data_dir, "snapshot_updates")
     lines = number_lines(read_file_lines(spark, args.deliveries))
     close_week(panel, updates, lines, args.out_dir, _policy(args)).manifest().show(truncate=False)
+    Dashboard(Releases(spark, args.out_dir)).catch_up()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show()
+    _show_or_write(all_queries()[args.name](spark, args.data_dir), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -195,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     published = argparse.ArgumentParser(add_help=False)
     published.add_argument("out_dir", help="the folder that was published to")
     published.add_argument("--database", help="where its tables are registered")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--out", help="write the whole result as Parquet to this new path")
 
     publish = commands.add_parser("publish", parents=[strict, gated], help="publish a release")
     publish.add_argument("--dashboard", action="store_true", help="also write five plain files")
@@ -210,6 +225,12 @@ def _parser() -> argparse.ArgumentParser:
     releases.add_argument("--keep", type=int, help="list the folders that so many can do without")
     releases.set_defaults(run=_releases)
 
+    sql = commands.add_parser("sql", parents=[result], help="query the five tables of a release")
+    sql.add_argument("out_dir", help="the folder that was published to")
+    sql.add_argument("query", help="a SELECT statement")
+    sql.add_argument("--release", type=int, help="its number; by default the current one")
+    sql.set_defaults(run=_sql)
+
     recover = commands.add_parser("recover", parents=[published], help="finish a stopped switch")
     recover.set_defaults(run=_recover)
 
@@ -236,10 +257,9 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the ready-made queries")
 
-    query = commands.add_parser("query", help="run a ready-made query")
+    query = commands.add_parser("query", parents=[result], help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder of Parquet input tables")
-    query.add_argument("--out", help="write the whole result as Parquet to this new path")
     query.set_defaults(run=_query)
 
     stream = commands.add_parser("stream", help="run a streaming job")

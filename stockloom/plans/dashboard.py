@@ -7,12 +7,38 @@ from pyspark.sql import functions as F
 
 from stockloom.concurrency import side_by_side
 from stockloom.plans.marts import MARTS, Mart, MartFolder
+from stockloom.plans.releases import Releases
 from stockloom.sources import markers
 from stockloom.sources.csv_files import read_as_text, write_csv_file
 
 DASHBOARD = "dashboard"
 
 
+class Dashboard:
+    """The folder of plain files beside some ``Releases``, which shows one of them whole."""
+
+    def __init__(self, releases: Releases, name: str = DASHBOARD) -> None:
+        self.releases, self.name = releases, name
+        self._delivered = markers.own_path(releases.out_dir, f"{name}-releases")
+
+    def deliver(self) -> str:
+        """Write the files of the current release, and return their folder."""
+        number = self.releases.current_number()
+        folder = deliver_files(self.releases.earlier(number), self.releases.out_dir, self.name)
+        markers.Marker(self.releases.spark, f"{self._delivered}/{number}").set()
+        return folder
+
+    def is_behind(self) -> bool:
+        """Whether an earlier release was delivered here, and the current one was not."""
+        delivered = markers.child_names(self.releases.spark, self._delivered)
+        return bool(delivered) and str(self.releases.current_number()) not in delivered
+
+    def catch_up(self) -> None:
+        """Deliver if the folder is behind. After a stop at any point, call this again."""
+        if self.is_behind():
+            self.deliver()
+
+
 def deliver_files(marts: MartFolder, out_dir: str, name: str = DASHBOARD) -> str:
     """Write the folder ``<out_dir>/<name>`` with one CSV file per mart, and return its path.
 

@@ -145,6 +145,16 @@ class MartFolder:
 
         return reduce(DataFrame.union, map(changes, MARTS))
 
+    def sql(self, query: str) -> DataFrame:
+        """Run a query in which the five table names stand for this folder's tables.
+
+        It needs no catalog, and so never mixes two releases while the names there are switched.
+        """
+        tables = {mart.table: self.tables.read(mart.table) for mart in MARTS}
+        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        literal = query.rstrip("; \n").replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {names} ({literal}\n)", **tables)
+
     def star(self) -> DataFrame:
         """The five exports related by SKU, supplier and week."""
         return star_join(*map(self.read_export, (FACTS, SKUS, SUPPLIERS, EXPIRY, WEEKS)))

@@ -26,7 +26,8 @@ class Releases:
     that names it. Wherever a job stops, ``current`` is the whole old release or the whole new one.
 
     The catalog has no step that switches five names at once, so they follow the commit one by one.
-    Each always stands for a complete table, and ``register`` catches up after a stop.
+    Each always stands for a complete table, and ``register`` catches up after a stop. SQL that
+    relates several tables gets those of one release through ``current().sql``.
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class Releases:
         on_export: Callable[[Mart], None] = log_export,
     ) -> None:
         self.spark = spark
+        self.out_dir = out_dir
         self.database = database
         self.gate = gate
         self.on_export = on_export
@@ -74,6 +76,9 @@ class Releases:
         """The latest release. It stays the same for its reader while later ones are published."""
         return self._open(self._versions.get())
 
+    def current_number(self) -> int:
+        return self._versions.get().number
+
     def earlier(self, number: int) -> MartFolder:
         """The release of that number, exactly as it was published."""
         return self._open(self._versions.get(number))

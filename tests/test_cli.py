@@ -37,13 +37,25 @@ def test_a_short_delivery_is_refused_or_rolled_back(small_panel, snapshots, tmp_
 
     for command in ("releases --restore 1 --changes-since 2 --keep 1", "recover", "dashboard"):
         main([*command.split(), out_dir])
-    assert len(exported_rows(facts)) == 24
+        assert len(exported_rows(facts)) == 24
     printed = capsys.readouterr().out
     assert re.findall(r"(\d+) rows up to", printed) == ["24", "5", "24"]
     assert re.search(r"fct_inventory_weekly *\|added *\|NULL *\|19 ", printed)
     refused_and_short = re.findall(r"/releases/(\d+)-", printed.split("No longer needed:")[1])
     assert refused_and_short == ["000002"] * 2
 
+    for choice in ([], ["--release", "2"]):
+        main(["sql", out_dir, "SELECT count(*) || ' snapshots' AS n FROM stg_inventory", *choice])
+    assert re.findall(r"(\d+) snapshots", capsys.readouterr().out) == ["24", "5"]
+
+
+def test_a_close_reaches_the_dashboard(spark, snapshots, awkward_dir, tmp_path):
+    out_dir = str(tmp_path / "out")
+    main(["publish", snapshots, out_dir, "--dashboard"])
+    main(["close", awkward_dir, snapshots, out_dir])
+    facts = exported_rows(f"{out_dir}/dashboard/fct_inventory_weekly.csv")
+    assert len(facts) == spark.table("stg_inventory").count() > 24
+
 
 def test_admit_takes_a_delivery_once(spark, snapshots, tmp_path):
     command = ["admit", snapshots, str(tmp_path / "out")]

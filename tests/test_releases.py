@@ -6,14 +6,16 @@ from collections import Counter
 from functools import reduce
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators.differences import count_differences
-from stockloom.plans.dashboard import deliver_files, measure_files
+from stockloom.plans.dashboard import Dashboard, deliver_files, measure_files
 from stockloom.plans.gate import DeliveryRefused
 from stockloom.plans.marts import FACTS, MARTS, SKUS
 from stockloom.plans.releases import Releases, publish_marts
+from stockloom.sources import markers
 from stockloom.sources.catalog import CatalogName
 from stockloom.sources.csv_files import export_csv
 from stockloom.sources.inputs import read_panel
@@ -46,6 +48,11 @@ def sizes_by_name(spark, prefix=""):
     return sizes_of(spark.table(prefix + mart.table) for mart in MARTS)
 
 
+def sizes_by_sql(folder):
+    counts = (f"(SELECT count(*) FROM {mart.table})" for mart in MARTS)
+    return list(folder.sql(f"SELECT {', '.join(counts)}").first())
+
+
 def test_a_stop_at_any_rename_leaves_the_whole_old_release(
     spark, tmp_path, small_panel, part_of_panel
 ):
@@ -70,6 +77,7 @@ def test_names_catch_up_after_a_stop_that_follows_the_commit(
         patch.setattr(CatalogName, "point_at", interrupt)
         releases.publish(small_panel, layout=Layout(sku_buckets=2))
     assert (sizes_in(releases.current()), sizes_by_name(spark)) == (WHOLE, PART)
+    assert [sizes_by_sql(releases.earlier(number)) for number in (1, 2)] == [PART, WHOLE]
     releases.register()
     assert sizes_by_name(spark) == WHOLE
 
@@ -79,7 +87,9 @@ def test_names_catch_up_after_a_stop_that_follows_the_commit(
     columns = spark.catalog.listColumns(f"next_morning.{FACTS.table}")
     assert [column.name for column in columns if column.isBucket] == ["sku_id"]
 
+    begun = releases.current().sql(f"SELECT * FROM {FACTS.table}")
     assert sizes_in(releases.restore(1)) == sizes_by_name(spark) == PART
+    assert begun.count() == WHOLE[0]
     history = [(each.number, each.notes["row_count"]) for each in releases.history()]
     assert history == [(1, 4), (2, 24), (3, 4)]
 
@@ -132,6 +142,35 @@ def test_a_release_knows_that_its_exports_hold_line_breaks(spark, tmp_path, smal
     assert [row.row_count for row in release.manifest().collect()] == WHOLE
 
 
+def test_sql_on_a_release_takes_any_query_and_nothing_else(spark, tmp_path, part_of_panel):
+    release = Releases(spark, str(tmp_path)).publish(part_of_panel)
+    query = "WITH own AS (FROM sku_summary_final) SELECT '{' || sku_id FROM own ORDER BY 1 DESC"
+    for ending in (";\n", " -- the last one first"):
+        assert release.sql(query + ending).collect() == [("{S2",), ("{S1",)]
+    with pytest.raises(ParseException):
+        release.sql(f"DROP TABLE {SKUS.table}")
+
+
+def test_a_dashboard_follows_the_releases_wherever_it_is_stopped(
+    spark, tmp_path, small_panel, part_of_panel
+):
+    def shown():
+        folder = markers.readable_path(spark, str(tmp_path), dashboard.name)
+        return [len(exported_rows(f"{folder}/{mart.file_name}")) for mart in MARTS]
+
+    releases = Releases(spark, str(tmp_path))
+    dashboard = Dashboard(releases)
+    releases.publish(part_of_panel)
+    dashboard.catch_up()
+    assert not (tmp_path / dashboard.name).exists()
+
+    dashboard.deliver()
+    releases.publish(small_panel)
+    found = [(shown(), dashboard.is_behind()) for _ in stops_of(dashboard.catch_up)]
+    assert len(found) > 2 and all(each in [(PART, True), (WHOLE, True)] for each in found)
+    assert shown() == WHOLE and not dashboard.is_behind()
+
+
 def test_dashboard_files_replace_earlier_ones_and_equal_the_exports(
     spark, tmp_path, small_panel, awkward_dir, as_on_a_cluster
 ):
