@@ -7,7 +7,6 @@ where a match costs the fewest bits. A text belongs to the language that compres
 from collections.abc import Iterator, Mapping
 from functools import partial
 
-import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from stockloom.llm.batches import annotate
 from stockloom.llm.keys import uniform
 from stockloom.llm.words import Folding, lower_case
+from stockloom.operators.ordered import quantile_of_ranks, value_ranks
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -24,11 +24,12 @@ _BYTES_PER_WORD = 8
 _WORD_CHARS = 32  # longer runs of letters, as in scripts without spaces, count as several words
 # A block that gains too little is stored as it is, which would hide the matches of a short text.
 _EASY_GAIN = bytes(32)
+_RANKING_GROUPS = (256, 16, 1)
 
 
 def fit_dictionaries(
     docs: DataFrame,
-    sample_docs: int = 2000,
+    sample_docs: int | None = None,
     dictionary_bytes: int = 1 << 16,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -36,22 +37,25 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each language, the one with the most documents first.
 
-    Each is built from the whole texts of a random sample of about ``sample_docs`` documents. Rows
-    without a language or a text teach nothing; without any others the result is empty.
+    Each is built from the whole texts of all its documents, unless ``sample_docs`` asks for about
+    so many of them. Rows without a language or a text teach nothing; without any others the result
+    is empty.
     """
     labelled = docs.select(id_col, lang_col, text_col).toDF("id", "lang", "text")
-    languages, sample = _sample_per_language(labelled, sample_docs, seed=0)
+    labelled = labelled.dropna(subset="lang")
+    languages = _documents_per_language(labelled)
+    if not languages:
+        return {}
+    if sample_docs is not None:
+        counts = F.map_from_arrays(F.lit(list(languages)), F.lit(list(languages.values())))
+        labelled = labelled.where(uniform(0, "id", "text") * counts[F.col("lang")] < sample_docs)
     fold = lower_case("LM")
     pieces = F.regexp_extract_all("folded", F.lit(f"[^ ]{{1,{_WORD_CHARS}}}"), 0)
-    words = annotate(sample, "text", lambda texts: list(zip(fold(texts))), "folded string").select(
-        "lang", F.explode(F.array_distinct(pieces)).alias("word")
-    )
-    commonest = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"))
-    counted = words.groupBy("lang", "word").count()
-    ranked = counted.withColumn("rank", F.row_number().over(commonest))
+    folded = annotate(labelled, "text", lambda texts: list(zip(fold(texts))), "folded string")
+    words = folded.select("lang", F.explode(F.array_distinct(pieces)).alias("word"))
+    ranked = _commonest(words.groupBy("lang", "word").count(), dictionary_bytes // _BYTES_PER_WORD)
     rarest_first = F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)["word"]
-    listed = ranked.where(F.col("rank") <= dictionary_bytes // _BYTES_PER_WORD).groupBy("lang")
-    content = dict(listed.agg(F.array_join(rarest_first, " ")).collect())
+    content = dict(ranked.groupBy("lang").agg(F.array_join(rarest_first, " ")).collect())
     return {
         lang: f" {content[lang]} ".encode()[-dictionary_bytes:].rjust(_BYTES_PER_WORD)
         for lang in languages
@@ -64,37 +68,39 @@ def calibrate_margin(
     dictionaries: Mapping[str, bytes],
     reject: float = 0.92,
     keep: float = 0.99,
-    sample_docs: int = 500,
-    id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> float:
     """The ``min_margin`` that rejects a share of texts in unknown languages, within a cost.
 
-    About ``sample_docs`` labelled texts of each language are judged twice: as they are, and with
-    their own dictionary left out, as if the language were unknown. The margin is set to ``reject``
-    that share of the latter, but no higher than will ``keep`` that share of the former. It is at
-    least ``MIN_MARGIN``, and just that with under three languages, where none can be spared.
+    Every labelled text of these languages is judged twice: as it is, and with its own dictionary
+    left out, as if the language were unknown. The margin is set to ``reject`` that share of the
+    latter, but no higher than will ``keep`` that share of the former; both quantiles are exact. It
+    is at least ``MIN_MARGIN``, and just that with under three languages, where none can be spared.
     """
     if len(dictionaries) < 3:
         return MIN_MARGIN
-    labelled = docs.select(id_col, lang_col, text_col).toDF("id", "lang", "text")
+    labelled = docs.select(lang_col, text_col).toDF("lang", "text")
     known = labelled.where(F.col("lang").isin(list(dictionaries)))
-    _, sample = _sample_per_language(known, sample_docs, seed=1)
     measure = partial(_compressed_sizes, dictionaries=dict(dictionaries), fold=lower_case("LM"))
-    measured = annotate(sample, "text", lambda some: list(zip(measure(some))), "sizes array<long>")
+    measured = annotate(known, "text", lambda some: list(zip(measure(some))), "sizes array<long>")
     sizes, own = F.col("sizes"), F.array_position(F.lit(list(dictionaries)), F.col("lang")) - 1
 
     def margin(candidates: Column) -> Column:
         return 1 - F.array_min(candidates) / F.sort_array(candidates)[1]
 
     both = margin(sizes), margin(F.filter(sizes, lambda _, place: place != own))
-    margins = measured.where(F.size(sizes) > 0).select(*both).collect()
-    if not margins:
+    trials = F.posexplode(F.array(*both)).alias("trial", "margin")
+    ranks = value_ranks(measured.where(F.size(sizes) > 0).select(trials), "margin", ["trial"])
+    quantiles = ranks.groupBy("trial").agg(
+        quantile_of_ranks("margin", reject).alias("wanted"),
+        quantile_of_ranks("margin", 1 - keep).alias("affordable"),
+    )
+    found = sorted(quantiles.collect())
+    if not found:
         return MIN_MARGIN
-    as_known, as_unknown = np.array(margins).T
-    wanted, affordable = np.quantile(as_unknown, reject), np.quantile(as_known, 1 - keep)
-    return max(MIN_MARGIN, float(min(wanted, affordable)))
+    as_known, as_unknown = found
+    return max(MIN_MARGIN, min(as_unknown.wanted, as_known.affordable))
 
 
 def identify_language(
@@ -118,16 +124,27 @@ def identify_language(
     return judged.withColumn("rejected", unsure)
 
 
-def _sample_per_language(labelled: DataFrame, size: int, seed: int) -> tuple[list[str], DataFrame]:
-    """The languages, the one with the most documents first, and about ``size`` rows of each."""
-    counts = labelled.dropna(subset="lang").groupBy("lang").count().orderBy(F.desc("count"), "lang")
+def _documents_per_language(labelled: DataFrame) -> dict[str, int]:
+    """How many documents each language has, the one with the most first."""
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     counts = dict(counts.take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
-    if not counts:
-        return [], labelled.limit(0)
-    count = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
-    return list(counts), labelled.where(uniform(seed, "id", "text") * count < size)
+    return counts
+
+
+def _commonest(counted: DataFrame, size: int) -> DataFrame:
+    """Each language's ``size`` words with the highest ``count``, and their ``rank``.
+
+    Words compete in ever fewer groups, so that no task sorts a whole vocabulary. One that is among
+    the best of its language is among the best of any group, and so is never lost on the way.
+    """
+    hashed = F.xxhash64("word")
+    for groups in _RANKING_GROUPS:
+        rivals = Window.partitionBy("lang", F.pmod(hashed, groups)).orderBy(F.desc("count"), hashed)
+        ranked = counted.withColumn("rank", F.row_number().over(rivals))
+        counted = ranked.where(F.col("rank") <= size)
+    return counted
 
 
 def _judge(texts: list[str], dictionaries: dict[str, bytes], fold: Folding) -> list[tuple]:

@@ -1,7 +1,9 @@
 """Language identification on held-out texts in invented languages."""
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +94,37 @@ def test_the_calibrated_margin_rejects_a_language_that_was_left_out(spark, data_
     as_unknown = sum(rejected(unseen.where(F.col("lang") == lang), lang) for lang in learned)
     assert as_unknown >= 0.9 * unseen.count() and rejected(unseen) <= 0.01 * unseen.count()
     assert calibrate_margin(labelled.limit(0), learned) == MIN_MARGIN
+
+
+def test_every_document_counts_towards_its_dictionary(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdefgh", repeat=4)]
+    docs = frame_of(spark, LABELLED, [(n, word, "north") for n, word in enumerate(words)])
+    assert sorted(fit_dictionaries(docs)["north"].decode().split()) == words
+
+
+def test_a_dictionary_lists_exactly_the_commonest_words(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdefg", repeat=3)]
+    docs = frame_of(spark, LABELLED, [(n, " ".join(words[n:]), "north") for n in range(len(words))])
+    assert fit_dictionaries(docs, dictionary_bytes=80)["north"].decode().split() == words[-10:]
+
+
+@pytest.mark.parametrize(
+    ("reject", "keep", "mixed"), [(0.92, 0.01, True), (1.0, 0.0, False), (1.0, 0.99, False)]
+)
+def test_the_margin_is_an_exact_quantile_over_all_texts(spark, dictionaries, reject, keep, mixed):
+    def text_of(n):
+        if mixed:
+            return f"{prose(-n, 20 + n % 50, 'south')} {prose(n, 1 + n % 7, 'north')}"
+        return prose(-n, 5 + n % 90, "south")
+
+    texts = [text_of(n) for n in range(4000)]
+    compressors, as_known, as_unknown = list(language._compressors(dictionaries)), [], []
+    for text in texts:
+        sizes = [len(each.compress(f" {text} ".encode() + bytes(32))) for each in compressors]
+        for margins, candidates in ((as_known, sizes), (as_unknown, sizes[1:])):
+            least, second = sorted(candidates)[:2]
+            margins.append(1 - least / second)
+    expected = min(np.quantile(as_unknown, reject), np.quantile(as_known, 1 - keep))
+    docs = frame_of(spark, LABELLED, [(n, text, "south") for n, text in enumerate([*texts, None])])
+    assert expected > MIN_MARGIN
+    assert calibrate_margin(docs, dictionaries, reject, keep) == pytest.approx(expected, rel=1e-12)
