@@ -154,7 +154,8 @@ def _close(spark: SparkSession, args: argparse.Namespace) -> None:
         panel.create(read_panel(spark, args.data_dir))
     updates = read_table(spark, args.data_dir, "snapshot_updates")
     lines = number_lines(read_file_lines(spark, args.deliveries))
-    close_week(panel, updates, lines, args.out_dir, _policy(args)).manifest().show(truncate=False)
+    release = close_week(panel, updates, lines, args.out_dir, _policy(args), gzip=args.gzip)
+    release.manifest().show(truncate=False)
     Dashboard(Releases(spark, args.out_dir)).catch_up()
 
 
@@ -253,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument("data_dir", help="the folder of Parquet input tables")
     close.add_argument("deliveries", help="a newly delivered snapshot file, or a folder of them")
     close.add_argument("out_dir", help="the folder of the stored panel, tables and exports")
+    close.add_argument("--gzip", action="store_true", help="compress the exports")
     close.set_defaults(run=_close)
 
     commands.add_parser("list", help="list the ready-made queries")

@@ -25,19 +25,21 @@ def close_week(
     out_dir: str,
     policy: Policy = DEFAULT_POLICY,
     on_export: Callable[[Mart], None] = log_export,
+    gzip: bool = False,
 ) -> MartFolder:
     """Apply ``updates`` and then the good ``lines`` to the stored panel, and publish it.
 
     A delivered line replaces its snapshot even if an update deleted it. Bad lines go to the table
     ``quarantined_lines`` under ``intake`` and never fail the close. A close that fails leaves the
-    earlier release current; run it again, since repeating it changes nothing.
+    earlier release current; run it again, since repeating it changes nothing. ``gzip`` is that of
+    the ``Releases``.
     """
     spark = updates.sparkSession
     delivered = load_lines(lines, TableStore(spark, child_path(out_dir, "intake")))
 
     # Lines count as changed just after all that is known, so that later corrections still apply.
     panel.table.recover()
-    known = panel.versions().select("changed_at").union(updates.select("changed_at"))
+    known = panel.change_times().union(updates.select("changed_at"))
     latest = F.coalesce(known.agg(F.max("changed_at")).scalar(), F.expr("TIMESTAMP_NTZ '0001'"))
     as_updates = delivered.withColumns(
         {
@@ -48,5 +50,5 @@ def close_week(
     )
     panel.merge(padded(updates, VERSIONED_PANEL).union(padded(as_updates, VERSIONED_PANEL)))
 
-    releases = Releases(spark, out_dir, on_export=on_export)
+    releases = Releases(spark, out_dir, on_export=on_export, gzip=gzip)
     return releases.publish(panel.read().select(PANEL.names), policy)

@@ -90,6 +90,10 @@ class StoredPanel:
         kept = excluding(stored.where(restated), logged.where(restated).select(*schemas.PANEL_KEY))
         return stored.where(~restated).union(kept).union(self._logged())
 
+    def change_times(self) -> DataFrame:
+        """The ``changed_at`` of all stored and logged rows, overridden ones included."""
+        return self.table.read().select("changed_at").union(self.log.read().select("changed_at"))
+
     def _batches(self) -> int:
         return len(markers.child_names(self.spark, self.log.path))
 

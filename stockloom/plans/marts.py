@@ -88,7 +88,7 @@ class MartFolder:
     """A folder with Parquet tables under ``tables`` and their CSV under ``exports``.
 
     ``registers`` is that of the ``TableStore``, and ``multiline`` says that some exported values
-    hold line breaks.
+    hold line breaks. With ``gzip``, exports are written compressed; they are read either way.
     """
 
     def __init__(
@@ -98,11 +98,13 @@ class MartFolder:
         database: str | None = None,
         registers: bool = True,
         multiline: bool = False,
+        gzip: bool = False,
     ) -> None:
         self.spark = spark
         self.tables = TableStore(spark, child_path(path, "tables"), database, registers)
         self.exports = child_path(path, "exports")
         self.multiline = multiline
+        self.gzip = gzip
 
     def stage(self, panel: DataFrame, layout: Layout = AS_IT_COMES) -> DataFrame:
         """Create or replace the staged fact table, and return its stored rows."""
@@ -121,7 +123,7 @@ class MartFolder:
 
     def export(self, mart: Mart) -> None:
         """Write the CSV of a mart that is already stored."""
-        csv_files.export_csv(self.export_rows(mart), self.exports, mart.export)
+        csv_files.export_csv(self.export_rows(mart), self.exports, mart.export, gzip=self.gzip)
 
     def export_rows(self, mart: Mart) -> DataFrame:
         """The stored rows of a mart, in the order of its export."""
@@ -183,7 +185,8 @@ def build_marts(
 
     Nothing is stored before ``check`` has passed, which must fail if a SKU and week occur twice.
     The tables are then built side by side. Exports are written one at a time, and none is begun
-    once anything has failed.
+    once anything has failed. That of the facts, by far the largest, waits for the three quick
+    marts, so that a run which cannot export finds that out cheaply.
     """
     staged, fuse, exporting = folder.tables.read(FACTS.table), Fuse(), threading.Lock()
     # The SKUs' statistics come first, so that the other marts fill the gaps of their ranking.
@@ -205,4 +208,11 @@ def build_marts(
         with exporting:
             fuse.run(partial(export, mart))
 
-    side_by_side(folder.spark, fuse.run, [partial(build, mart) for mart in MARTS])
+    def build_all(*marts: Mart) -> None:
+        side_by_side(folder.spark, fuse.run, [partial(build, mart) for mart in marts])
+
+    def quick_marts_then_facts() -> None:
+        build_all(SUPPLIERS, EXPIRY, WEEKS)
+        build_all(FACTS)
+
+    together(folder.spark, partial(build_all, SKUS), quick_marts_then_facts)

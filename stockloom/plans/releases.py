@@ -28,6 +28,8 @@ class Releases:
     The catalog has no step that switches five names at once, so they follow the commit one by one.
     Each always stands for a complete table, and ``register`` catches up after a stop. SQL that
     relates several tables gets those of one release through ``current().sql``.
+
+    Every release is kept, and most of its bytes are CSV. ``gzip`` compresses that of new releases.
     """
 
     def __init__(
@@ -37,12 +39,14 @@ class Releases:
         database: str | None = None,
         gate: Gate = DEFAULT_GATE,
         on_export: Callable[[Mart], None] = log_export,
+        gzip: bool = False,
     ) -> None:
         self.spark = spark
         self.out_dir = out_dir
         self.database = database
         self.gate = gate
         self.on_export = on_export
+        self.gzip = gzip
         self._versions = Versions(spark, out_dir, "releases")
 
     def publish(
@@ -103,7 +107,7 @@ class Releases:
 
     def _open(self, version: Version) -> MartFolder:
         multiline = bool(version.notes.get("rows_with_line_breaks"))
-        return MartFolder(self.spark, version.path, self.database, False, multiline)
+        return MartFolder(self.spark, version.path, self.database, False, multiline, self.gzip)
 
 
 @dataclass(frozen=True)

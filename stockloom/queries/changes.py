@@ -133,7 +133,7 @@ def weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, updates = _panel_and_updates(spark, data_dir)
     lines = read_table(spark, data_dir, "inventory_csv_lines")
     out_dir = new_run_folder(spark, "close")
-    stored, releases = StoredPanel(spark, out_dir), Releases(spark, out_dir)
+    stored, releases = StoredPanel(spark, out_dir), Releases(spark, out_dir, gzip=True)
     stored.create(panel)
     releases.publish(panel)
 
@@ -147,9 +147,9 @@ def weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
         raise InterruptedError(f"Stopped after {mart.export}")
 
     with suppress(InterruptedError):
-        close_week(stored, updates, lines, out_dir, on_export=fail)
+        close_week(stored, updates, lines, out_dir, on_export=fail, gzip=True)
     after_failure = published("after_failure")
-    close_week(stored, updates, lines, out_dir)
+    close_week(stored, updates, lines, out_dir, gzip=True)
     return after_failure.union(published("after_close"))
 
 

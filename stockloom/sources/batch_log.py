@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockloom.schemas import LONG, schema_of
-from stockloom.sources.layouts import no_rows
+from stockloom.sources.layouts import TABLE_CODEC, no_rows
 from stockloom.sources.markers import child_names, claim, draft_path, path_exists, swap_in
 
 
@@ -35,7 +35,7 @@ class BatchLog:
         by_period = [self.period] if self.period else []
         draft = draft_path(self.folder, self.name)
         own_columns = rows.select(self.schema.names[:-1]).hint("rebalance", *by_period)
-        own_columns.write.parquet(draft, partitionBy=by_period)
+        own_columns.write.parquet(draft, partitionBy=by_period, compression=TABLE_CODEC)
         if not self.period:
             self.publish(draft, batch_id)
             return

@@ -60,19 +60,25 @@ def read_inventory_csv(
     return dated.select(*(F.col(field.name).cast(field.dataType) for field in PANEL))
 
 
-def export_csv(rows: DataFrame, folder: str, name: str, single_file: bool = False) -> str:
+def export_csv(
+    rows: DataFrame, folder: str, name: str, single_file: bool = False, gzip: bool = False
+) -> str:
     """Write ``rows`` as the export ``name``, in place of an earlier one, and return its path.
 
     An export is a folder of part files, each with a header; sorted rows follow the order of the
     file names. With ``single_file`` it is the plain file ``<name>.csv``. The earlier export stays
     until the new one is complete, and ``find_export`` finds one of them whenever a job stops.
+
+    ``gzip`` compresses the part files. They hold the same text, and ``read_csv`` takes both kinds.
     """
+    if single_file and gzip:
+        raise ValueError("A single file is not compressed, as only one task could then read it")
     entry = f"{name}.csv" if single_file else name
     with markers.replacing(rows.sparkSession, folder, entry) as draft:
         if single_file:
             write_csv_file(rows, draft, folder)
         else:
-            rows.write.csv(draft, **_DIALECT)
+            rows.write.csv(draft, compression="gzip" if gzip else None, **_DIALECT)
     return markers.child_path(folder, entry)
 
 

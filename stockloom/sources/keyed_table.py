@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from stockloom.operators.lookups import screen
 from stockloom.operators.repeats import newest_per_key
 from stockloom.sources import markers
-from stockloom.sources.layouts import no_rows
+from stockloom.sources.layouts import TABLE_CODEC, no_rows
 from stockloom.sources.scratch import materialize
 
 
@@ -121,7 +121,7 @@ class KeyedTable:
         return rows.selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, partitionBy=self.partition_by)
+        rows.write.parquet(path, partitionBy=self.partition_by, compression=TABLE_CODEC)
 
     def _in_partitions_of(self, rows: DataFrame) -> Column:
         """Whether a row lies in one of the partitions that ``rows`` name, which are few values."""

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Stored tables take about half the space that they would with Spark's default, Snappy.
+TABLE_CODEC = "zstd"
+
 
 def padded(rows: DataFrame, schema: StructType) -> DataFrame:
     """Just the columns of ``schema``, in its order, with null for those that ``rows`` lacks."""

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from stockloom.sources import markers
 from stockloom.sources.catalog import Buckets, CatalogName
+from stockloom.sources.layouts import TABLE_CODEC
 from stockloom.sources.versions import Version, Versions
 
 
@@ -67,9 +68,10 @@ class TableStore:
             self.catalog_name(name).write_buckets(rows, layout.buckets, version.path)
         elif layout.by_week:
             together = rows.hint("rebalance", "week_start_date")
-            together.sortWithinPartitions("week_start_date").write.parquet(version.path)
+            in_order = together.sortWithinPartitions("week_start_date")
+            in_order.write.parquet(version.path, compression=TABLE_CODEC)
         else:
-            rows.write.parquet(version.path)
+            rows.write.parquet(version.path, compression=TABLE_CODEC)
         schema = rows.schema.toNullable().jsonValue()
         return version._replace(notes={"layout": asdict(layout), "schema": schema})
 
