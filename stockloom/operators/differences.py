@@ -36,7 +36,9 @@ def row_differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataF
         for rows in (old, new)
     ]
     digests = [side.select("key", F.unhex(F.md5(F.to_json("row"))).alias("md5")) for side in sides]
-    unmatched = DataFrame.union(*digests).groupBy("key", "md5").count().where("count = 1")
+    # No task meets a key twice, so counting before the shuffle would only fill memory and spill.
+    gathered = DataFrame.union(*digests).repartition("key", "md5")
+    unmatched = gathered.groupBy("key", "md5").count().where("count = 1")
     suspects = spool(unmatched.select("key"), "differing-keys")
     before, after = (screen(side, suspects, "key")[0] for side in sides)
     paired = before.toDF("key", "old").join(after.toDF("key", "new"), "key", "full")

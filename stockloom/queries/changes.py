@@ -188,7 +188,7 @@ FROM exported GROUP BY ALL
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the updates change in each export, between the release before them and the one after."""
     panel, updates = _panel_and_updates(spark, data_dir)
-    releases = Releases(spark, new_run_folder(spark, "releases"))
+    releases = Releases(spark, new_run_folder(spark, "releases"), gzip=True)
     before = releases.publish(panel)
     return releases.publish(changes.apply_updates(panel, updates)).changes_since(before)
 

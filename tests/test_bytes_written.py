@@ -10,6 +10,7 @@ from stockloom.plans.close import close_week
 from stockloom.plans.maintenance import StoredPanel
 from stockloom.plans.marts import FACTS, MARTS
 from stockloom.plans.releases import Releases
+from stockloom.queries import changes
 from stockloom.sources.csv_files import export_csv
 from tests.helpers import Interrupted, csv_line, data_files, interrupt, rows_of, table
 
@@ -43,3 +44,13 @@ def test_a_close_compresses_its_tables_and_exports(spark, tmp_path, small_panel)
     assert release.read_export(FACTS).count() == 25
     for mart in MARTS:
         assert rows_of(release.read_export(mart)) == rows_of(release.tables.read(mart.table))
+
+
+def test_releases_that_are_compared_keep_all_exports_compressed(
+    spark, tmp_path, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(changes, "new_run_folder", lambda spark, job: str(tmp_path))
+    changes.release_changes(spark, awkward_dir)
+    parts = list(tmp_path.glob("releases/*/exports/*/part-*"))
+    assert len({part.parent for part in parts}) == 2 * len(MARTS)
+    assert {part.suffix for part in parts} == {".gz"}
