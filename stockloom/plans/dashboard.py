@@ -40,7 +40,7 @@ class Dashboard:
 
 
 def deliver_files(marts: MartFolder, out_dir: str, name: str = DASHBOARD) -> str:
-    """Write the folder ``<out_dir>/<name>`` with one CSV file per mart, and return its path.
+    """Write the folder ``<out_dir>/<name>`` with one CSV file per export, and return its path.
 
     The folder holds nothing else. It takes the place of an earlier one whole, so a dashboard never
     finds files of two runs side by side.
@@ -48,7 +48,8 @@ def deliver_files(marts: MartFolder, out_dir: str, name: str = DASHBOARD) -> str
     with markers.replacing(marts.spark, out_dir, name) as draft:
 
         def write(mart: Mart) -> None:
-            write_csv_file(marts.export_rows(mart), f"{draft}/{mart.file_name}", out_dir)
+            path = f"{draft}/{mart.file_name}"
+            write_csv_file(marts.export_rows(mart), path, out_dir, marts.export_path(mart))
 
         side_by_side(marts.spark, write, MARTS)
     return markers.child_path(out_dir, name)

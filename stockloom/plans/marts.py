@@ -131,7 +131,7 @@ class MartFolder:
         return mart.in_order(stored) if mart.in_order else stored
 
     def read_export(self, mart: Mart) -> DataFrame:
-        return csv_files.read_csv(self.spark, self._export_path(mart), mart.schema, self.multiline)
+        return csv_files.read_csv(self.spark, self.export_path(mart), mart.schema, self.multiline)
 
     def manifest(self) -> DataFrame:
         """Rows, columns and a control total of each export, measured on the written files."""
@@ -161,11 +161,11 @@ class MartFolder:
         """The five exports related by SKU, supplier and week."""
         return star_join(*map(self.read_export, (FACTS, SKUS, SUPPLIERS, EXPIRY, WEEKS)))
 
-    def _export_path(self, mart: Mart) -> str:
+    def export_path(self, mart: Mart) -> str:
         return csv_files.find_export(self.spark, self.exports, mart.export)
 
     def _measure(self, mart: Mart) -> DataFrame:
-        rows = csv_files.read_as_text(self.spark, self._export_path(mart), self.multiline)
+        rows = csv_files.read_as_text(self.spark, self.export_path(mart), self.multiline)
         return rows.agg(
             F.lit(mart.export).alias("export_name"),
             F.count("*").alias("row_count"),

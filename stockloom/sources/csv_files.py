@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from stockloom.functions.dates import parse_week
 from stockloom.schemas import PANEL, STRING, schema_of
 from stockloom.sources import markers
-from stockloom.sources.joined_files import join_parts
+from stockloom.sources.joined_files import join_headed_parts, join_parts
 
 _DIALECT = {
     "header": True,
@@ -87,14 +87,17 @@ def find_export(spark: SparkSession, folder: str, name: str, single_file: bool =
     return markers.readable_path(spark, folder, f"{name}.csv" if single_file else name)
 
 
-def write_csv_file(rows: DataFrame, path: str, work_folder: str) -> None:
+def write_csv_file(rows: DataFrame, path: str, work_folder: str, export: str | None = None) -> None:
     """Write ``rows`` in their order as one new file, with all tasks formatting them side by side.
 
     The parts lie for a while among the library's own files in ``work_folder``, which must be on the
-    same file system.
+    same file system. ``export`` is the path of an export that already holds these rows. Where its
+    parts can be joined as they are, no others are written.
     """
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    if export and join_headed_parts(rows.sparkSession, export, header.getvalue(), path):
+        return
     with markers.working_folder(rows.sparkSession, work_folder) as own:
         rows.write.csv(f"{own}/parts", **_DIALECT | {"header": False, "lineSep": "\n"})
         join_parts(rows.sparkSession, f"{own}/parts", header.getvalue(), path)

@@ -26,12 +26,7 @@ def join_parts(spark: SparkSession, parts_folder: str, heading: str, target: str
     files, folder = markers.locate(spark, parts_folder)
     first, joined = (markers.locate(spark, p)[1] for p in (f"{parts_folder}/heading", target))
     markers.write_text(spark, first.toString(), heading)
-    numbered = {
-        tuple(map(int, match.groups())): entry
-        for entry in files.listStatus(folder)
-        if (match := _PART.fullmatch(entry.getPath().getName())) and entry.getLen()
-    }
-    parts = [files.getFileStatus(first), *(numbered[number] for number in sorted(numbered))]
+    parts = [files.getFileStatus(first), *_parts_in(files, folder)]
     files.mkdirs(joined.getParent())
     if files.getUri().getScheme() == "file":
         _copy_side_by_side(spark, parts, files.makeQualified(joined))
@@ -43,10 +38,46 @@ def join_parts(spark: SparkSession, parts_folder: str, heading: str, target: str
         raise OSError(f"{target} is not as long as its parts")
 
 
-def _copy_side_by_side(spark: SparkSession, parts: Sequence, joined) -> None:
-    """A repeated task writes the same bytes to the same place, so losing one does no harm."""
+def join_headed_parts(spark: SparkSession, parts_folder: str, heading: str, target: str) -> bool:
+    """Make the new file ``target`` from parts that each begin with ``heading``, and keep them.
+
+    Returns whether that was possible. It takes uncompressed parts on a mounted file system.
+    """
+    (files, folder), (target_files, joined) = (
+        markers.locate(spark, path) for path in (parts_folder, target)
+    )
+    is_mounted = files.getUri().getScheme() == target_files.getUri().getScheme() == "file"
+    parts = _parts_in(files, folder) if is_mounted and files.exists(folder) else []
+    expected = heading.encode()
+    if not parts or not all(_begins_with(part, expected) for part in parts):
+        return False
+    files.mkdirs(joined.getParent())
+    _copy_side_by_side(spark, parts, files.makeQualified(joined), len(expected))
+    return True
+
+
+def _parts_in(files, folder) -> list:
+    numbered = {
+        tuple(map(int, match.groups())): entry
+        for entry in files.listStatus(folder)
+        if (match := _PART.fullmatch(entry.getPath().getName())) and entry.getLen()
+    }
+    return [numbered[number] for number in sorted(numbered)]
+
+
+def _begins_with(part, expected: bytes) -> bool:
+    with open(part.getPath().toUri().getPath(), "rb") as source:
+        return source.read(len(expected)) == expected
+
+
+def _copy_side_by_side(spark: SparkSession, parts: Sequence, joined, skip: int = 0) -> None:
+    """Copy the parts, all but the first without their first ``skip`` bytes.
+
+    A repeated task writes the same bytes to the same place, so losing one does no harm.
+    """
     sources = [part.getPath().toUri().getPath() for part in parts]
-    offsets = [0, *accumulate(part.getLen() for part in parts)]
+    starts = [0, *[skip] * (len(parts) - 1)]
+    offsets = [0, *accumulate(part.getLen() - start for part, start in zip(parts, starts))]
     target = joined.toUri().getPath()
     # At its full length from the start, or a network file system may pad one write over another.
     with open(target, "xb") as whole:
@@ -56,6 +87,7 @@ def _copy_side_by_side(spark: SparkSession, parts: Sequence, joined) -> None:
         for batch in batches:
             for number in batch["id"].to_pylist():
                 with open(sources[number], "rb") as source, open(target, "r+b") as out:
+                    source.seek(starts[number])
                     out.seek(offsets[number])
                     shutil.copyfileobj(source, out, _BUFFER_BYTES)
                     out.flush()

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stockloom.plans.close import close_week
+from stockloom.plans.dashboard import deliver_files
 from stockloom.plans.maintenance import StoredPanel
 from stockloom.plans.marts import FACTS, MARTS
 from stockloom.plans.releases import Releases
@@ -54,3 +56,19 @@ def test_releases_that_are_compared_keep_all_exports_compressed(
     parts = list(tmp_path.glob("releases/*/exports/*/part-*"))
     assert len({part.parent for part in parts}) == 2 * len(MARTS)
     assert {part.suffix for part in parts} == {".gz"}
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_dashboard_files_are_joined_from_exports_unless_those_are_compressed(
+    spark, tmp_path, small_panel, as_on_a_cluster, monkeypatch, compressed
+):
+    release = Releases(spark, str(tmp_path), gzip=compressed).publish(small_panel.repartition(3))
+    if not compressed:
+        monkeypatch.setattr(DataFrameWriter, "csv", interrupt)
+    folder, unpack = deliver_files(release, str(tmp_path)), gzip.decompress if compressed else bytes
+    for mart in MARTS:
+        parts = sorted(Path(release.export_path(mart)).glob("part-*"))
+        first, *others = (unpack(part.read_bytes()) for part in parts)
+        expected = first + b"".join(text.partition(b"\n")[2] for text in others)
+        assert Path(folder, mart.file_name).read_bytes() == expected
+        assert others or mart is not FACTS
