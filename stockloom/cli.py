@@ -72,7 +72,7 @@ def _gate(args: argparse.Namespace) -> Gate:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     options = (_policy(args), args.database, _layout(args), _gate(args), args.multiline)
-    release = publish_marts(spark, args.input, args.out_dir, *options).folder
+    release = publish_marts(spark, args.input, args.out_dir, *options, gzip=args.gzip).folder
     release.manifest().show(truncate=False)
     dashboard = Dashboard(Releases(spark, args.out_dir, args.database))
     if args.dashboard or dashboard.is_behind():
@@ -214,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = commands.add_parser("publish", parents=[strict, gated], help="publish a release")
     publish.add_argument("--dashboard", action="store_true", help="also write five plain files")
+    publish.add_argument("--gzip", action="store_true", help="compress the exports")
     publish.set_defaults(run=_publish)
 
     dashboard = commands.add_parser("dashboard", help="write the current release as five files")

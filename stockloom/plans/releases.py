@@ -128,10 +128,11 @@ def publish_marts(
     layout: Layout = AS_IT_COMES,
     gate: Gate = DEFAULT_GATE,
     multiline: bool = False,
+    gzip: bool = False,
 ) -> Publication:
     """Run the analysis on headed snapshot CSV, and publish it as the next of the ``Releases``."""
     panel = read_inventory_csv(spark, input_path, multiline=multiline)
-    folder = Releases(spark, out_dir, database, gate).publish(panel, policy, layout)
+    folder = Releases(spark, out_dir, database, gate, gzip=gzip).publish(panel, policy, layout)
     skus = folder.tables.read(SKUS.table)
     classes, statuses = side_by_side(
         spark, lambda summary: summary(skus).collect(), [abc_summary, stock_status_summary]
