@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.functions.dates import local_time
 from stockloom.operators.changes import VERSIONED_PANEL
 from stockloom.plans.ingest import load_lines
 from stockloom.plans.maintenance import StoredPanel
@@ -39,8 +40,9 @@ def close_week(
 
     # Lines count as changed just after all that is known, so that later corrections still apply.
     panel.table.recover()
-    known = panel.change_times().union(updates.select("changed_at"))
-    latest = F.coalesce(known.agg(F.max("changed_at")).scalar(), F.expr("TIMESTAMP_NTZ '0001'"))
+    last_update = updates.agg(F.max("changed_at")).first()[0]
+    later = panel.change_times(since=last_update).agg(F.max("changed_at")).scalar()
+    latest = F.coalesce(later, local_time(last_update or datetime.datetime.min))
     as_updates = delivered.withColumns(
         {
             "expiry_date": F.col("expiry_date").cast("string"),

@@ -3,6 +3,7 @@
 Each job redoes only what the updates touch, and can be repeated or resumed after a stop.
 """
 
+import datetime
 from functools import reduce
 from operator import or_
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom import schemas
+from stockloom.functions.dates import local_time
 from stockloom.functions.stock import holds
 from stockloom.operators.changes import UPDATE_VERSION, VERSIONED_PANEL, winning_updates
 from stockloom.operators.lookups import excluding, screen
@@ -33,6 +35,9 @@ from stockloom.sources.scratch import materialize
 
 FOLD_SHARE = 0.2
 
+# The ``changed_day`` of a snapshot that no update has changed: before any date.
+_UNCHANGED = -(2**31)
+
 
 class StoredPanel:
     """The panel, partitioned by week, and a log of the changes that are not folded into it yet.
@@ -42,20 +47,25 @@ class StoredPanel:
 
     A deleted snapshot stays behind as a hidden row, which keeps an older update that arrives
     later from bringing it back.
+
+    Spark hands Parquet no filter on a time without a zone. Stored rows therefore also carry their
+    ``changed_day``, whose statistics let a search for recent changes skip all the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fold_share: float = FOLD_SHARE) -> None:
         self.spark = spark
         self.fold_share = fold_share
+        layout = schemas.schema_of(VERSIONED_PANEL, changed_day=schemas.INT)
         self.table = KeyedTable(
-            spark, folder, "inventory_panel", VERSIONED_PANEL, schemas.PANEL_KEY, "week_start_date"
+            spark, folder, "inventory_panel", layout, schemas.PANEL_KEY, "week_start_date"
         )
         self.log = BatchLog(spark, folder, "inventory_changes", VERSIONED_PANEL)
 
     def create(self, panel: DataFrame) -> None:
         """Start afresh. If that fails, the earlier panel stays, with all its changes."""
         self.fold()
-        self.table.create(padded(panel.withColumn("is_delete", F.lit(False)), VERSIONED_PANEL))
+        rows = padded(panel.withColumn("is_delete", F.lit(False)), VERSIONED_PANEL)
+        self.table.create(self._with_changed_day(rows))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and delete snapshots. The order of merges does not matter."""
@@ -69,7 +79,7 @@ class StoredPanel:
     def fold(self) -> None:
         """Write the logged changes into their weeks. The snapshots stay the same."""
         if self._batches():
-            self.table.upsert(self._logged(), UPDATE_VERSION)
+            self.table.upsert(self._with_changed_day(self._logged()), UPDATE_VERSION)
             markers.retire(self.spark, self.log.folder, self.log.name)
 
     def read(self) -> DataFrame:
@@ -81,7 +91,7 @@ class StoredPanel:
 
         Only stored weeks that the log names are joined with it, so new weeks cost no join at all.
         """
-        stored, week = self.table.read(), F.col("week_start_date")
+        stored, week = self.table.read().drop("changed_day"), F.col("week_start_date")
         if not self._batches():
             return stored
         logged, stored_weeks = self.log.read(), self.table.partitions()
@@ -90,9 +100,22 @@ class StoredPanel:
         kept = excluding(stored.where(restated), logged.where(restated).select(*schemas.PANEL_KEY))
         return stored.where(~restated).union(kept).union(self._logged())
 
-    def change_times(self) -> DataFrame:
-        """The ``changed_at`` of all stored and logged rows, overridden ones included."""
-        return self.table.read().select("changed_at").union(self.log.read().select("changed_at"))
+    def change_times(self, since: datetime.datetime | None = None) -> DataFrame:
+        """When stored and logged rows were changed, overridden ones included, from ``since`` on."""
+        since = since or datetime.datetime.min
+        logged = self.log.read().where(F.col("changed_at") >= local_time(since))
+        return self._changed_since(since).select("changed_at").union(logged.select("changed_at"))
+
+    @staticmethod
+    def _with_changed_day(rows: DataFrame) -> DataFrame:
+        day = F.unix_date(F.to_date("changed_at"))
+        return rows.withColumn("changed_day", F.coalesce(day, F.lit(_UNCHANGED)))
+
+    def _changed_since(self, since: datetime.datetime | None) -> DataFrame:
+        """The stored rows changed at or after a time. Files without ``changed_day`` are scanned."""
+        day, start = F.col("changed_day"), local_time(since)
+        may_be_recent = day.isNull() | (day >= F.unix_date(F.to_date(start)))
+        return self.table.read().where(may_be_recent & (F.col("changed_at") >= start))
 
     def _batches(self) -> int:
         return len(markers.child_names(self.spark, self.log.path))
@@ -107,9 +130,8 @@ class StoredPanel:
         """
         key, version = list(schemas.PANEL_KEY), F.struct(*UPDATE_VERSION)
         weeks, oldest = winners.agg(F.collect_set("week_start_date"), F.min("changed_at")).first()
-        since = F.lit(oldest and oldest.isoformat()).cast(schemas.TIMESTAMP)
-        recent = F.col("week_start_date").isin(weeks) & (F.col("changed_at") >= since)
-        rivals = self.table.read().where(recent).select(*key, version.alias("folded"))
+        recent = self._changed_since(oldest).where(F.col("week_start_date").isin(weeks))
+        rivals = recent.select(*key, version.alias("folded"))
         compared = winners.join(screen(rivals, winners, *key)[0], key, "left")
         return compared.where(~holds(F.col("folded") > version))
 

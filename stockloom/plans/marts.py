@@ -2,7 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,7 +16,7 @@ from stockloom.functions.stock import or_zero
 from stockloom.operators.differences import count_differences
 from stockloom.operators.expiry import expiry_risk
 from stockloom.operators.sku import classify_skus, sku_aggregates, stored_own_figures
-from stockloom.operators.staging import AsOf, stage_inventory
+from stockloom.operators.staging import AsOf, latest_week, stage_inventory
 from stockloom.operators.star import star_join
 from stockloom.operators.suppliers import supplier_performance, suppliers_by_lead_time
 from stockloom.operators.trends import weekly_trend, weeks_in_order
@@ -24,6 +24,7 @@ from stockloom.plans.gate import STAGED_TABLE
 from stockloom.policy import Policy
 from stockloom.sources import csv_files
 from stockloom.sources.markers import child_path
+from stockloom.sources.scratch import materialize
 from stockloom.sources.store import AS_IT_COMES, Layout, TableStore
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,16 @@ class Mart:
     def control_total(self) -> Column:
         return or_zero(F.sum(F.col(self.control_column).cast("double"))).alias("control_total")
 
+    def measure(self, rows: DataFrame, *more: Column) -> DataFrame:
+        """The manifest's row for exported ``rows``, with ``more`` aggregates of the same pass."""
+        return rows.agg(
+            F.lit(self.export).alias("export_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            self.control_total(),
+            *more,
+        )
+
 
 FACTS = Mart(
     STAGED_TABLE, "fct_inventory_weekly", schemas.STAGED_PANEL, schemas.PANEL_KEY, "stock_value"
@@ -133,9 +144,17 @@ class MartFolder:
     def read_export(self, mart: Mart) -> DataFrame:
         return csv_files.read_csv(self.spark, self.export_path(mart), mart.schema, self.multiline)
 
-    def manifest(self) -> DataFrame:
+    def manifest(self, marts: Sequence[Mart] = MARTS) -> DataFrame:
         """Rows, columns and a control total of each export, measured on the written files."""
-        return reduce(DataFrame.union, side_by_side(self.spark, self._measure, MARTS))
+        return reduce(DataFrame.union, side_by_side(self.spark, self._measure, marts))
+
+    def dated_manifest(self) -> DataFrame:
+        """The ``manifest`` with the ``latest_week`` of the exported facts, which are read once."""
+        last = F.max("week_start_date").alias("week_start_date")
+        facts = materialize(FACTS.measure(self.read_export(FACTS), last))
+        others = self.manifest([mart for mart in MARTS if mart is not FACTS])
+        exports = facts.drop("week_start_date").union(others)
+        return exports.withColumn("latest_week", latest_week(facts))
 
     def changes_since(self, earlier: "MartFolder") -> DataFrame:
         """For each export, the rows added, the rows removed and those changed in each column."""
@@ -166,12 +185,7 @@ class MartFolder:
 
     def _measure(self, mart: Mart) -> DataFrame:
         rows = csv_files.read_as_text(self.spark, self.export_path(mart), self.multiline)
-        return rows.agg(
-            F.lit(mart.export).alias("export_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-            mart.control_total(),
-        )
+        return mart.measure(rows)
 
 
 def build_marts(

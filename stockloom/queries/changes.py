@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.operators import changes
-from stockloom.operators.staging import latest_week
 from stockloom.plans.close import close_week
 from stockloom.plans.maintenance import (
     StoredMoments,
@@ -14,7 +13,7 @@ from stockloom.plans.maintenance import (
     StoredSkuSummary,
     StoredWeeklyTrend,
 )
-from stockloom.plans.marts import FACTS, Mart
+from stockloom.plans.marts import Mart
 from stockloom.plans.releases import Releases
 from stockloom.queries.loading import LOADED_LINES
 from stockloom.queries.marts import MART_SQL
@@ -138,10 +137,9 @@ def weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     releases.publish(panel)
 
     def published(moment: str) -> DataFrame:
-        folder = releases.current()
-        week = latest_week(folder.read_export(FACTS)).alias("latest_week")
-        figures = ("export_name", week, "row_count", "control_total")
-        return materialize(folder.manifest().select(F.lit(moment).alias("moment"), *figures))
+        manifest = releases.current().dated_manifest()
+        figures = ("export_name", "latest_week", "row_count", "control_total")
+        return materialize(manifest.select(F.lit(moment).alias("moment"), *figures))
 
     def fail(mart: Mart) -> None:
         raise InterruptedError(f"Stopped after {mart.export}")

@@ -5,8 +5,10 @@ import datetime
 import io
 import itertools
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -165,6 +167,24 @@ def rows_scanned(frame):
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def stage_totals(spark, job):
+    """Runs ``job``, and returns the rows that its tasks read from files and that they shuffled."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [*map(scheduler.statusStore().lastStageAttempt, {n for j in jobs for n in j.stageIds})]
+    return SimpleNamespace(
+        rows_read=sum(stage.inputRecords() for stage in stages),
+        rows_shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+    )
+
+
 def csv_line(**fields):
     """A snapshot line with the given fields as written, a valid key, and nothing else."""
     values = {"week_start_date": week(0), "sku_id": "S"} | fields
