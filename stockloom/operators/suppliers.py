@@ -1,6 +1,8 @@
 """How fast, how reliable and how important each supplier is."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.stock import holds, or_zero
@@ -14,16 +16,49 @@ from stockloom.sources.scratch import materialize
 RANK_DECIMALS = 6
 
 
-def supplier_performance(panel: DataFrame) -> DataFrame:
-    """SKU count and lead-time statistics per supplier. Every snapshot weighs the same."""
+def sku_sourcing(panel: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """For each SKU, supplier and spelling of ``labels``: its last week and lead-time moments.
+
+    These few rows per SKU can stand for the panel in ``supplier_performance`` and ``sku_labels``.
+    """
+    days = F.col("lead_time_days")
+    return panel.groupBy("sku_id", "supplier_id", *labels).agg(
+        F.max("week_start_date").alias("week_start_date"),
+        F.count(days).alias("n"),
+        F.sum(days).alias("total"),
+        F.regr_sxx(days, days).alias("m2"),
+        F.min(days).alias("low"),
+        F.max(days).alias("high"),
+    )
+
+
+def supplier_performance(panel: DataFrame, summed: bool = False) -> DataFrame:
+    """SKU count and lead-time statistics per supplier. Every snapshot weighs the same.
+
+    ``summed`` says that the rows are not snapshots but their ``sku_sourcing``.
+    """
+    days = F.col("lead_time_days")
+    mean, std, longest = _pooled() if summed else (F.avg(days), F.stddev_samp(days), F.max(days))
     return panel.groupBy("supplier_id").agg(
         F.count_distinct("sku_id").alias("sku_count"),
-        F.avg("lead_time_days").alias("avg_lead_time_days"),
-        F.stddev_samp("lead_time_days").alias("lead_time_std_days"),
-        F.max("lead_time_days").alias("max_lead_time_days"),
+        mean.alias("avg_lead_time_days"),
+        std.alias("lead_time_std_days"),
+        longest.alias("max_lead_time_days"),
     )
 
 
+def _pooled() -> tuple[Column, Column, Column]:
+    """Aggregates over ``sku_sourcing``: the mean, sample deviation and maximum of lead times."""
+    mean, own_mean = F.try_divide(F.sum("total"), F.sum("n")), F.try_divide("total", "n")
+    # This is the sum of n * (own_mean - mean)^2. Written with co-moments it needs no window, which
+    # would send all SKUs of a large supplier through one task.
+    between = F.regr_sxy("total", own_mean) - mean * F.regr_sxy("n", own_mean)
+    variance = F.try_divide(F.sum("m2") + F.abs(between), F.sum("n") - 1)
+    # Rounding must not leave a trace of spread where all lead times are equal.
+    varies = (F.max("high") > F.min("low")).cast("int")
+    return mean, F.sqrt(variance) * varies, F.max("high")
+
+
 def suppliers_by_lead_time(performance: DataFrame) -> DataFrame:
     """The fastest supplier first, and those without a lead time last."""
     return performance.orderBy(

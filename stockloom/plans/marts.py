@@ -15,10 +15,16 @@ from stockloom.concurrency import Fuse, side_by_side, together
 from stockloom.functions.stock import or_zero
 from stockloom.operators.differences import count_differences
 from stockloom.operators.expiry import expiry_risk
-from stockloom.operators.sku import classify_skus, sku_aggregates, stored_own_figures
+from stockloom.operators.sku import (
+    LABELS,
+    classify_skus,
+    sku_aggregates,
+    sku_labels,
+    stored_own_figures,
+)
 from stockloom.operators.staging import AsOf, latest_week, stage_inventory
 from stockloom.operators.star import star_join
-from stockloom.operators.suppliers import supplier_performance, suppliers_by_lead_time
+from stockloom.operators.suppliers import sku_sourcing, supplier_performance, suppliers_by_lead_time
 from stockloom.operators.trends import weekly_trend, weeks_in_order
 from stockloom.plans.gate import STAGED_TABLE
 from stockloom.policy import Policy
@@ -203,11 +209,14 @@ def build_marts(
     marts, so that a run which cannot export finds that out cheaply.
     """
     staged, fuse, exporting = folder.tables.read(FACTS.table), Fuse(), threading.Lock()
+    # One scan serves the SKUs' labels and the suppliers' lead times.
+    _, sourcing = together(folder.spark, check, lambda: materialize(sku_sourcing(staged, LABELS)))
     # The SKUs' statistics come first, so that the other marts fill the gaps of their ranking.
-    _, skus = together(folder.spark, check, lambda: stored_own_figures(sku_aggregates(staged)))
+    figures = sku_aggregates(staged, labels=())
+    skus = stored_own_figures(figures.join(sku_labels(sourcing), "sku_id", "left"))
     derive = {
         SKUS: lambda: classify_skus(skus, policy).selectExpr(*SKUS.schema.names),
-        SUPPLIERS: lambda: supplier_performance(staged),
+        SUPPLIERS: lambda: supplier_performance(sourcing, summed=True),
         EXPIRY: lambda: expiry_risk(staged, policy, as_of),
         WEEKS: lambda: weekly_trend(staged, unique_keys=True),
     }

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.operators.changes import VERSIONED_PANEL
+from stockloom.operators.sku import LABELS, sku_labels
+from stockloom.operators.suppliers import sku_sourcing, supplier_performance
 from stockloom.plans.close import close_week
 from stockloom.plans.maintenance import StoredPanel
 from stockloom.plans.marts import FACTS
@@ -12,7 +14,17 @@ from stockloom.schemas import PANEL_KEY
 from stockloom.sources.csv_files import export_csv
 from stockloom.sources.keyed_table import KeyedTable
 from stockloom.sources.layouts import padded
-from tests.helpers import csv_line, history, moment, panel_of, rows_of, stage_totals, table, week
+from tests.helpers import (
+    assert_same_rows,
+    csv_line,
+    history,
+    moment,
+    panel_of,
+    rows_of,
+    stage_totals,
+    table,
+    week,
+)
 
 SKUS, WEEKS = 200, 10
 
@@ -80,3 +92,29 @@ def test_a_dated_manifest_reads_the_exported_facts_once(spark, tmp_path, wide_pa
 
     export_csv(release.export_rows(FACTS).limit(0), release.exports, FACTS.export)
     assert (FACTS.export, 0, 16, 0, None) in rows_of(release.dated_manifest())
+
+
+def test_labels_and_suppliers_share_one_scan_of_a_release(spark, tmp_path):
+    panel = panel_of(spark, *(history(name, lead_time_days=[7] * 500) for name in "AB"))
+    read = stage_totals(spark, lambda: Releases(spark, str(tmp_path)).publish(panel)).rows_read
+    # The gate, the sourcing, the SKUs' figures, expiry, the weekly totals and the facts' export.
+    assert read // panel.count() == 6
+
+
+def test_sourcing_gives_the_same_suppliers_and_labels_as_the_snapshots(spark):
+    panel = panel_of(
+        spark,
+        history("A", supplier_id=[1, 1, 2], sku_name=["a", "b", None], lead_time_days=[3, 9, 4]),
+        history("B", supplier_id=1, lead_time_days=[20, None, 25]) * 2,
+        history(None, supplier_id=[1, None, None], lead_time_days=[1, 2, 8]),
+        history("C", supplier_id=[1, 3], lead_time_days=None),
+        history("D", supplier_id=4, lead_time_days=[1e9 - 1, 1e9 + 1, 1e9]),
+        history("E", supplier_id=4, lead_time_days=[1e9 + 2]),
+        history("F", supplier_id=5, category=[*"xyyy"], lead_time_days=0.1),
+    )
+    sourcing = sku_sourcing(panel, LABELS)
+    pooled = rows_of(supplier_performance(sourcing, summed=True))
+    assert_same_rows(pooled, rows_of(supplier_performance(panel)))
+    assert [row[3] for row in pooled if row[0] in (2, 3, 5)] == [None, None, 0]
+    assert rows_of(sku_labels(sourcing)) == rows_of(sku_labels(panel))
+    assert supplier_performance(sourcing.limit(0), summed=True).isEmpty()
