Shuffle only the rows that updates touch in refresh_sku_summary

Symptom: refresh_sku_summary shuffled 894 MB for about 60 MB of input.
Evidence: The whole panel was shuffled twice, to drop updated snapshots (249 MB) and to find the touched quarters (169 MB). All stored moments of those quarters were joined (45 MB) and merged again (55 MB).
Fix: Drop updated keys with excluding, and screen snapshots and moments for touched cells before the joins. Only up to 100,000 keys or a bit set of bounded size is broadcast; above that many keys, apply_updates scans the panel a second time instead of shuffling it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1238 -> 1310 s, shuffle 7.22 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.07 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 303 -> 218 MB; at 6 GB of input CPU 4730 -> 4142 s, shuffle 59.93 -> 28.12 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 12.41 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 336 -> 436 MB; with hot keys, at 1 GB of input CPU 1569 -> 1313 s, shuffle 8.13 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 2.04 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockloom.operators.lookups import excluding
 from stockloom.operators.repeats import newest_per_key
 from stockloom.schemas import BOOLEAN, LONG, PANEL, PANEL_KEY, TIMESTAMP, schema_of
 
@@ -24,7 +25,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 def apply_updates(panel: DataFrame, updates: DataFrame) -> DataFrame:
     """The panel after the updates, each of which replaces, adds or deletes one snapshot whole."""
     winners = winning_updates(updates.select(*panel.columns, *UPDATE_VERSION, "is_delete"))
-    untouched = panel.join(winners, list(PANEL_KEY), "left_anti")
+    untouched = excluding(panel, updates.select(*PANEL_KEY).distinct())
     return winners.where(~F.col("is_delete")).select(*panel.columns).unionByName(untouched)
 
 

@@ -166,12 +166,15 @@ class StoredMoments:
         # As literal ranges, four a year at most, these dates prune the scan of the panel.
         spans = touched.groupBy(F.add_months("quarter", 3)).agg(F.min("since")).collect()
         needed = reduce(or_, ((week >= start) & (week < end) for end, start in spans), F.lit(False))
-        fresh = panel.where(needed).select("*", quarter()).join(touched, cell)
-        kept = stored.join(touched.where("is_redone"), cell, "left_anti")
+        # Only snapshots and moments that may lie in a touched cell are joined and merged.
+        candidates, _ = screen(panel.where(needed).select("*", quarter()), touched, *cell)
+        contested, untouched = screen(stored, touched, *cell)
+        fresh = candidates.join(touched, cell)
+        kept = contested.join(touched.where("is_redone"), cell, "left_anti")
         # A bare row for each touched cell replaces even a quarter that has lost all its snapshots.
         parts = kept.union(sku_moments(fresh.where(week >= F.col("since"))))
         merged = merge_moments(parts.union(padded(touched, SKU_MOMENTS)), cell)
-        self.table.rewrite(merged.hint("rebalance", "quarter"))
+        self.table.rewrite(untouched.unionByName(merged).hint("rebalance", "quarter"))
 
     def aggregates(self, skus: DataFrame | None = None) -> DataFrame:
         """The figures of all SKUs that have snapshots, or of those among ``skus``."""

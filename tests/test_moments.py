@@ -1,11 +1,14 @@
 """Stored moments against aggregating all snapshots afresh."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockloom.operators import changes
 from stockloom.operators.changes import apply_updates
+from stockloom.operators.lookups import excluding
 from stockloom.operators.moments import aggregates_of_moments, sku_moments
 from stockloom.operators.sku import sku_aggregates, sku_summary_final
 from stockloom.plans.maintenance import StoredMoments, StoredPanel, StoredSkuSummary
@@ -18,6 +21,7 @@ from tests.helpers import (
     moment,
     panel_of,
     rows_of,
+    stage_totals,
     table,
     week,
 )
@@ -80,6 +84,26 @@ def test_following_any_updates_twice_equals_a_rebuild(spark, tmp_path, awkward_d
         assert_same_rows(rows_of(moments.aggregates()), afresh(updated))
 
 
+def test_a_correction_shuffles_no_snapshots_of_other_skus(spark, tmp_path, as_on_a_cluster):
+    panel = panel_of(spark, *(history(f"S{n}", qty_used=[n] * 10) for n in range(100)))
+    updates = updates_of(spark, history("S1", [3], qty_used=50))
+    moments = StoredMoments(spark, str(tmp_path))
+    moments.create(panel)
+    totals = stage_totals(spark, lambda: moments.follow(apply_updates(panel, updates), updates))
+    # The quarter's hundred moments are shuffled twice: for their last week, and to be stored.
+    assert totals.rows_shuffled < 250
+    assert_same_rows(rows_of(moments.aggregates()), afresh(apply_updates(panel, updates)))
+
+
+@pytest.mark.parametrize("limit", [0, 9], ids=["many updates", "few updates"])
+def test_updates_leave_null_keys_and_other_repeated_rows_alone(spark, monkeypatch, limit):
+    monkeypatch.setattr(changes, "excluding", partial(excluding, limit=limit))
+    panel = panel_of(spark, *(history(name, qty_used=[1]) * 2 for name in ("A", "B", None)))
+    updates = updates_of(spark, history("A", qty_used=[5]) * 2 + history(None, qty_used=[7]))
+    expected = [(None, 1), (None, 1), (None, 7), ("A", 5), ("B", 1), ("B", 1)]
+    assert rows_of(apply_updates(panel, updates), "sku_id", "qty_used") == expected
+
+
 def test_a_quarter_that_loses_all_its_snapshots_is_forgotten(spark, tmp_path):
     early, late = history("A", [0, 1], qty_used=3), history("A", [20]) + history("B", [21])
     moments = StoredMoments(spark, str(tmp_path))
